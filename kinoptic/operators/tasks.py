@@ -1,0 +1,96 @@
+"""Running NumPy code inside Spark tasks."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
+from weakref import WeakSet
+
+import numpy as np
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from kinoptic.session import fresh_folder, task_slots
+from kinoptic.sources.storage import qualified, write_bytes
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+_shipped: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, once per application."""
+    if spark.sparkContext in _shipped or not _PACKAGE.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as package:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            package.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    path = f"{fresh_folder(spark, 'package')}.zip"
+    write_bytes(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(qualified(spark, path))
+    _shipped.add(spark.sparkContext)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Before costly per-row work, deal the rows out to all cores if they come from few files.
+
+    A large table has enough files to keep the cluster busy and is not shuffled.
+    """
+    slots = task_slots(df.sparkSession)
+    return df if df.isStreaming or len(df.inputFiles()) >= slots else df.repartition(slots)
+
+
+def map_batches(
+    df: DataFrame,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    *,
+    consumes: Sequence[str],
+    produces: str,
+    batch_rows: int,
+) -> DataFrame:
+    """Replace the columns ``consumes`` by those declared in ``produces``; the others pass through.
+
+    ``compute`` gets at most ``batch_rows`` rows at a time, which bounds the memory of a task when
+    results are much larger than inputs. It returns one Arrow array or sequence per new column.
+    """
+    ship_package(df.sparkSession)
+    kept = [field for field in df.schema if field.name not in consumes]
+    added = StructType.fromDDL(produces)
+    schema = StructType([*kept, *added])
+    types = [to_arrow_type(field.dataType) for field in added]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_rows):
+                rows = batch.slice(start, batch_rows)
+                results = [pa.array(values, kind) for values, kind in zip(compute(rows), types)]
+                yield pa.record_batch([*(rows[field.name] for field in kept), *results], schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def to_ndarray(column: pa.Array, dtype: type, missing: float = 0) -> np.ndarray:
+    """Turn a column of numbers, or of equally shaped nested arrays, into one array.
+
+    Nulls, NaN and infinities become ``missing``.
+    """
+    shape = [len(column)]
+    while pa.types.is_list(column.type):
+        entries = column.flatten()
+        shape.append(len(entries) // max(len(column), 1))
+        column = entries
+    values = column.to_numpy(zero_copy_only=False)
+    return np.where(np.isfinite(values), values, missing).astype(dtype, copy=False).reshape(shape)
+
+
+def from_ndarray(values: np.ndarray) -> pa.Array:
+    """Turn an array into a column with one nested array per index of its first axis."""
+    column = pa.array(values.ravel())
+    for width in reversed(values.shape[1:]):
+        column = pa.ListArray.from_arrays(np.arange(0, len(column) + 1, width, dtype=np.int32), column)
+    return column

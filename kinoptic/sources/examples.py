@@ -1,0 +1,27 @@
+"""Stored training examples: one Parquet data set per split."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def write_examples(examples: DataFrame, path: str) -> None:
+    """Write ``examples`` to a new folder, with one subfolder per value of ``split``."""
+    examples.write.partitionBy("split").parquet(path)
+
+
+def read_examples(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read stored examples with a declared schema. A filter on ``split`` skips the other folders."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    stored = spark.read.schema(schema).parquet(path)
+    # Spark reads the folder of an empty split name back as null.
+    return stored.withColumn("split", F.coalesce("split", F.lit(""))).select(*schema.names)
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return the written table."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from kinoptic.functions.values import clip
 
 N_GRADES = 5
 HIGHEST_HEALTHY_GRADE = 1
+OUTPUTS_PER_TASK = {"binary": 2, "grades": N_GRADES, "regression": 1}
 SMALLEST_PROBABILITY = 1e-7
 
 
@@ -42,6 +43,21 @@ def predicted_label(scores: Column, half_up: bool = False) -> Column:
     return F.when(F.array_size(scores) == 1, estimate).otherwise(argmax_label(scores))
 
 
+def task_score(scores: Column) -> Column:
+    """The one number that ranks a row: the score of class 1 of two, or a regression's estimate."""
+    return F.try_element_at(scores, F.lit(-1))
+
+
+def truth_for(task: Column, grade: Column) -> Column:
+    """The label that a model of ``task`` should give an eye of ``grade``."""
+    return F.when(task == "binary", binarize_label(grade)).otherwise(grade)
+
+
+def n_classes_of(task: Column) -> Column:
+    """The number of classes among which a model of ``task`` decides."""
+    return F.when(task == "binary", 2).otherwise(N_GRADES)
+
+
 def logit_loss(logits: Column, label: Column) -> Column:
     """The cross-entropy of one row of logits, without overflow for large ones."""
     top = F.array_max(logits)

@@ -19,6 +19,7 @@ from kinoptic.session import fresh_folder, task_slots
 from kinoptic.sources.storage import qualified, write_bytes
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_REUSED_BYTES = 31 << 20
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
@@ -65,15 +66,23 @@ def map_batches(
     types = [to_arrow_type(field.dataType) for field in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, batch_rows):
-                rows = batch.slice(start, batch_rows)
-                results = [pa.array(values, kind) for values, kind in zip(compute(rows), types)]
-                yield pa.record_batch([*(rows[field.name] for field in kept), *results], schema.names)
+        for rows in in_chunks(batches, batch_rows):
+            results = [pa.array(values, kind) for values, kind in zip(compute(rows), types)]
+            yield pa.record_batch([*(rows[field.name] for field in kept), *results], schema.names)
 
     return df.mapInArrow(run, schema)
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut the Arrow batches of a task into pieces of at most ``n_rows`` rows."""
+    # Once glibc has seen one large block freed, it keeps smaller ones for reuse. Without this, the
+    # temporary arrays of every image go back to the kernel, which nearly doubles the run time.
+    np.empty(_REUSED_BYTES, np.uint8)
+    for batch in batches:
+        for start in range(0, batch.num_rows, n_rows):
+            yield batch.slice(start, n_rows)
+
+
 def to_ndarray(column: pa.Array, dtype: type, missing: float = 0) -> np.ndarray:
     """Turn a column of numbers, or of equally shaped nested arrays, into one array.
 

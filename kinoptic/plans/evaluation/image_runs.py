@@ -13,7 +13,6 @@ from kinoptic.sources.tables import read_table
 
 OUTPUT_KEY = ["run_id", "example_id"]
 GROUP = ["run_id", "split", "task"]
-OUTPUTS_PER_TASK = {"binary": 2, "grades": labels.N_GRADES, "regression": 1}
 _NEGLIGIBLE_LOSS = 1e-9
 
 
@@ -24,10 +23,10 @@ def usable_outputs(outputs: DataFrame, **values: Column) -> DataFrame:
     by :func:`of_known_runs` after aggregating, so no join ever meets the rows of a large run. Only
     the named ``values`` are kept of the scores.
     """
-    task = F.coalesce(*[F.when(F.array_size("scores") == n, name) for name, n in OUTPUTS_PER_TASK.items()])
+    task = F.coalesce(*[F.when(F.array_size("scores") == n, name) for name, n in labels.OUTPUTS_PER_TASK.items()])
     return (
         outputs.withColumn("task", task)
-        .where(F.col("task").isNotNull() & all_finite("scores") & F.col("label").between(0, _n_classes() - 1))
+        .where(F.col("task").isNotNull() & all_finite("scores") & F.col("label").between(0, labels.n_classes_of(F.col("task")) - 1))
         .select("example_id", *GROUP, "label", *[value.alias(name) for name, value in values.items()])
         .distinct()
     )
@@ -78,7 +77,7 @@ def balanced_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far the unrounded output of every regression run is from the true grade."""
     outputs = _outputs(spark, data_dir).where(F.array_size("scores") == 1)
-    errors = usable_outputs(outputs, error=F.abs(_score() - F.col("label")))
+    errors = usable_outputs(outputs, error=F.abs(labels.task_score(F.col("scores")) - F.col("label")))
     report = errors.groupBy(*GROUP).agg(F.count("*").alias("n"), F.avg("error").alias("mae"))
     return of_known_runs(report, data_dir).drop("task")
 
@@ -109,7 +108,7 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, for every run and split, all the metrics that suit its task."""
     predictions = usable_outputs(
-        _outputs(spark, data_dir), prediction=labels.predicted_label(F.col("scores")), score=_score()
+        _outputs(spark, data_dir), prediction=labels.predicted_label(F.col("scores")), score=labels.task_score(F.col("scores"))
     )
     return of_known_runs(metrics.evaluation_report(predictions, ["run_id", "split"]), data_dir)
 
@@ -137,19 +136,10 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_scores")
 
 
-def _n_classes() -> Column:
-    return F.when(F.col("task") == "binary", 2).otherwise(labels.N_GRADES)
-
-
-def _score() -> Column:
-    """The logit of class 1 in a binary run and the estimate in a regression run."""
-    return F.try_element_at("scores", F.lit(-1))
-
-
 def _binary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_outputs(_outputs(spark, data_dir).where(F.array_size("scores") == 2), score=_score())
+    return usable_outputs(_outputs(spark, data_dir).where(F.array_size("scores") == 2), score=labels.task_score(F.col("scores")))
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = of_known_runs(prediction_counts(_outputs(spark, data_dir)), data_dir)
-    return metrics.confusion_matrix(counts, GROUP, _n_classes())
+    return metrics.confusion_matrix(counts, GROUP, labels.n_classes_of(F.col("task")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinoptic.models.checkpoints import KEPT_FOR_IMAGES, KEPT_FOR_SEQUENCES
 from kinoptic.operators import curves
 from kinoptic.operators.joins import lookup_join
 from kinoptic.plans.outputs import new_output
@@ -15,8 +16,6 @@ from kinoptic.sources.tables import read_table
 
 METRIC_KEY = ["run_id", "step", "metric"]
 METRIC_SCHEMA = "run_id bigint, step bigint, metric string, value double, launch_no int"
-KEPT_SEQUENCE_CHECKPOINTS = 5
-KEPT_IMAGE_CHECKPOINTS = 10
 
 
 def interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def run_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("last_step") >= F.col("total_steps"), "finished")
         .otherwise("stopped")
     )
-    limit = F.when(F.col("task") == "sequence", KEPT_SEQUENCE_CHECKPOINTS).otherwise(KEPT_IMAGE_CHECKPOINTS)
+    limit = F.when(F.col("task") == "sequence", KEPT_FOR_SEQUENCES).otherwise(KEPT_FOR_IMAGES)
     return runs.join(progress, "run_id", "left").select(
         "run_id",
         status.alias("status"),

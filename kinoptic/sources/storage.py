@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path``, which must exist, is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails rather than replace an existing one."""
     file_system, location = _locate(spark, path)
@@ -108,3 +114,13 @@ class VersionedFolder:
     def _remove(self, own_version: str) -> None:
         file_system, location = _locate(self.spark, own_version)
         file_system.delete(location, True)
+
+
+def write_once(spark: SparkSession, root: str, write: Callable[[str], object]) -> str:
+    """Return the newest complete version of ``root``, calling ``write`` to make one if there is none."""
+    folder = VersionedFolder(spark, root)
+    path = folder.latest()
+    if path is None:
+        with folder.new_version() as path:
+            write(path)
+    return path

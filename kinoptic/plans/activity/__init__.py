@@ -1 +1,63 @@
 """Jobs that recognise activities from motion recordings."""
+
+from kinoptic.plans.activity.preparation import (
+    activity_prepare_from_files,
+    activity_prepare_windows,
+    activity_refresh_windows,
+    materialize_once,
+    validate_shape,
+)
+from kinoptic.plans.activity.samples import (
+    activity_dataset_profile,
+    align_sensors,
+    annotate_intervals,
+    label_intervals,
+    label_runs,
+    pack_features,
+    referenced_recordings,
+    single_activity_windows,
+    sliding_windows,
+    split_by_key_range,
+    tumbling_windows,
+    zscore,
+)
+from kinoptic.plans.activity.scoring import (
+    activity_evaluate_checkpoint,
+    activity_show_timeline,
+    score_sequences,
+    score_sequences_causal,
+)
+from kinoptic.plans.activity.training import (
+    activity_parameter_sweep,
+    activity_train_evaluate,
+    fit_sequence_labeler,
+    train_sequence_network,
+)
+
+__all__ = [
+    "activity_dataset_profile",
+    "activity_evaluate_checkpoint",
+    "activity_parameter_sweep",
+    "activity_prepare_from_files",
+    "activity_prepare_windows",
+    "activity_refresh_windows",
+    "activity_show_timeline",
+    "activity_train_evaluate",
+    "align_sensors",
+    "annotate_intervals",
+    "fit_sequence_labeler",
+    "label_intervals",
+    "label_runs",
+    "materialize_once",
+    "pack_features",
+    "referenced_recordings",
+    "score_sequences",
+    "score_sequences_causal",
+    "single_activity_windows",
+    "sliding_windows",
+    "split_by_key_range",
+    "train_sequence_network",
+    "tumbling_windows",
+    "validate_shape",
+    "zscore",
+]

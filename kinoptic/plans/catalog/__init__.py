@@ -1 +1,25 @@
 """Jobs on the catalog of decoded, pre-split image data sets."""
+
+from kinoptic.plans.catalog.datasets import first_examples, scan_dataset, union_datasets
+from kinoptic.plans.catalog.images import (
+    activation_heatmaps,
+    augment_images,
+    augmentation_variants,
+    overlay_heatmaps,
+    preprocess_images,
+)
+from kinoptic.plans.catalog.scoring import extract_features, fundus_explain_checkpoint, score_examples
+
+__all__ = [
+    "activation_heatmaps",
+    "augment_images",
+    "augmentation_variants",
+    "extract_features",
+    "first_examples",
+    "fundus_explain_checkpoint",
+    "overlay_heatmaps",
+    "preprocess_images",
+    "scan_dataset",
+    "score_examples",
+    "union_datasets",
+]

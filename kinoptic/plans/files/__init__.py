@@ -1 +1,23 @@
 """Jobs that read the raw files of studies and clinics."""
+
+from kinoptic.plans.files.scans import (
+    name_classes,
+    preprocess_jpeg_transfer,
+    scan_class_names,
+    scan_image_bytes,
+    scan_images,
+    scan_intervals,
+    scan_manifest,
+    scan_recordings,
+)
+
+__all__ = [
+    "name_classes",
+    "preprocess_jpeg_transfer",
+    "scan_class_names",
+    "scan_image_bytes",
+    "scan_images",
+    "scan_intervals",
+    "scan_manifest",
+    "scan_recordings",
+]

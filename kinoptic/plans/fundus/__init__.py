@@ -1 +1,47 @@
 """Jobs that grade photos of the back of the eye."""
+
+from kinoptic.plans.fundus.lists import (
+    binarize_label,
+    class_distribution,
+    class_log_ratio,
+    dataset_profile,
+    distinct_rows,
+    missing_image_report,
+    split_by_position,
+)
+from kinoptic.plans.fundus.preparation import (
+    attach_images,
+    fundus_prepare_examples,
+    fundus_prepare_from_files,
+    fundus_training_feed,
+)
+from kinoptic.plans.fundus.scoring import fundus_evaluate_checkpoint
+from kinoptic.plans.fundus.training import (
+    fundus_parameter_sweep,
+    fundus_train_grades,
+    fundus_train_referable,
+    fundus_train_regression,
+    fundus_transfer_learning,
+    train_image_network,
+)
+
+__all__ = [
+    "attach_images",
+    "binarize_label",
+    "class_distribution",
+    "class_log_ratio",
+    "dataset_profile",
+    "distinct_rows",
+    "fundus_evaluate_checkpoint",
+    "fundus_parameter_sweep",
+    "fundus_prepare_examples",
+    "fundus_prepare_from_files",
+    "fundus_train_grades",
+    "fundus_train_referable",
+    "fundus_train_regression",
+    "fundus_training_feed",
+    "fundus_transfer_learning",
+    "missing_image_report",
+    "split_by_position",
+    "train_image_network",
+]

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
-_PARALLEL_FITS = 10
+from kinoptic.session import concurrently
 
 
 def with_vectors(examples: DataFrame) -> DataFrame:
@@ -36,13 +35,8 @@ def robust_regressor() -> LinearRegression:
 def fit_penalty_grid(train: DataFrame, l2_lambdas: Sequence[float]) -> list[LogisticRegressionModel]:
     """Fit one binary model per penalty. The fits are distributed and also run side by side."""
     estimator = penalised_classifier(0, "binomial", tol=1e-9)
-
-    @inheritable_thread_target(train.sparkSession)
-    def fit(l2_lambda: float) -> LogisticRegressionModel:
-        return estimator.fit(train, {estimator.regParam: _reg_param(l2_lambda)})
-
-    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-        return list(pool.map(fit, l2_lambdas))
+    fits = [partial(estimator.fit, train, {estimator.regParam: _reg_param(l2_lambda)}) for l2_lambda in l2_lambdas]
+    return concurrently(train.sparkSession, *fits)
 
 
 def with_probabilities(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:

@@ -7,24 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinoptic.session import checkpoint, task_slots
+from kinoptic.session import BROADCAST_ROWS, checkpoint, task_slots, within_limit
 
-BROADCAST_ROWS_SETTING = "spark.kinoptic.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 500_000
 _SALTS_PER_SLOT = 4
 _FEWEST_ROWS_PER_SALT = 256
+_STREAM_SALTS = 16
 _BIN_FAN_OUT_BITS = 6
 
 
-def fits_broadcast(df: DataFrame, n_rows: int) -> bool:
-    """Tell whether a table of at most ``n_rows`` narrow rows may be copied to every executor."""
-    limit = df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
-    return n_rows <= int(limit)
-
-
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     """Mark a table of at most ``n_rows`` narrow rows for broadcast if that is safe."""
-    return F.broadcast(df) if fits_broadcast(df, n_rows) else df
+    return F.broadcast(df) if within_limit(df.sparkSession, BROADCAST_ROWS, n_rows) else df
 
 
 def lookup_join(
@@ -40,7 +33,7 @@ def lookup_join(
 
     ``n_lookup_rows`` is a known upper bound that saves counting ``lookup``.
     """
-    if fits_broadcast(lookup, lookup.count() if n_lookup_rows is None else n_lookup_rows):
+    if within_limit(lookup.sparkSession, BROADCAST_ROWS, lookup.count() if n_lookup_rows is None else n_lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by=spread_by, how=how)
 
@@ -60,7 +53,7 @@ def salted_join(
     """
     keys = list(keys)
     if rows.isStreaming:
-        rows, lookup = (df.withColumn("_salts", F.lit(_SALTS_PER_SLOT**2)) for df in (rows, lookup))
+        rows, lookup = (df.withColumn("_salts", F.lit(_STREAM_SALTS)) for df in (rows, lookup))
     else:
         counts = rows.groupBy(*keys).count()
         n_rows, largest = counts.agg(F.sum("count"), F.max("count")).first()

@@ -3,6 +3,7 @@
 A window function hands a whole group to one task. Here the rows are first cut into ranges of about
 equal size, at borders sampled from the sort key. Each range is summed on its own and then shifted
 by the total of the ranges before it, so the rows are shuffled once and no task sees a whole group.
+Only an input that has been counted and found small goes through a plain window.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinoptic.session import task_slots
+from kinoptic.session import SINGLE_TASK_ROWS, task_slots, within_limit
 
 _RANGES_PER_SLOT = 8
 _ROWS_PER_RANGE = 1 << 20
@@ -35,7 +36,12 @@ def running_total(
     the whole group. ``n_rows``, an estimate of the number of rows, saves counting them. ``df`` is
     read several times, so checkpoint it first if it is costly.
     """
-    ranged = _with_range(df, [*partition_by, *order_by], df.count() if n_rows is None else n_rows)
+    n_rows = df.count() if n_rows is None else n_rows
+    if within_limit(df.sparkSession, SINGLE_TASK_ROWS, n_rows):
+        sums = _window_sums(value, partition_by, order_by)
+        return df.withColumns(dict(zip([name, total] if total else [name], sums)))
+
+    ranged = _with_range(df, [*partition_by, *order_by], n_rows)
     ranged = ranged.withColumns({"_group": F.struct(*partition_by), "_value": value})
 
     subtotals = ranged.groupBy("_group", "_range").agg(F.sum("_value").alias("_subtotal"))
@@ -49,13 +55,9 @@ def running_total(
         F.count("*").over(group).alias("_n_ranges"),
     ).where("_n_ranges > 1")
 
-    local = Window.partitionBy("_group", "_range")
-    so_far = local.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranged.withColumns(
-        {"_so_far": F.sum("_value").over(so_far), "_here": F.sum("_value").over(local)}
-    ).join(F.broadcast(carried), ["_group", "_range"], "left")
-
-    added = [F.expr("_so_far - _value + coalesce(_before, 0)").alias(name)]
+    local = dict(zip(["_earlier", "_here"], _window_sums(F.col("_value"), ["_group", "_range"], order_by)))
+    summed = ranged.withColumns(local).join(F.broadcast(carried), ["_group", "_range"], "left")
+    added = [F.expr("_earlier + coalesce(_before, 0)").alias(name)]
     if total:
         added.append(F.expr("_here + coalesce(_elsewhere, 0)").alias(total))
     return summed.select(*df.columns, *added)
@@ -75,6 +77,13 @@ def with_position(
     )
 
 
+def _window_sums(value: Column, partition_by: Sequence[str], order_by: Sequence[str]) -> tuple[Column, Column]:
+    """The sums of ``value`` over the earlier rows and over all rows of a partition of bounded size."""
+    partition = Window.partitionBy(*partition_by)
+    so_far = partition.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far) - value, F.sum(value).over(partition)
+
+
 def _with_range(df: DataFrame, sort_key: Sequence[str], n_rows: int) -> DataFrame:
     """Add ``_range``, a number that never falls along ``sort_key``, found by binary search."""
     n_ranges = max(_RANGES_PER_SLOT * task_slots(df.sparkSession), n_rows // _ROWS_PER_RANGE)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,6 +19,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The row counts up to which a narrow table may be broadcast, and may be sorted by a single task.
+# Session settings of these names override them.
+BROADCAST_ROWS = "spark.kinoptic.broadcastRows"
+SINGLE_TASK_ROWS = "spark.kinoptic.singleTaskRows"
+_DEFAULT_LIMITS = {BROADCAST_ROWS: 500_000, SINGLE_TASK_ROWS: 32_768}
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -58,3 +66,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def task_slots(spark: SparkSession) -> int:
     """Return the number of tasks that the cluster can run at the same time."""
     return spark.sparkContext.defaultParallelism
+
+
+def within_limit(spark: SparkSession, setting: str, n_rows: int) -> bool:
+    """Tell whether ``n_rows`` is within :data:`BROADCAST_ROWS` or :data:`SINGLE_TASK_ROWS`."""
+    return n_rows <= int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that the small ones fill idle cores."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

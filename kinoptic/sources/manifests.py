@@ -44,7 +44,7 @@ def unreadable_manifests(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the non-empty ``lines`` and the 1-based place of each needed column, 0 if it is absent."""
-    content = F.regexp_replace(text.utf8_text(F.col("content")), "^﻿", "")
+    content = F.regexp_replace(text.utf8_text(F.col("content")), "^\N{BYTE ORDER MARK}", "")
     header = text.csv_fields(F.coalesce(F.get("lines", 0), F.lit("")))
     return (
         matching(files, MANIFEST_FILE, "clinic", "folder")

@@ -72,3 +72,8 @@ def blank_separated_rows(files: DataFrame, *kept: str) -> DataFrame:
     lines = F.filter(text.lines_of(text.utf8_text(F.col("content"))), text.has_field)
     fields = text.blank_separated_fields("line")
     return numbered_lines(files, lines, *kept).select(*kept, "line_no", fields.alias("fields"))
+
+
+def _without_scheme(path: Column) -> Column:
+    """Drop the scheme, after which listings write one slash or three."""
+    return F.regexp_replace(path, "^[^:/]+:/+", "")

@@ -4,7 +4,10 @@ from pathlib import Path
 import pytest
 
 from kinoptic import create_session
-from kinoptic.operators.joins import BROADCAST_ROWS_SETTING
+from kinoptic.session import BROADCAST_ROWS, SINGLE_TASK_ROWS
+from kinoptic.sources.tables import SCHEMAS
+from tests.awkward import write_awkward_tables
+from tests.support import stored_table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,11 +38,23 @@ def data_dir():
 
 
 @pytest.fixture
-def without_broadcast(spark):
-    """Make every join take the path that it takes when no table is small."""
-    settings = {BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+def as_if_large(spark):
+    """Make every join and every ranking take the path that it takes when no table is small."""
+    settings = {BROADCAST_ROWS: "-1", SINGLE_TASK_ROWS: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory, tiny_dir):
+    folder = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return write_tables(folder, model_weights=stored_table(tiny_dir, "model_weights"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory, tiny_dir):
+    tables = dict.fromkeys(SCHEMAS, []) | {"model_weights": stored_table(tiny_dir, "model_weights")}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)

@@ -24,7 +24,7 @@ def cnn(
     layers = []
     for number, n_inputs, width in _blocks(filters, n_blocks):
         layers += [
-            Conv(f"conv{number}", n_inputs, width, reads_pixels=number == 1),
+            Conv(f"conv{number}", n_inputs, width, is_first=number == 1),
             BatchNorm(f"norm{number}", width, frozen_norms),
             MaxPool(),
         ]
@@ -39,7 +39,7 @@ def vgg(
     layers = []
     for number, n_inputs, width in _blocks(filters, n_blocks):
         layers += [
-            Conv(f"conv{number}a", n_inputs, width, reads_pixels=number == 1),
+            Conv(f"conv{number}a", n_inputs, width, is_first=number == 1),
             Conv(f"conv{number}b", width, width),
             MaxPool(),
         ]
@@ -51,7 +51,7 @@ def backbone(filters: int = 8, n_blocks: int = 3) -> Network:
     """A feature extractor: blocks of convolution and pooling, then each channel's mean."""
     layers = []
     for number, n_inputs, width in _blocks(filters, n_blocks):
-        layers += [Conv(f"conv{number}", n_inputs, width, reads_pixels=number == 1), MaxPool()]
+        layers += [Conv(f"conv{number}", n_inputs, width, is_first=number == 1), MaxPool()]
     return Network("backbone", (*layers, GlobalMean()), pass_rows=1)
 
 
@@ -76,8 +76,13 @@ def recurrent(
 
 def perceptron(n_inputs: int, n_outputs: int, dense_units: int, dropout_rate: float = 0.0) -> Network:
     """One hidden layer on a vector of features."""
-    dense, output = Dense("dense", n_inputs, dense_units, relu=True), Dense("output", dense_units, n_outputs)
-    return Network("perceptron", (dense, Dropout(dropout_rate), output), pass_rows=1024)
+    dense = Dense("dense", n_inputs, dense_units, relu=True, is_first=True)
+    return Network("perceptron", (dense, Dropout(dropout_rate), Dense("output", dense_units, n_outputs)), pass_rows=1024)
+
+
+def linear(n_inputs: int, n_outputs: int) -> Network:
+    """Logits that are a linear function of a vector of features."""
+    return Network("linear", (Dense("output", n_inputs, n_outputs, is_first=True),), pass_rows=8192)
 
 
 def tasks_of(network: Network) -> list[str]:

@@ -56,9 +56,8 @@ class Checkpoints:
         path = self.latest()
         if path is None:
             return None
-        shapes = self._network.shapes()
-        moments = dict.fromkeys(_MOMENTS, (sum(int(np.prod(shape)) for shape in shapes.values()),))
-        tensors = load_tensors(self._spark, path, self._network.name, shapes | moments, dtype)
+        shapes = self._network.shapes() | dict.fromkeys(_MOMENTS, (self._network.size,))
+        tensors = load_tensors(self._spark, path, self._network.name, shapes, dtype)
         saved = read_json(self._spark, f"{path}/progress.json")
         adam = Adam(self._network.pack(tensors), *(tensors[name] for name in _MOMENTS), saved["n_updates"])
         return Progress(adam, saved["history"])

@@ -1,80 +1,67 @@
-"""A two-class softmax model trained step by step, each step on the exact gradient of all rows."""
+"""Training step by step, each step on the exact gradient over all rows."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kinoptic.models.adam import Adam
-from kinoptic.models.checkpoints import KEPT_FOR_IMAGES, Checkpoints, Progress
-from kinoptic.models.layers import Dense
-from kinoptic.models.linear import logistic_loss
-from kinoptic.models.network import Network
+from kinoptic.models.checkpoints import Checkpoints, Progress
+from kinoptic.models.training import Recipe, judge
+from kinoptic.operators.tasks import from_ndarray, in_chunks, ship_package, to_ndarray
+from kinoptic.session import task_slots
 
 
-@dataclass(frozen=True)
-class _Pass:
-    """What one pass over the data says about one set of parameters."""
+def train_full_batch(
+    examples: DataFrame, recipe: Recipe, checkpoints: Checkpoints, *, until_step: int, save_every: int
+) -> list[dict]:
+    """Go on from the newest checkpoint, or from all zeros, and return the curve from step 1 on.
 
-    objective: float
-    val_loss: float | None
-    gradient: np.ndarray
-
-
-class FullBatchTrainer:
-    """One launch of a run whose checkpoints lie in ``folder``.
-
-    ``examples`` have ``split`` (``train`` or ``val``), ``label`` (0 or 1) and ``n_features``
-    ``features``. A step is one aggregation, which gives the losses after the previous update and
-    the gradient for the next.
+    ``examples`` have ``split`` (``train`` or ``val``), ``features`` and ``label``. A step is one
+    pass, which gives the losses after the previous update and the gradient for the next.
     """
+    network = recipe.network
+    progress = checkpoints.restore(np.float64) or Progress(Adam.starting_at(np.zeros(network.size)))
+    measured = _measure(examples, recipe, progress.adam.values)
+    while measured is not None and progress.adam.n_updates < until_step:
+        progress.adam.update(measured["gradient"], recipe.learning_rate)
+        measured = _measure(examples, recipe, progress.adam.values)
+        step = progress.adam.n_updates
+        progress.history.append({"step": step, "train_loss": measured["train_loss"], "val_loss": measured["val_loss"]})
+        if step % save_every == 0:
+            checkpoints.save(progress)
+    return progress.history
+
 
-    def __init__(self, examples: DataFrame, n_features: int, l2_lambda: float, folder: str, save_every: int):
-        self._examples = examples
-        self._l2_lambda = l2_lambda
-        self._save_every = save_every
-        self._network = Network("softmax", (Dense("output", n_features, 2),), pass_rows=1024)
-        self._checkpoints = Checkpoints(examples.sparkSession, folder, self._network, KEPT_FOR_IMAGES)
-        terms = [f"features[{index}] * w[{index}]" for index in range(n_features)]
-        self._margin = F.expr(" + ".join([*terms, f"w[{n_features}]"]))
-        margin, label = F.col("margin"), F.col("label")
-        self._errors = {"loss": logistic_loss(margin, label), "slope": 1 / (1 + F.exp(-margin)) - label}
-        means = [f"avg(slope * features[{index}])" for index in range(n_features)]
-        self._means = [F.avg("loss").alias("loss"), F.expr(f"array({', '.join(means)}, avg(slope)) as slopes")]
+def _measure(examples: DataFrame, recipe: Recipe, values: np.ndarray) -> dict | None:
+    """Return the objective on ``train`` with its gradient, and the loss on ``val``; None without ``train``."""
+    network = recipe.network
 
-    def train(self, until_step: int) -> list[dict]:
-        """Go on from the newest checkpoint, or from zeros; return the curve from step 1 on."""
-        zeros = np.zeros(sum(np.prod(shape) for shape in self._network.shapes().values()))
-        progress = self._checkpoints.restore(np.float64) or Progress(Adam.starting_at(zeros))
-        measured = self._measure(progress.adam.values)
-        while measured is not None and progress.adam.n_updates < until_step:
-            progress.adam.update(measured.gradient)
-            measured = self._measure(progress.adam.values)
-            step = progress.adam.n_updates
-            progress.history.append({"step": step, "train_loss": measured.objective, "val_loss": measured.val_loss})
-            if step % self._save_every == 0:
-                self._checkpoints.save(progress)
-        return progress.history
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        train, val, gradient = np.zeros(3), np.zeros(3), np.zeros_like(values)
+        for rows in in_chunks(batches, network.pass_rows):
+            labels, is_train = to_ndarray(rows["label"], np.int32), rows["split"].to_numpy(False) == "train"
+            outputs, backward = network.forward(network.unpack(values), to_ndarray(rows["features"], np.float64))
+            tally, slopes = judge(outputs, np.where(is_train, labels, -1))
+            backward(slopes, network.unpack(gradient))
+            train += tally
+            val += judge(outputs, np.where(is_train, -1, labels))[0]
+        yield pa.record_batch([from_ndarray(np.concatenate([train, val, gradient])[None])], ["sums"])
 
-    def _measure(self, values: np.ndarray) -> _Pass | None:
-        # One row per feature and a last one for the bias. Only the difference of the two logits matters.
-        parameters = values.reshape(-1, 2)
-        difference = ", ".join(f"{weight!r}D" for weight in (parameters[:, 1] - parameters[:, 0]).tolist())
-        rows = (
-            self._examples.select("*", F.expr(f"explode(array(array({difference}))) as w"))
-            .withColumn("margin", self._margin)
-            .withColumns(self._errors)
-            .groupBy("split")
-            .agg(*self._means)
-        )
-        splits = {row.split: row for row in rows.collect()}
-        if "train" not in splits:
-            return None
-        kernel = parameters[:-1]
-        gradient = np.outer(splits["train"].slopes, [-1, 1])
-        gradient[:-1] += 2 * self._l2_lambda * kernel
-        objective = splits["train"].loss + self._l2_lambda * float(np.sum(kernel**2))
-        return _Pass(objective, splits["val"].loss if "val" in splits else None, gradient.ravel())
+    spark = examples.sparkSession
+    ship_package(spark)
+    # Each task returns one short vector, and there are no more tasks than cores.
+    partial_sums = examples.coalesce(task_slots(spark)).mapInArrow(add_up, "sums array<double>").collect()
+    sums = sum((np.array(row.sums) for row in partial_sums), np.zeros(6 + len(values)))
+    n_train, train_loss, _, n_val, val_loss, _ = sums[:6].tolist()
+    if not n_train:
+        return None
+    penalty = recipe.penalty()
+    return {
+        "train_loss": train_loss / n_train + float(penalty @ values**2),
+        "val_loss": val_loss / n_val if n_val else None,
+        "gradient": sums[6:] / n_train + 2 * penalty * values,
+    }

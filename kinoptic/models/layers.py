@@ -16,12 +16,13 @@ _PATCH_BYTES = 1 << 17
 
 @dataclass(frozen=True)
 class Dense(Layer):
-    """``inputs @ kernel + bias`` along the last axis."""
+    """``inputs @ kernel + bias`` along the last axis. The layer that ``is_first`` passes no gradient on."""
 
     name: str
     n_inputs: int
     units: int
     relu: bool = False
+    is_first: bool = False
 
     def shapes(self):
         return {f"{self.name}/kernel": (self.n_inputs, self.units), f"{self.name}/bias": (self.units,)}
@@ -40,7 +41,7 @@ class Dense(Layer):
                 gradient = gradient * (outputs > 0)
             gradients[kernel] += rows.T @ gradient
             gradients[bias] += gradient.sum(axis=0)
-            return (gradient @ tensors[kernel].T).reshape(inputs.shape)
+            return None if self.is_first else (gradient @ tensors[kernel].T).reshape(inputs.shape)
 
         return outputs.reshape(*inputs.shape[:-1], self.units), backward
 
@@ -81,13 +82,13 @@ class Dropout(Layer):
 class Conv(Layer):
     """A 3 by 3 convolution with zeros outside the image, a bias and ReLU.
 
-    The first layer of a network ``reads_pixels`` and spares the gradient of its inputs.
+    The layer that ``is_first`` passes no gradient on.
     """
 
     name: str
     n_inputs: int
     filters: int
-    reads_pixels: bool = False
+    is_first: bool = False
 
     def shapes(self):
         return {f"{self.name}/kernel": (3, 3, self.n_inputs, self.filters), f"{self.name}/bias": (self.filters,)}
@@ -104,7 +105,7 @@ class Conv(Layer):
             for strip, patches in _patches(inputs):
                 product = patches @ gradient[strip].reshape(self.filters, -1).T
                 gradients[kernel] += product.reshape(tensors[kernel].shape)
-            return None if self.reads_pixels else _convolve(gradient, tensors[kernel][::-1, ::-1].swapaxes(2, 3))
+            return None if self.is_first else _convolve(gradient, tensors[kernel][::-1, ::-1].swapaxes(2, 3))
 
         return outputs, backward
 

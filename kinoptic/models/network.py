@@ -44,6 +44,11 @@ class Network:
         """Return the shape of every tensor, in a fixed order."""
         return {name: shape for layer in self.layers for name, shape in layer.shapes().items()}
 
+    @property
+    def size(self) -> int:
+        """The number of values in all tensors."""
+        return sum(math.prod(shape) for shape in self.shapes().values())
+
     def forward(
         self, tensors: Tensors, inputs: np.ndarray, rng: np.random.Generator | None = None
     ) -> tuple[np.ndarray, Backward]:

@@ -15,6 +15,8 @@ from kinoptic.plans.activity.samples import (
     label_runs,
     pack_features,
     referenced_recordings,
+    resequence,
+    select_recording,
     single_activity_windows,
     sliding_windows,
     split_by_key_range,
@@ -51,8 +53,10 @@ __all__ = [
     "materialize_once",
     "pack_features",
     "referenced_recordings",
+    "resequence",
     "score_sequences",
     "score_sequences_causal",
+    "select_recording",
     "single_activity_windows",
     "sliding_windows",
     "split_by_key_range",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from kinoptic.operators import alignment, intervals, windows
 from kinoptic.operators.alignment import CHANNELS
 from kinoptic.operators.datasets import class_counts, with_every_split
+from kinoptic.operators.ordering import running_total
 from kinoptic.plans.activity.dataset import DEFAULT_WINDOWS, N_ACTIVITIES, RECORDING, Recordings, WindowSpec
+from kinoptic.session import checkpoint
 
 
 def referenced_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +35,31 @@ def split_by_key_range(spark: SparkSession, data_dir: str, *, spec: WindowSpec =
     return recordings.withColumn("split", spec.split())
 
 
+def select_recording(spark: SparkSession, data_dir: str, *, exp_id: int = DEFAULT_WINDOWS.show_exp_id) -> DataFrame:
+    """Pick one experiment for inspection: all its raw samples, with label -1 outside the intervals."""
+    data = Recordings.from_tables(spark, data_dir).where(F.col("exp_id") == exp_id)
+    labels = intervals.annotate_samples(data.readings, data.intervals, RECORDING).drop("seg_ord")
+    return data.samples().join(labels, [*RECORDING, "pos"])
+
+
 def label_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the samples inside intervals, label them and number them in the label file's order."""
     return Recordings.from_tables(spark, data_dir).labelled()
 
 
+def resequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where each interval's samples lie once the gaps of their recording are closed.
+
+    This leads from a ``seq``, and so from a window, back to the line of the label file.
+    """
+    data = Recordings.from_tables(spark, data_dir)
+    pieces = intervals.interval_pieces(data.readings, data.intervals, RECORDING)
+    sizes = pieces.groupBy(*RECORDING, "seg_ord", "label").agg(F.sum(F.bit_count("mask")).alias("n_samples"))
+    return running_total(
+        checkpoint(sizes), F.col("n_samples"), "first_seq", partition_by=RECORDING, order_by=["seg_ord"]
+    )
+
+
 def annotate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every sample, with -1 outside all intervals and later intervals overriding earlier."""
     data = Recordings.from_tables(spark, data_dir)

@@ -85,6 +85,14 @@ FROM samples s LEFT JOIN intervals i
     ON s.exp_id = i.exp_id AND s.user_id = i.user_id AND pos BETWEEN start_pos AND end_pos
 GROUP BY ALL"""
 
+INSPECTED_SAMPLES = f"""
+SELECT * EXCLUDE (seg_ord)
+FROM ({ALIGNED_SAMPLES}) JOIN ({ANNOTATED_SAMPLES}) USING (exp_id, user_id, pos) WHERE exp_id = 50"""
+
+INTERVAL_OFFSETS = f"""{_STEPS}
+SELECT exp_id, user_id, seg_ord, label, count(*) AS n_samples, min(seq) AS first_seq
+FROM labelled GROUP BY ALL"""
+
 LABEL_RUNS = f"""
 SELECT exp_id, user_id, min(pos) AS first_pos, max(pos) AS last_pos, label, count(*) AS n_samples
 FROM (

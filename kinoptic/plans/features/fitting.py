@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from kinoptic.functions import labels
 from kinoptic.functions.values import all_finite
-from kinoptic.models import linear
-from kinoptic.models.full_batch import FullBatchTrainer
+from kinoptic.models import architectures, linear
+from kinoptic.models.checkpoints import KEPT_FOR_IMAGES, Checkpoints
+from kinoptic.models.full_batch import train_full_batch
+from kinoptic.models.training import Recipe
 from kinoptic.operators import sampling
 from kinoptic.plans.fundus.training import L2_LAMBDA
 from kinoptic.plans.outputs import new_output
@@ -137,9 +139,11 @@ def resume_training(
     """
     folder = output_dir or fresh_folder(spark, "stepwise-run")
     examples = _binary_examples(spark, data_dir)
+    recipe = Recipe(architectures.linear(N_FEATURES, 2), l2_lambda)
     history = []
     for last_step in launches:
-        history = FullBatchTrainer(examples, N_FEATURES, l2_lambda, f"{folder}/checkpoints", save_every).train(last_step)
+        checkpoints = Checkpoints(spark, f"{folder}/checkpoints", recipe.network, KEPT_FOR_IMAGES)
+        history = train_full_batch(examples, recipe, checkpoints, until_step=last_step, save_every=save_every)
     with new_output(spark, f"{folder}/curve", "curve") as output:
         return write_and_read(small_table(spark, history, "step int, train_loss double, val_loss double"), output)
 

@@ -11,7 +11,7 @@ from kinoptic.functions.labels import binarize_label, is_grade
 from kinoptic.operators.datasets import SPLITS, split_by_position
 from kinoptic.operators.joins import salted_join
 from kinoptic.session import checkpoint
-from kinoptic.sources.examples import write_and_read
+from kinoptic.sources.examples import write_and_read, write_together
 from kinoptic.sources.photos import decode_photos, photo_path
 from kinoptic.sources.raw_files import read_raw_files
 from kinoptic.sources.tables import read_table
@@ -19,6 +19,7 @@ from kinoptic.sources.tables import read_table
 CENTRAL = "central"
 VAL_FRACTION = 0.142857
 SEED = 2023
+_EXAMPLE_SCHEMA = "row_ord bigint, split string, grade int, label int, path string"
 
 
 def split_list(rows: DataFrame, source: Column, val_fraction: float, lists: Sequence[str] = ()) -> DataFrame:
@@ -77,15 +78,14 @@ def encode_examples(
     photos = write_and_read(encode(decoded.withColumn("decoded", F.col("height").isNotNull())), f"{output}/photos")
     judged = attach_files(rows, photos.select("path", "decoded"))
     problem = F.coalesce("problem", F.when(~F.col("decoded"), "undecodable"))
-    judged = checkpoint(judged.withColumn("problem", problem).drop("decoded"))
-    judged.where("problem is null").drop("problem").write.parquet(f"{output}/examples")
-    judged.where("problem is not null").write.parquet(f"{output}/skipped")
+    judged = judged.withColumn("problem", problem).drop("decoded")
+    write_together(output, examples=judged.where("problem is null"), skipped=judged.where("problem is not null"))
 
 
 def read_encoded(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """Return the ``examples`` and the decodable ``photos`` that :func:`encode_examples` stored."""
     photos = spark.read.parquet(f"{output}/photos").where("decoded").drop("decoded")
-    return spark.read.parquet(f"{output}/examples"), photos
+    return spark.read.schema(_EXAMPLE_SCHEMA).parquet(f"{output}/examples"), photos
 
 
 def with_photos(rows: DataFrame, photos: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from kinoptic.operators import augmentation, images
 from kinoptic.operators.sampling import repeat_epochs
 from kinoptic.plans.fundus import dataset
 from kinoptic.plans.outputs import new_output
-from kinoptic.session import checkpoint
+from kinoptic.session import checkpoint, concurrently
 from kinoptic.sources import manifests
 from kinoptic.sources.examples import read_examples, write_examples
 from kinoptic.sources.photos import content_summary, photo_path
@@ -82,9 +82,13 @@ def fundus_training_feed(
 
 def _store_examples(rows: DataFrame, files: DataFrame, schema: str, output: str) -> DataFrame:
     """Write the examples and the skipped rows; return the stored examples with their checksums."""
-    examples = dataset.attach_files(rows, files).where("problem is null")
-    write_examples(examples.drop("problem"), f"{output}/examples")
-    skipped = dataset.attach_files(rows, files.select("path")).where("problem is not null")
-    skipped.write.parquet(f"{output}/skipped")
+
+    def write_usable() -> None:
+        write_examples(dataset.attach_files(rows, files).where("problem is null").drop("problem"), f"{output}/examples")
+
+    def write_skipped() -> None:
+        dataset.attach_files(rows, files.select("path")).where("problem is not null").write.parquet(f"{output}/skipped")
+
+    concurrently(rows.sparkSession, write_usable, write_skipped)
     stored = read_examples(rows.sparkSession, f"{output}/examples", schema)
     return stored.select("*", *content_summary()).drop("content")

@@ -15,6 +15,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs share long chains of stages, whose generated code overflows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Well-compressed sensor files hold a million rows in the default smallest split of 4 MB.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The default page of up to 64 MB is zeroed by every task that sorts or aggregates.
+    "spark.buffer.pageSize": "8m",
     # Recording the Python call site of every column costs about a millisecond per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinoptic.session import concurrently
+
 
 def write_examples(examples: DataFrame, path: str) -> None:
     """Write ``examples`` to a new folder, with one subfolder per value of ``split``."""
@@ -25,3 +29,9 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return the written table."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_together(folder: str, **tables: DataFrame) -> None:
+    """Write several independent tables at the same time, each to a new subfolder of its name."""
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, *[partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()])

@@ -14,6 +14,7 @@ from kinoptic.sources.storage import is_folder, write_once
 from kinoptic.sources.tables import SCHEMAS, read_table, table_path
 
 N_BATCHES = 3
+_REPLAYED_FILES_PER_BATCH = 2
 
 
 class StreamRun:
@@ -62,4 +63,5 @@ class StreamRun:
 
 
 def _write_in_parts(table: DataFrame, path: str, n_batches: int) -> None:
-    table.repartition(n_batches * max(1, task_slots(table.sparkSession) // n_batches)).write.parquet(path)
+    rows_per_file = math.ceil(table.count() / (n_batches * _REPLAYED_FILES_PER_BATCH))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)

@@ -1,0 +1,4 @@
+import os
+
+# The literal versions in these tests multiply small matrices, which threads only slow down.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from kinoptic import streaming
@@ -20,7 +20,7 @@ JOBS: dict[str, Callable] = {
     for package in (files, activity, fundus, catalog, features, evaluation, streaming)
     for name in package.__all__
 }
-_NETWORK_FAMILIES = {"cnn": architectures.cnn, "vgg": architectures.vgg, "recurrent": architectures.recurrent}
+_NETWORK_FAMILIES = {**architectures.IMAGE_FAMILIES, "recurrent": architectures.recurrent}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--save", metavar="PATH", help="write the returned rows to this new Parquet folder")
         for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY and not isinstance(option.default, Mapping):
+            if option.kind is option.KEYWORD_ONLY and not option.annotation.startswith("Mapping"):
                 command.add_argument(f"--{option.name.replace('_', '-')}", default=argparse.SUPPRESS, **_reader(option))
     return parser
 
@@ -61,7 +61,8 @@ def _reader(option: inspect.Parameter) -> dict[str, Any]:
             "type": lambda text: dataclasses.replace(default, **json.loads(text)),
             "help": f"JSON with changes to {json.dumps(dataclasses.asdict(default))}",
         }
-    return {"type": str if option.annotation.startswith("str") else json.loads, "help": f"default: {json.dumps(default)}"}
+    is_text = option.annotation.startswith("str")
+    return {"type": str if is_text else json.loads, "help": f"default: {json.dumps(default)}"}
 
 
 def _network(text: str) -> Network:

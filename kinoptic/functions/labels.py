@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinoptic.functions.values import clip
+from kinoptic.functions.values import array_sum, clip
 
 N_GRADES = 5
 HIGHEST_HEALTHY_GRADE = 1
@@ -58,6 +58,12 @@ def n_classes_of(task: Column) -> Column:
     return F.when(task == "binary", 2).otherwise(N_GRADES)
 
 
+def softmax(logits: Column) -> Column:
+    """The class probabilities that a row of logits stands for."""
+    powers = F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits)))
+    return F.transform(powers, lambda power: power / array_sum(powers))
+
+
 def logit_loss(logits: Column, label: Column) -> Column:
     """The cross-entropy of one row of logits, without overflow for large ones."""
     top = F.array_max(logits)

@@ -26,6 +26,11 @@ def all_finite(values: Column | str) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array's numbers, from first to last, ignoring nulls."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0.0)))
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """``value`` limited to ``[low, high]``; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -33,7 +33,11 @@ def cnn(
 
 
 def vgg(
-    tasks: Sequence[str] = ("binary",), filters: int = 8, n_blocks: int = 3, dense_units: int = 32, dropout_rate: float = 0.4
+    tasks: Sequence[str] = ("binary",),
+    filters: int = 8,
+    n_blocks: int = 3,
+    dense_units: int = 32,
+    dropout_rate: float = 0.4,
 ) -> Network:
     """Blocks of two convolutions and pooling; each channel's mean; a head per task."""
     layers = []
@@ -47,6 +51,9 @@ def vgg(
     return Network("vgg", (*layers, GlobalMean(), *head), pass_rows=1)
 
 
+IMAGE_FAMILIES = {"cnn": cnn, "vgg": vgg}
+
+
 def backbone(filters: int = 8, n_blocks: int = 3) -> Network:
     """A feature extractor: blocks of convolution and pooling, then each channel's mean."""
     layers = []
@@ -77,7 +84,9 @@ def recurrent(
 def perceptron(n_inputs: int, n_outputs: int, dense_units: int, dropout_rate: float = 0.0) -> Network:
     """One hidden layer on a vector of features."""
     dense = Dense("dense", n_inputs, dense_units, relu=True, is_first=True)
-    return Network("perceptron", (dense, Dropout(dropout_rate), Dense("output", dense_units, n_outputs)), pass_rows=1024)
+    return Network(
+        "perceptron", (dense, Dropout(dropout_rate), Dense("output", dense_units, n_outputs)), pass_rows=1024
+    )
 
 
 def linear(n_inputs: int, n_outputs: int) -> Network:

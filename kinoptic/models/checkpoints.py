@@ -19,10 +19,15 @@ _MOMENTS = ("adam/first", "adam/second")
 
 @dataclass
 class Progress:
-    """Everything that training needs to go on. ``history`` has one entry per finished step or epoch."""
+    """Everything that training needs to go on.
+
+    ``history`` has one entry per finished step or epoch, and ``legs`` the tally of each finished
+    leg of the epoch under way.
+    """
 
     adam: Adam
     history: list[dict] = field(default_factory=list)
+    legs: list[list[float]] = field(default_factory=list)
 
 
 class Checkpoints:
@@ -46,9 +51,10 @@ class Checkpoints:
         """Write a checkpoint, and drop the oldest of this launch if there are too many."""
         adam = progress.adam
         tensors = self._network.unpack(adam.values) | dict(zip(_MOMENTS, (adam.first, adam.second)))
+        log = {"n_updates": adam.n_updates, "history": progress.history, "legs": progress.legs}
         with self._folder.new_version() as path:
             save_tensors(self._spark, path, self._network.name, tensors)
-            write_json(self._spark, f"{path}/progress.json", {"n_updates": adam.n_updates, "history": progress.history})
+            write_json(self._spark, f"{path}/progress.json", log)
         self._folder.prune(self._keep)
 
     def restore(self, dtype: type = np.float32) -> Progress | None:
@@ -60,4 +66,4 @@ class Checkpoints:
         tensors = load_tensors(self._spark, path, self._network.name, shapes, dtype)
         saved = read_json(self._spark, f"{path}/progress.json")
         adam = Adam(self._network.pack(tensors), *(tensors[name] for name in _MOMENTS), saved["n_updates"])
-        return Progress(adam, saved["history"])
+        return Progress(adam, saved["history"], saved["legs"])

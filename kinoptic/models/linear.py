@@ -24,7 +24,9 @@ def penalised_classifier(l2_lambda: float, family: str, **settings) -> LogisticR
 
     The penalty applies to the weights of the features as stored, and not to the biases.
     """
-    return LogisticRegression(family=family, regParam=_reg_param(l2_lambda), standardization=False, maxIter=300, **settings)
+    return LogisticRegression(
+        family=family, regParam=_reg_param(l2_lambda), standardization=False, maxIter=300, **settings
+    )
 
 
 def robust_regressor() -> LinearRegression:
@@ -39,10 +41,10 @@ def fit_penalty_grid(train: DataFrame, l2_lambdas: Sequence[float]) -> list[Logi
     return concurrently(train.sparkSession, *fits)
 
 
-def with_probabilities(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    """Replace ``features`` by the model's class ``probabilities``, as an array."""
+def with_probabilities(model: LogisticRegressionModel, examples: DataFrame, name: str = "probabilities") -> DataFrame:
+    """Replace ``features`` by an array of the model's class probabilities."""
     kept = [name for name in examples.columns if name != "features"]
-    return model.transform(examples).select(*kept, vector_to_array("probability").alias("probabilities"))
+    return model.transform(examples).select(*kept, vector_to_array("probability").alias(name))
 
 
 def measure_binary_models(examples: DataFrame, models: Sequence[LogisticRegressionModel], *by: str) -> DataFrame:
@@ -52,7 +54,8 @@ def measure_binary_models(examples: DataFrame, models: Sequence[LogisticRegressi
     """
 
     def margin_of(model: LogisticRegressionModel) -> str:
-        terms = [f"features[{index}] * {weight!r}D" for index, weight in enumerate(model.coefficients.toArray().tolist())]
+        weights = model.coefficients.toArray().tolist()
+        terms = [f"features[{index}] * {weight!r}D" for index, weight in enumerate(weights)]
         return " + ".join([*terms, f"{model.intercept!r}D"])
 
     margins = F.array(*[F.expr(margin_of(model)) for model in models])

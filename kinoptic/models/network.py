@@ -20,7 +20,9 @@ class Layer:
         """Return the shape of each tensor that the layer needs."""
         return {}
 
-    def forward(self, tensors: Tensors, inputs: np.ndarray, rng: np.random.Generator | None) -> tuple[np.ndarray, Backward]:
+    def forward(
+        self, tensors: Tensors, inputs: np.ndarray, rng: np.random.Generator | None
+    ) -> tuple[np.ndarray, Backward]:
         """Return the outputs and the way back; ``rng`` is given only in training.
 
         The way back takes the gradient of the outputs, adds to the gradients of the layer's
@@ -65,16 +67,6 @@ class Network:
 
         return inputs, backward
 
-    def predict(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
-        """Return the raw outputs for any number of examples."""
-        passes = []
-        for start in range(0, len(inputs), self.pass_rows):
-            values = inputs[start : start + self.pass_rows]
-            for layer in self.layers:
-                values = layer.forward(tensors, values, None)[0]
-            passes.append(values)
-        return np.concatenate(passes)
-
     def initial_tensors(self, seed: int) -> Tensors:
         """Return untrained tensors: Glorot-uniform matrices, unit scales and zero offsets."""
         rng = np.random.default_rng(seed)
@@ -98,6 +90,29 @@ class Network:
         return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
 
+@dataclass(frozen=True)
+class Model:
+    """A network with its tensors. It computes in their precision."""
+
+    network: Network
+    tensors: Tensors
+
+    @property
+    def dtype(self) -> type:
+        """The type that inputs should have."""
+        return next(iter(self.tensors.values())).dtype.type
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """Return the raw outputs for any number of examples."""
+        passes = []
+        for start in range(0, len(inputs), self.network.pass_rows):
+            values = inputs[start : start + self.network.pass_rows]
+            for layer in self.network.layers:
+                values = layer.forward(self.tensors, values, None)[0]
+            passes.append(values)
+        return np.concatenate(passes)
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Turn logits into probabilities along the last axis."""
     powers = np.exp(logits - logits.max(axis=-1, keepdims=True))

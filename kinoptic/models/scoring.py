@@ -1,59 +1,49 @@
-"""Running a network over a table. Each operator is one Arrow stage without a shuffle.
-
-Networks compute in the precision of the tensors that they are given.
-"""
+"""Running a model over a table. Each operator is one Arrow stage without a shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kinoptic.models.layers import GlobalMax, GlobalMean
-from kinoptic.models.network import Network, Tensors, softmax
+from kinoptic.models.network import Model, softmax
 from kinoptic.operators import heatmaps
 from kinoptic.operators.images import FUNDUS_FRAME, Frame, map_images
 from kinoptic.operators.tasks import from_ndarray, map_batches, to_ndarray
 
 
-def score_images(
-    images: DataFrame,
-    network: Network,
-    tensors: Tensors,
-    frame: Frame,
-    read_out: Callable[[np.ndarray], Mapping],
-    produces: str,
-) -> DataFrame:
-    """Bring each image into ``frame`` and run the network on it.
+def score_images(images: DataFrame, model: Model, frame: Frame = FUNDUS_FRAME) -> DataFrame:
+    """Bring each image into ``frame`` and replace its pixels by the model's raw ``outputs``.
 
-    ``read_out`` turns one image's outputs into the columns declared in ``produces``. The resized
-    tensors never leave the task.
+    The resized tensors never leave the task.
     """
 
-    def scored(planes: np.ndarray, _: dict) -> Mapping:
-        return read_out(network.predict(tensors, frame.fit(planes, _precision(tensors))[None])[0])
+    def scored(planes: np.ndarray, _: dict) -> dict:
+        return {"outputs": model.predict(frame.fit(planes, model.dtype)[None])[0].tolist()}
 
-    return map_images(images, scored, produces)
+    return map_images(images, scored, "outputs array<double>")
 
 
-def explain_images(images: DataFrame, network: Network, tensors: Tensors, frame: Frame = FUNDUS_FRAME) -> DataFrame:
-    """Show where the last feature maps of a network speak for each image's class ``target``.
+def explain_images(images: DataFrame, model: Model, frame: Frame = FUNDUS_FRAME) -> DataFrame:
+    """Show where the last feature maps of a model speak for each image's class ``target``.
 
     Adds the ``heatmap`` by row and column, its ``mean_heat``, the framed image's ``overlay`` and
     the ``covered_share`` of pixels above the column ``threshold``. A flat map gives nulls and an
     overlay without colour.
     """
+    network = model.network
     pooling = next(at for at, layer in enumerate(network.layers) if isinstance(layer, GlobalMax | GlobalMean))
-    trunk, head = network[:pooling], network[pooling:]
+    trunk, head = Model(network[:pooling], model.tensors), network[pooling:]
 
     def explained(planes: np.ndarray, row: dict) -> dict:
-        framed = frame.fit(planes, _precision(tensors))
-        activations = trunk.predict(tensors, framed[None])
-        logits, backward = head.forward(tensors, activations)
-        chosen = np.eye(logits.shape[1], dtype=logits.dtype)[[row["target"]]]
-        gradients = backward(chosen, dict.fromkeys(head.shapes(), 0))
+        framed = frame.fit(planes, model.dtype)
+        activations = trunk.predict(framed[None])
+        logits, backward = head.forward(model.tensors, activations)
+        by_target = np.eye(logits.shape[1], dtype=logits.dtype)[[row["target"]]]
+        gradients = backward(by_target, head.unpack(np.zeros(head.size)))
         heatmap = heatmaps.heatmap_of(activations[0], gradients[0])
         if heatmap is None:
             return {"overlay": heatmaps.blend(255 * framed, np.zeros((1, 1)), row["threshold"])[0]}
@@ -68,32 +58,34 @@ def explain_images(images: DataFrame, network: Network, tensors: Tensors, frame:
     return map_images(images, explained, "heatmap array<float>, mean_heat double, overlay binary, covered_share double")
 
 
-def score_sequences(windows: DataFrame, network: Network, tensors: Tensors) -> DataFrame:
-    """Replace ``features`` by the class ``probabilities`` of every timestep. Missing values count as 0."""
-    return _map_sequences(windows, network, tensors, softmax, "probabilities array<array<double>>")
+def score_vectors(examples: DataFrame, model: Model) -> DataFrame:
+    """Replace ``features`` by the model's raw ``outputs``, to six decimal places.
+
+    The last bits of a matrix product depend on the row's place in its batch. Without them, equal
+    features get exactly equal outputs.
+    """
+    return _map_features(examples, model, lambda outputs: outputs.round(6), "outputs array<double>")
+
+
+def score_sequences(windows: DataFrame, model: Model) -> DataFrame:
+    """Replace ``features`` by the class ``probabilities`` of every timestep."""
+    return _map_features(windows, model, softmax, "probabilities array<array<double>>")
 
 
-def label_sequences(windows: DataFrame, network: Network, tensors: Tensors) -> DataFrame:
+def label_sequences(windows: DataFrame, model: Model) -> DataFrame:
     """Replace ``features`` by ``predictions``, the most probable class of every timestep."""
-    return _map_sequences(windows, network, tensors, lambda logits: logits.argmax(axis=-1), "predictions array<int>")
+    return _map_features(windows, model, lambda logits: logits.argmax(axis=-1), "predictions array<int>")
 
 
-def classify_sequences(windows: DataFrame, network: Network, tensors: Tensors) -> DataFrame:
+def classify_sequences(windows: DataFrame, model: Model) -> DataFrame:
     """Replace ``features`` by each class's ``probabilities``, averaged over the window."""
-    return _map_sequences(
-        windows, network, tensors, lambda logits: softmax(logits).mean(axis=1), "probabilities array<double>"
-    )
-
+    return _map_features(windows, model, lambda logits: softmax(logits).mean(axis=1), "probabilities array<double>")
 
-def _map_sequences(
-    windows: DataFrame, network: Network, tensors: Tensors, read_out: Callable[[np.ndarray], np.ndarray], produces: str
-) -> DataFrame:
-    def scored(rows: pa.RecordBatch) -> list[pa.Array]:
-        signals = to_ndarray(rows["features"], _precision(tensors))
-        return [from_ndarray(read_out(network.predict(tensors, signals)))]
 
-    return map_batches(windows, scored, consumes=["features"], produces=produces, batch_rows=network.pass_rows)
+def _map_features(df: DataFrame, model: Model, read_out: Callable[[np.ndarray], np.ndarray], column: str) -> DataFrame:
+    """Run the model on ``features``, in which missing values count as 0, and add the declared ``column``."""
 
+    def scored(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [from_ndarray(read_out(model.predict(to_ndarray(rows["features"], model.dtype))))]
 
-def _precision(tensors: Tensors) -> type:
-    return next(iter(tensors.values())).dtype.type
+    return map_batches(df, scored, consumes=["features"], produces=column, batch_rows=model.network.pass_rows)

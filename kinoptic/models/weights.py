@@ -10,14 +10,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from kinoptic.models.network import Network, Shapes, Tensors
+from kinoptic.models.network import Model, Network, Shapes, Tensors
 from kinoptic.sources.storage import write_bytes
 from kinoptic.sources.tables import read_table, table_path
 
 
-def load_network(spark: SparkSession, folder: str, network: Network, dtype: type = np.float64) -> Tensors:
+def load_model(spark: SparkSession, folder: str, network: Network, dtype: type = np.float64) -> Model:
     """Load and check the tensors that ``network`` needs; see :func:`load_tensors`."""
-    return load_tensors(spark, folder, network.name, network.shapes(), dtype)
+    return Model(network, load_tensors(spark, folder, network.name, network.shapes(), dtype))
 
 
 def load_tensors(spark: SparkSession, folder: str, model: str, shapes: Shapes, dtype: type = np.float64) -> Tensors:
@@ -30,8 +30,8 @@ def load_tensors(spark: SparkSession, folder: str, model: str, shapes: Shapes, d
     is_plausible = F.size("weights") <= max(math.prod(shape) for shape in shapes.values())
     table = read_table(spark, folder, "model_weights").where(is_needed & is_plausible).toArrow()
     tensors = {}
-    for full_name, shape, weights in zip(table["tensor_name"].to_pylist(), table["shape"].to_pylist(), table["weights"]):
-        name = full_name.removeprefix(f"{model}/")
+    for row, weights in zip(table.drop_columns("weights").to_pylist(), table["weights"]):
+        name, shape = row["tensor_name"].removeprefix(f"{model}/"), row["shape"]
         if tuple(shape) == shapes[name] and len(weights) == math.prod(shape):
             tensors[name] = weights.values.to_numpy(zero_copy_only=False).astype(dtype).reshape(shape)
     faulty = [f"{model}/{name} {list(shape)}" for name, shape in shapes.items() if name not in tensors]

@@ -33,19 +33,20 @@ def learning_curves(steps: DataFrame, runs: DataFrame) -> DataFrame:
     Training metrics cover the interval and validation metrics its last step. Losses are plain
     means of the finite batch losses.
     """
-    intervals = runs.where("log_interval > 0").select("run_id", "log_interval")
-    batches = lookup_join(distinct_batches(steps.where("step > 0")), intervals, ["run_id"], spread_by=["step"])
-    step, length = F.col("step"), F.col("log_interval")
-    is_train = F.col("phase") == "train"
-    is_val = (F.col("phase") == "val") & (step % length == 0)
+    step, length, phase = F.col("step"), F.col("log_interval"), F.col("phase")
+    # Streams have no distinct count. Each training batch therefore also leaves a marker without a
+    # batch number, and dropping the repeats leaves one marker for every trained step.
+    numbers = F.when(phase == "train", F.array("batch_no", F.lit(None))).otherwise(F.array("batch_no"))
+    batches = distinct_batches(steps.where(step > 0).withColumn("batch_no", F.explode(numbers)))
+    is_marker = F.col("batch_no").isNull()
+    is_train = (phase == "train") & ~is_marker
+    is_val = (phase == "val") & (step % length == 0)
     loss = finite_or_null(F.col("loss"))
-    # Streams have no distinct count; their set of steps is bounded by the log interval.
-    trained = F.when(is_train, step)
-    n_trained = F.size(F.collect_set(trained)) if steps.isStreaming else F.count_distinct(trained)
     return (
-        batches.groupBy("run_id", "launch_no", length, whole_div(step - 1, length).alias("_earlier"))
+        lookup_join(batches, runs.where(length > 0).select("run_id", length), ["run_id"], spread_by=["step"])
+        .groupBy("run_id", "launch_no", length, whole_div(step - 1, length).alias("_earlier"))
         .agg(
-            n_trained.alias("_n_trained"),
+            F.count_if(is_marker).alias("_n_trained"),
             F.avg(F.when(is_train, loss)).alias("train_loss"),
             percent_correct(is_train).alias("train_acc"),
             F.avg(F.when(is_val, loss)).alias("val_loss"),

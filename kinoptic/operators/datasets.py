@@ -44,6 +44,11 @@ def split_by_position(
     return ranked.select(*df.columns, split.alias("split"))
 
 
+def by_split(examples: DataFrame) -> list[DataFrame]:
+    """Return the ``train``, ``val`` and ``test`` rows apart."""
+    return [examples.where(F.col("split") == split) for split in SPLITS]
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str], order_by: str) -> DataFrame:
     """Keep the first of the rows that are equal in ``columns``, and count them in ``n_rows``."""
     others = [name for name in df.columns if name not in columns]

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinoptic.functions.values import is_finite
+from kinoptic.functions.values import array_sum, is_finite
 from kinoptic.operators.images import interleaved, map_images, resize
 from kinoptic.operators.tasks import spread
 
@@ -34,7 +34,7 @@ def activation_heatmaps(cells: DataFrame, offset: float = CAM_OFFSET) -> DataFra
     guided = F.when((activation > 0) & (gradient > 0), gradient).otherwise(0.0)
     weight = F.avg(guided).over(Window.partitionBy("image_id", "channel"))
     # Summing in sorted order gives equal places equal sums, so a flat map is recognised as flat.
-    total = F.aggregate(F.sort_array(F.collect_list("term")), F.lit(0.0), lambda summed, term: summed + term)
+    total = array_sum(F.sort_array(F.collect_list("term")))
     places = (
         cells.dropDuplicates(["image_id", "y", "x", "channel"])
         .withColumn("term", weight * activation)

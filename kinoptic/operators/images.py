@@ -61,7 +61,7 @@ class Frame:
             cropped = self.crop(image)
             longer = max(cropped.shape[1:])
             top, left = (self.size * (longer - side) // (2 * longer) for side in cropped.shape[1:])
-            np.divide(resize(cropped, rows, columns, dtype), 255, out=framed[:, top : top + rows, left : left + columns])
+            framed[:, top : top + rows, left : left + columns] = resize(cropped, rows, columns, dtype) / 255
         return framed
 
 
@@ -95,15 +95,14 @@ def resize(planes: np.ndarray, height: int, width: int, dtype: type = np.float32
     return planes
 
 
-def planes_of(rows: pa.RecordBatch) -> Iterator[np.ndarray | None]:
-    """Yield each row's image as R, G and B planes of bytes, or None if it has no pixels."""
-    shapes = zip(*(rows[name].to_pylist() for name in ("height", "width", "channels")))
-    for (height, width, channels), pixels in zip(shapes, rows["pixels"]):
-        if not pixels.is_valid:
-            yield None
-            continue
-        image = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(height, width, channels)
-        yield np.broadcast_to(image.transpose(2, 0, 1), (3, height, width))
+def images_of(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray | None, dict[str, Any]]]:
+    """Yield each row's R, G and B planes of bytes, or None if it has no pixels, and its other columns."""
+    for pixels, row in zip(rows["pixels"], rows.drop_columns("pixels").to_pylist()):
+        if pixels.is_valid:
+            image = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(row["height"], row["width"], row["channels"])
+            yield np.broadcast_to(image.transpose(2, 0, 1), (3, *image.shape[:2])), row
+        else:
+            yield None, row
 
 
 def interleaved(planes: np.ndarray) -> np.ndarray:
@@ -122,8 +121,7 @@ def map_images(
     names = StructType.fromDDL(produces).names
 
     def run(rows: pa.RecordBatch) -> list[list]:
-        pairs = zip(planes_of(rows), rows.drop_columns("pixels").to_pylist())
-        results = [{} if planes is None else compute(planes, row) for planes, row in pairs]
+        results = [{} if planes is None else compute(planes, row) for planes, row in images_of(rows)]
         return [[result.get(name) for result in results] for name in names]
 
     return map_batches(images, run, consumes=[*PIXEL_COLUMNS, *names], produces=produces, batch_rows=IMAGES_PER_BATCH)

@@ -52,24 +52,19 @@ def salted_join(
     such keys are copied. The keys of a stream are not known ahead, so there every key is cut.
     """
     keys = list(keys)
+    n_shares = _SALTS_PER_SLOT * task_slots(rows.sparkSession)
     if rows.isStreaming:
         rows, lookup = (df.withColumn("_salts", F.lit(_STREAM_SALTS)) for df in (rows, lookup))
+    elif (hot := _hot_keys(rows, keys, n_shares)) is not None:
+        rows, lookup = (df.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1}) for df in (rows, lookup))
     else:
-        counts = rows.groupBy(*keys).count()
-        n_rows, largest = counts.agg(F.sum("count"), F.max("count")).first()
-        n_shares = _SALTS_PER_SLOT * task_slots(rows.sparkSession)
-        share = max((n_rows or 0) // n_shares, _FEWEST_ROWS_PER_SALT)
-        if (largest or 0) <= share:
-            return rows.join(lookup, keys, how)
-        # At most n_shares keys can each hold more than one share.
-        hot = counts.where(F.col("count") > share)
-        hot = checkpoint(hot.select(*keys, F.ceil(F.col("count") / share).alias("_salts")))
-        rows, lookup = (
-            df.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1}) for df in (rows, lookup)
-        )
+        return rows.join(lookup, keys, how)
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
     lookup = lookup.withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))
-    return rows.drop("_salts").join(lookup.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    # Left to itself, Spark would merge the parts again wherever small rows pick up a large payload.
+    n_parts = max(n_shares, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows, lookup = (df.drop("_salts").repartition(n_parts, *keys, "_salt") for df in (rows, lookup))
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def range_join(
@@ -97,3 +92,14 @@ def range_join(
         .where(F.col(point).between(F.col(first), F.col(last)))
         .drop("_shift", "_bin")
     )
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], n_shares: int) -> DataFrame | None:
+    """Return the keys that fill more than one of ``n_shares``, so fewer than that many, with their ``_salts``."""
+    counts = rows.groupBy(*keys).count()
+    n_rows, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    share = max((n_rows or 0) // n_shares, _FEWEST_ROWS_PER_SALT)
+    if (largest or 0) <= share:
+        return None
+    hot = counts.where(F.col("count") > share)
+    return checkpoint(hot.select(*keys, F.ceil(F.col("count") / share).alias("_salts")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,7 +139,7 @@ def approx_roc_auc(predictions: DataFrame, by: Sequence[str] = (), error: float
     an eighth. The bound is on ranks, so it holds for any scale and any ties.
     """
     n_quantiles, sketch_size = int(2 / error) + 1, int(8 / error) + 1
-    levels = F.expr(f"array({', '.join(f'{(i + 0.5) / n_quantiles}D' for i in range(n_quantiles))})")
+    levels = F.lit((np.arange(n_quantiles) + 0.5) / n_quantiles)
 
     def quantiles(label: int) -> Column:
         return F.percentile_approx(F.when(F.col("label") == label, F.col("score")), levels, sketch_size)

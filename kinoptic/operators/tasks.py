@@ -37,13 +37,18 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
+def n_input_files(df: DataFrame) -> int:
+    """Count the files behind ``df`` without fetching their names, of which there may be millions."""
+    return len(df._jdf.inputFiles())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Before costly per-row work, deal the rows out to all cores if they come from few files.
 
     A large table has enough files to keep the cluster busy and is not shuffled.
     """
     slots = task_slots(df.sparkSession)
-    return df if df.isStreaming or len(df.inputFiles()) >= slots else df.repartition(slots)
+    return df if df.isStreaming or n_input_files(df) >= slots else df.repartition(slots)
 
 
 def map_batches(
@@ -73,6 +78,21 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def thin_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the repeats of ``key`` within each Arrow batch, without a shuffle.
+
+    Stateful stream operators do not combine rows before their shuffle, so without this all copies
+    of a much repeated row would travel to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(batch.num_rows)])
+            yield batch.take(keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return df.mapInArrow(thin, df.schema)
+
+
 def in_chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     """Cut the Arrow batches of a task into pieces of at most ``n_rows`` rows."""
     # Once glibc has seen one large block freed, it keeps smaller ones for reuse. Without this, the

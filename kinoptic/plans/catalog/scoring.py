@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from kinoptic.functions import labels
 from kinoptic.models import scoring
-from kinoptic.models.network import Network, softmax
-from kinoptic.models.weights import load_network
+from kinoptic.models.network import Network
+from kinoptic.models.weights import load_model
 from kinoptic.operators import images
 from kinoptic.operators.heatmaps import heat_threshold
 from kinoptic.operators.tasks import spread
 from kinoptic.plans.catalog.datasets import eye_images
-from kinoptic.plans.fundus.scoring import BINARY_CNN, THREE_HEADED_CNN, with_backbone_features
+from kinoptic.plans.fundus.scoring import BINARY_CNN, THREE_HEADED_CNN, head_outputs, with_backbone_features
 from kinoptic.plans.outputs import new_output
 from kinoptic.session import fresh_folder
 from kinoptic.sources.examples import read_examples, write_and_read, write_examples
@@ -30,16 +30,14 @@ FEATURE_SCHEMA = "image_id bigint, dataset string, split string, label int, feat
 
 def score_examples(spark: SparkSession, data_dir: str, *, weights_dir: str | None = None) -> DataFrame:
     """Run the saved network over the catalog's eye images and return what its three heads say."""
-
-    def read_out(outputs: np.ndarray) -> dict:
-        binary, grades, estimate = outputs[:2], outputs[2:-1], outputs[-1]
-        return {"p_referable": softmax(binary)[1], "grade_probabilities": softmax(grades), "grade_estimate": estimate}
-
-    tensors = load_network(spark, weights_dir or data_dir, THREE_HEADED_CNN)
+    model = load_model(spark, weights_dir or data_dir, THREE_HEADED_CNN)
     usable = spread(eye_images(read_table(spark, data_dir, "catalog_images")).where(images.is_usable()))
-    produces = "p_referable double, grade_probabilities array<double>, grade_estimate double"
-    scored = scoring.score_images(usable, THREE_HEADED_CNN, tensors, images.FUNDUS_FRAME, read_out, produces)
-    return scored.select("image_id", "p_referable", "grade_probabilities", "grade_estimate")
+    return scoring.score_images(usable, model).select(
+        "image_id",
+        labels.softmax(head_outputs(model.network, "binary"))[1].alias("p_referable"),
+        labels.softmax(head_outputs(model.network, "grades")).alias("grade_probabilities"),
+        head_outputs(model.network, "regression")[0].alias("grade_estimate"),
+    )
 
 
 def extract_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -69,14 +67,14 @@ def fundus_explain_checkpoint(
 
     Writes each image's ``heatmap`` and ``overlay`` to ``explanations`` and returns their summary.
     """
-    tensors = load_network(spark, weights_dir or data_dir, network)
+    model = load_model(spark, weights_dir or data_dir, network)
     test = (
         eye_images(read_table(spark, data_dir, "catalog_images"))
         .where((F.col("split") == "test") & labels.is_grade(F.col("label")) & images.is_usable())
         .withColumn("target", labels.binarize_label(F.col("label")))
         .withColumn("threshold", heat_threshold(F.col("target")))
     )
-    explained = scoring.explain_images(spread(test), network, tensors).drop("height", "width")
+    explained = scoring.explain_images(spread(test), model).drop("height", "width")
     with new_output(spark, output_dir, "explanations") as output:
         stored = write_and_read(explained, f"{output}/explanations")
     return stored.select("image_id", "target", "mean_heat", "covered_share")

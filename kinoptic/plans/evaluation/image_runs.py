@@ -11,7 +11,6 @@ from kinoptic.operators import metrics
 from kinoptic.operators.curves import best_by
 from kinoptic.sources.tables import read_table
 
-OUTPUT_KEY = ["run_id", "example_id"]
 GROUP = ["run_id", "split", "task"]
 _NEGLIGIBLE_LOSS = 1e-9
 
@@ -24,9 +23,10 @@ def usable_outputs(outputs: DataFrame, **values: Column) -> DataFrame:
     the named ``values`` are kept of the scores.
     """
     task = F.coalesce(*[F.when(F.array_size("scores") == n, name) for name, n in labels.OUTPUTS_PER_TASK.items()])
+    is_class = F.col("label").between(0, labels.n_classes_of(F.col("task")) - 1)
     return (
         outputs.withColumn("task", task)
-        .where(F.col("task").isNotNull() & all_finite("scores") & F.col("label").between(0, labels.n_classes_of(F.col("task")) - 1))
+        .where(F.col("task").isNotNull() & all_finite("scores") & is_class)
         .select("example_id", *GROUP, "label", *[value.alias(name) for name, value in values.items()])
         .distinct()
     )
@@ -55,7 +55,7 @@ def predicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(all_finite(scores), labels.predicted_label(scores, half_up)).alias(name)
         for name, half_up in (("prediction", False), ("prediction_half_up", True))
     ]
-    return _outputs(spark, data_dir).select(*OUTPUT_KEY, *predictions).distinct()
+    return _outputs(spark, data_dir).select("run_id", "example_id", *predictions).distinct()
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,9 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, for every run and split, all the metrics that suit its task."""
     predictions = usable_outputs(
-        _outputs(spark, data_dir), prediction=labels.predicted_label(F.col("scores")), score=labels.task_score(F.col("scores"))
+        _outputs(spark, data_dir),
+        prediction=labels.predicted_label(F.col("scores")),
+        score=labels.task_score(F.col("scores")),
     )
     return of_known_runs(metrics.evaluation_report(predictions, ["run_id", "split"]), data_dir)
 
@@ -137,7 +139,8 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _binary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_outputs(_outputs(spark, data_dir).where(F.array_size("scores") == 2), score=labels.task_score(F.col("scores")))
+    logits = _outputs(spark, data_dir).where(F.array_size("scores") == 2)
+    return usable_outputs(logits, score=labels.task_score(F.col("scores")))
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:

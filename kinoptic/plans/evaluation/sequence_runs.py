@@ -11,9 +11,9 @@ from kinoptic.operators import metrics, windows
 from kinoptic.operators.alignment import CHANNELS
 from kinoptic.operators.runs import find_runs
 from kinoptic.plans.activity.dataset import DEFAULT_WINDOWS, N_ACTIVITIES, is_activity
-from kinoptic.sources.tables import read_table
+from kinoptic.sources.tables import REPEAT_KEYS, read_table
 
-WINDOW_KEY = ["run_id", "rec_id", "win_id"]
+WINDOW_KEY = REPEAT_KEYS["scored_windows"]
 _LENGTH, _SHIFT = DEFAULT_WINDOWS.length, DEFAULT_WINDOWS.shift
 
 

@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 
 from kinoptic.models import search
 from kinoptic.plans.fundus.dataset import SEED
+from kinoptic.plans.fundus.training import CNN_SPACE
 from kinoptic.sources.tables import read_table
 
-# The ranges in which the convolutional network is tuned.
-CNN_SPACE = {
-    "total_steps": search.choice(25000, 30000, 35000, 40000, 45000),
-    "batch_size": search.choice(16, 32, 64),
-    "filters": search.whole(search.log_uniform(8, 128)),
-    "dense_units": search.whole(search.log_uniform(16, 256)),
-    "num_blocks": search.whole(search.uniform(2, 4)),
-    "dropout_rate": search.uniform(0.2, 0.8),
-    "l2_lambda": search.uniform(0.001, 0.01),
-}
+# The step budgets of a trial, before the ranges of the network.
+TRIAL_SPACE = {"total_steps": search.choice(25000, 30000, 35000, 40000, 45000), **CNN_SPACE}
 
 
 def sample_trials(
-    spark: SparkSession, data_dir: str, *, space: Mapping[str, search.Range] = CNN_SPACE, n_trials: int = 40, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    space: Mapping[str, search.Range] = TRIAL_SPACE,
+    n_trials: int = 40,
+    seed: int = SEED,
 ) -> DataFrame:
     """Draw ``n_trials`` repeatable sets of hyperparameters for every search in ``train_runs``."""
     sweeps = read_table(spark, data_dir, "train_runs").select("sweep_id").dropna().distinct()

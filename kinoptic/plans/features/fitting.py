@@ -43,7 +43,9 @@ def fit_classifier(
     train = examples.where("split = 'train'")
     grades = list(sampling.class_sizes(train, "grade", labels.N_GRADES))
     if not grades:
-        return small_table(spark, [], "example_id bigint, split string, grade int, probabilities array<double>, prediction int")
+        return small_table(
+            spark, [], "example_id bigint, split string, grade int, probabilities array<double>, prediction int"
+        )
     with new_output(spark, output_dir, "classifier") as output:
         model = _fit_grades(train, grades, output, l2_lambda, tol=1e-8)
     scored = _predict_grades(model, grades, examples.where(F.col("split").isin("val", "test")))
@@ -59,7 +61,8 @@ def fit_balanced_classifier(
     """
     examples = _usable(spark, data_dir)
     train = sampling.with_class_weight(examples.where("split = 'train'"), "grade", labels.N_GRADES, "weight")
-    counts = train.groupBy("grade").agg(F.count("*").alias("before"), F.rint(F.sum("weight")).cast("bigint").alias("after"))
+    weighted = F.rint(F.sum("weight")).cast("bigint")
+    counts = train.groupBy("grade").agg(F.count("*").alias("before"), weighted.alias("after"))
     with new_output(spark, output_dir, "balanced-classifier") as output:
         grades = sorted(row.grade for row in write_and_read(counts, f"{output}/class_counts").collect())
         if not grades:
@@ -101,7 +104,8 @@ def search_parameters(
     if len(sampling.class_sizes(train, "label", 2)) < 2:
         return small_table(spark, [], schema)
     models = linear.fit_penalty_grid(linear.with_vectors(train), l2_lambdas)
-    measures = {(row.model, row.split): row for row in linear.measure_binary_models(examples, models, "split").collect()}
+    measured = linear.measure_binary_models(examples, models, "split").collect()
+    measures = {(row.model, row.split): row for row in measured}
     trials = []
     for index, (l2_lambda, model) in enumerate(zip(l2_lambdas, models)):
         val = measures.get((index, "val"))
@@ -158,7 +162,9 @@ def _binary_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(seen.select("split", "features", labels.binarize_label(F.col("grade")).alias("label")))
 
 
-def _fit_grades(train: DataFrame, grades: list[int], output: str, l2_lambda: float, **settings) -> LogisticRegressionModel:
+def _fit_grades(
+    train: DataFrame, grades: list[int], output: str, l2_lambda: float, **settings
+) -> LogisticRegressionModel:
     """Fit one logit for each of ``grades``, save the model, and return it as loaded again."""
     indexed = linear.with_vectors(train).withColumn("label", F.array_position(F.lit(grades), F.col("grade")) - 1)
     linear.penalised_classifier(l2_lambda, "multinomial", **settings).fit(indexed).save(f"{output}/model")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinoptic.functions.labels import binarize_label, is_grade
 from kinoptic.operators.datasets import SPLITS, split_by_position
-from kinoptic.operators.joins import salted_join
+from kinoptic.operators.joins import broadcast_if_small, salted_join
 from kinoptic.session import checkpoint
 from kinoptic.sources.examples import write_and_read, write_together
 from kinoptic.sources.photos import decode_photos, photo_path
@@ -64,17 +64,23 @@ def attach_files(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def encode_examples(
-    spark: SparkSession, data_dir: str, encode: Callable[[DataFrame], DataFrame], output: str, splits: Sequence[str] = SPLITS
+    spark: SparkSession,
+    data_dir: str,
+    encode: Callable[[DataFrame], DataFrame],
+    output: str,
+    splits: Sequence[str] = SPLITS,
 ) -> None:
-    """Decode each listed central photo once, apply ``encode`` to it, and store the result.
+    """Decode each central photo once, apply ``encode`` to it, and store the result.
 
     ``encode`` replaces the pixels by what a model needs. Writes ``photos`` (``path`` and the encoded
     columns), ``examples`` (the usable list rows) and ``skipped`` (the others, with their
     ``problem``). The two usable parts stay apart, so a photo listed many times is stored once.
     """
     rows = central_list(spark, data_dir).where(F.col("split").isin(*splits))
-    wanted = rows.where(is_grade(F.col("grade"))).select("path").distinct()
-    decoded = decode_photos(central_files(spark, data_dir).join(wanted, "path", "left_semi"))
+    # Decoding the few unlisted photos too costs less than shuffling all of them to find those few.
+    folders = "|".join(sorted({"test" if split == "test" else "train" for split in splits}))
+    files = central_files(spark, data_dir).where(F.col("path").rlike(f"^{CENTRAL}/images/({folders})/"))
+    decoded = decode_photos(files.where(F.col("path").endswith(".jpg")))
     photos = write_and_read(encode(decoded.withColumn("decoded", F.col("height").isNotNull())), f"{output}/photos")
     judged = attach_files(rows, photos.select("path", "decoded"))
     problem = F.coalesce("problem", F.when(~F.col("decoded"), "undecodable"))
@@ -89,5 +95,5 @@ def read_encoded(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame
 
 
 def with_photos(rows: DataFrame, photos: DataFrame) -> DataFrame:
-    """Join per-photo columns to the list rows that name the photo."""
-    return salted_join(rows, photos, ["path"], spread_by=["row_ord"])
+    """Join per-photo columns to the list rows that name the photo. Photos move only if the list is long."""
+    return salted_join(broadcast_if_small(rows, rows.count()), photos, ["path"], spread_by=["row_ord"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoptic.functions.draws import Draws
+from kinoptic.functions.labels import is_grade
 from kinoptic.operators import augmentation, images
 from kinoptic.operators.sampling import repeat_epochs
 from kinoptic.plans.fundus import dataset
@@ -84,7 +85,7 @@ def _store_examples(rows: DataFrame, files: DataFrame, schema: str, output: str)
     """Write the examples and the skipped rows; return the stored examples with their checksums."""
 
     def write_usable() -> None:
-        write_examples(dataset.attach_files(rows, files).where("problem is null").drop("problem"), f"{output}/examples")
+        write_examples(dataset.with_photos(rows.where(is_grade(F.col("grade"))), files), f"{output}/examples")
 
     def write_skipped() -> None:
         dataset.attach_files(rows, files.select("path")).where("problem is not null").write.parquet(f"{output}/skipped")

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share long chains of stages, whose generated code overflows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Well-compressed sensor files hold a million rows in the default smallest split of 4 MB.

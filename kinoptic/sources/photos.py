@@ -48,7 +48,7 @@ def decode_photos(photos: DataFrame) -> DataFrame:
     """Replace ``content`` by ``height``, ``width``, ``channels`` and ``pixels``.
 
     Pixels are unsigned bytes by row, column and channel, either grey or R, G, B; the image
-    operators copy grey to all three. The four columns are null for content that is not a JPEG.
+    operators copy grey to all three. The four columns are null for anything but a whole JPEG.
     """
     _register_decoder(photos.sparkSession)
     kept = [name for name in photos.columns if name != "content"]
@@ -63,7 +63,8 @@ def _register_decoder(spark: SparkSession) -> None:
     compiler.cook(resources.files(__package__).joinpath("DecodeJpeg.java").read_text())
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as jar:
-        jar.writestr(f"{_DECODER_CLASS.replace('.', '/')}.class", compiler.getBytecodes()[_DECODER_CLASS])
+        for name, bytecode in compiler.getBytecodes().items():
+            jar.writestr(f"{name.replace('.', '/')}.class", bytecode)
     path = f"{fresh_folder(spark, 'decoder')}.jar"
     write_bytes(spark, path, archive.getvalue())
     spark.sql(f'ADD JAR "{qualified(spark, path)}"')

@@ -24,7 +24,10 @@ def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Return one row per file below ``root``, empty ones included."""
+    """Return one row per file below ``root``, empty ones included.
+
+    As everywhere in Spark, names that start with a dot or an underscore count as hidden.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     root_length = F.length(_without_scheme(F.lit(qualified(spark, root))))
 
@@ -50,28 +53,27 @@ def matching(files: DataFrame, pattern: str, *parts: str) -> DataFrame:
 
 
 def numbered_lines(files: DataFrame, lines: Column, *kept: str) -> DataFrame:
-    """Return ``kept``, ``line_no`` (from 0) and ``line`` for each entry of a file's ``lines``.
+    """Return ``kept``, ``n_lines``, ``line_no`` (from 0) and ``line`` for each of a file's ``lines``.
 
     Lines travel in chunks, so the parsing of one long file can be shared among tasks.
     """
-    starts = F.sequence(F.lit(0), F.size("_lines"), F.lit(_LINES_PER_CHUNK))
     chunks = (
         files.select(*kept, lines.alias("_lines"))
-        .withColumn("_start", F.explode(starts))
+        .withColumn("n_lines", F.size("_lines"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), "n_lines", F.lit(_LINES_PER_CHUNK))))
         .withColumn("_lines", F.slice("_lines", F.col("_start") + 1, _LINES_PER_CHUNK))
     )
     return (
         spread(chunks)
-        .select(*kept, "_start", F.posexplode("_lines").alias("_offset", "line"))
-        .select(*kept, (F.col("_start") + F.col("_offset")).cast("bigint").alias("line_no"), "line")
+        .select("*", F.posexplode("_lines").alias("_offset", "line"))
+        .select(*kept, "n_lines", (F.col("_start") + F.col("_offset")).cast("bigint").alias("line_no"), "line")
     )
 
 
 def blank_separated_rows(files: DataFrame, *kept: str) -> DataFrame:
-    """Return ``kept``, ``line_no`` and ``fields``. Lines without a field are not counted."""
+    """Return :func:`numbered_lines` with their ``fields``. Lines without a field are not counted."""
     lines = F.filter(text.lines_of(text.utf8_text(F.col("content"))), text.has_field)
-    fields = text.blank_separated_fields("line")
-    return numbered_lines(files, lines, *kept).select(*kept, "line_no", fields.alias("fields"))
+    return numbered_lines(files, lines, *kept).withColumn("fields", text.blank_separated_fields("line"))
 
 
 def _without_scheme(path: Column) -> Column:

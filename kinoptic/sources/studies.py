@@ -63,4 +63,5 @@ def parse_class_names(files: DataFrame) -> DataFrame:
         F.col("line_no").cast("int").alias("label"),
         text.unsigned_number(F.get("fields", 0)).alias("act_id"),
         F.get("fields", 1).alias("act_name"),
+        F.col("n_lines").alias("n_classes"),
     )

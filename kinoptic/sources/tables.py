@@ -38,6 +38,14 @@ SCHEMAS = {
         labels array<int>, scores array<array<double>>""",
     "model_weights": "tensor_name string, shape array<int>, weights array<double>",
 }
+# The tables that may repeat a row, with the columns that identify one.
+REPEAT_KEYS = {
+    "sensor_samples": ["exp_id", "user_id", "sensor", "pos"],
+    "activation_cells": ["image_id", "y", "x", "channel"],
+    "train_steps": ["run_id", "launch_no", "step", "phase", "batch_no"],
+    "image_scores": ["run_id", "example_id"],
+    "scored_windows": ["run_id", "rec_id", "win_id"],
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoptic.functions.labels import argmax_label
+from kinoptic.functions.labels import argmax_label, softmax
 from kinoptic.functions.values import is_finite
 from kinoptic.models import scoring
-from kinoptic.models.network import softmax
-from kinoptic.models.weights import load_network
+from kinoptic.models.weights import load_model
 from kinoptic.operators import alignment, curves, images, scaling
 from kinoptic.operators.alignment import AXES, CHANNELS
 from kinoptic.operators.intervals import join_intervals
@@ -34,12 +33,11 @@ def stream_ingest_recordings(spark: SparkSession, data_dir: str, *, output_dir:
     """Parse sensor text files into a typed sample table as they arrive; summarise it per file."""
     run = StreamRun(spark, output_dir, "ingest")
     samples = run.append(parse_recordings(run.read(data_dir, "raw_files")))
-    values = F.array(*AXES)
     return samples.groupBy("study", *RECORDING, "sensor").agg(
         F.count("*").alias("n_lines"),
         F.max("pos").alias("last_pos"),
         F.count_if(F.expr(" or ".join(f"{axis} is null" for axis in AXES))).alias("n_incomplete"),
-        F.sum(sum(F.coalesce(F.abs(values[index]), F.lit(0.0)) for index in range(len(AXES)))).alias("abs_sum"),
+        F.sum(sum(F.coalesce(F.abs(axis), F.lit(0.0)) for axis in AXES)).alias("abs_sum"),
     )
 
 
@@ -87,10 +85,11 @@ def stream_recognize_activity(
     without such statistics counts as 0.
     """
     run = StreamRun(spark, output_dir, "live-activity")
-    tensors = load_network(spark, weights_dir or data_dir, GRU)
+    model = load_model(spark, weights_dir or data_dir, GRU)
     samples = alignment.align_sensors(read_table(spark, data_dir, "sensor_samples"), RECORDING)
     statistics = scaling.channel_statistics(samples, RECORDING, CHANNELS)
-    frozen = spark.read.schema(statistics.schema).parquet(write_once(spark, f"{run.folder}/statistics", statistics.write.parquet))
+    frozen_path = write_once(spark, f"{run.folder}/statistics", statistics.write.parquet)
+    frozen = spark.read.schema(statistics.schema).parquet(frozen_path)
 
     length = DEFAULT_WINDOWS.length
     windows = state.assemble_windows(run.read(data_dir, "sensor_samples"), RECORDING, length, length)
@@ -98,7 +97,7 @@ def stream_recognize_activity(
         "features", lambda step: F.array(*[scaling.z_score(step[index], name) for index, name in enumerate(CHANNELS)])
     )
     inputs = lookup_join(windows, frozen, RECORDING, spread_by=["win_id"], how="left")
-    scored = scoring.classify_sequences(inputs.select(*RECORDING, "win_id", scaled.alias("features")), GRU, tensors)
+    scored = scoring.classify_sequences(inputs.select(*RECORDING, "win_id", scaled.alias("features")), model)
     return run.append(scored.withColumn("prediction", argmax_label("probabilities")))
 
 
@@ -111,7 +110,7 @@ def stream_score_images(
     partition for inspection; they never stop the stream.
     """
     run = StreamRun(spark, output_dir, "screening")
-    tensors = load_network(spark, weights_dir or data_dir, BINARY_CNN)
+    model = load_model(spark, weights_dir or data_dir, BINARY_CNN)
     usable = images.is_usable()
     sorted_out = eye_images(run.read(data_dir, "catalog_images", spread=True)).withColumns(
         {
@@ -120,17 +119,15 @@ def stream_score_images(
             "pixels": F.when(usable, F.col("pixels")),
         }
     )
-    scored = scoring.score_images(
-        sorted_out, BINARY_CNN, tensors, images.FUNDUS_FRAME, lambda logits: {"p_referable": softmax(logits)[1]}, "p_referable double"
-    )
+    scored = scoring.score_images(sorted_out, model).withColumn("p_referable", softmax(F.col("outputs"))[1])
     return run.append(scored, partition_by=["status"]).select("image_id", "status", "p_referable")
 
 
 def stream_confusion_matrix(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the confusion counts of every image run current; a repeated output counts once."""
     run = StreamRun(spark, output_dir, "live-confusion")
-    counts = image_runs.prediction_counts(run.read(data_dir, "image_scores"))
-    return run.upsert(image_runs.of_known_runs(counts, data_dir).drop("task"), ["run_id", "split", "label", "prediction"])
+    counts = image_runs.of_known_runs(image_runs.prediction_counts(run.read(data_dir, "image_scores")), data_dir)
+    return run.upsert(counts.drop("task"), ["run_id", "split", "label", "prediction"])
 
 
 def stream_interval_metrics(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from kinoptic.operators.tasks import n_input_files, thin_repeats
 from kinoptic.session import fresh_folder, task_slots
 from kinoptic.sources.keyed_table import KeyedTable
 from kinoptic.sources.storage import is_folder, write_once
-from kinoptic.sources.tables import SCHEMAS, read_table, table_path
+from kinoptic.sources.tables import REPEAT_KEYS, SCHEMAS, read_table, table_path
 
 N_BATCHES = 3
 _REPLAYED_FILES_PER_BATCH = 2
@@ -40,9 +41,11 @@ class StreamRun:
         if not is_folder(self.spark, path):
             table = read_table(self.spark, data_dir, name)
             path = write_once(self.spark, f"{self.folder}/replay", lambda copy: _write_in_parts(table, copy, n_batches))
-        n_files = len(self.spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+        n_files = n_input_files(self.spark.read.schema(SCHEMAS[name]).parquet(path))
         per_batch = max(1, math.ceil(n_files / n_batches))
         stream = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
+        if name in REPEAT_KEYS:
+            stream = thin_repeats(stream, REPEAT_KEYS[name])
         slots = task_slots(self.spark)
         return stream.repartition(slots) if spread and per_batch < slots else stream
 
@@ -59,7 +62,8 @@ class StreamRun:
         return table.read()
 
     def _work_off(self, writer: DataStreamWriter) -> None:
-        writer.option("checkpointLocation", f"{self.folder}/progress").trigger(availableNow=True).start().awaitTermination()
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress")
+        query.awaitTermination()
 
 
 def _write_in_parts(table: DataFrame, path: str, n_batches: int) -> None:

@@ -1,13 +1,13 @@
 """Stateful operators for sensor readings that arrive in any order, late or twice.
 
 State is keyed by a bounded span of positions, not by recording, so a long recording spreads over
-the cluster. A span remembers one bit for each reading it has seen, and values only until the
-windows that need them are complete.
+the cluster. A span has one *slot* per position and sensor. It remembers one bit for each slot that
+has been filled, and values only until the windows that need them are complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,22 +22,25 @@ from kinoptic.operators.alignment import AXES, CHANNELS, SENSORS, motion_reading
 from kinoptic.operators.tasks import ship_package
 
 _POSITIONS_PER_SPAN = 4000
+_BUFFER_SCHEMA = "seen binary, values binary, times binary"
+_FINISHED_SCHEMA = "span bigint, places array<int>, starts array<int>, times array<bigint>, values array<double>"
 
 
 def first_arrivals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the readings that have been seen before, in this batch or an earlier one."""
-    n_slots = _POSITIONS_PER_SPAN * len(SENSORS)
-    placed = _placed(readings, _POSITIONS_PER_SPAN, _POSITIONS_PER_SPAN)
     columns = readings.columns
 
     def keep_new(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = _unpack(state.get[0] if state.exists else None, n_slots)
+        seen = np.zeros(_POSITIONS_PER_SPAN * len(SENSORS), bool)
+        if state.exists:
+            seen[:] = _unpacked(state.get[0], len(seen))
         for rows in batches:
             slots, first = np.unique(rows["slot"].to_numpy(), return_index=True)
-            yield rows.iloc[first[~seen[slots]], : len(columns)]
+            yield rows[columns].iloc[first[~seen[slots]]]
             seen[slots] = True
         state.update((np.packbits(seen).tobytes(),))
 
+    placed = _placed(readings, _POSITIONS_PER_SPAN, _POSITIONS_PER_SPAN)
     return _with_state(placed, keys, keep_new, readings.schema, "seen binary")
 
 
@@ -47,74 +50,106 @@ def assemble_windows(readings: DataFrame, keys: Sequence[str], length: int, shif
     Window ``win_id`` starts at position ``win_id * shift``. Returns keys, ``win_id``, ``features``
     by position and channel (null where not finite), and ``ready_at``, its latest upload time.
     """
-    width = len(CHANNELS)
-    features = F.transform(
-        F.sequence(F.lit(0), F.lit(length - 1)), lambda t: F.slice("values", (F.col("start") + t) * width + 1, width)
-    )
+
+    def sample(t: Column) -> Column:
+        return F.slice("values", (F.col("start") + t) * len(CHANNELS) + 1, len(CHANNELS))
+
+    features = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), sample)
     windows = _complete_windows(readings.where("pos >= 0"), keys, length, shift)
     return windows.select(*keys, "win_id", features.alias("features"), "ready_at")
 
 
 def pair_sensors(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Emit each six-channel sample once, as soon as both of its readings have arrived."""
-    channels = [F.col("values")[F.col("start") * len(CHANNELS) + index].alias(name) for index, name in enumerate(CHANNELS)]
-    return _complete_windows(readings, keys, 1, 1).select(*keys, F.col("win_id").alias("pos"), *channels, "ready_at")
+    first = F.col("start") * len(CHANNELS)
+    channels = [F.col("values")[first + index].alias(name) for index, name in enumerate(CHANNELS)]
+    samples = _complete_windows(readings, keys, length=1, shift=1)
+    return samples.select(*keys, F.col("win_id").alias("pos"), *channels, "ready_at")
+
+
+class _SpanBuffer:
+    """The readings of one span. ``members`` lists the positions of each of its windows."""
+
+    def __init__(self, members: np.ndarray, saved: tuple[bytes, bytes, bytes] | None):
+        self._members = members
+        self._reach = members[-1, -1] + 1
+        n_slots = self._reach * len(SENSORS)
+        self._seen = np.zeros(n_slots, bool)
+        self._values = np.zeros((n_slots, len(AXES)))
+        self._times = np.zeros(n_slots, np.int64)
+        if saved:
+            seen, values, times = saved
+            self._seen[:] = _unpacked(seen, n_slots)
+            waiting = self._waiting()
+            self._values[waiting] = np.frombuffer(values).reshape(-1, len(AXES))
+            self._times[waiting] = np.frombuffer(times, np.int64)
+
+    def add(self, rows: pd.DataFrame) -> None:
+        """Fill the slots of ``rows``. A repeated reading fills its slot with the same values again."""
+        slots = rows["slot"].to_numpy()
+        self._seen[slots] = True
+        self._values[slots] = np.column_stack([rows[axis].to_numpy() for axis in AXES])
+        self._times[slots] = rows["micros"].to_numpy()
+
+    def complete(self) -> np.ndarray:
+        """Tell for each window whether all its slots are filled."""
+        return self._by_position(self._seen).all(axis=1)[self._members].all(axis=1)
+
+    def cut_out(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return some windows' first sample numbers and latest upload times, and their samples, each once."""
+        members = self._members[places]
+        is_sent = self._covered(members)
+        starts = np.cumsum(is_sent)[members[:, 0]] - 1
+        times = self._by_position(self._times).max(axis=1)[members].max(axis=1)
+        return starts, times, self._by_position(self._values)[is_sent].ravel()
+
+    def to_state(self) -> tuple[bytes, bytes, bytes]:
+        """Return what has to be kept for later batches."""
+        waiting = self._waiting()
+        return np.packbits(self._seen).tobytes(), self._values[waiting].tobytes(), self._times[waiting].tobytes()
+
+    def _waiting(self) -> np.ndarray:
+        return self._seen & self._covered(self._members[~self.complete()]).repeat(len(SENSORS))
+
+    def _covered(self, members: np.ndarray) -> np.ndarray:
+        return np.bincount(members.ravel(), minlength=self._reach) > 0
+
+    def _by_position(self, by_slot: np.ndarray) -> np.ndarray:
+        return by_slot.reshape(self._reach, -1)
 
 
 def _complete_windows(readings: DataFrame, keys: Sequence[str], length: int, shift: int) -> DataFrame:
     """Return one row per new window, whose samples begin at number ``start`` in the flat ``values``."""
     per_span = max(1, _POSITIONS_PER_SPAN // shift)
     reach = (per_span - 1) * shift + length
-    schema = StructType(
-        [*readings.select(*keys).schema, *StructType.fromDDL("span bigint, places array<int>, starts array<int>, times array<bigint>, values array<double>")]
-    )
     members = sliding_window_view(np.arange(reach), length)[::shift]
-
-    def complete(seen: np.ndarray) -> np.ndarray:
-        return seen.reshape(reach, -1).all(axis=1)[members].all(axis=1)
-
-    def covered(by_windows: np.ndarray) -> np.ndarray:
-        return np.bincount(members[by_windows].ravel(), minlength=reach) > 0
-
-    def waiting(seen: np.ndarray) -> np.ndarray:
-        return seen & covered(~complete(seen)).repeat(len(SENSORS))
+    schema = StructType([*readings.select(*keys).schema, *StructType.fromDDL(_FINISHED_SCHEMA)])
 
     def assemble(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bits, kept_values, kept_times = state.get if state.exists else (None, b"", b"")
-        seen = _unpack(bits, reach * len(SENSORS))
-        values, times = np.zeros((len(seen), len(AXES))), np.zeros(len(seen), np.int64)
-        held, was_complete = waiting(seen), complete(seen)
-        values[held], times[held] = np.frombuffer(kept_values).reshape(-1, len(AXES)), np.frombuffer(kept_times, np.int64)
+        buffer = _SpanBuffer(members, state.getOption)
+        was_complete = buffer.complete()
         for rows in batches:
-            slots = rows["slot"].to_numpy()
-            seen[slots], times[slots] = True, rows["micros"].to_numpy()
-            values[slots] = np.column_stack([rows[axis].to_numpy() for axis in AXES])
-        held = waiting(seen)
-        state.update((np.packbits(seen).tobytes(), values[held].tobytes(), times[held].tobytes()))
-
-        places = np.flatnonzero(complete(seen) & ~was_complete)
+            buffer.add(rows)
+        state.update(buffer.to_state())
+        places = np.flatnonzero(buffer.complete() & ~was_complete)
         if len(places):
-            sent = covered(places)
-            starts = np.cumsum(sent)[places * shift] - 1
-            ready = times.reshape(reach, -1).max(axis=1)[members[places]].max(axis=1)
-            arrays = (places, starts, ready, values.reshape(reach, -1)[sent].ravel())
-            yield pd.DataFrame([(*key, *(array.tolist() for array in arrays))], columns=schema.names)
-
-    placed = _placed(readings, reach, per_span * shift).select(
-        *keys, "span", "slot", *[finite_or_null(F.col(axis)).alias(axis) for axis in AXES], F.unix_micros("uploaded_at").alias("micros")
-    )
-    spans = _with_state(placed, keys, assemble, schema, "seen binary, values binary, times binary")
-    return spans.select(*keys, "span", "values", F.inline(F.arrays_zip("places", "starts", "times"))).select(
-        *keys,
-        (F.col("span") * per_span + F.col("places")).alias("win_id"),
-        F.col("starts").alias("start"),
-        "values",
-        F.timestamp_micros("times").alias("ready_at"),
+            arrays = [array.tolist() for array in (places, *buffer.cut_out(places))]
+            yield pd.DataFrame([(*key, *arrays)], columns=schema.names)
+
+    values = [finite_or_null(F.col(axis)).alias(axis) for axis in AXES]
+    micros = F.unix_micros("uploaded_at").alias("micros")
+    placed = _placed(readings, reach, per_span * shift).select(*keys, "span", "slot", *values, micros)
+    windows = F.inline(F.arrays_zip("places", "starts", "times")).alias("place", "start", "micros")
+    return (
+        _with_state(placed, keys, assemble, schema, _BUFFER_SCHEMA)
+        .select(*keys, "span", "values", windows)
+        .withColumn("win_id", F.col("span") * per_span + F.col("place"))
+        .withColumn("ready_at", F.timestamp_micros("micros"))
     )
 
 
 def _placed(readings: DataFrame, reach: int, stride: int) -> DataFrame:
-    """Add each ``span`` that holds the reading, and its ``slot`` there by position and sensor."""
+    """Add each ``span`` that holds the reading, and its ``slot`` there."""
 
     def floor_div(value: Column) -> Column:
         return whole_div(value - F.pmod(value, stride), stride)
@@ -129,12 +164,11 @@ def _placed(readings: DataFrame, reach: int, stride: int) -> DataFrame:
     )
 
 
-def _with_state(placed: DataFrame, keys: Sequence[str], update, output: StructType, state: str) -> DataFrame:
+def _with_state(placed: DataFrame, keys: Sequence[str], update: Callable, output: StructType, state: str) -> DataFrame:
     ship_package(placed.sparkSession)
-    return placed.groupBy(*keys, "span").applyInPandasWithState(update, output, state, "append", GroupStateTimeout.NoTimeout)
+    spans = placed.groupBy(*keys, "span")
+    return spans.applyInPandasWithState(update, output, state, "append", GroupStateTimeout.NoTimeout)
 
 
-def _unpack(bits: bytes | None, n_slots: int) -> np.ndarray:
-    if bits is None:
-        return np.zeros(n_slots, bool)
-    return np.unpackbits(np.frombuffer(bits, np.uint8), count=n_slots).astype(bool)
+def _unpacked(bits: bytes, n_slots: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8), count=n_slots)

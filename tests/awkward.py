@@ -111,7 +111,9 @@ def raw_files(rng):
         "a/activity_labels.txt": "7 WALK extra\n\n  x\tflâner  \r\n3\n",
         "b/activity_labels.txt": "1 SIT\n1 SIT\n",
         "d/activity_labels.txt": " \n",
-        "north/labels/train.csv": "\N{BYTE ORDER MARK}Image name,Retinopathy grade\r\n\r\n" + names + "eye1, +3 \n,\neye2\n",
+        "north/labels/train.csv": (
+            "\N{BYTE ORDER MARK}Image name,Retinopathy grade\r\n\r\n" + names + "eye1, +3 \n,\neye2\n"
+        ),
         "north/labels/test.csv": (
             '\nnote,"Retinopathy grade",Image name,Image name\n"a,""b""","2","œil, ""1""",x\n'
             ',9,eye1\n,2147483648,eye1\n,2.0, eye1\n \n,-0,""\n,\t1,eye1\n,1,eye1'

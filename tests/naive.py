@@ -123,7 +123,9 @@ def pool(image):
 
 def cnn_maps(weights, image):
     for block in (1, 2, 3):
-        mean, variance, gamma, beta = (weights[f"cnn/norm{block}/{name}"] for name in ("mean", "variance", "gamma", "beta"))
+        mean, variance, gamma, beta = (
+            weights[f"cnn/norm{block}/{name}"] for name in ("mean", "variance", "gamma", "beta")
+        )
         image = pool((conv(weights, f"cnn/conv{block}", image) - mean) / np.sqrt(variance + 0.001) * gamma + beta)
     return image
 

@@ -9,6 +9,7 @@ from kinoptic.operators.images import Frame
 from kinoptic.plans import catalog, files, fundus
 from kinoptic.plans.catalog.sql import HEATMAPS
 from kinoptic.plans.outputs import latest_output
+from kinoptic.sources.photos import decode_photos
 from tests import naive
 from tests.support import MARCH, run_sql, stored_table, write_tables
 
@@ -19,7 +20,9 @@ def encoded(spark, image, kind="jpeg"):
     palette = b"" if image.ndim == 3 else b"".join(bytes([level] * 3 + [0]) for level in range(256))
     pixels = (image[::-1, :, ::-1] if image.ndim == 3 else image[::-1]).astype(np.uint8).tobytes()
     start = 54 + len(palette)
-    header = struct.pack("<2sI4xIIiiHH24x", b"BM", start + len(pixels), start, 40, width, height, 1, 8 if palette else 24)
+    header = struct.pack(
+        "<2sI4xIIiiHH24x", b"BM", start + len(pixels), start, 40, width, height, 1, 8 if palette else 24
+    )
     io, image_io = spark._jvm.java.io, spark._jvm.javax.imageio.ImageIO
     sink = io.ByteArrayOutputStream()
     assert image_io.write(image_io.read(io.ByteArrayInputStream(header + palette + pixels)), kind, sink)
@@ -33,7 +36,12 @@ def gradient(height, width):
 
 @pytest.fixture(scope="module")
 def pictures():
-    return {"wide": gradient(64, 96), "tall": gradient(90, 40), "grey": gradient(32, 48)[..., 1], "full": gradient(2848, 4288)}
+    return {
+        "wide": gradient(64, 96),
+        "tall": gradient(90, 40),
+        "grey": gradient(32, 48)[..., 1],
+        "full": gradient(2848, 4288),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +50,9 @@ def photo_dir(spark, pictures, tmp_path_factory):
     # Damaged files, made up for the test.
     contents |= {"empty": b"", "text": b"not a photo", "cut": contents["wide"][:100]}
     contents["png"] = encoded(spark, pictures["wide"], "png")
-    listed = [(line, "train", name, line % 5, None) for line, name in enumerate([*contents, "wide", "absent", "tall", "grey"])]
+    listed = [
+        (line, "train", name, line % 5, None) for line, name in enumerate([*contents, "wide", "absent", "tall", "grey"])
+    ]
     stored = [(f"central/images/train/{name}.jpg", MARCH, content) for name, content in contents.items()]
     return write_tables(tmp_path_factory.mktemp("photos"), raw_files=stored, fundus_grades=listed)
 
@@ -66,6 +76,15 @@ def test_photos_decode_to_rgb_and_other_files_are_flagged(spark, photo_dir, pict
         assert [row["mean_r"], row["mean_g"], row["mean_b"]] == pytest.approx(expected.mean(axis=(0, 1)), abs=1)
 
 
+def test_a_photo_cut_off_anywhere_does_not_decode(spark, pictures):
+    whole = encoded(spark, pictures["grey"])
+    # Every prefix of one photo, made up for the test.
+    prefixes = spark.createDataFrame(
+        [(size, whole[:size]) for size in range(len(whole) + 1)], "size int, content binary"
+    )
+    assert [row.size for row in decode_photos(prefixes).where("height is not null").collect()] == [len(whole)]
+
+
 def test_photos_of_any_size_become_backbone_inputs(spark, photo_dir, pictures, tmp_path):
     rows = by_name(files.preprocess_jpeg_transfer(spark, photo_dir, output_dir=str(tmp_path), with_tensors=True))
     assert rows.keys() == pictures.keys()
@@ -134,7 +153,8 @@ def test_augmenting_applies_the_returned_draws(spark, folder):
     rows = catalog.augment_images(spark, folder).collect()
     assert sorted(row.image_id for row in rows) == sorted(images)
     for row in rows:
-        assert 0.8 <= row.scale_x < 1 and abs(row.shear_y) <= 0.1 and 0.75 <= row.contrast < 1.5 and abs(row.hue) <= 0.01
+        assert 0.8 <= row.scale_x < 1 and 0.75 <= row.contrast < 1.5
+        assert abs(row.shear_y) <= 0.1 and abs(row.hue) <= 0.01
         np.testing.assert_allclose(row.data, naive.augment(images[row.image_id], row).ravel(), atol=1e-4)
 
 

@@ -73,7 +73,9 @@ def test_exact_and_sketched_areas_agree_with_all_pairs(spark, as_if_large):
         "wide": lambda label: math.exp(100 * rng.gauss(label, 1)),
         "constant": lambda label: 1.0,
     }
-    groups = {name: [(label, score(label)) for label in rng.choices([0, 0, 1], k=1500)] for name, score in scorers.items()}
+    groups = {
+        name: [(label, score(label)) for label in rng.choices([0, 0, 1], k=1500)] for name, score in scorers.items()
+    }
     groups |= {"one class": [(1, 0.3), (1, 0.4)], "tiny": [(1, 0.3), (0, 0.4), (0, 0.1), (0, 0.3)]}
     rows = [(name, *row) for name, group in groups.items() for row in group]
     predictions = spark.createDataFrame(rows, "name string, label int, score double")
@@ -84,7 +86,9 @@ def test_exact_and_sketched_areas_agree_with_all_pairs(spark, as_if_large):
 
 
 def test_the_sketch_holds_its_bound_when_it_has_to_compress(spark):
-    predictions = spark.range(0, 400_000, 1, 16).selectExpr("int(id % 7 = 0) as label", "randn(1) + (id % 7 = 0)::int as score")
+    predictions = spark.range(0, 400_000, 1, 16).selectExpr(
+        "int(id % 7 = 0) as label", "randn(1) + (id % 7 = 0)::int as score"
+    )
     exact, sketched = (operator(predictions).first().auc for operator in (metrics.roc_auc, metrics.approx_roc_auc))
     assert exact == pytest.approx(0.5 * (1 + math.erf(0.5)), abs=0.01)
     assert sketched == pytest.approx(exact, abs=0.005)

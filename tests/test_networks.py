@@ -10,7 +10,7 @@ from kinoptic import streaming
 from kinoptic.models import architectures
 from kinoptic.models.descriptors import SignalContext
 from kinoptic.models.training import judge
-from kinoptic.models.weights import load_network, save_tensors
+from kinoptic.models.weights import load_model, save_tensors
 from kinoptic.plans import activity, catalog, files, fundus
 from kinoptic.plans.activity import sql as activity_sql
 from kinoptic.plans.fundus.sql import CENTRAL_EXAMPLES
@@ -47,7 +47,7 @@ def test_gradients_equal_finite_differences(name):
     rng = np.random.default_rng(0)
     start = network.pack(network.initial_tensors(0))
     values, inputs = start + rng.uniform(0, 0.2, len(start)), rng.normal(size=shape)
-    labels = rng.integers(0, 4, network.predict(network.unpack(values), inputs).shape[:-1])
+    labels = rng.integers(0, 4, network.forward(network.unpack(values), inputs)[0].shape[:-1])
     labels.flat[0] = -1
 
     def loss_and_gradient(at):
@@ -58,7 +58,9 @@ def test_gradients_equal_finite_differences(name):
         return tally[1], gradient
 
     nudges = 1e-6 * np.eye(len(values))
-    differences = [(loss_and_gradient(values + nudge)[0] - loss_and_gradient(values - nudge)[0]) / 2e-6 for nudge in nudges]
+    differences = [
+        (loss_and_gradient(values + nudge)[0] - loss_and_gradient(values - nudge)[0]) / 2e-6 for nudge in nudges
+    ]
     expected = network.unpack(np.array(differences))
     for tensor, gradient in network.unpack(loss_and_gradient(values)[1]).items():
         if not tensor.endswith(("/mean", "/variance")):
@@ -77,12 +79,12 @@ def test_saved_tensors_load_again(spark, tmp_path):
     network = SMALL_NETWORKS["bigru"][0]
     tensors = network.initial_tensors(1)
     save_tensors(spark, str(tmp_path), network.name, tensors)
-    np.testing.assert_array_equal(network.pack(load_network(spark, str(tmp_path), network)), network.pack(tensors))
+    np.testing.assert_equal(load_model(spark, str(tmp_path), network).tensors, tensors)
 
 
 def test_a_missing_or_misshapen_tensor_fails_the_job(spark, tiny_dir, tmp_path):
     with pytest.raises(ValueError, match="gru/forward/recurrent"):
-        load_network(spark, tiny_dir, architectures.recurrent("gru", units=100))
+        load_model(spark, tiny_dir, architectures.recurrent("gru", units=100))
     rest = stored_table(tiny_dir, "model_weights").filter(pc.field("tensor_name") != "cnn/norm2/beta")
     with pytest.raises(ValueError, match="cnn/norm2/beta"):
         catalog.score_examples(spark, tiny_dir, weights_dir=write_tables(tmp_path, model_weights=rest))
@@ -108,12 +110,19 @@ def test_screening_scores_usable_images_and_sets_the_others_aside(spark, awkward
 
 def test_backbone_features_are_stored_once(spark, folder, weights, tmp_path):
     expected = [
-        (key, row["dataset"], row["split"], row["label"], naive.backbone(weights, naive.letterbox(row["image"], 224)[0]).tolist())
+        (
+            key,
+            row["dataset"],
+            row["split"],
+            row["label"],
+            naive.backbone(weights, naive.letterbox(row["image"], 224)[0]).tolist(),
+        )
         for key, row in naive.catalog(folder).items()
     ]
     first = catalog.extract_features(spark, folder, output_dir=str(tmp_path))
     assert_same_rows(first.collect(), expected, tolerance=1e-6)
-    assert set(catalog.extract_features(spark, folder, output_dir=str(tmp_path)).inputFiles()) == set(first.inputFiles())
+    again = catalog.extract_features(spark, folder, output_dir=str(tmp_path))
+    assert set(again.inputFiles()) == set(first.inputFiles())
 
 
 @pytest.mark.parametrize("source", ["data_dir", "awkward_dir"])
@@ -147,19 +156,28 @@ def test_the_saved_image_network_is_evaluated_on_the_test_photos(spark, data_dir
     listed = run_sql(f"FROM ({CENTRAL_EXAMPLES}) WHERE split = 'test'", data_dir).to_pylist()
     paths = [(row["grade"], f"central/images/test/{row['image_name']}.jpg") for row in listed]
     grades = np.array([grade for grade, path in paths if path in outputs])
-    binary, logits, estimates = (np.array([outputs[path][head] for _, path in paths if path in outputs]) for head in ("binary", "grades", "regression"))
-    report = {row.head: row for row in fundus.fundus_evaluate_checkpoint(spark, data_dir, output_dir=str(tmp_path)).collect()}
+    binary, logits, estimates = (
+        np.array([outputs[path][head] for _, path in paths if path in outputs])
+        for head in ("binary", "grades", "regression")
+    )
+    report = {
+        row.head: row for row in fundus.fundus_evaluate_checkpoint(spark, data_dir, output_dir=str(tmp_path)).collect()
+    }
     is_referable = grades > 1
     assert {row.n for row in report.values()} == {len(grades)}
     assert report["binary"].sensitivity == pytest.approx(binary.argmax(axis=1)[is_referable].mean())
-    assert report["binary"].auc == pytest.approx((np.sign(binary[is_referable, 1:] - binary[~is_referable, 1]).mean() + 1) / 2)
+    assert report["binary"].auc == pytest.approx(
+        (np.sign(binary[is_referable, 1:] - binary[~is_referable, 1]).mean() + 1) / 2
+    )
     assert report["grades"].accuracy == pytest.approx((logits.argmax(axis=1) == grades).mean())
     assert report["regression"].mae == pytest.approx(np.abs(estimates[:, 0] - grades).mean(), abs=1e-4)
     assert report["grades"].auc is None and report["binary"].mae is None
     assert spark.read.parquet(f"{latest_output(spark, str(tmp_path))}/confusion_matrix").count() == 4 + 25 + 25
 
 
-@pytest.mark.parametrize(("job", "model"), [(activity.score_sequences, "bilstm"), (activity.score_sequences_causal, "gru")])
+@pytest.mark.parametrize(
+    ("job", "model"), [(activity.score_sequences, "bilstm"), (activity.score_sequences_causal, "gru")]
+)
 def test_recurrent_networks_score_every_timestep(spark, awkward_dir, weights, job, model):
     expected = {}
     for row in stored_table(awkward_dir, "scored_windows").to_pylist():
@@ -172,14 +190,18 @@ def test_recurrent_networks_score_every_timestep(spark, awkward_dir, weights, jo
 def test_the_saved_sequence_network_is_evaluated_on_the_test_windows(spark, awkward_dir, weights, tmp_path):
     counts = Counter()
     for row in run_sql(f"FROM ({activity_sql.TRAINING_WINDOWS}) WHERE split = 'test'", awkward_dir).to_pylist():
-        counts.update(zip(row["labels"], naive.sequence_probabilities(weights, "bilstm", row["features"]).argmax(axis=1)))
+        counts.update(
+            zip(row["labels"], naive.sequence_probabilities(weights, "bilstm", row["features"]).argmax(axis=1))
+        )
     support = [sum(counts[label, other] for other in range(12)) for label in range(12)]
     expected = [
         (label, other, counts[label, other], n, counts[label, other] / n if n else None)
         for label, n in enumerate(support)
         for other in range(12)
     ]
-    assert_same_rows(activity.activity_evaluate_checkpoint(spark, awkward_dir, output_dir=str(tmp_path)).collect(), expected)
+    assert_same_rows(
+        activity.activity_evaluate_checkpoint(spark, awkward_dir, output_dir=str(tmp_path)).collect(), expected
+    )
     accuracy = sum(counts[label, label] for label in range(12)) / sum(support)
     recalls = [counts[label, label] / n for label, n in enumerate(support) if n]
     written = spark.read.parquet(f"{latest_output(spark, str(tmp_path))}/metrics").collect()
@@ -199,7 +221,8 @@ def test_the_timeline_shows_signals_labels_and_predictions(spark, awkward_dir, w
 
 
 def test_live_recognition_scales_by_frozen_statistics(spark, awkward_dir, weights):
-    channels = run_sql(activity_sql.ALIGNED_SAMPLES, awkward_dir).to_pandas().drop(columns="pos").groupby(["exp_id", "user_id"])
+    samples = run_sql(activity_sql.ALIGNED_SAMPLES, awkward_dir).to_pandas()
+    channels = samples.drop(columns="pos").groupby(["exp_id", "user_id"])
     means, deviations = channels.mean(), channels.std().where(channels.nunique() > 1)
     expected = []
     for row in run_sql(f"FROM ({COMPLETE_WINDOWS}) WHERE win_id % 2 = 0", awkward_dir).to_pylist():

@@ -53,7 +53,9 @@ def test_a_channel_that_does_not_vary_has_no_z_score(spark):
     assert column(scaled, "value", ["rec", "seq"]) == [-1, 0, 1, None, None, None, None]
 
 
-@pytest.mark.parametrize(("length", "shift"), [(4, 2), (2, 3), (1, 1), (7, 5), (250, 125), (3000, 700), (5, 2500), (9999, 1)])
+@pytest.mark.parametrize(
+    ("length", "shift"), [(4, 2), (2, 3), (1, 1), (7, 5), (250, 125), (3000, 700), (5, 2500), (9999, 1)]
+)
 def test_windows_equal_slices_of_the_recording(spark, length, shift):
     sizes = {1: 4700, 2: 6}
     samples = spark.createDataFrame([(rec, seq) for rec, n in sizes.items() for seq in range(n)], "rec int, seq bigint")

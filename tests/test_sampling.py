@@ -33,7 +33,9 @@ def training_grades(data_dir):
     return {row["example_id"]: row["grade"] for row in rows if row["split"] == "train"}
 
 
-@pytest.mark.parametrize(("n_rows", "fraction", "n_val"), [(70, 0.142857, 10), (10, 0.25, 2), (10, 0.35, 4), (1, 0.5, 0)])
+@pytest.mark.parametrize(
+    ("n_rows", "fraction", "n_val"), [(70, 0.142857, 10), (10, 0.25, 2), (10, 0.35, 4), (1, 0.5, 0)]
+)
 def test_split_sizes_take_halves_to_even(spark, n_rows, fraction, n_val):
     for side, expected in (("tail", range(n_rows - n_val, n_rows)), ("head", range(n_val))):
         split = split_by_position(spark.range(n_rows), fraction, order_by=["id"], side=side)

@@ -67,7 +67,9 @@ def test_later_upserts_win_also_across_compaction(spark, tmp_path):
 
 def test_loading_the_metrics_again_changes_nothing(spark, awkward_dir, tmp_path):
     evaluation.write_run_metrics(spark, awkward_dir, output_dir=str(tmp_path))
-    assert_matches_sql(evaluation.write_run_metrics(spark, awkward_dir, output_dir=str(tmp_path)), LATEST_METRICS, awkward_dir)
+    assert_matches_sql(
+        evaluation.write_run_metrics(spark, awkward_dir, output_dir=str(tmp_path)), LATEST_METRICS, awkward_dir
+    )
 
 
 @pytest.mark.parametrize("shift", [50, 40])
@@ -156,7 +158,9 @@ def tree(awkward_dir, tmp_path_factory):
 
 
 def test_a_folder_tree_reads_like_its_packed_table(spark, awkward_dir, tree):
-    from_tree, packed = (read_raw_files(spark, root).select("path", "content").collect() for root in (tree, awkward_dir))
+    from_tree, packed = (
+        read_raw_files(spark, root).select("path", "content").collect() for root in (tree, awkward_dir)
+    )
     assert_same_rows(from_tree, packed)
 
 

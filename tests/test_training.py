@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from kinoptic.models import architectures, search
 from kinoptic.models.checkpoints import Checkpoints
 from kinoptic.models.training import Encoding, Recipe, Trainer
-from kinoptic.models.weights import load_network
+from kinoptic.models.weights import load_model
 from kinoptic.operators.tasks import to_ndarray
 from kinoptic.plans import activity, fundus
 from kinoptic.plans.activity import sql as activity_sql
 from kinoptic.plans.outputs import latest_output
 from kinoptic.sources.storage import VersionedFolder
+from kinoptic.sources.tables import read_table
 from tests.support import assert_matches_sql, stored_table, write_tables
 
 RECIPE = Recipe(architectures.perceptron(2, 2, 16, dropout_rate=0.1), learning_rate=0.02, min_steps=20)
@@ -48,11 +49,23 @@ def test_a_resumed_run_equals_an_unbroken_one_whatever_the_layout(spark, points,
     assert n_versions(spark, tmp_path / "unbroken") == 2
 
 
-def test_a_long_epoch_is_averaged_several_times_and_sees_every_row_once(points):
-    from_scratch = RECIPE.untrained(seed=1)
+def test_a_long_epoch_sees_every_row_once_and_resumes_in_its_middle(spark, points, tmp_path):
+    class Interrupted(Checkpoints):
+        def save(self, progress):
+            super().save(progress)
+            raise InterruptedError
+
+    def fit(name, store=Checkpoints):
+        return trainer.fit(
+            replace(RECIPE, min_steps=1), points, 1, store(spark, str(tmp_path / name), RECIPE.network, keep=5)
+        )
+
     trainer = Trainer(points, replace(ENCODING, chunk_rows=2), seed=1)
-    [(_, measure)] = trainer.run_epoch([replace(RECIPE, min_steps=1)], [from_scratch], epoch=1)
-    assert trainer.n_legs > 1 and measure.n == 1000
+    [unbroken] = fit("unbroken")
+    with pytest.raises(InterruptedError):
+        fit("stopped", Interrupted)
+    assert fit("stopped") == [pytest.approx(unbroken)]
+    assert unbroken["n_trained"] == 1000 and n_versions(spark, tmp_path / "stopped") == trainer.n_legs == 2
 
 
 def test_a_restarted_sweep_skips_finished_trials(spark, points, tmp_path):
@@ -63,8 +76,8 @@ def test_a_restarted_sweep_skips_finished_trials(spark, points, tmp_path):
         return replace(RECIPE, learning_rate=trial.rate, min_steps=60)
 
     def sweep(n_trials):
-        run = search.Sweep(str(tmp_path), points, points, ENCODING, epochs=1, seed=1).run
-        return run({"rate": search.log_uniform(1e-5, 0.1)}, n_trials, recipe_of, wave_size=2).orderBy("trial_id").collect()
+        launch = search.Sweep(str(tmp_path), points, points, ENCODING, epochs=1, seed=1)
+        return sorted(launch.run({"rate": search.log_uniform(1e-5, 0.1)}, n_trials, recipe_of, wave_size=2).collect())
 
     first = sweep(3)
     started.clear()
@@ -73,7 +86,7 @@ def test_a_restarted_sweep_skips_finished_trials(spark, points, tmp_path):
     assert started == [3, 4, best.trial_id]
     assert [trial.val_acc for trial in trials[:3]] == [trial.val_acc for trial in first]
     assert [trial for trial in trials if trial.is_best] == [best]
-    assert load_network(spark, latest_output(spark, f"{tmp_path}/best_model"), RECIPE.network)
+    assert load_model(spark, latest_output(spark, f"{tmp_path}/best_model"), RECIPE.network)
 
 
 def test_the_activity_labeller_is_accurate_and_can_be_evaluated_again(spark, data_dir, tmp_path):
@@ -109,7 +122,7 @@ def test_a_sweep_finds_a_good_trial(spark, data_dir, job):
 def test_a_recurrent_network_learns_from_scratch_and_its_checkpoint_scores(spark, data_dir, tmp_path):
     network = architectures.recurrent("bigru", units=16, dense_units=16, dropout_rate=0)
     settings = {"output_dir": str(tmp_path), "network": network, "from_saved": False, "learning_rate": 0.03}
-    curve = activity.train_sequence_network(spark, data_dir, epochs=6, batch_size=4, **settings).orderBy("epoch").collect()
+    curve = sorted(activity.train_sequence_network(spark, data_dir, epochs=6, batch_size=4, **settings).collect())
     assert curve[-1].val_loss < curve[0].val_loss / 2
     weights_dir = latest_output(spark, f"{tmp_path}/checkpoints")
     matrix = activity.activity_evaluate_checkpoint(spark, data_dir, weights_dir=weights_dir, network=network)
@@ -121,7 +134,8 @@ def test_the_saved_image_network_can_be_continued(spark, data_dir, tmp_path):
     curve = fundus.train_image_network(spark, data_dir, output_dir=str(tmp_path), epochs=2).orderBy("epoch").collect()
     assert curve[:1] == first and curve[1].step > curve[0].step and curve[1].val_acc >= 70
     network = architectures.cnn(frozen_norms=True)
-    saved, trained = (load_network(spark, path, network) for path in (data_dir, latest_output(spark, f"{tmp_path}/checkpoints")))
+    saved = load_model(spark, data_dir, network).tensors
+    trained = load_model(spark, latest_output(spark, f"{tmp_path}/checkpoints"), network).tensors
     assert not np.allclose(saved["conv1/kernel"], trained["conv1/kernel"])
     np.testing.assert_allclose(saved["norm1/mean"], trained["norm1/mean"], rtol=1e-6)
 
@@ -133,14 +147,16 @@ def test_referable_eyes_are_told_apart_and_test_grades_do_not_matter(spark, data
     inverted = pc.if_else(pc.equal(listed["folder"], "test"), pc.subtract(4, listed["grade"]), listed["grade"])
     listed = listed.set_column(3, "grade", inverted.cast("int32"))
     relabelled = write_tables(tmp_path, fundus_grades=listed, raw_files=stored_table(data_dir, "raw_files"))
-    assert list(fundus.fundus_train_referable(spark, relabelled).orderBy("row_ord").toPandas().score) == pytest.approx(list(scored.score))
+    again = fundus.fundus_train_referable(spark, relabelled).orderBy("row_ord").toPandas()
+    assert list(again.score) == pytest.approx(list(scored.score))
 
 
 def test_grades_are_classified_and_the_run_can_be_evaluated_again(spark, data_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no checkpoint"):
         fundus.fundus_train_grades(spark, data_dir, output_dir=str(tmp_path), train=False)
     rows = sorted(fundus.fundus_train_grades(spark, data_dir, output_dir=str(tmp_path)).collect())
-    assert all(sum(row.probabilities) == pytest.approx(1) and row.prediction == np.argmax(row.probabilities) for row in rows)
+    assert all(sum(row.probabilities) == pytest.approx(1) for row in rows)
+    assert all(row.prediction == np.argmax(row.probabilities) for row in rows)
     assert np.mean([row.prediction == row.grade for row in rows]) >= 0.55
     assert sorted(fundus.fundus_train_grades(spark, data_dir, output_dir=str(tmp_path), train=False).collect()) == rows
 
@@ -156,4 +172,26 @@ def test_transfer_learning_reuses_its_features_and_head(spark, data_dir, tmp_pat
     rows = sorted(fundus.fundus_transfer_learning(spark, data_dir, output_dir=str(tmp_path)).collect())
     assert np.mean([row.prediction == row.label for row in rows]) >= 0.75
     assert sorted(fundus.fundus_transfer_learning(spark, data_dir, output_dir=str(tmp_path)).collect()) == rows
-    assert len(list(tmp_path.rglob("photos"))) == len(list(tmp_path.rglob("model"))) == 1
+    for task in ("grades", "regression"):
+        graded = fundus.fundus_transfer_learning(spark, data_dir, output_dir=str(tmp_path), task=task).toPandas()
+        assert (graded.prediction - graded.label).abs().mean() < 1
+    assert len(list(tmp_path.rglob("photos"))) == n_versions(spark, tmp_path / "head" / "binary") == 1
+
+
+def test_oversampling_trains_on_every_grade_equally(spark, tiny_dir):
+    network = architectures.vgg(["grades"], filters=2, n_blocks=1)
+    [epoch] = fundus.train_image_network(spark, tiny_dir, network=network, from_saved=False, oversample=True).collect()
+    listed = read_table(spark, tiny_dir, "fundus_grades")
+    fed = fundus.fundus_training_feed(spark, tiny_dir, epochs=1).join(listed, "row_ord")
+    sizes = [row["count"] for row in fed.groupBy("grade").count().collect()]
+    assert epoch.n_trained == len(sizes) * max(sizes)
+
+
+@pytest.mark.parametrize(
+    ("job", "family", "size"),
+    [(activity.activity_parameter_sweep, "lstm", "units"), (fundus.fundus_parameter_sweep, "cnn", "filters")],
+)
+def test_the_networks_themselves_can_be_tuned(spark, data_dir, job, family, size):
+    trials = job(spark, data_dir, family=family, space={size: search.choice(1, 2)}, n_trials=2, epochs=1).collect()
+    assert sorted(trial.is_best for trial in trials) == [False, True]
+    assert all(f",{size}=" in trial.bindings for trial in trials)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -60,3 +61,27 @@ def awkward_dir(spark, tmp_path_factory, tiny_dir):
 def empty_dir(spark, tmp_path_factory, tiny_dir):
     tables = dict.fromkeys(SCHEMAS, []) | {"model_weights": stored_table(tiny_dir, "model_weights")}
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Return ``check(job)`` for this case of a test that is parametrized by ``job``.
+
+    On small data a job mostly waits for planning, so the first case runs all selected cases at
+    once. Each case still gets its own result or failure.
+    """
+
+    def run(check, job):
+        if request.function not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                jobs = [case.callspec.params["job"] for case in cases]
+                outcomes[request.function] = {other: pool.submit(check, other) for other in jobs}
+        return outcomes[request.function][job].result()
+
+    return run

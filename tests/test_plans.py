@@ -97,5 +97,5 @@ def test_heavy_columns_are_read_only_where_needed(spark, tiny_dir, job, unread):
 
 
 @pytest.mark.parametrize("job", ROWS_FOR_EMPTY_INPUT, ids=lambda job: job.__name__)
-def test_empty_tables_are_no_error(spark, empty_dir, job):
-    assert len(job(spark, empty_dir).collect()) == ROWS_FOR_EMPTY_INPUT[job]
+def test_empty_tables_are_no_error(spark, empty_dir, side_by_side, job):
+    assert len(side_by_side(lambda job: job(spark, empty_dir).collect(), job)) == ROWS_FOR_EMPTY_INPUT[job]

@@ -21,8 +21,7 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, job):
+def stop_and_restart(spark, awkward_dir, tmp_path, job):
     name, sql = STREAMS[job]
     static = {table: stored_table(awkward_dir, table) for table in ("train_runs", "activity_intervals")}
     data_dir, output = write_tables(tmp_path / "data", **static), tmp_path / "output"
@@ -40,6 +39,11 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path,
     assert_matches_sql(job(spark, data_dir, output_dir=str(output)), sql, awkward_dir)
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, side_by_side, job):
+    side_by_side(lambda job: stop_and_restart(spark, awkward_dir, tmp_path / job.__name__, job), job)
+
+
 def test_finished_windows_leave_no_values_in_the_state(spark, tmp_path):
     readings = [(1, 1, sensor, pos, 1.0, 2.0, 3.0, MARCH) for sensor in ("acc", "gyro") for pos in range(1010)]
     data_dir = write_tables(tmp_path / "data", sensor_samples=readings)

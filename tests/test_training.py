@@ -132,7 +132,8 @@ def test_a_recurrent_network_learns_from_scratch_and_its_checkpoint_scores(spark
 def test_the_saved_image_network_can_be_continued(spark, data_dir, tmp_path):
     first = fundus.train_image_network(spark, data_dir, output_dir=str(tmp_path), epochs=1).collect()
     curve = fundus.train_image_network(spark, data_dir, output_dir=str(tmp_path), epochs=2).orderBy("epoch").collect()
-    assert curve[:1] == first and curve[1].step > curve[0].step and curve[1].val_acc >= 70
+    assert [row.epoch for row in curve] == [0, 1, 2] and curve[:2] == first
+    assert curve[2].step > curve[1].step and curve[2].val_acc >= 70
     network = architectures.cnn(frozen_norms=True)
     saved = load_model(spark, data_dir, network).tensors
     trained = load_model(spark, latest_output(spark, f"{tmp_path}/checkpoints"), network).tensors

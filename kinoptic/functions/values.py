@@ -1,4 +1,4 @@
-"""Numeric helpers that treat null, NaN and infinity alike: as missing."""
+"""Small helpers for numbers and arrays. Null, NaN and infinity all count as missing."""
 
 from __future__ import annotations
 
@@ -44,3 +44,8 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 def whole_div(value: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, exact over the whole 64-bit range."""
     return F.call_function("div", value, F.lit(divisor))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly ``value`` behind a generator, so that later filters are not given their own copy of it."""
+    return F.explode(F.array(value))

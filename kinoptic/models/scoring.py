@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kinoptic.models.exported import OnnxImageModel
 from kinoptic.models.layers import GlobalMax, GlobalMean
 from kinoptic.models.network import Model, softmax
 from kinoptic.operators import heatmaps
@@ -15,7 +16,7 @@ from kinoptic.operators.images import FUNDUS_FRAME, Frame, map_images
 from kinoptic.operators.tasks import from_ndarray, map_batches, to_ndarray
 
 
-def score_images(images: DataFrame, model: Model, frame: Frame = FUNDUS_FRAME) -> DataFrame:
+def score_images(images: DataFrame, model: Model | OnnxImageModel, frame: Frame = FUNDUS_FRAME) -> DataFrame:
     """Bring each image into ``frame`` and replace its pixels by the model's raw ``outputs``.
 
     The resized tensors never leave the task.

@@ -21,7 +21,7 @@ from kinoptic.operators.joins import broadcast_if_small, lookup_join, range_join
 from kinoptic.operators.ordering import running_total
 from kinoptic.operators.runs import merge_runs
 from kinoptic.operators.scaling import channel_statistics, scaled_channels
-from kinoptic.session import checkpoint
+from kinoptic.session import checkpoint, shuffle_width
 
 UNLABELLED = -1
 
@@ -162,6 +162,7 @@ def _winning_pieces(samples: DataFrame, intervals: DataFrame, keys: Sequence[str
             F.max("seg_ord").alias("seg_ord"),
             F.coalesce(F.max_by("label", "seg_ord"), F.lit(UNLABELLED)).alias("label"),
         )
+        .repartition(shuffle_width(samples.sparkSession), *keys, "block")
     )
     later = (
         Window.partitionBy(*keys, "block")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinoptic.session import BROADCAST_ROWS, checkpoint, task_slots, within_limit
+from kinoptic.session import BROADCAST_ROWS, checkpoint, shuffle_width, task_slots, within_limit
 
 _SALTS_PER_SLOT = 4
 _FEWEST_ROWS_PER_SALT = 256
@@ -61,8 +61,7 @@ def salted_join(
         return rows.join(lookup, keys, how)
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
     lookup = lookup.withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))
-    # Left to itself, Spark would merge the parts again wherever small rows pick up a large payload.
-    n_parts = max(n_shares, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_parts = max(n_shares, shuffle_width(rows.sparkSession))
     rows, lookup = (df.drop("_salts").repartition(n_parts, *keys, "_salt") for df in (rows, lookup))
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 

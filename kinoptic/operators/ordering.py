@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from kinoptic.session import SINGLE_TASK_ROWS, task_slots, within_limit
 
-_RANGES_PER_SLOT = 8
-_ROWS_PER_RANGE = 1 << 20
-_MOST_RANGES = 1 << 17
+_RANGES_PER_TASK = 8
+_ROWS_PER_TASK = 1 << 22
+_MOST_TASKS = 1 << 14
 
 
 def running_total(
@@ -41,7 +41,8 @@ def running_total(
         sums = _window_sums(value, partition_by, order_by)
         return df.withColumns(dict(zip([name, total] if total else [name], sums)))
 
-    ranged = _with_range(df, [*partition_by, *order_by], n_rows)
+    n_tasks = min(max(task_slots(df.sparkSession), n_rows // _ROWS_PER_TASK), _MOST_TASKS)
+    ranged = _with_range(df, [*partition_by, *order_by], n_rows, n_tasks * _RANGES_PER_TASK)
     ranged = ranged.withColumns({"_group": F.struct(*partition_by), "_value": value})
 
     subtotals = ranged.groupBy("_group", "_range").agg(F.sum("_value").alias("_subtotal"))
@@ -56,7 +57,8 @@ def running_total(
     ).where("_n_ranges > 1")
 
     local = dict(zip(["_earlier", "_here"], _window_sums(F.col("_value"), ["_group", "_range"], order_by)))
-    summed = ranged.withColumns(local).join(F.broadcast(carried), ["_group", "_range"], "left")
+    summed = ranged.repartition(n_tasks, "_range").withColumns(local)
+    summed = summed.join(F.broadcast(carried), ["_group", "_range"], "left")
     added = [F.expr("_earlier + coalesce(_before, 0)").alias(name)]
     if total:
         added.append(F.expr("_here + coalesce(_elsewhere, 0)").alias(total))
@@ -84,10 +86,8 @@ def _window_sums(value: Column, partition_by: Sequence[str], order_by: Sequence[
     return F.sum(value).over(so_far) - value, F.sum(value).over(partition)
 
 
-def _with_range(df: DataFrame, sort_key: Sequence[str], n_rows: int) -> DataFrame:
+def _with_range(df: DataFrame, sort_key: Sequence[str], n_rows: int, n_ranges: int) -> DataFrame:
     """Add ``_range``, a number that never falls along ``sort_key``, found by binary search."""
-    n_ranges = max(_RANGES_PER_SLOT * task_slots(df.sparkSession), n_rows // _ROWS_PER_RANGE)
-    n_ranges = min(n_ranges, _MOST_RANGES)
     keyed = df.withColumn("_key", F.struct(*sort_key))
     # Sampling by hash picks the same borders in every retry and in every branch of the plan.
     is_border = F.xxhash64("_key") % (n_rows // n_ranges + 1) == 0

@@ -11,12 +11,12 @@ from kinoptic.plans.activity.samples import (
     activity_dataset_profile,
     align_sensors,
     annotate_intervals,
+    inspect_recordings,
     label_intervals,
     label_runs,
     pack_features,
     referenced_recordings,
     resequence,
-    select_recording,
     single_activity_windows,
     sliding_windows,
     split_by_key_range,
@@ -48,6 +48,7 @@ __all__ = [
     "align_sensors",
     "annotate_intervals",
     "fit_sequence_labeler",
+    "inspect_recordings",
     "label_intervals",
     "label_runs",
     "materialize_once",
@@ -56,7 +57,6 @@ __all__ = [
     "resequence",
     "score_sequences",
     "score_sequences_causal",
-    "select_recording",
     "single_activity_windows",
     "sliding_windows",
     "split_by_key_range",

@@ -35,9 +35,11 @@ def split_by_key_range(spark: SparkSession, data_dir: str, *, spec: WindowSpec =
     return recordings.withColumn("split", spec.split())
 
 
-def select_recording(spark: SparkSession, data_dir: str, *, exp_id: int = DEFAULT_WINDOWS.show_exp_id) -> DataFrame:
-    """Pick one experiment for inspection: all its raw samples, with label -1 outside the intervals."""
-    data = Recordings.from_tables(spark, data_dir).where(F.col("exp_id") == exp_id)
+def inspect_recordings(spark: SparkSession, data_dir: str, *, exp_id: int | None = None) -> DataFrame:
+    """Give all raw samples with their label, -1 outside the intervals; ``exp_id`` picks one experiment."""
+    data = Recordings.from_tables(spark, data_dir)
+    if exp_id is not None:
+        data = data.where(F.col("exp_id") == exp_id)
     labels = intervals.annotate_samples(data.readings, data.intervals, RECORDING).drop("seg_ord")
     return data.samples().join(labels, [*RECORDING, "pos"])
 

@@ -87,7 +87,7 @@ GROUP BY ALL"""
 
 INSPECTED_SAMPLES = f"""
 SELECT * EXCLUDE (seg_ord)
-FROM ({ALIGNED_SAMPLES}) JOIN ({ANNOTATED_SAMPLES}) USING (exp_id, user_id, pos) WHERE exp_id = 50"""
+FROM ({ALIGNED_SAMPLES}) JOIN ({ANNOTATED_SAMPLES}) USING (exp_id, user_id, pos)"""
 
 INTERVAL_OFFSETS = f"""{_STEPS}
 SELECT exp_id, user_id, seg_ord, label, count(*) AS n_samples, min(seq) AS first_seq

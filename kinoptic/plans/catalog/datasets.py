@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinoptic.operators import datasets
 from kinoptic.operators.ordering import with_position
-from kinoptic.plans.fundus.dataset import CENTRAL
+from kinoptic.sources.photos import CENTRAL
 from kinoptic.sources.tables import read_table
 
 EYE_DATASETS = ("eye_survey", "eye_mobile")

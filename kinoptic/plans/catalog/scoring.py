@@ -23,7 +23,7 @@ from kinoptic.plans.outputs import new_output
 from kinoptic.session import fresh_folder
 from kinoptic.sources.examples import read_examples, write_and_read, write_examples
 from kinoptic.sources.storage import write_once
-from kinoptic.sources.tables import fingerprint, read_table
+from kinoptic.sources.tables import fingerprint, read_table, table_path
 
 FEATURE_SCHEMA = "image_id bigint, dataset string, split string, label int, features array<float>"
 
@@ -40,17 +40,21 @@ def score_examples(spark: SparkSession, data_dir: str, *, weights_dir: str | Non
     )
 
 
-def extract_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def extract_features(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, backbone_file: str | None = None
+) -> DataFrame:
     """Run the frozen backbone once over the catalog, store the vectors by split and read them back.
 
     A rerun with the same ``output_dir`` and unchanged input files reuses what is stored.
+    ``backbone_file`` names an ONNX model to use instead of the saved backbone.
     """
 
     def write(path: str) -> None:
         usable = spread(read_table(spark, data_dir, "catalog_images").where(images.is_usable()))
-        write_examples(with_backbone_features(usable, data_dir, np.float64), path)
+        write_examples(with_backbone_features(usable, data_dir, backbone_file, np.float64), path)
 
-    key = fingerprint(spark, data_dir, ["catalog_images", "model_weights"], {"size": images.BACKBONE_FRAME.size})
+    inputs = [table_path(data_dir, "catalog_images"), backbone_file or table_path(data_dir, "model_weights")]
+    key = fingerprint(spark, inputs, {"size": images.BACKBONE_FRAME.size})
     path = write_once(spark, f"{output_dir or fresh_folder(spark, 'features')}/{key}", write)
     return read_examples(spark, path, FEATURE_SCHEMA)
 

@@ -1,5 +1,6 @@
 """Jobs that read the raw files of studies and clinics."""
 
+from kinoptic.plans.files.imports import import_clinics, import_studies
 from kinoptic.plans.files.scans import (
     name_classes,
     preprocess_jpeg_transfer,
@@ -12,6 +13,8 @@ from kinoptic.plans.files.scans import (
 )
 
 __all__ = [
+    "import_clinics",
+    "import_studies",
     "name_classes",
     "preprocess_jpeg_transfer",
     "scan_class_names",

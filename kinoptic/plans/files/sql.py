@@ -74,3 +74,20 @@ SELECT split_part(path, '/', 1) AS source, split_part(path, '/', 3) AS folder,
        split_part(path, '/', 4)[:-5] AS image_name, octet_length(content) AS n_bytes,
        sha256(content) AS sha256
 FROM raw_files WHERE regexp_full_match(path, '[^/]+/images/[^/]+/[^/]+[.]jpg')"""
+
+
+def _numbered(owner: str, path_pattern: str) -> str:
+    return f"""
+    SELECT {owner}, row_number() OVER (ORDER BY {owner}) - 1 AS number, number * 6100000000 AS shift
+    FROM (SELECT DISTINCT split_part(path, '/', 1) AS {owner}
+          FROM raw_files WHERE regexp_full_match(path, '{path_pattern}'))"""
+
+
+IMPORTED_RECORDINGS = f"""
+SELECT study, exp_id + shift AS exp_id, user_id + shift AS user_id, count(*) AS n_readings
+FROM ({SENSOR_LINES}) JOIN ({_numbered("study", "[^/]+/RawData/[^/]+")}) USING (study) GROUP BY ALL"""
+
+IMPORTED_LIST = f"""
+SELECT row_ord + shift + if(folder = 'test', 3050000000, 0) AS row_ord, folder,
+       concat_ws('-', number, image_name) AS image_name, grade, clinic AS remark
+FROM ({MANIFEST_ROWS}) JOIN ({_numbered("clinic", "[^/]+/labels/(train|test)[.]csv")}) USING (clinic)"""

@@ -12,11 +12,10 @@ from kinoptic.operators.datasets import SPLITS, split_by_position
 from kinoptic.operators.joins import broadcast_if_small, salted_join
 from kinoptic.session import checkpoint
 from kinoptic.sources.examples import write_and_read, write_together
-from kinoptic.sources.photos import decode_photos, photo_path
+from kinoptic.sources.photos import CENTRAL, decode_photos, photo_path
 from kinoptic.sources.raw_files import read_raw_files
 from kinoptic.sources.tables import read_table
 
-CENTRAL = "central"
 VAL_FRACTION = 0.142857
 SEED = 2023
 _EXAMPLE_SCHEMA = "row_ord bigint, split string, grade int, label int, path string"

@@ -14,7 +14,7 @@ from kinoptic.plans.outputs import new_output
 from kinoptic.session import checkpoint, concurrently
 from kinoptic.sources import manifests
 from kinoptic.sources.examples import read_examples, write_examples
-from kinoptic.sources.photos import content_summary, photo_path
+from kinoptic.sources.photos import CENTRAL, content_summary, photo_path
 from kinoptic.sources.raw_files import read_raw_files
 from kinoptic.sources.tables import read_table
 
@@ -25,7 +25,7 @@ CLINIC_EXAMPLE_SCHEMA = f"clinic string, folder string, {EXAMPLE_SCHEMA}"
 def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every list row with its photo file, and name the problem of rows that are unusable."""
     rows = read_table(spark, data_dir, "fundus_grades")
-    rows = rows.withColumn("path", photo_path(F.lit(dataset.CENTRAL), "folder", "image_name"))
+    rows = rows.withColumn("path", photo_path(F.lit(CENTRAL), "folder", "image_name"))
     files = dataset.central_files(spark, data_dir).select("path", *content_summary())
     return dataset.attach_files(rows, files).select("row_ord", "path", "grade", "n_bytes", "sha256", "problem")
 

@@ -75,6 +75,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Return a partition count for a shuffle whose rows are small but lead to much work.
+
+    Spark sizes partitions by their bytes and would merge these, unless the count is given.
+    """
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def within_limit(spark: SparkSession, setting: str, n_rows: int) -> bool:
     """Tell whether ``n_rows`` is within :data:`BROADCAST_ROWS` or :data:`SINGLE_TASK_ROWS`."""
     return n_rows <= int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.functions import text
+from kinoptic.functions.values import computed_once
 from kinoptic.sources.raw_files import matching, numbered_lines
 
 # The layout of a clinic's lists, and the two columns that are read from them.
@@ -48,7 +49,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     header = text.csv_fields(F.coalesce(F.get("lines", 0), F.lit("")))
     return (
         matching(files, MANIFEST_FILE, "clinic", "folder")
-        .withColumn("lines", F.array_remove(text.lines_of(content), ""))
+        .withColumn("lines", computed_once(F.array_remove(text.lines_of(content), "")))
         .withColumn("name_at", F.array_position(header, NAME_COLUMN).cast("int"))
         .withColumn("grade_at", F.array_position(header, GRADE_COLUMN).cast("int"))
     )

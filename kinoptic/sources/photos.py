@@ -15,12 +15,15 @@ from weakref import WeakSet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinoptic.functions.values import computed_once
 from kinoptic.operators.tasks import spread
 from kinoptic.session import fresh_folder
 from kinoptic.sources.raw_files import matching
 from kinoptic.sources.storage import qualified, write_bytes
 
+# The layout of a source's photo folder, and the source whose photos the table fundus_grades lists.
 PHOTO_FILE = r"([^/]+)/images/([^/]+)/([^/]+)\.jpg"
+CENTRAL = "central"
 IMAGE_SCHEMA = "height int, width int, channels int, pixels binary"
 
 _DECODER_CLASS = "kinoptic.DecodeJpeg"
@@ -52,8 +55,8 @@ def decode_photos(photos: DataFrame) -> DataFrame:
     """
     _register_decoder(photos.sparkSession)
     kept = [name for name in photos.columns if name != "content"]
-    # A generator keeps later filters from copying the call, which would decode each photo twice.
-    return spread(photos).select(*kept, F.inline(F.array(F.call_function(_DECODER_FUNCTION, "content"))))
+    image = computed_once(F.call_function(_DECODER_FUNCTION, "content"))
+    return spread(photos).select(*kept, image.alias("image")).select(*kept, "image.*")
 
 
 def _register_decoder(spark: SparkSession) -> None:

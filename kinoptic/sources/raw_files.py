@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,22 +31,23 @@ def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
     As everywhere in Spark, names that start with a dot or an underscore count as hidden.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    root_length = F.length(_without_scheme(F.lit(qualified(spark, root))))
-
-    def relative(path: Column) -> Column:
-        return F.substr(_without_scheme(path), root_length + 2).alias("path")
-
-    filled = files.select(relative(F.col("path")), F.col("modificationTime").alias("modified_at"), "content")
+    filled = as_raw_files(files, root)
     # The file source lists empty files but yields no row for them.
     listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
     empty = (
-        listed.select(relative(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
+        listed.select(_relative(spark, F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), root))
         .join(filled, "path", "left_anti")
         .withColumn("content", F.lit(b""))
     )
     return filled.unionByName(empty, allowMissingColumns=True)
 
 
+def as_raw_files(binary_files: DataFrame, root: str) -> DataFrame:
+    """Give the rows of Spark's ``binaryFile`` source, static or streaming, the columns of ``raw_files``."""
+    path = _relative(binary_files.sparkSession, F.col("path"), root)
+    return binary_files.select(path, F.col("modificationTime").alias("modified_at"), "content")
+
+
 def matching(files: DataFrame, pattern: str, *parts: str) -> DataFrame:
     """Keep the files whose whole path matches ``pattern``, and name its groups ``parts``."""
     whole = rf"^{pattern}\z"
@@ -76,6 +79,8 @@ def blank_separated_rows(files: DataFrame, *kept: str) -> DataFrame:
     return numbered_lines(files, lines, *kept).withColumn("fields", text.blank_separated_fields("line"))
 
 
-def _without_scheme(path: Column) -> Column:
-    """Drop the scheme, after which listings write one slash or three."""
-    return F.regexp_replace(path, "^[^:/]+:/+", "")
+def _relative(spark: SparkSession, path: Column, root: str) -> Column:
+    # Listings write one slash or three after the scheme.
+    scheme = "^[^:/]+:/+"
+    root_length = len(re.sub(scheme, "", qualified(spark, root)))
+    return F.substr(F.regexp_replace(path, scheme, ""), F.lit(root_length + 2)).alias("path")

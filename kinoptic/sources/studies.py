@@ -16,20 +16,22 @@ INTERVAL_FILE = r"([^/]+)/RawData/labels\.txt"
 DICTIONARY_FILE = r"([^/]+)/activity_labels\.txt"
 
 
-def parse_recordings(files: DataFrame) -> DataFrame:
+def parse_recordings(files: DataFrame, *kept: str) -> DataFrame:
     """Return one reading per line of the sensor files, static or streaming.
 
     Keys come from the file name and ``pos`` from the line. A value that is absent, malformed or
-    not finite is null, and its line still counts, so that the two sensors stay in step.
+    not finite is null, and its line still counts, so that the two sensors stay in step. ``kept``
+    names further columns of ``files`` to pass on.
     """
     keys = ("study", "sensor", "exp_id", "user_id")
-    return blank_separated_rows(matching(files, SENSOR_FILE, *keys), *keys).select(
+    return blank_separated_rows(matching(files, SENSOR_FILE, *keys), *keys, *kept).select(
         "study",
         F.col("exp_id").cast("bigint"),
         F.col("user_id").cast("bigint"),
         "sensor",
         F.col("line_no").alias("pos"),
         *[text.decimal_number(F.get("fields", index)).alias(axis) for index, axis in enumerate(AXES)],
+        *kept,
     )
 
 

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinoptic.sources.examples import write_together
+
 SCHEMAS = {
     "sensor_samples": """
         exp_id bigint, user_id bigint, sensor string, pos bigint,
@@ -58,18 +60,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def fingerprint(
-    spark: SparkSession, data_dir: str, names: Sequence[str], parameters: Mapping[str, Any]
-) -> str:
-    """Return a key that changes with the parameters and with any file of the named tables.
+def write_tables(data_dir: str, **tables: DataFrame) -> None:
+    """Write new input tables to a data folder."""
+    write_together(data_dir, **{f"{name}.parquet": table for name, table in tables.items()})
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], parameters: Mapping[str, Any]) -> str:
+    """Return a key that changes with the parameters and with any file at or below ``paths``.
 
     Files are compared by path, size and modification time, so none of them is read.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load([table_path(data_dir, name) for name in names])
-    )
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     files = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     description = json.dumps([files, parameters], sort_keys=True)
     return hashlib.sha256(description.encode()).hexdigest()[:24]

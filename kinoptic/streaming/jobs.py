@@ -32,7 +32,7 @@ from kinoptic.streaming.runner import StreamRun
 def stream_ingest_recordings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Parse sensor text files into a typed sample table as they arrive; summarise it per file."""
     run = StreamRun(spark, output_dir, "ingest")
-    samples = run.append(parse_recordings(run.read(data_dir, "raw_files")))
+    samples = run.append(parse_recordings(run.read_raw_files(data_dir)))
     return samples.groupBy("study", *RECORDING, "sensor").agg(
         F.count("*").alias("n_lines"),
         F.max("pos").alias("last_pos"),

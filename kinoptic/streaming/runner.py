@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from kinoptic.operators.tasks import n_input_files, thin_repeats
 from kinoptic.session import fresh_folder, task_slots
 from kinoptic.sources.keyed_table import KeyedTable
-from kinoptic.sources.storage import is_folder, write_once
+from kinoptic.sources.raw_files import as_raw_files
+from kinoptic.sources.storage import exists, is_folder, write_once
 from kinoptic.sources.tables import REPEAT_KEYS, SCHEMAS, read_table, table_path
 
 N_BATCHES = 3
@@ -41,13 +42,18 @@ class StreamRun:
         if not is_folder(self.spark, path):
             table = read_table(self.spark, data_dir, name)
             path = write_once(self.spark, f"{self.folder}/replay", lambda copy: _write_in_parts(table, copy, n_batches))
-        n_files = n_input_files(self.spark.read.schema(SCHEMAS[name]).parquet(path))
-        per_batch = max(1, math.ceil(n_files / n_batches))
-        stream = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
+        stream, files_per_batch = self._follow(path, n_batches, format="parquet", schema=SCHEMAS[name])
         if name in REPEAT_KEYS:
             stream = thin_repeats(stream, REPEAT_KEYS[name])
         slots = task_slots(self.spark)
-        return stream.repartition(slots) if spread and per_batch < slots else stream
+        return stream.repartition(slots) if spread and files_per_batch < slots else stream
+
+    def read_raw_files(self, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
+        """Open the files of ``data_dir``, a folder tree or one packed into a table, as a stream."""
+        if exists(self.spark, table_path(data_dir, "raw_files")):
+            return self.read(data_dir, "raw_files", n_batches)
+        stream, _ = self._follow(data_dir, n_batches, format="binaryFile", recursiveFileLookup=True)
+        return as_raw_files(stream, data_dir)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the stream to the run's table, exactly once, and return that table."""
@@ -61,6 +67,14 @@ class StreamRun:
         self._work_off(aggregates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)))
         return table.read()
 
+    def _follow(self, path: str, n_batches: int, **source) -> tuple[DataFrame, int]:
+        """Return a stream of the files below ``path``, and how many of them make a batch."""
+        backlog = self.spark.read.load(path, **source)
+        per_batch = max(1, math.ceil(n_input_files(backlog) / n_batches))
+        # By default a file that is a week older than the newest one would be skipped.
+        options = source | {"schema": backlog.schema, "maxFilesPerTrigger": per_batch, "maxFileAge": "36500d"}
+        return self.spark.readStream.load(path, **options), per_batch
+
     def _work_off(self, writer: DataStreamWriter) -> None:
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress")
         query.awaitTermination()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinoptic import streaming
 from kinoptic.plans import activity, evaluation, files, fundus
 from kinoptic.plans.activity import sql as activity_sql
 from kinoptic.plans.activity.dataset import Recordings, WindowSpec
@@ -15,11 +16,13 @@ from kinoptic.plans.activity.preparation import cached_windows
 from kinoptic.plans.activity.window_store import WindowStore
 from kinoptic.plans.evaluation.sql import LATEST_METRICS
 from kinoptic.plans.files import sql as files_sql
+from kinoptic.plans.files.imports import ID_STRIDE
 from kinoptic.plans.fundus import sql as fundus_sql
 from kinoptic.plans.outputs import latest_output
 from kinoptic.sources.keyed_table import KeyedTable
 from kinoptic.sources.raw_files import read_raw_files
 from kinoptic.sources.storage import VersionedFolder, read_json, write_json
+from kinoptic.streaming.sql import INGESTED_FILES
 from tests.support import assert_matches_sql, assert_same_rows, stored_table, write_tables
 
 
@@ -172,8 +175,25 @@ def test_a_folder_tree_reads_like_its_packed_table(spark, awkward_dir, tree):
         (files.scan_image_bytes, files_sql.PHOTO_FILES),
         (activity.activity_prepare_from_files, files_sql.STUDY_WINDOWS),
         (fundus.fundus_prepare_from_files, fundus_sql.CLINIC_EXAMPLES),
+        (streaming.stream_ingest_recordings, INGESTED_FILES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_jobs_run_on_a_folder_tree(spark, awkward_dir, tree, job, sql):
     assert_matches_sql(job(spark, tree), sql, awkward_dir)
+
+
+def test_imported_studies_give_the_windows_of_their_files(spark, data_dir, tmp_path):
+    studies = files.import_studies(spark, data_dir, output_dir=str(tmp_path))
+    windows = activity.activity_prepare_windows(spark, latest_output(spark, str(tmp_path)))
+    own_ids = [(F.col(name) % ID_STRIDE).alias(name) for name in ("exp_id", "user_id")]
+    named = windows.join(studies, ["exp_id", "user_id"]).select("study", *own_ids, *windows.columns[2:])
+    assert_matches_sql(named, files_sql.STUDY_WINDOWS, data_dir)
+
+
+def test_imported_clinics_keep_every_example_with_its_own_photo(spark, awkward_dir, tree, tmp_path):
+    listed = files.import_clinics(spark, tree, output_dir=str(tmp_path)).select("row_ord", "remark", "folder")
+    examples = fundus.fundus_prepare_examples(spark, latest_output(spark, str(tmp_path))).join(listed, "row_ord")
+    imported = examples.selectExpr("remark as clinic", "folder", f"row_ord % {ID_STRIDE} as row_ord", "sha256")
+    expected = f"SELECT clinic, folder, row_ord, sha256 FROM ({fundus_sql.CLINIC_EXAMPLES})"
+    assert_matches_sql(imported, expected, awkward_dir)

@@ -1,5 +1,6 @@
 """Streams that are stopped and started again while their input keeps arriving."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,6 +37,7 @@ def stop_and_restart(spark, awkward_dir, tmp_path, job):
     for commit in (output / "progress" / "commits").iterdir():
         commit.unlink()
     pq.write_table(rows.slice(0, n_late), landing / "late.parquet")
+    os.utime(landing / "late.parquet", (MARCH.timestamp(), MARCH.timestamp()))
     assert_matches_sql(job(spark, data_dir, output_dir=str(output)), sql, awkward_dir)
 
 

@@ -176,7 +176,7 @@ def test_transfer_learning_reuses_its_features_and_head(spark, data_dir, tmp_pat
     for task in ("grades", "regression"):
         graded = fundus.fundus_transfer_learning(spark, data_dir, output_dir=str(tmp_path), task=task).toPandas()
         assert (graded.prediction - graded.label).abs().mean() < 1
-    assert len(list(tmp_path.rglob("photos"))) == n_versions(spark, tmp_path / "head" / "binary") == 1
+    assert len(list(tmp_path.rglob("photos"))) == len(list(tmp_path.rglob("head/binary/version-*"))) == 1
 
 
 def test_oversampling_trains_on_every_grade_equally(spark, tiny_dir):

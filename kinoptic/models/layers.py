@@ -11,7 +11,6 @@ from kinoptic.models.network import Layer
 
 _NORM_EPSILON = 0.001
 _NORM_MOMENTUM = 0.9
-_PATCH_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -102,9 +101,9 @@ class Conv(Layer):
         def backward(gradient, gradients):
             gradient = gradient * (outputs > 0)
             gradients[bias] += gradient.sum(axis=(0, 2, 3))
-            for strip, patches in _patches(inputs):
-                product = patches @ gradient[strip].reshape(self.filters, -1).T
-                gradients[kernel] += product.reshape(tensors[kernel].shape)
+            for image, by_output in zip(inputs, gradient):
+                by_row = _patches(image) @ by_output.transpose(1, 2, 0)
+                gradients[kernel] += by_row.sum(axis=0).reshape(tensors[kernel].shape)
             return None if self.is_first else _convolve(gradient, tensors[kernel][::-1, ::-1].swapaxes(2, 3))
 
         return outputs, backward
@@ -140,12 +139,12 @@ class BatchNorm(Layer):
         outputs += tensors[beta][:, None, None] - centre * scale
 
         def backward(gradient, gradients):
-            standard = (inputs - centre) / spread
-            by_gamma, by_beta = (gradient * standard).sum(axes), gradient.sum(axes)
+            by_beta = gradient.sum(axes)
+            by_gamma = (np.einsum("nchw,nchw->c", gradient, inputs) - centre.ravel() * by_beta) / spread.ravel()
             gradients[gamma] += by_gamma
             gradients[beta] += by_beta
             if uses_batch:
-                through_statistics = standard * by_gamma[:, None, None] + by_beta[:, None, None]
+                through_statistics = (inputs - centre) * (by_gamma[:, None, None] / spread) + by_beta[:, None, None]
                 gradient = gradient - through_statistics * (self.channels / inputs.size)
             return gradient * scale
 
@@ -197,23 +196,24 @@ class GlobalMean(Layer):
         return inputs.mean(axis=(2, 3)), backward
 
 
-def _patches(images: np.ndarray):
-    """Yield strips of rows, each with a matrix of its 3 by 3 neighbourhoods that fits the cache."""
-    n_images, channels, height, width = images.shape
-    strip_rows = max(1, _PATCH_BYTES // (9 * channels * width * images.itemsize))
-    padded = np.zeros((channels, height + 2, width + 2), images.dtype)
-    shifted = sliding_window_view(padded, (height, width), axis=(1, 2)).transpose(1, 2, 0, 3, 4)
-    for index in range(n_images):
-        padded[:, 1:-1, 1:-1] = images[index]
-        for top in range(0, height, strip_rows):
-            rows = slice(top, top + strip_rows)
-            yield (index, slice(None), rows), shifted[:, :, :, rows].reshape(9 * channels, -1)
+def _patches(image: np.ndarray) -> np.ndarray:
+    """Return, for each row of an image, a matrix whose columns are its pixels' 3 by 3 neighbourhoods.
+
+    Only the three shifts along a row are copied. The matrices of adjacent rows overlap in memory.
+    """
+    channels, height, width = image.shape
+    by_row = image.swapaxes(0, 1)
+    shifted = np.zeros((height + 2, 3, channels, width), image.dtype)
+    shifted[1:-1, 0, :, 1:] = by_row[..., :-1]
+    shifted[1:-1, 1] = by_row
+    shifted[1:-1, 2, :, :-1] = by_row[..., 1:]
+    return sliding_window_view(shifted.reshape(-1, width), 9 * channels, axis=0)[:: 3 * channels].swapaxes(1, 2)
 
 
 def _convolve(images: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     filters = kernel.shape[-1]
     matrix = np.ascontiguousarray(kernel.reshape(-1, filters).T)
     outputs = np.empty((len(images), filters, *images.shape[2:]), images.dtype)
-    for strip, patches in _patches(images):
-        np.matmul(matrix, patches, out=outputs[strip].reshape(filters, -1))
+    for image, output in zip(images, outputs):
+        np.matmul(matrix, _patches(image), out=output.swapaxes(0, 1))
     return outputs

@@ -81,18 +81,9 @@ def is_usable() -> Column:
 def resize(planes: np.ndarray, height: int, width: int, dtype: type = np.float32) -> np.ndarray:
     """Resize the last two axes bilinearly, with half-pixel centres and clamped edges."""
     # Picking columns is the slower pass, so it runs while there are fewer rows.
-    passes = [(-2, height), (-1, width)] if height < planes.shape[-2] else [(-1, width), (-2, height)]
-    for axis, size in passes:
-        last = planes.shape[axis] - 1
-        centres = np.clip((np.arange(size) + 0.5) * (last + 1) / size - 0.5, 0, last)
-        before = centres.astype(np.intp)
-        share = (centres - before).astype(dtype).reshape((-1, 1) if axis == -2 else -1)
-        near = planes.take(before, axis).astype(dtype, copy=False)
-        planes = planes.take(np.minimum(before + 1, last), axis).astype(dtype, copy=False)
-        planes -= near
-        planes *= share
-        planes += near
-    return planes
+    if height < planes.shape[-2]:
+        return _resize_columns(_resize_rows(planes, height, dtype), width, dtype)
+    return _resize_rows(_resize_columns(planes, width, dtype), height, dtype)
 
 
 def images_of(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray | None, dict[str, Any]]]:
@@ -169,3 +160,29 @@ def with_colour_means(images: DataFrame) -> DataFrame:
         return {**means, "pixels": interleaved(planes).tobytes()}
 
     return map_images(images, measured, "mean_r double, mean_g double, mean_b double, pixels binary")
+
+
+def _resize_rows(planes: np.ndarray, size: int, dtype: type) -> np.ndarray:
+    before, after, share = _neighbours(planes.shape[-2], size, dtype)
+    near, far = (np.ascontiguousarray(planes[..., rows, :], dtype) for rows in (before, after))
+    return _mix(near, far, share[:, None])
+
+
+def _resize_columns(planes: np.ndarray, size: int, dtype: type) -> np.ndarray:
+    before, after, share = _neighbours(planes.shape[-1], size, dtype)
+    planes = np.ascontiguousarray(planes, dtype)
+    return _mix(planes.take(before, axis=-1), planes.take(after, axis=-1), share)
+
+
+def _neighbours(old: int, new: int, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the old pixels before and after each new pixel's centre, and the share of the second."""
+    centres = np.clip((np.arange(new) + 0.5) * old / new - 0.5, 0, old - 1)
+    before = centres.astype(np.intp)
+    return before, np.minimum(before + 1, old - 1), (centres - before).astype(dtype)
+
+
+def _mix(near: np.ndarray, far: np.ndarray, share: np.ndarray) -> np.ndarray:
+    far -= near
+    far *= share
+    far += near
+    return far

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
@@ -33,14 +34,18 @@ SINGLE_TASK_ROWS = "spark.kinoptic.singleTaskRows"
 _DEFAULT_LIMITS = {BROADCAST_ROWS: 500_000, SINGLE_TASK_ROWS: 32_768}
 
 
-def create_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return a session tuned for this library. The jobs also run on any other session."""
-    builder = SparkSession.builder.appName("kinoptic")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session tuned for this library. The jobs also run on any other session.
+
+    ``settings``, and those given to ``spark-submit`` or by the cluster, win over the defaults.
+    """
+    chosen = {**(settings or {}), **({"spark.master": master} if master else {})}
+    # The cluster's settings can be read only once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen.items()))
+    conf = SparkConf().setAll(chosen.items())
+    for key, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName("kinoptic").getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

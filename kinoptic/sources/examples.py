@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from kinoptic.session import concurrently
 
+# A task holds a whole row group of images or windows in memory, both to write and to read it.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 8}
+
 
 def write_examples(examples: DataFrame, path: str) -> None:
     """Write ``examples`` to a new folder, with one subfolder per value of ``split``."""
-    examples.write.partitionBy("split").parquet(path)
+    examples.write.options(**_SMALL_ROW_GROUPS).partitionBy("split").parquet(path)
 
 
 def read_examples(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -27,7 +30,7 @@ def read_examples(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return the written table."""
-    df.write.parquet(path)
+    df.write.options(**_SMALL_ROW_GROUPS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

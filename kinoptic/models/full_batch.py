@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from kinoptic.models.adam import Adam
 from kinoptic.models.checkpoints import Checkpoints, Progress
 from kinoptic.models.training import Recipe, judge
-from kinoptic.operators.tasks import from_ndarray, in_chunks, ship_package, to_ndarray
 from kinoptic.session import task_slots
+from kinoptic.tasks import from_ndarray, in_chunks, ship_package, to_ndarray
 
 
 def train_full_batch(

@@ -13,7 +13,7 @@ from kinoptic.models.layers import GlobalMax, GlobalMean
 from kinoptic.models.network import Model, softmax
 from kinoptic.operators import heatmaps
 from kinoptic.operators.images import FUNDUS_FRAME, Frame, map_images
-from kinoptic.operators.tasks import from_ndarray, map_batches, to_ndarray
+from kinoptic.tasks import from_ndarray, map_batches, to_ndarray
 
 
 def score_images(images: DataFrame, model: Model | OnnxImageModel, frame: Frame = FUNDUS_FRAME) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.functions.values import array_sum, is_finite
 from kinoptic.operators.images import interleaved, map_images, resize
-from kinoptic.operators.tasks import spread
+from kinoptic.operators.joins import with_group_values
+from kinoptic.tasks import spread
 
 # The constants of the method: where the weighted sum starts, the opacity of the colour, and the
 # heat above which a pixel is coloured in a healthy and in a referable eye.
@@ -28,26 +31,26 @@ def activation_heatmaps(cells: DataFrame, offset: float = CAM_OFFSET) -> DataFra
 
     A channel's weight is its mean gradient, counting only cells where both values are positive.
     The weighted activations are summed per place and scaled to 0-1 per image. Heat is null in an
-    image whose map is flat or has a value that is not finite. No group exceeds one map's area.
+    image whose map is flat or has a value that is not finite.
     """
+    rows, columns = cells.selectExpr("max(y) + 1L - min(y)", "max(x) + 1L - min(x)").first()
+    over_the_map = partial(with_group_values, spread_by=["y", "x"], largest_group=(rows or 0) * (columns or 0))
     activation, gradient = F.col("activation"), F.col("gradient")
     guided = F.when((activation > 0) & (gradient > 0), gradient).otherwise(0.0)
-    weight = F.avg(guided).over(Window.partitionBy("image_id", "channel"))
+    distinct = cells.dropDuplicates(["image_id", "y", "x", "channel"])
     # Summing in sorted order gives equal places equal sums, so a flat map is recognised as flat.
-    total = array_sum(F.sort_array(F.collect_list("term")))
+    total = array_sum(F.sort_array(F.collect_list(F.col("weight") * activation)))
     places = (
-        cells.dropDuplicates(["image_id", "y", "x", "channel"])
-        .withColumn("term", weight * activation)
+        over_the_map(distinct, ["image_id", "channel"], {"weight": F.avg(guided)})
         .groupBy("image_id", "y", "x")
         .agg(
             F.greatest(total + offset, F.lit(0.0)).alias("cam"),
             F.every(is_finite(activation) & is_finite(gradient)).alias("finite"),
         )
     )
-    image = Window.partitionBy("image_id")
-    lowest, highest = F.min("cam").over(image), F.max("cam").over(image)
-    heat = F.when(F.every("finite").over(image), F.try_divide(F.col("cam") - lowest, highest - lowest))
-    return places.select("image_id", "y", "x", heat.alias("heat"))
+    extremes = {"lowest": F.min("cam"), "highest": F.max("cam"), "all_finite": F.every("finite")}
+    heat = F.expr("if(all_finite, try_divide(cam - lowest, highest - lowest), null)")
+    return over_the_map(places, ["image_id"], extremes).select("image_id", "y", "x", heat.alias("heat"))
 
 
 def heatmap_of(activations: np.ndarray, gradients: np.ndarray) -> np.ndarray | None:

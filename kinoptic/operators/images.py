@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinoptic.operators.tasks import map_batches
+from kinoptic.tasks import map_batches
 
 PIXEL_COLUMNS = ("channels", "pixels")
 IMAGES_PER_BATCH = 16

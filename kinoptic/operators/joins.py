@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinoptic.session import BROADCAST_ROWS, checkpoint, shuffle_width, task_slots, within_limit
+from kinoptic.session import BROADCAST_ROWS, SINGLE_TASK_ROWS, checkpoint, shuffle_width, task_slots, within_limit
 
 _SALTS_PER_SLOT = 4
 _FEWEST_ROWS_PER_SALT = 256
@@ -66,6 +66,25 @@ def salted_join(
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    *,
+    spread_by: Sequence[str],
+    largest_group: int,
+) -> DataFrame:
+    """Add aggregates of each row's group, given an upper bound on the rows of a group.
+
+    Small groups take a window. Large ones are aggregated in parts and joined back.
+    """
+    if within_limit(df.sparkSession, SINGLE_TASK_ROWS, largest_group):
+        return df.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
+    rows = checkpoint(df)
+    values = checkpoint(rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()]))
+    return lookup_join(rows, values, keys, spread_by=spread_by)
+
+
 def range_join(
     points: DataFrame, ranges: DataFrame, keys: Sequence[str], *, point: str, first: str, last: str
 ) -> DataFrame:

@@ -16,14 +16,14 @@ from kinoptic.models.network import Network
 from kinoptic.models.weights import load_model
 from kinoptic.operators import images
 from kinoptic.operators.heatmaps import heat_threshold
-from kinoptic.operators.tasks import spread
 from kinoptic.plans.catalog.datasets import eye_images
 from kinoptic.plans.fundus.scoring import BINARY_CNN, THREE_HEADED_CNN, head_outputs, with_backbone_features
 from kinoptic.plans.outputs import new_output
 from kinoptic.session import fresh_folder
-from kinoptic.sources.examples import read_examples, write_and_read, write_examples
+from kinoptic.sources.parquet import read_examples, write_and_read, write_examples
 from kinoptic.sources.storage import write_once
 from kinoptic.sources.tables import fingerprint, read_table, table_path
+from kinoptic.tasks import spread
 
 FEATURE_SCHEMA = "image_id bigint, dataset string, split string, label int, features array<float>"
 

@@ -24,7 +24,7 @@ from kinoptic.plans.fundus.training import L2_LAMBDA
 from kinoptic.plans.outputs import new_output
 from kinoptic.plans.runs import small_table
 from kinoptic.session import checkpoint, fresh_folder
-from kinoptic.sources.examples import write_and_read
+from kinoptic.sources.parquet import write_and_read
 from kinoptic.sources.storage import write_json
 from kinoptic.sources.tables import read_table
 

@@ -11,7 +11,7 @@ from kinoptic.functions.labels import binarize_label, is_grade
 from kinoptic.operators.datasets import SPLITS, split_by_position
 from kinoptic.operators.joins import broadcast_if_small, salted_join
 from kinoptic.session import checkpoint
-from kinoptic.sources.examples import write_and_read, write_together
+from kinoptic.sources.parquet import write_and_read, write_together
 from kinoptic.sources.photos import CENTRAL, decode_photos, photo_path
 from kinoptic.sources.raw_files import read_raw_files
 from kinoptic.sources.tables import read_table

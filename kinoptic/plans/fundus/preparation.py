@@ -13,7 +13,7 @@ from kinoptic.plans.fundus import dataset
 from kinoptic.plans.outputs import new_output
 from kinoptic.session import checkpoint, concurrently
 from kinoptic.sources import manifests
-from kinoptic.sources.examples import read_examples, write_examples
+from kinoptic.sources.parquet import read_examples, write_examples
 from kinoptic.sources.photos import CENTRAL, content_summary, photo_path
 from kinoptic.sources.raw_files import read_raw_files
 from kinoptic.sources.tables import read_table

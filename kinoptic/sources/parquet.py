@@ -1,4 +1,4 @@
-"""Stored training examples: one Parquet data set per split."""
+"""Writing Parquet tables, and training examples as one data set per split."""
 
 from __future__ import annotations
 

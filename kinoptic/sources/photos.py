@@ -7,8 +7,6 @@ there is nothing to build or install.
 
 from __future__ import annotations
 
-import io
-import zipfile
 from importlib import resources
 from weakref import WeakSet
 
@@ -16,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoptic.functions.values import computed_once
-from kinoptic.operators.tasks import spread
 from kinoptic.session import fresh_folder
 from kinoptic.sources.raw_files import matching
-from kinoptic.sources.storage import qualified, write_bytes
+from kinoptic.sources.storage import write_archive
+from kinoptic.tasks import spread
 
 # The layout of a source's photo folder, and the source whose photos the table fundus_grades lists.
 PHOTO_FILE = r"([^/]+)/images/([^/]+)/([^/]+)\.jpg"
@@ -64,13 +62,9 @@ def _register_decoder(spark: SparkSession) -> None:
         return
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(resources.files(__package__).joinpath("DecodeJpeg.java").read_text())
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as jar:
-        for name, bytecode in compiler.getBytecodes().items():
-            jar.writestr(f"{name.replace('.', '/')}.class", bytecode)
-    path = f"{fresh_folder(spark, 'decoder')}.jar"
-    write_bytes(spark, path, archive.getvalue())
-    spark.sql(f'ADD JAR "{qualified(spark, path)}"')
+    classes = {f"{name.replace('.', '/')}.class": code for name, code in compiler.getBytecodes().items()}
+    jar = write_archive(spark, f"{fresh_folder(spark, 'decoder')}.jar", classes)
+    spark.sql(f'ADD JAR "{jar}"')
     spark._jsparkSession.udf().register(
         _DECODER_FUNCTION,
         compiler.getClassLoader().loadClass(_DECODER_CLASS).newInstance(),

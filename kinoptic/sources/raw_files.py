@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoptic.functions import text
-from kinoptic.operators.tasks import spread
 from kinoptic.sources.storage import exists, qualified
 from kinoptic.sources.tables import read_table, table_path
+from kinoptic.tasks import spread
 
 _LINES_PER_CHUNK = 4096
 

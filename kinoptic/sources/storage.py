@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
-from collections.abc import Callable, Iterator
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -50,6 +52,16 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def write_archive(spark: SparkSession, path: str, members: Mapping[str, bytes]) -> str:
+    """Create a small ZIP or JAR file and return its path in the form that executors need."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, member in members.items():
+            archive.writestr(name, member)
+    write_bytes(spark, path, content.getvalue())
+    return qualified(spark, path)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file, such as the parameters of a run."""
     write_bytes(spark, path, json.dumps(value, indent=1, sort_keys=True).encode())

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoptic.sources.examples import write_together
+from kinoptic.sources.parquet import write_together
 
 SCHEMAS = {
     "sensor_samples": """

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from kinoptic.operators.tasks import n_input_files, thin_repeats
 from kinoptic.session import fresh_folder, task_slots
 from kinoptic.sources.keyed_table import KeyedTable
 from kinoptic.sources.raw_files import as_raw_files
 from kinoptic.sources.storage import exists, is_folder, write_once
 from kinoptic.sources.tables import REPEAT_KEYS, SCHEMAS, read_table, table_path
+from kinoptic.tasks import n_input_files, thin_repeats
 
 N_BATCHES = 3
 _REPLAYED_FILES_PER_BATCH = 2

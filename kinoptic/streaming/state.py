@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from kinoptic.functions.values import finite_or_null, whole_div
 from kinoptic.operators.alignment import AXES, CHANNELS, SENSORS, motion_readings
-from kinoptic.operators.tasks import ship_package
+from kinoptic.tasks import ship_package
 
 _POSITIONS_PER_SPAN = 4000
 _BUFFER_SCHEMA = "seen binary, values binary, times binary"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
@@ -16,9 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from kinoptic.session import fresh_folder, task_slots
-from kinoptic.sources.storage import qualified, write_bytes
+from kinoptic.sources.storage import write_archive
 
-_PACKAGE = Path(__file__).resolve().parents[1]
+_PACKAGE = Path(__file__).resolve().parent
 _REUSED_BYTES = 31 << 20
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -27,13 +25,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     if spark.sparkContext in _shipped or not _PACKAGE.is_dir():
         return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as package:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            package.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{fresh_folder(spark, 'package')}.zip"
-    write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(qualified(spark, path))
+    modules = {path.relative_to(_PACKAGE.parent).as_posix(): path.read_bytes() for path in _PACKAGE.rglob("*.py")}
+    spark.sparkContext.addPyFile(write_archive(spark, f"{fresh_folder(spark, 'package')}.zip", modules))
     _shipped.add(spark.sparkContext)
 
 

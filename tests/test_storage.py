@@ -194,6 +194,7 @@ def test_imported_studies_give_the_windows_of_their_files(spark, data_dir, tmp_p
 def test_imported_clinics_keep_every_example_with_its_own_photo(spark, awkward_dir, tree, tmp_path):
     listed = files.import_clinics(spark, tree, output_dir=str(tmp_path)).select("row_ord", "remark", "folder")
     examples = fundus.fundus_prepare_examples(spark, latest_output(spark, str(tmp_path))).join(listed, "row_ord")
-    imported = examples.selectExpr("remark as clinic", "folder", f"row_ord % {ID_STRIDE} as row_ord", "sha256")
+    assert listed.select("row_ord").distinct().count() == listed.count()
+    imported = examples.selectExpr("remark as clinic", "folder", f"row_ord % {ID_STRIDE // 2} as row_ord", "sha256")
     expected = f"SELECT clinic, folder, row_ord, sha256 FROM ({fundus_sql.CLINIC_EXAMPLES})"
     assert_matches_sql(imported, expected, awkward_dir)

@@ -11,12 +11,12 @@ from kinoptic.models import architectures, search
 from kinoptic.models.checkpoints import Checkpoints
 from kinoptic.models.training import Encoding, Recipe, Trainer
 from kinoptic.models.weights import load_model
-from kinoptic.operators.tasks import to_ndarray
 from kinoptic.plans import activity, fundus
 from kinoptic.plans.activity import sql as activity_sql
 from kinoptic.plans.outputs import latest_output
 from kinoptic.sources.storage import VersionedFolder
 from kinoptic.sources.tables import read_table
+from kinoptic.tasks import to_ndarray
 from tests.support import assert_matches_sql, stored_table, write_tables
 
 RECIPE = Recipe(architectures.perceptron(2, 2, 16, dropout_rate=0.1), learning_rate=0.02, min_steps=20)

@@ -52,7 +52,7 @@ def salted_join(
     such keys are copied. The keys of a stream are not known ahead, so there every key is cut.
     """
     keys = list(keys)
-    n_shares = _SALTS_PER_SLOT * task_slots(rows.sparkSession)
+    n_shares = max(_SALTS_PER_SLOT * task_slots(rows.sparkSession), shuffle_width(rows.sparkSession))
     if rows.isStreaming:
         rows, lookup = (df.withColumn("_salts", F.lit(_STREAM_SALTS)) for df in (rows, lookup))
     elif (hot := _hot_keys(rows, keys, n_shares)) is not None:
@@ -61,8 +61,7 @@ def salted_join(
         return rows.join(lookup, keys, how)
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
     lookup = lookup.withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))
-    n_parts = max(n_shares, shuffle_width(rows.sparkSession))
-    rows, lookup = (df.drop("_salts").repartition(n_parts, *keys, "_salt") for df in (rows, lookup))
+    rows, lookup = (df.drop("_salts").repartition(n_shares, *keys, "_salt") for df in (rows, lookup))
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 

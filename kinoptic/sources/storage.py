@@ -45,9 +45,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Return the content of a small file."""
+def read_bytes(spark: SparkSession, path: str, most: int = 256 << 20) -> bytes:
+    """Return the content of a small file. One of more than ``most`` bytes is refused unread."""
     file_system, location = _locate(spark, path)
+    if (size := file_system.getFileStatus(location).getLen()) > most:
+        raise ValueError(f"{path} has {size} bytes, but at most {most} may be read in one piece")
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
 

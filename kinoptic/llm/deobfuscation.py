@@ -139,7 +139,7 @@ def restore_texts(docs: DataFrame, model: CharacterModel, *, text_col: str = "te
     """Replace the text by ``restored``, which is empty for a null text. The other columns pass through."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(
-        docs, lambda texts: [shared.value.restore(texts)], "restored string", text_col=text_col, keep_text=False
+        docs, lambda texts: [shared.value.restore(texts)], "restored string", text_col=text_col
     )
 
 

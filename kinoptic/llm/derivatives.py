@@ -10,18 +10,16 @@ from __future__ import annotations
 import io
 import json
 import uuid
-from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kinoptic.llm.frames import column, other_columns
-from kinoptic.llm.text import in_slices
+from kinoptic.llm.text import flat_map_texts
 from kinoptic.llm.warc import Headers, Record, digest, digest_matches, first_values
 from kinoptic.llm.web_pages import Page, Response
-from kinoptic.tasks import ship_package
 
 DERIVED_FIELDS = """
     warc_type string, record_id string, refers_to string, concurrent_to string, target_uri string,
@@ -40,19 +38,14 @@ def derive_records(records: DataFrame, *, record_col: str = "record") -> DataFra
     metadata, with a ``problem``; a null or malformed record gives a row with nothing but a ``problem``.
     Records of other types give no rows, repeated ones give equal rows, and no rows give no rows.
     """
-    ship_package(records.sparkSession)
-    added = StructType.fromDDL(DERIVED_FIELDS)
-    sources = records.select(*other_columns(records, [*added.names, record_col]), column(record_col).alias("record"))
-    schema, added_schema = StructType([*sources.schema[:-1], *added]), to_arrow_schema(added)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches, "record"):
-            derived = [derive(record) for record in rows["record"].to_pylist()]
-            owners = pa.array([row for row, results in enumerate(derived) for _ in results], pa.int64())
-            new = pa.RecordBatch.from_pylist([result for results in derived for result in results], added_schema)
-            yield pa.record_batch([*(kept.take(owners) for kept in rows.columns[:-1]), *new.columns], schema.names)
-
-    return sources.mapInArrow(run, schema)
+    schema = to_arrow_schema(StructType.fromDDL(DERIVED_FIELDS))
+
+    def compute(sources: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        derived = list(map(derive, sources.to_pylist()))
+        rows = pa.RecordBatch.from_pylist([row for own in derived for row in own], schema)
+        return np.repeat(np.arange(len(derived)), list(map(len, derived))), rows.columns
+
+    return flat_map_texts(records, compute, DERIVED_FIELDS, text_col=record_col)
 
 
 def derive(record: bytes | None) -> list[dict]:

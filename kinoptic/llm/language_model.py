@@ -71,7 +71,7 @@ def score_documents(
         narrow = Ragged(ids.values.astype(id_type(n_ids)), ids.offsets)
         return [narrow.to_binary(), *tally(words, vocabulary, frequent.value)]
 
-    encoded = map_texts(texts, encode, f"ids binary, {TALLY_SCHEMA}", text_col="text", keep_text=False)
+    encoded = map_texts(texts, encode, f"ids binary, {TALLY_SCHEMA}", text_col="text")
     draw = F.xxhash64(F.lit(recipe.seed), "id", "ids")
     encoded = encoded.withColumns({"draw": draw, "row_no": F.monotonically_increasing_id()})
     encoded = write_and_read(encoded, fresh_folder(spark, "subword-ids"))
@@ -113,7 +113,7 @@ def score_ids(encoded: DataFrame, model: AttentionModel, n_ids: int) -> DataFram
         ids = Ragged.from_binary(some, id_type(n_ids))
         return [ids.lengths, ids.sums(shared.value.token_scores(ids))]
 
-    return map_texts(encoded, score, "n_subwords long, score double", text_col="ids", keep_text=False)
+    return map_texts(encoded, score, "n_subwords long, score double", text_col="ids")
 
 
 def _average_descent(rows: DataFrame, model: AttentionModel, n_ids: int, n_shards: int, rate: float) -> np.ndarray:

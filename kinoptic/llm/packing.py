@@ -7,20 +7,17 @@ corpus at once, and Spark hands each piece the place that belongs to its rank wi
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kinoptic.llm.bin_plan import plan_bins
 from kinoptic.llm.frames import column, numbered, whole_row
 from kinoptic.llm.subwords import Subwords
-from kinoptic.llm.text import Ragged, in_slices, offsets_of
+from kinoptic.llm.text import Ragged, flat_map_texts, offsets_of
 from kinoptic.operators.ordering import with_position
-from kinoptic.tasks import ship_package
 
 CAPACITY = 2048
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
@@ -42,23 +39,18 @@ def cut_pieces(
     unsigned 32-bit numbers. A null or empty text is ``end_id`` alone. Repeated rows each give their
     pieces, null ids are passed on, other columns are ignored, and no rows give no rows.
     """
-    ship_package(docs.sparkSession)
     subwords = Subwords(docs.sparkSession, tokenizer_file)
-    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    schema = StructType([texts.schema["id"], *StructType.fromDDL(_PIECE_FIELDS)])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches, "text"):
-            ids = subwords.encode(rows["text"].fill_null(""), end_id)
-            n_pieces = -(-ids.lengths // capacity)
-            owners = np.repeat(np.arange(len(ids)), n_pieces)
-            pieces = np.arange(len(owners)) - offsets_of(n_pieces)[owners]
-            lengths = np.minimum(ids.lengths[owners] - pieces * capacity, capacity)
-            content = Ragged(ids.values, offsets_of(lengths)).to_binary()
-            columns = [rows["id"].take(owners), pieces.astype(np.int32), pieces * capacity, lengths, content]
-            yield pa.record_batch(columns, schema.names)
-
-    return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+
+    def cut(texts: pa.Array) -> tuple[np.ndarray, list]:
+        ids = subwords.encode(texts.fill_null(""), end_id)
+        n_pieces = -(-ids.lengths // capacity)
+        owners = np.repeat(np.arange(len(ids)), n_pieces)
+        pieces = np.arange(len(owners)) - offsets_of(n_pieces)[owners]
+        lengths = np.minimum(ids.lengths[owners] - pieces * capacity, capacity)
+        content = Ragged(ids.values, offsets_of(lengths)).to_binary()
+        return owners, [pieces.astype(np.int32), pieces * capacity, lengths, content]
+
+    return flat_map_texts(docs.select(column(id_col), column(text_col)), cut, _PIECE_FIELDS, text_col=text_col)
 
 
 def place_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, length_col: str = "length") -> DataFrame:

@@ -196,7 +196,7 @@ def find_personal_data(
     def compute(texts: pa.Array) -> list:
         return [_spans(texts, recognizers, threshold)]
 
-    return map_texts(docs, compute, f"spans {SPANS_TYPE}", text_col=text_col, keep_text=False)
+    return map_texts(docs, compute, f"spans {SPANS_TYPE}", text_col=text_col)
 
 
 def redact(
@@ -212,7 +212,7 @@ def redact(
         spans = _spans(texts, recognizers, threshold)
         return [spans, list(map(_masked, texts.to_pylist(), spans))]
 
-    return map_texts(docs, compute, f"spans {SPANS_TYPE}, redacted string", text_col=text_col, keep_text=False)
+    return map_texts(docs, compute, f"spans {SPANS_TYPE}, redacted string", text_col=text_col)
 
 
 def _spans(texts: pa.Array, recognizers: Sequence[Recognizer], threshold: float) -> list[list[Span]]:

@@ -116,7 +116,7 @@ def fit_quality(
 def keep_good(docs: DataFrame, model: QualityModel, *, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """Return the rows whose score reaches ``threshold``, with all their columns, whatever their names."""
     rows = docs.select(whole_row(docs), column(text_col).alias("text"))
-    scored = map_texts(rows, lambda texts: [model(describe(texts))], "score double", text_col="text", keep_text=False)
+    scored = map_texts(rows, lambda texts: [model(describe(texts))], "score double", text_col="text")
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 
@@ -134,7 +134,7 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _described(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    return map_texts(rows, lambda texts: [from_ndarray(describe(texts))], _STATISTICS, text_col="text", keep_text=False)
+    return map_texts(rows, lambda texts: [from_ndarray(describe(texts))], _STATISTICS, text_col="text")
 
 
 def _statistics(rows: pa.RecordBatch) -> np.ndarray:

@@ -131,7 +131,7 @@ def _with_roots(rows: DataFrame, shingle_words: int, max_distance: int, most_lea
     def compute(texts: pa.Array) -> list:
         return [[fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]]
 
-    printed = numbered(map_texts(rows, compute, "fingerprint long", text_col="text", keep_text=False))
+    printed = numbered(map_texts(rows, compute, "fingerprint long", text_col="text"))
     roots = connected_components(link_fingerprints(printed, max_distance, most_leaves)).toDF("fingerprint", "root")
     rooted = salted_join(printed, roots, ["fingerprint"], spread_by=["row_no"], how="left")
     return checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -49,27 +49,43 @@ def first_words(text: Column, n_words: Column) -> Column:
     return F.array_join(F.slice(F.split(text, f"(?<=[^{_SPACE}])(?=[{_SPACE}])", n_words + 1), 1, n_words), "")
 
 
-def map_texts(
-    docs: DataFrame, compute: Callable[[pa.Array], Sequence], produces: str, *, text_col: str, keep_text: bool
-) -> DataFrame:
-    """Add the columns declared in ``produces``, replacing any of the same name.
+def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], produces: str, *, text_col: str) -> DataFrame:
+    """Replace the text, and any columns of the same names, by the columns declared in ``produces``.
 
     ``compute`` gets a few megabytes of whole texts at a time, none of them null, and returns one
-    Arrow array or sequence per new column. Without ``keep_text`` the texts do not travel back.
+    Arrow array or sequence per new column.
     """
+    types = [to_arrow_type(field.dataType) for field in StructType.fromDDL(produces)]
+
+    def one_row_each(texts: pa.Array) -> tuple[None, list[pa.Array]]:
+        return None, [pa.array(values, kind) for values, kind in zip(compute(texts.fill_null("")), types)]
+
+    return flat_map_texts(docs, one_row_each, produces, text_col=text_col)
+
+
+def flat_map_texts(
+    docs: DataFrame,
+    compute: Callable[[pa.Array], tuple[np.ndarray | None, Sequence]],
+    produces: str,
+    *,
+    text_col: str,
+) -> DataFrame:
+    """Like :func:`map_texts`, but ``compute`` also sees nulls, and returns the text of each new row before the columns."""
     ship_package(docs.sparkSession)
     added = StructType.fromDDL(produces)
-    docs = docs.select(*other_columns(docs, set(added.names) - {text_col}))
-    kept = [field for field in docs.schema if field.name != text_col or keep_text and text_col not in added.names]
-    schema = StructType([*kept, *added])
-    types = [to_arrow_type(field.dataType) for field in added]
+    inputs = docs.select(*other_columns(docs, [*added.names, text_col]), column(text_col))
+    names = [*inputs.columns[:-1], *added.names]
+    # The Arrow stage cannot take every column name, so the columns go through it by number.
+    inputs = inputs.toDF(*[f"_{place}" for place in range(len(inputs.columns) - 1)], "text")
+    schema = StructType([*inputs.schema[:-1], *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches, text_col):
-            results = [pa.array(values, kind) for values, kind in zip(compute(rows[text_col].fill_null("")), types)]
-            yield pa.record_batch([*(rows[field.name] for field in kept), *results], schema.names)
+        for rows in in_slices(batches, "text"):
+            owners, results = compute(rows["text"])
+            kept = [values if owners is None else values.take(owners) for values in rows.columns[:-1]]
+            yield pa.record_batch([*kept, *results], schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return inputs.mapInArrow(run, schema).toDF(*names)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:

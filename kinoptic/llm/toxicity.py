@@ -87,7 +87,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, lambda texts: [shared.value(texts)], "score double", text_col=text_col, keep_text=False)
+    return map_texts(docs, lambda texts: [shared.value(texts)], "score double", text_col=text_col)
 
 
 def _sample(labels: DataFrame, most: int) -> DataFrame:
@@ -150,7 +150,7 @@ def _toxic_hits(examples: DataFrame, candidates: pa.Array, most: int) -> tuple[R
         return [pa.ListArray.from_arrays(offsets, values[kept].astype(np.int32)) for values in (hits.values, uses)]
 
     toxic = examples.where("label = 1").select("id", "restored")
-    found = map_texts(toxic, strongest, "terms array<int>, uses array<int>", text_col="restored", keep_text=False)
+    found = map_texts(toxic, strongest, "terms array<int>, uses array<int>", text_col="restored")
     terms, uses = (c.combine_chunks() for c in found.orderBy(*found.columns).limit(most).drop("id").toArrow().columns)
     return Ragged(terms.flatten().to_numpy(), offsets_of(terms.value_lengths().to_numpy())), uses.flatten().to_numpy()
 

@@ -77,7 +77,8 @@ class CharacterModel:
         lattice = _Lattice(points)
         n_segments = -(-np.diff(offsets) // _SEGMENT_LENGTH)
         places = np.arange(n_segments.sum()) - np.repeat(offsets_of(n_segments)[:-1], n_segments)
-        segments = Ragged(points, np.append(np.repeat(offsets[:-1], n_segments) + _SEGMENT_LENGTH * places, len(points)))
+        starts = np.repeat(offsets[:-1], n_segments) + _SEGMENT_LENGTH * places
+        segments = Ragged(points, np.append(starts, len(points)))
         # A segment with one arc at every position has only that path.
         chosen = lattice.first_arcs.copy()
         ambiguous = np.flatnonzero(segments.sums(lattice.n_arcs > 1))

@@ -65,8 +65,10 @@ def derive(record: bytes | None) -> list[dict]:
     response, details, text, problem = _interpret(source.block)
     payload = response.payload if response else source.block
     stated_block, stated_payload = fields.get("warc-block-digest"), fields.get("warc-payload-digest")
-    # Crawlers disagree on whether the payload digest covers the chunk marks.
-    payload_matches = digest_matches(stated_payload, payload) or response and digest_matches(stated_payload, response.body)
+    payload_matches = digest_matches(stated_payload, payload)
+    if response and not payload_matches:
+        # Crawlers disagree on whether the payload digest covers the chunk marks.
+        payload_matches = digest_matches(stated_payload, response.body)
     checks = [check for check in (digest_matches(stated_block, source.block), payload_matches) if check is not None]
     actual_block, actual_payload = digest(source.block), digest(payload)
     envelope = {
@@ -105,8 +107,8 @@ def _interpret(block: bytes) -> tuple[Response | None, dict, str | None, str | N
     response, details, text = None, {}, None
     try:
         response = Response.parse(block)
-        details["Response-Message"] = {"Version": response.version, "Status": response.status, "Reason": response.reason}
-        details["Headers"] = _by_name(response.headers)
+        status_line = {"Version": response.version, "Status": response.status, "Reason": response.reason}
+        details = {"Response-Message": status_line, "Headers": _by_name(response.headers)}
         if response.media_type() in _HTML_TYPES:
             page = Page.parse(response.text())
             details["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}

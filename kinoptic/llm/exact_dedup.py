@@ -11,8 +11,6 @@ repeat that id exactly one stays. Texts of any length are hashed whole, and no r
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +65,8 @@ def split_by_repeats(rows: DataFrame, most_blocks: int = MOST_FILTER_BLOCKS) ->
     folded onto at most ``most_blocks``. Folding makes more rows suspects; it never hides a repeat.
     """
     n_blocks = rows.count() // _ROWS_PER_BLOCK + 1
-    pattern = F.xxhash64("digest", F.lit("bits"))
-    lanes = [
-        F.call_function("shiftleft", F.lit(1).cast("long"), _lane_bit(pattern, lane).cast("int")) for lane in range(_LANES)
-    ]
     block = F.pmod(F.xxhash64("digest"), F.lit(n_blocks))
-    hashed = rows.withColumns({"block": block, "bits": reduce(lambda a, b: a.bitwiseOR(b), lanes)})
+    hashed = rows.withColumns({"block": block, "bits": _bits(F.xxhash64("digest", F.lit("bits")))})
 
     blocks = hashed.groupBy("block").agg(
         F.bit_or("bits").alias("seen"),
@@ -92,6 +86,10 @@ def split_by_repeats(rows: DataFrame, most_blocks: int = MOST_FILTER_BLOCKS) ->
     return probed.where(~is_suspect).select(*rows.columns), probed.where(is_suspect).select(*rows.columns)
 
 
-def _lane_bit(pattern: Column, lane: int) -> Column:
+def _bits(random: Column) -> Column:
     """Pick one bit in each quarter of a block, so that a hash always sets four different bits."""
-    return F.shiftrightunsigned(pattern, lane * _LANE_BITS).bitwiseAND(_LANE_BITS - 1) + lane * _LANE_BITS
+    bits = F.lit(0)
+    for first in range(0, _LANES * _LANE_BITS, _LANE_BITS):
+        place = first + F.shiftrightunsigned(random, first).bitwiseAND(_LANE_BITS - 1)
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")))
+    return bits

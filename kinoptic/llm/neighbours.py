@@ -121,7 +121,7 @@ def search(
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Return the distinct rows (``id``, ``vector``, ``dimension``) that take part."""
-    rows = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<double>").alias("vector"))
+    rows = rows.select(column(id_col).cast("long"), column(vector_col).cast("array<double>")).toDF("id", "vector")
     finite = "forall(vector, x -> abs(x) < double('inf'))"
     usable = rows.where(f"id is not null and {finite} and exists(vector, x -> x != 0)")
     return checkpoint(usable.distinct().withColumn("dimension", F.size("vector")))

@@ -50,7 +50,8 @@ class FourierFeatures:
     def draw(cls, mean: np.ndarray, deviation: np.ndarray, kernel: Kernel) -> FourierFeatures:
         """Draw the frequencies from the kernel's spectrum."""
         scale = 1 / (kernel.bandwidth * np.sqrt(len(mean)))
-        return cls(mean, deviation, np.random.default_rng(kernel.seed).normal(0, scale, (len(mean), kernel.n_features // 2)))
+        frequencies = np.random.default_rng(kernel.seed).normal(0, scale, (len(mean), kernel.n_features // 2))
+        return cls(mean, deviation, frequencies)
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
         standardised = ((statistics - self.mean) / self.deviation).clip(-_FARTHEST_DEVIATION, _FARTHEST_DEVIATION)
@@ -170,7 +171,8 @@ def _fit(described: DataFrame, labels: DataFrame, kernel: Kernel) -> QualityMode
     def bin_outputs(rows: pa.RecordBatch) -> np.ndarray:
         outputs = np.einsum("ij,ij->i", features(_statistics(rows)), without_fold[rows["fold"].to_numpy()])
         bins = np.searchsorted(_SCORE_EDGES, outputs)
-        return np.stack([np.bincount(bins, of, len(_SCORE_EDGES) + 1) for of in (None, outputs, rows["label"].to_numpy())])
+        summands = None, outputs, rows["label"].to_numpy()
+        return np.stack([np.bincount(bins, summand, len(_SCORE_EDGES) + 1) for summand in summands])
 
     binned = sum_batches(examples, bin_outputs, (3, len(_SCORE_EDGES) + 1))
     counts, outputs, positives = binned[:, binned[0] > 0]

@@ -79,7 +79,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, that with the smallest id, with all its columns."""
     identity = F.struct(column(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash")).alias("identity")
-    members = _with_roots(docs.select(identity, column(text_col).alias("text")), shingle_words, max_distance, most_leaves)
+    texts = docs.select(identity, column(text_col).alias("text"))
+    members = _with_roots(texts, shingle_words, max_distance, most_leaves)
     first = F.min(F.struct(F.isnull("identity.id"), "identity"))["identity"]
     groups = members.groupBy("root").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
     grouped = salted_join(members, groups, ["root"], spread_by=["row_no"])
@@ -138,7 +139,7 @@ def _with_roots(rows: DataFrame, shingle_words: int, max_distance: int, most_lea
 
 
 def _subtries(fingerprints: DataFrame, n_blocks: int, most_leaves: int) -> DataFrame:
-    """Enter each fingerprint, as a ``path`` whose last ``free`` bits are rotated, in subtries (``trie``, ``prefix``)."""
+    """Enter each fingerprint in subtries (``trie``, ``prefix``), as a ``path`` with ``free`` rotated bits."""
     leaves, free, parts = fingerprints.selectExpr("fingerprint", "0L as trie", "fingerprint as path"), 64, []
     while True:
         block = free // n_blocks

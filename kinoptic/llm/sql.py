@@ -12,4 +12,6 @@ EXACT_DUPLICATES = """
 
 DOCUMENT_AND_SOURCE_SIZES = r"""
     SELECT doc_id, size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
-    FROM (SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents)"""
+    FROM (
+        SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+        FROM documents)"""

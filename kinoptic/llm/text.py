@@ -70,7 +70,10 @@ def flat_map_texts(
     *,
     text_col: str,
 ) -> DataFrame:
-    """Like :func:`map_texts`, but ``compute`` also sees nulls, and returns the text of each new row before the columns."""
+    """Like :func:`map_texts`, for any number of rows per text.
+
+    ``compute`` also sees nulls, and returns the index of each new row's text, and the new columns.
+    """
     ship_package(docs.sparkSession)
     added = StructType.fromDDL(produces)
     inputs = docs.select(*other_columns(docs, [*added.names, text_col]), column(text_col))
@@ -175,7 +178,7 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     return words.where(words.values != encoded.dictionary.index("").as_py()), encoded.dictionary
 
 
-def look_up(words: pa.Array, known: pa.Array) -> np.ndarray:
+def look_up(words: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Return the place of each of the distinct ``words`` in ``known``, or -1. Only ``words`` is indexed."""
     matches = pc.index_in(known, value_set=words).fill_null(len(words)).to_numpy()
     places = np.full(len(words) + 1, -1)

@@ -93,7 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 def _sample(labels: DataFrame, most: int) -> DataFrame:
     """Take the labels with the smallest hashes, thinning them first so that few meet in the final sort."""
     drawn = labels.withColumn("draw", F.xxhash64("id") / 2.0**64 + 0.5)
-    return drawn.where(F.col("draw") <= 2 * most / max(labels.count(), 1)).orderBy("draw", "id").limit(most).drop("draw")
+    thinned = drawn.where(F.col("draw") <= 2 * most / max(labels.count(), 1))
+    return thinned.orderBy("draw", "id").limit(most).drop("draw")
 
 
 def _terms(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -111,7 +112,8 @@ def _hits(words: Ragged, vocabulary: pa.Array, lexicon: pa.Array) -> Ragged:
     owners, terms = _terms(vocabulary)
     places = pc.index_in(terms, value_set=lexicon).fill_null(-1).to_numpy()
     owners, places = owners[places >= 0], places[places >= 0]
-    by_word = Ragged(places[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners, minlength=len(vocabulary))))
+    offsets = offsets_of(np.bincount(owners, minlength=len(vocabulary)))
+    by_word = Ragged(places[np.argsort(owners, kind="stable")], offsets)
     distinct, counts = words.where(by_word.lengths[words.values] > 0).distinct()
     uses = np.minimum(counts, _MOST_USES_PER_WORD)
     return Ragged(np.repeat(distinct.values, uses), offsets_of(uses)[distinct.offsets]).expand(by_word)
@@ -126,9 +128,9 @@ def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
             distinct, counts = words.distinct()
             is_toxic = rows["label"].to_numpy()[distinct.owners]
             owners, terms = _terms(vocabulary)
-            shares = {"toxic": is_toxic, "clean": (1 - is_toxic) * np.minimum(counts, _MOST_USES_PER_WORD)}
-            sums = {name: np.bincount(distinct.values, share, len(vocabulary))[owners] for name, share in shares.items()}
-            grouped = pa.table({"term": terms, **sums}).group_by("term", use_threads=False)
+            shares = is_toxic, (1 - is_toxic) * np.minimum(counts, _MOST_USES_PER_WORD)
+            toxic, clean = (np.bincount(distinct.values, share, len(vocabulary))[owners] for share in shares)
+            grouped = pa.table({"term": terms, "toxic": toxic, "clean": clean}).group_by("term", use_threads=False)
             yield from grouped.aggregate([("toxic", "sum"), ("clean", "sum")]).to_batches()
 
     partial = examples.select("restored", "label").mapInArrow(count, "term string, toxic_sum double, clean_sum double")
@@ -161,6 +163,7 @@ def _noisy_or(hits: Ragged, uses: np.ndarray, clean_uses: np.ndarray, n_examples
     weights, background = np.full(len(all_uses), 0.1), 0.1
     for _ in range(_ITERATIONS):
         surprise = -1 / np.expm1(-background - hits.sums(weights[hits.values] * uses))
-        weights = np.maximum(weights * np.bincount(hits.values, uses * surprise[hits.owners], len(weights)) / all_uses, 1e-9)
+        blame = weights * np.bincount(hits.values, uses * surprise[hits.owners], len(weights))
+        weights = np.maximum(blame / all_uses, 1e-9)
         background = max(background * surprise.sum() / (n_examples + 1), 1e-9)
     return weights, background

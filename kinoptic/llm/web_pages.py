@@ -62,7 +62,8 @@ class Response(NamedTuple):
         fields = first_values(self.headers)
         content = _unpacked(self.payload, fields.get("content-encoding", "").lower())
         marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-        for charset in marked + _CHARSET.findall(f"{fields.get('content-type', '')} {content[:1024].decode('latin-1')}"):
+        stated = _CHARSET.findall(f"{fields.get('content-type', '')} {content[:1024].decode('latin-1')}")
+        for charset in marked + stated:
             try:
                 return content.decode(charset, "replace")
             except (LookupError, UnicodeError):

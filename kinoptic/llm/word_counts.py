@@ -32,7 +32,7 @@ _MOST_PENDING_WORDS = 1 << 20
 class WordCounts:
     """How often each word occurs in the training texts, each of which also has one end token."""
 
-    frequent: Broadcast[pa.RecordBatch]
+    frequent: Broadcast[pa.Table]
     rare: DataFrame
     n_texts: int
     n_tokens: int
@@ -65,10 +65,10 @@ def count_words(texts: DataFrame, most_broadcast: int) -> WordCounts:
     bands = counts.groupBy("band").agg(F.count("*"), F.sum("count"), F.count_if(F.col("count") > 0)).collect()
     numbers, n_words, n_tokens, n_known = np.array(sorted(bands, reverse=True), np.int64).reshape(-1, 4).T
     is_rare = F.col("band") <= int(numbers[np.cumsum(n_words) > most_broadcast].max(initial=-1))
-    frequent = counts.where(~is_rare).select("word", "count").toArrow()
+    frequent = counts.where(~is_rare).select("word", "count").toArrow().combine_chunks()
     n_texts = texts.where("training").count()
     return WordCounts(
-        spark.sparkContext.broadcast(pa.record_batch([c.combine_chunks() for c in frequent.columns], ["word", "count"])),
+        spark.sparkContext.broadcast(frequent),
         counts.where(is_rare & (F.col("count") > 0)).select("word", "count"),
         n_texts,
         int(n_tokens.sum()) + n_texts,
@@ -76,7 +76,7 @@ def count_words(texts: DataFrame, most_broadcast: int) -> WordCounts:
     )
 
 
-def tally(words: Ragged, vocabulary: pa.Array, frequent: pa.RecordBatch) -> list:
+def tally(words: Ragged, vocabulary: pa.Array, frequent: pa.Table) -> list:
     """Return the columns of :data:`TALLY_SCHEMA`: sums over the frequent words, and the other words."""
     keys = _keys(vocabulary)
     places = look_up(keys, frequent["word"])

@@ -67,7 +67,8 @@ def test_the_reduction_never_costs_a_bin(lengths):
 
 
 def test_singles_pairs_and_triples_are_fixed():
-    assert reduce_by_dominance({99: 1, 70: 2, 30: 2, 60: 1, 35: 1}, 100) == ([([99], 1), ([70, 30], 2), ([60, 35], 1)], {})
+    fixed = [([99], 1), ([70, 30], 2), ([60, 35], 1)]
+    assert reduce_by_dominance({99: 1, 70: 2, 30: 2, 60: 1, 35: 1}, 100) == (fixed, {})
     assert reduce_by_dominance({40: 1, 31: 1, 28: 1}, 100) == ([([40, 31, 28], 1)], {})
     assert reduce_by_dominance({10: 50}, 100) == ([], {10: 50})
 

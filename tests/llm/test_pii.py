@@ -73,7 +73,8 @@ def test_context_moves_the_score_but_never_drops_a_confirmed_card():
 
 
 def test_very_long_runs_are_searched_whole():
-    text = " x ".join(["a" * 10**6, "7" * 10**6, "1 " * 10**5, "0" * 9000 + "1.2.3.4", "+1" + "(" * 10**5, "z@example.org"])
+    runs = ["a" * 10**6, "7" * 10**6, "1 " * 10**5, "0" * 9000 + "1.2.3.4", "+1" + "(" * 10**5]
+    text = " x ".join([*runs, "z@example.org"])
     assert [span.kind for span in found(text)] == ["ip", "email"]
 
 

@@ -24,7 +24,8 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, data_dir, tmp
     assert ids_of(apart) == Counter({name for _, _, name, _ in expected_groups(distinct)})
     assert len(good) > len(distinct) > len(apart)
     targets = reshared_targets(totals((row.source, len(words_of(row.text))) for row in apart))
-    assert totals((row.source, len(words_of(row.text))) for row in mixed) == {s: int(t + 0.5) for s, t in targets.items()}
+    budgets = {source: int(target + 0.5) for source, target in targets.items()}
+    assert totals((row.source, len(words_of(row.text))) for row in mixed) == budgets
     assert ids_of(piece for piece in pieces if piece.piece == 0) == ids_of(mixed)
 
 

@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kinoptic.llm import queries
 from kinoptic.llm.quality import FourierFeatures, Kernel, fit_quality, isotonic, keep_good, score_quality
@@ -32,10 +33,9 @@ def test_random_features_approximate_the_gaussian_kernel():
 @given(st.lists(st.tuples(st.floats(0, 1), st.integers(1, 5)), min_size=1, max_size=8))
 def test_isotonic_regression_matches_its_max_min_formula(points):
     values, weights = np.array(points).T
-    expected = [
-        max(min(np.average(values[a:b], weights=weights[a:b]) for b in range(i + 1, len(values) + 1)) for a in range(i + 1))
-        for i in range(len(values))
-    ]
+    n = len(values)
+    means = {(a, b): np.average(values[a:b], weights=weights[a:b]) for a in range(n) for b in range(a + 1, n + 1)}
+    expected = [max(min(means[a, b] for b in range(i + 1, n + 1)) for a in range(i + 1)) for i in range(n)]
     np.testing.assert_allclose(isotonic(values, weights), expected, atol=1e-12)
 
 
@@ -52,10 +52,11 @@ def test_the_summed_equations_give_the_ridge_solution(spark, tiny_dir):
 def test_the_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_dir, tmp_path):
     scored, labels = queries.classify_quality(spark, data_dir), queries.read_table(spark, data_dir, "labels")
     judged = scored.join(labels, "doc_id")
-    recalls = judged.where("held_out").selectExpr("quality", "int(predicted = quality) as hit").groupBy("quality").avg("hit")
+    recalls = judged.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
     assert [recall >= 0.9 for _, recall in recalls.collect()] == [True, True]
 
-    judged.selectExpr("doc_id", "if(held_out, 1 - quality, quality) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = judged.selectExpr("doc_id", "if(held_out, 1 - quality, quality) as quality")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     again = dict(queries.classify_quality(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert again == pytest.approx(dict(scored.select("doc_id", "score").collect()))
@@ -69,7 +70,8 @@ def test_odd_rows_are_scored_and_filtered_with_all_their_columns(spark, odd_docs
     assert len(rows) == len(odd_rows()) and all(0 <= row.score <= 1 for row in rows)
     assert scores[20] == scores[21] == scores[22] < 0.5 < scores[9]
     kept = keep_good(odd_docs, fit_quality(odd_docs, labels))
-    assert kept.dtypes == odd_docs.dtypes and kept.where("score = 'mine'").count() == sum(row.score >= 0.5 for row in rows)
+    assert kept.dtypes == odd_docs.dtypes
+    assert kept.where("score = 'mine'").count() == sum(row.score >= 0.5 for row in rows)
 
 
 def test_without_labels_nothing_is_rejected(spark, odd_docs, no_docs):

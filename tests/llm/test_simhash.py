@@ -34,7 +34,8 @@ def expected_groups(rows):
     for label, row in zip(labels, rows):
         members.setdefault(label, []).append(row[0])
     names = {label: min(set(ids) - {None}, default=None) for label, ids in members.items()}
-    return [(row[0], f"{f:016x}", names[label], len(members[label])) for row, f, label in zip(rows, fingerprints, labels)]
+    described = zip(rows, fingerprints, labels)
+    return [(row[0], f"{value:016x}", names[label], len(members[label])) for row, value, label in described]
 
 
 def drifting_fingerprints(n_values):

@@ -12,7 +12,8 @@ from kinoptic.llm.web_pages import Page
 
 PAGE = """<!DOCTYPE html><html><head><meta charset="iso-8859-1"><title>Caf&eacute;  menu</title>
 <script>var t = "</p>";</script><style>p {margin: 0}</style></head><body><!-- <p>hidden</p> -->
-<h1>Crème <b>brû</b>lée</h1><p>1 < 2 &amp; <A title="a > b" HREF='/more?a=1&amp;b=2'>more <i>here</i></A><br>last<img src=x.png>"""
+<h1>Crème <b>brû</b>lée</h1>
+<p>1 < 2 &amp; <A title="a > b" HREF='/more?a=1&amp;b=2'>more <i>here</i></A><br>last<img src=x.png>"""
 TEXT = "Café menu\nCrème brûlée\n1 < 2 & more here\nlast"
 
 

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this mean a Poisson draw is taken from the normal curve instead of summed term by term.
-_LARGEST_SUMMED_MEAN = 64
+# The chance of a Poisson count further from its mean is below the resolution of a uniform draw.
+_POISSON_DEVIATIONS, _POISSON_MARGIN = 8, 16
 
 
 class Draws:
@@ -47,23 +47,24 @@ class Draws:
         return F.get(F.lit(list(values)), self.below(name, len(values)).cast("int"))
 
     def poisson(self, name: str, mean: Column) -> Column:
-        """A count with expectation and variance ``mean``."""
-        unit = self.uniform(name)
-
-        def spend(state: Column, count: Column) -> Column:
-            left = state["left"] - state["chance"]
-            return F.struct(
-                left.alias("left"),
-                (state["chance"] * mean / count).alias("chance"),
-                F.when(left >= 0, count).otherwise(state["count"]).alias("count"),
-            )
-
-        start = F.struct(
-            unit.alias("left"), F.exp(-mean).alias("chance"), F.lit(0).cast("bigint").alias("count")
-        )
-        counts = F.sequence(F.lit(1), F.ceil(mean + 7 * F.sqrt(mean) + 7))
-        summed = F.aggregate(counts, start, spend)["count"]
-        angle = self.uniform(f"{name} angle", 0, 2 * math.pi)
-        normal = F.sqrt(-2 * F.log1p(-unit)) * F.cos(angle)
-        approximated = F.greatest(F.floor(mean + F.sqrt(mean) * normal + 0.5), F.lit(0))
-        return F.when(mean <= _LARGEST_SUMMED_MEAN, summed).otherwise(approximated)
+        """A count with expectation and variance ``mean``, by exact inversion over the counts around it."""
+        reach = _POISSON_DEVIATIONS * F.sqrt(mean) + _POISSON_MARGIN
+        lowest = F.greatest(F.floor(mean - reach), F.lit(0))
+        counts = F.sequence(lowest + 1, F.ceil(mean + reach))
+
+        def spend(amount: Column) -> Column:
+            """Take each count's chance, relative to the lowest's, off ``amount``; tell where it runs out."""
+
+            def step(state: Column, count: Column) -> Column:
+                left = state["left"] - state["chance"]
+                return F.struct(
+                    left.alias("left"),
+                    (state["chance"] * mean / count).alias("chance"),
+                    F.when(left >= 0, count).otherwise(state["count"]).alias("count"),
+                )
+
+            start = F.struct(amount.alias("left"), F.lit(1.0).alias("chance"), lowest.alias("count"))
+            return F.aggregate(counts, start, step)
+
+        all_chances = -spend(F.lit(0.0))["left"]
+        return spend(self.uniform(name) * all_chances)["count"]

@@ -120,6 +120,16 @@ def test_poisson_draws_have_their_mean_as_variance(spark, mean):
     assert variance == pytest.approx(mean, rel=0.06)
 
 
+@pytest.mark.parametrize("mean", [0.5, 64.0, 65.0, 900.0])
+def test_poisson_draws_invert_the_exact_distribution_at_every_mean(spark, mean):
+    def share_below(count):
+        return sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(count))
+
+    draws = Draws(1, "id")
+    for unit, count in spark.range(300).select(draws.uniform("copies"), draws.poisson("copies", F.lit(mean))).collect():
+        assert share_below(count) <= unit < share_below(count + 1)
+
+
 def test_trials_follow_their_ranges(spark, awkward_dir):
     trials = evaluation.sample_trials(spark, awkward_dir, n_trials=1000).toPandas()
     assert len(trials) == 4000 and trials.l2_lambda.is_unique

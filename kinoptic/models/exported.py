@@ -17,13 +17,13 @@ class OnnxImageModel:
     """Stands in for a :class:`~kinoptic.models.network.Model` when images are scored.
 
     The graph takes one batch of images with values from 0 to 1, channels first or last, and its
-    first output is used. The file, at most 2 GB by its format, is broadcast once.
+    first output is used. The file is broadcast once, and refused if it has more than ``most_bytes``.
     """
 
     dtype = np.float32
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._graph = spark.sparkContext.broadcast(read_bytes(spark, path))
+    def __init__(self, spark: SparkSession, path: str, most_bytes: int = 512 << 20):
+        self._graph = spark.sparkContext.broadcast(read_bytes(spark, path, most_bytes))
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Return one flat row of outputs for each image, given by channel, row and column."""

@@ -12,6 +12,7 @@ from kinoptic.session import BROADCAST_ROWS, SINGLE_TASK_ROWS, checkpoint, shuff
 _SALTS_PER_SLOT = 4
 _FEWEST_ROWS_PER_SALT = 256
 _STREAM_SALTS = 16
+_NARROW_ROW_BYTES = 128
 _BIN_FAN_OUT_BITS = 6
 
 
@@ -31,9 +32,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join a narrow table with one row per key: by broadcast if it is small, else salted.
 
-    ``n_lookup_rows`` is a known upper bound that saves counting ``lookup``.
+    ``n_lookup_rows`` is a known upper bound that saves measuring ``lookup``.
     """
-    if within_limit(lookup.sparkSession, BROADCAST_ROWS, lookup.count() if n_lookup_rows is None else n_lookup_rows):
+    n_rows = _size_in_narrow_rows(lookup) if n_lookup_rows is None else n_lookup_rows
+    if within_limit(lookup.sparkSession, BROADCAST_ROWS, n_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by=spread_by, how=how)
 
@@ -52,17 +54,27 @@ def salted_join(
     such keys are copied. The keys of a stream are not known ahead, so there every key is cut.
     """
     keys = list(keys)
-    n_shares = max(_SALTS_PER_SLOT * task_slots(rows.sparkSession), shuffle_width(rows.sparkSession))
     if rows.isStreaming:
         rows, lookup = (df.withColumn("_salts", F.lit(_STREAM_SALTS)) for df in (rows, lookup))
-    elif (hot := _hot_keys(rows, keys, n_shares)) is not None:
+    elif (hot := _hot_keys(rows, keys)) is not None:
         rows, lookup = (df.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1}) for df in (rows, lookup))
     else:
         return rows.join(lookup, keys, how)
-    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
-    lookup = lookup.withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))
-    rows, lookup = (df.drop("_salts").repartition(n_shares, *keys, "_salt") for df in (rows, lookup))
-    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    return _join_in_parts(rows, lookup, keys, spread_by, how)
+
+
+def fan_out_join(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
+    """Join narrow rows to a table with one large row per key, moving as few of the large ones as possible.
+
+    If ``rows`` can be broadcast, only the large rows of hot keys are shuffled, to share out their copies.
+    """
+    keys, hot = list(keys), _hot_keys(rows, keys)
+    cold = rows if hot is None else rows.join(F.broadcast(hot), keys, "left_anti")
+    in_place = broadcast_if_small(cold, _size_in_narrow_rows(cold)).join(heavy, keys)
+    if hot is None:
+        return in_place
+    rows, heavy = (df.join(F.broadcast(hot), keys) for df in (rows, heavy))
+    return in_place.unionByName(_join_in_parts(rows, heavy, keys, spread_by, "inner"))
 
 
 def with_group_values(
@@ -111,11 +123,31 @@ def range_join(
     )
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], n_shares: int) -> DataFrame | None:
-    """Return the keys that fill more than one of ``n_shares``, so fewer than that many, with their ``_salts``."""
+def _size_in_narrow_rows(df: DataFrame) -> int:
+    """Count the rows, with those that hold long texts or bytes counting as several."""
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    return df.agg(F.sum(1 + F.floor(sum(lengths, F.lit(0)) / _NARROW_ROW_BYTES))).first()[0] or 0
+
+
+def _n_shares(rows: DataFrame) -> int:
+    return max(_SALTS_PER_SLOT * task_slots(rows.sparkSession), shuffle_width(rows.sparkSession))
+
+
+def _join_in_parts(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join with each key cut into as many parts as the column ``_salts`` of both sides says."""
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
+    lookup = lookup.withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))
+    rows, lookup = (df.drop("_salts").repartition(_n_shares(df), *keys, "_salt") for df in (rows, lookup))
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Return the keys that fill more than one share, so fewer than there are shares, with their ``_salts``."""
     counts = rows.groupBy(*keys).count()
     n_rows, largest = counts.agg(F.sum("count"), F.max("count")).first()
-    share = max((n_rows or 0) // n_shares, _FEWEST_ROWS_PER_SALT)
+    share = max((n_rows or 0) // _n_shares(rows), _FEWEST_ROWS_PER_SALT)
     if (largest or 0) <= share:
         return None
     hot = counts.where(F.col("count") > share)

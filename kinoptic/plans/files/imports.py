@@ -55,6 +55,7 @@ def import_clinics(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     Clinics follow each other by name, so the validation tail holds out whole clinics. Photo names
     recur across clinics and get a prefix. Returns the central list, with the clinic as ``remark``.
+    Rows without a name cannot enter that list, and are reported in ``skipped``.
     """
     files = read_raw_files(spark, data_dir)
     offsets = _id_offsets(matching(files, manifests.MANIFEST_FILE, "clinic"), "clinic")
@@ -66,7 +67,8 @@ def import_clinics(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     # Both lists of a clinic count their rows from 0, so each takes one half of the clinic's numbers.
     row_ord = F.col("row_ord") + F.col("offset") + F.when(F.col("folder") == "test", ID_STRIDE // 2).otherwise(0)
-    listed = renamed(manifests.parse_manifests(files), "row_ord").select(
+    rows = checkpoint(manifests.parse_manifests(files))
+    listed = renamed(rows.where("image_name is not null"), "row_ord").select(
         row_ord.alias("row_ord"), "folder", "image_name", "grade", F.col("clinic").alias("remark")
     )
     moved = renamed(matching(files, photos.PHOTO_FILE, "clinic", "folder", "image_name"), "path").select(
@@ -74,6 +76,7 @@ def import_clinics(spark: SparkSession, data_dir: str, *, output_dir: str | None
     )
     with new_output(spark, output_dir, "imported-clinics") as output:
         write_tables(output, fundus_grades=listed, raw_files=moved)
+        rows.where("image_name is null").withColumn("problem", F.lit("no_name")).write.parquet(f"{output}/skipped")
     return read_table(spark, output, "fundus_grades")
 
 

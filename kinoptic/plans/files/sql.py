@@ -90,4 +90,5 @@ FROM ({SENSOR_LINES}) JOIN ({_numbered("study", "[^/]+/RawData/[^/]+")}) USING (
 IMPORTED_LIST = f"""
 SELECT row_ord + shift + if(folder = 'test', 3050000000, 0) AS row_ord, folder,
        concat_ws('-', number, image_name) AS image_name, grade, clinic AS remark
-FROM ({MANIFEST_ROWS}) JOIN ({_numbered("clinic", "[^/]+/labels/(train|test)[.]csv")}) USING (clinic)"""
+FROM ({MANIFEST_ROWS}) JOIN ({_numbered("clinic", "[^/]+/labels/(train|test)[.]csv")}) USING (clinic)
+WHERE image_name IS NOT NULL"""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kinoptic.functions.labels import binarize_label, is_grade
 from kinoptic.operators.datasets import SPLITS, split_by_position
-from kinoptic.operators.joins import broadcast_if_small, salted_join
-from kinoptic.session import checkpoint
+from kinoptic.operators.joins import fan_out_join, salted_join
+from kinoptic.session import BROADCAST_ROWS, checkpoint, within_limit
 from kinoptic.sources.parquet import write_and_read, write_together
 from kinoptic.sources.photos import CENTRAL, decode_photos, photo_path
 from kinoptic.sources.raw_files import read_raw_files
@@ -18,6 +18,7 @@ from kinoptic.sources.tables import read_table
 
 VAL_FRACTION = 0.142857
 SEED = 2023
+CENTRAL_PHOTOS = f"{CENTRAL}/images/"
 _EXAMPLE_SCHEMA = "row_ord bigint, split string, grade int, label int, path string"
 
 
@@ -46,8 +47,7 @@ def central_list(spark: SparkSession, data_dir: str, val_fraction: float = VAL_F
 
 def central_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``path`` and ``content`` of everything in the central photo folder."""
-    files = read_raw_files(spark, data_dir).select("path", "content")
-    return files.where(F.col("path").startswith(f"{CENTRAL}/images/"))
+    return read_raw_files(spark, data_dir, CENTRAL_PHOTOS).select("path", "content")
 
 
 def attach_files(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -76,17 +76,24 @@ def encode_examples(
     ``problem``). The two usable parts stay apart, so a photo listed many times is stored once.
     """
     rows = central_list(spark, data_dir).where(F.col("split").isin(*splits))
-    # Decoding the few unlisted photos too costs less than shuffling all of them to find those few.
     folders = "|".join(sorted({"test" if split == "test" else "train" for split in splits}))
-    files = central_files(spark, data_dir).where(F.col("path").rlike(f"^{CENTRAL}/images/({folders})/"))
+    files = central_files(spark, data_dir).where(F.col("path").rlike(f"^{CENTRAL_PHOTOS}({folders})/"))
+    # With a list too long to broadcast, decoding unlisted photos costs less than shuffling all to find them.
+    if within_limit(spark, BROADCAST_ROWS, rows.count()):
+        listed = F.broadcast(rows.select(F.xxhash64("path").alias("listed")))
+        files = files.join(listed, F.xxhash64("path") == F.col("listed"), "left_semi")
     decoded = decode_photos(files.where(F.col("path").endswith(".jpg")))
     photos = write_and_read(encode(decoded.withColumn("decoded", F.col("height").isNotNull())), f"{output}/photos")
-    judged = attach_files(rows, photos.select("path", "decoded"))
-    problem = F.coalesce("problem", F.when(~F.col("decoded"), "undecodable"))
-    judged = judged.withColumn("problem", problem).drop("decoded")
+    judged = with_problems(rows, photos)
     write_together(output, examples=judged.where("problem is null"), skipped=judged.where("problem is not null"))
 
 
+def with_problems(rows: DataFrame, photos: DataFrame) -> DataFrame:
+    """Add each list row's ``problem``, given one row per photo that tells whether it was ``decoded``."""
+    judged = attach_files(rows, photos.select("path", "decoded"))
+    return judged.withColumn("problem", F.coalesce("problem", F.when(~F.col("decoded"), "undecodable"))).drop("decoded")
+
+
 def read_encoded(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """Return the ``examples`` and the decodable ``photos`` that :func:`encode_examples` stored."""
     photos = spark.read.parquet(f"{output}/photos").where("decoded").drop("decoded")
@@ -95,4 +102,4 @@ def read_encoded(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame
 
 def with_photos(rows: DataFrame, photos: DataFrame) -> DataFrame:
     """Join per-photo columns to the list rows that name the photo. Photos move only if the list is long."""
-    return salted_join(broadcast_if_small(rows, rows.count()), photos, ["path"], spread_by=["row_ord"])
+    return fan_out_join(rows, photos, ["path"], spread_by=["row_ord"])

@@ -1,22 +1,17 @@
 """Photo files, and decoding them in the JVM.
 
 Spark's image source decodes files but not a binary column. A small Java UDF therefore calls the
-same JDK decoder on the column. It is compiled on first use with Janino, which ships with Spark, so
-there is nothing to build or install.
+same JDK decoder on the column.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-from weakref import WeakSet
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.functions.values import computed_once
-from kinoptic.session import fresh_folder
+from kinoptic.sources.java_functions import call_java
 from kinoptic.sources.raw_files import matching
-from kinoptic.sources.storage import write_archive
 from kinoptic.tasks import spread
 
 # The layout of a source's photo folder, and the source whose photos the table fundus_grades lists.
@@ -24,10 +19,6 @@ PHOTO_FILE = r"([^/]+)/images/([^/]+)/([^/]+)\.jpg"
 CENTRAL = "central"
 IMAGE_SCHEMA = "height int, width int, channels int, pixels binary"
 
-_DECODER_CLASS = "kinoptic.DecodeJpeg"
-_DECODER_FUNCTION = "kinoptic_decode_jpeg"
-_has_decoder: WeakSet[SparkSession] = WeakSet()
-
 
 def photo_path(source: Column, folder: Column | str, image_name: Column | str) -> Column:
     """The path at which a listed photo is expected."""
@@ -51,23 +42,6 @@ def decode_photos(photos: DataFrame) -> DataFrame:
     Pixels are unsigned bytes by row, column and channel, either grey or R, G, B; the image
     operators copy grey to all three. The four columns are null for anything but a whole JPEG.
     """
-    _register_decoder(photos.sparkSession)
     kept = [name for name in photos.columns if name != "content"]
-    image = computed_once(F.call_function(_DECODER_FUNCTION, "content"))
+    image = computed_once(call_java(photos.sparkSession, "DecodeJpeg", IMAGE_SCHEMA, "content"))
     return spread(photos).select(*kept, image.alias("image")).select(*kept, "image.*")
-
-
-def _register_decoder(spark: SparkSession) -> None:
-    if spark in _has_decoder:
-        return
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("DecodeJpeg.java").read_text())
-    classes = {f"{name.replace('.', '/')}.class": code for name, code in compiler.getBytecodes().items()}
-    jar = write_archive(spark, f"{fresh_folder(spark, 'decoder')}.jar", classes)
-    spark.sql(f'ADD JAR "{jar}"')
-    spark._jsparkSession.udf().register(
-        _DECODER_FUNCTION,
-        compiler.getClassLoader().loadClass(_DECODER_CLASS).newInstance(),
-        spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(IMAGE_SCHEMA),
-    )
-    _has_decoder.add(spark)

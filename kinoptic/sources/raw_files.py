@@ -3,43 +3,66 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoptic.functions import text
+from kinoptic.session import checkpoint, shuffle_width, task_slots
+from kinoptic.sources.java_functions import call_java
 from kinoptic.sources.storage import exists, qualified
-from kinoptic.sources.tables import read_table, table_path
-from kinoptic.tasks import spread
+from kinoptic.sources.tables import SCHEMAS, content_key, fingerprint, key_of, read_table, table_path
+from kinoptic.tasks import BYTES_PER_TASK, spread
 
 _LINES_PER_CHUNK = 4096
+_ENTRIES = "array<struct<name: string, is_folder: boolean, length: bigint, modified_millis: bigint>>"
 
 
-def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open the files of ``data_dir``, which is a folder tree or holds one packed into a table.
+def read_raw_files(spark: SparkSession, data_dir: str, below: str = "") -> DataFrame:
+    """Open the files of ``data_dir``, which is a folder tree or holds one packed into ``raw_files.parquet``.
 
-    The packed form, ``raw_files.parquet``, suits millions of small files, which are slow to list.
+    ``below`` narrows them to one folder, given with its closing slash.
     """
     if exists(spark, table_path(data_dir, "raw_files")):
-        return read_table(spark, data_dir, "raw_files")
-    return read_folder_tree(spark, data_dir)
+        files = read_table(spark, data_dir, "raw_files")
+        return files.where(F.col("path").startswith(below)) if below else files
+    if below and not exists(spark, f"{data_dir}/{below}"):
+        return spark.createDataFrame([], SCHEMAS["raw_files"])
+    return read_folder_tree(spark, data_dir, below)
 
 
-def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Return one row per file below ``root``, empty ones included.
+def raw_files_key(spark: SparkSession, data_dir: str, below: str) -> str:
+    """Return a key that changes with the files that :func:`read_raw_files` opens, without reading them."""
+    if exists(spark, table_path(data_dir, "raw_files")):
+        return fingerprint(spark, [table_path(data_dir, "raw_files")], {})
+    return key_of(exists(spark, f"{data_dir}/{below}") and content_key(list_files(spark, data_dir, below)))
+
+
+def read_folder_tree(spark: SparkSession, root: str, below: str = "") -> DataFrame:
+    """Return one row per file, also for those that Spark's file source skips as empty or hidden.
 
-    As everywhere in Spark, names that start with a dot or an underscore count as hidden.
+    ``content`` is computed from ``path``, so only files that pass a job's filters on the path are opened,
+    and none if it does not use their bytes.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    filled = as_raw_files(files, root)
-    # The file source lists empty files but yields no row for them.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    empty = (
-        listed.select(_relative(spark, F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), root))
-        .join(filled, "path", "left_anti")
-        .withColumn("content", F.lit(b""))
-    )
-    return filled.unionByName(empty, allowMissingColumns=True)
+    files = list_files(spark, root, below)
+    n_tasks = max(task_slots(spark), (files.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK)
+    content = call_java(spark, "ReadFile", "binary", _absolute(spark, root))
+    dealt = checkpoint(files.repartition(n_tasks, "path"))
+    return dealt.select("path", F.timestamp_millis("modified_millis").alias("modified_at"), content.alias("content"))
+
+
+def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
+    """Return ``path``, ``length`` and ``modified_millis`` of all files. Tasks list the tree level by level."""
+    folders, n_folders, levels = spark.range(0, 1, 1, 1).select(F.lit(below).alias("path")), 1, []
+    while n_folders:
+        listing = F.inline(call_java(spark, "ListFolder", _ENTRIES, _absolute(spark, root)))
+        entries = folders.repartition(min(n_folders, shuffle_width(spark)), "path").select("path", listing)
+        entries = checkpoint(entries.withColumn("path", F.concat("path", "name")))
+        levels.append(entries.where("not is_folder").select("path", "length", "modified_millis"))
+        folders = entries.where("is_folder").select(F.concat("path", F.lit("/")).alias("path"))
+        n_folders = folders.count()
+    return reduce(DataFrame.union, levels)
 
 
 def as_raw_files(binary_files: DataFrame, root: str) -> DataFrame:
@@ -79,6 +102,10 @@ def blank_separated_rows(files: DataFrame, *kept: str) -> DataFrame:
     return numbered_lines(files, lines, *kept).withColumn("fields", text.blank_separated_fields("line"))
 
 
+def _absolute(spark: SparkSession, root: str) -> Column:
+    return F.concat(F.lit(f"{qualified(spark, root)}/"), "path")
+
+
 def _relative(spark: SparkSession, path: Column, root: str) -> Column:
     # Listings write one slash or three after the scheme.
     scheme = "^[^:/]+:/+"

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, glob: str) -> bool:
+    """Tell whether any file or folder matches a path with wildcards."""
+    file_system, location = _locate(spark, glob)
+    return bool(file_system.globStatus(location))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path``, which must exist, is a folder."""
     file_system, location = _locate(spark, path)

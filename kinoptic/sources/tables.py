@@ -72,5 +72,15 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], parameters: Mapping[s
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     files = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    description = json.dumps([files, parameters], sort_keys=True)
-    return hashlib.sha256(description.encode()).hexdigest()[:24]
+    return key_of(files, parameters)
+
+
+def content_key(df: DataFrame) -> tuple[int, str]:
+    """Return the number of rows, and a key that changes with any value but not with order or layout."""
+    n_rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38, 0)"))).first()
+    return n_rows, str(total)
+
+
+def key_of(*parts: Any) -> str:
+    """Return a short key for values that JSON can state."""
+    return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:24]

@@ -22,7 +22,8 @@ from kinoptic.plans.activity.scoring import GRU
 from kinoptic.plans.catalog.datasets import eye_images
 from kinoptic.plans.evaluation import image_runs
 from kinoptic.plans.fundus.scoring import BINARY_CNN
-from kinoptic.sources.storage import write_once
+from kinoptic.sources.parquet import write_and_read
+from kinoptic.sources.storage import VersionedFolder
 from kinoptic.sources.studies import parse_recordings
 from kinoptic.sources.tables import read_table
 from kinoptic.streaming import state
@@ -32,7 +33,7 @@ from kinoptic.streaming.runner import StreamRun
 def stream_ingest_recordings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Parse sensor text files into a typed sample table as they arrive; summarise it per file."""
     run = StreamRun(spark, output_dir, "ingest")
-    samples = run.append(parse_recordings(run.read_raw_files(data_dir)))
+    samples = run.append(parse_recordings(run.read_raw_files(data_dir, "*/RawData/{acc,gyro}_*.txt")))
     return samples.groupBy("study", *RECORDING, "sensor").agg(
         F.count("*").alias("n_lines"),
         F.max("pos").alias("last_pos"),
@@ -81,15 +82,12 @@ def stream_recognize_activity(
 ) -> DataFrame:
     """Classify each complete, non-overlapping window of live readings with the saved GRU.
 
-    Values are scaled by per-recording ``statistics`` that are frozen at the first start. A channel
-    without such statistics counts as 0.
+    Values are scaled by per-recording ``statistics``. A channel's are frozen at the first start that finds
+    it varying, so recordings that arrive between starts get their own. Until then the channel counts as 0.
     """
     run = StreamRun(spark, output_dir, "live-activity")
     model = load_model(spark, weights_dir or data_dir, GRU)
-    samples = alignment.align_sensors(read_table(spark, data_dir, "sensor_samples"), RECORDING)
-    statistics = scaling.channel_statistics(samples, RECORDING, CHANNELS)
-    frozen_path = write_once(spark, f"{run.folder}/statistics", statistics.write.parquet)
-    frozen = spark.read.schema(statistics.schema).parquet(frozen_path)
+    frozen = _freeze_statistics(read_table(spark, data_dir, "sensor_samples"), f"{run.folder}/statistics")
 
     length = DEFAULT_WINDOWS.length
     windows = state.assemble_windows(run.read(data_dir, "sensor_samples"), RECORDING, length, length)
@@ -135,3 +133,19 @@ def stream_interval_metrics(spark: SparkSession, data_dir: str, *, output_dir: s
     run = StreamRun(spark, output_dir, "live-curves")
     live = curves.learning_curves(run.read(data_dir, "train_steps"), read_table(spark, data_dir, "train_runs"))
     return run.upsert(live, curves.CURVE_KEY)
+
+
+def _freeze_statistics(readings: DataFrame, path: str) -> DataFrame:
+    """Store the statistics of all recordings, keeping those that an earlier start has frozen."""
+    folder = VersionedFolder(readings.sparkSession, path)
+    statistics = scaling.channel_statistics(alignment.align_sensors(readings, RECORDING), RECORDING, CHANNELS)
+    if latest := folder.latest():
+        earlier = readings.sparkSession.read.parquet(latest).select(*RECORDING, F.struct("*").alias("earlier"))
+        kept = {
+            name: F.nvl2(f"earlier.{channel}_deviation", f"earlier.{name}", name)
+            for channel in CHANNELS
+            for name in (f"{channel}_mean", f"{channel}_deviation")
+        }
+        statistics = statistics.join(earlier, list(RECORDING), "full").withColumns(kept).drop("earlier")
+    with folder.new_version() as version:
+        return write_and_read(statistics, version)

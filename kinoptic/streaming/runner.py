@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,12 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from kinoptic.session import fresh_folder, task_slots
 from kinoptic.sources.keyed_table import KeyedTable
 from kinoptic.sources.raw_files import as_raw_files
-from kinoptic.sources.storage import exists, is_folder, write_once
+from kinoptic.sources.storage import exists, is_folder, matches_any, write_once
 from kinoptic.sources.tables import REPEAT_KEYS, SCHEMAS, read_table, table_path
-from kinoptic.tasks import n_input_files, thin_repeats
+from kinoptic.tasks import BYTES_PER_TASK, input_bytes, thin_repeats
 
 N_BATCHES = 3
 _REPLAYED_FILES_PER_BATCH = 2
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
 
 
 class StreamRun:
@@ -24,7 +32,8 @@ class StreamRun:
 
     A run works off everything that has arrived and then ends. Running again on the same folder
     goes on from the saved progress, whether the last run ended or was stopped. No watermark is
-    used, so a row counts however late it comes.
+    used, so a row counts however late it comes. The state that this takes is kept off the heap, in
+    RocksDB, unless the session names another store.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, job: str):
@@ -32,8 +41,9 @@ class StreamRun:
         self.folder = output_dir or fresh_folder(spark, job)
 
     def read(self, data_dir: str, name: str, n_batches: int = N_BATCHES, spread: bool = False) -> DataFrame:
-        """Open a table as a stream that takes its present backlog in about ``n_batches`` batches.
+        """Open a table as a stream that takes its present backlog in ``n_batches`` batches or more.
 
+        A batch holds at most a task's worth of bytes per core, or one file, whatever the backlog.
         A table that is a folder is followed as files arrive. One that is a single file cannot grow,
         and is replayed from a copy in several files. ``spread`` deals the rows of small batches out
         to all cores, for costly per-row work.
@@ -42,17 +52,17 @@ class StreamRun:
         if not is_folder(self.spark, path):
             table = read_table(self.spark, data_dir, name)
             path = write_once(self.spark, f"{self.folder}/replay", lambda copy: _write_in_parts(table, copy, n_batches))
-        stream, files_per_batch = self._follow(path, n_batches, format="parquet", schema=SCHEMAS[name])
+        stream, batch_bytes = self._follow(path, n_batches, format="parquet", schema=SCHEMAS[name])
         if name in REPEAT_KEYS:
             stream = thin_repeats(stream, REPEAT_KEYS[name])
         slots = task_slots(self.spark)
-        return stream.repartition(slots) if spread and files_per_batch < slots else stream
+        return stream.repartition(slots) if spread and batch_bytes < slots * BYTES_PER_TASK else stream
 
-    def read_raw_files(self, data_dir: str, n_batches: int = N_BATCHES) -> DataFrame:
-        """Open the files of ``data_dir``, a folder tree or one packed into a table, as a stream."""
+    def read_raw_files(self, data_dir: str, glob: str, n_batches: int = N_BATCHES) -> DataFrame:
+        """Open the files of ``data_dir`` as a stream. Of a folder tree, only those matching ``glob`` are opened."""
         if exists(self.spark, table_path(data_dir, "raw_files")):
             return self.read(data_dir, "raw_files", n_batches)
-        stream, _ = self._follow(data_dir, n_batches, format="binaryFile", recursiveFileLookup=True)
+        stream, _ = self._follow(f"{data_dir}/{glob}", n_batches, format="binaryFile", schema=_BINARY_FILES)
         return as_raw_files(stream, data_dir)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -68,15 +78,25 @@ class StreamRun:
         return table.read()
 
     def _follow(self, path: str, n_batches: int, **source) -> tuple[DataFrame, int]:
-        """Return a stream of the files below ``path``, and how many of them make a batch."""
-        backlog = self.spark.read.load(path, **source)
-        per_batch = max(1, math.ceil(n_input_files(backlog) / n_batches))
+        """Return a stream of the files at ``path``, and the most bytes that make a batch."""
+        backlog = input_bytes(self.spark.read.load(path, **source)) if matches_any(self.spark, path) else 0
+        # A batch ends before the file that would overfill it, so its share gets some slack.
+        batch_bytes = min(int(backlog / (n_batches - 0.5)) + 1, task_slots(self.spark) * BYTES_PER_TASK)
         # By default a file that is a week older than the newest one would be skipped.
-        options = source | {"schema": backlog.schema, "maxFilesPerTrigger": per_batch, "maxFileAge": "36500d"}
-        return self.spark.readStream.load(path, **options), per_batch
+        options = source | {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+        return self.spark.readStream.load(path, **options), batch_bytes
 
     def _work_off(self, writer: DataStreamWriter) -> None:
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress")
+        # A query copies the session's settings when it starts, so they can be put back at once.
+        with _starting:
+            defaults = {key: value for key, value in _ROCKSDB.items() if self.spark.conf.get(key, None) is None}
+            try:
+                for key, value in defaults.items():
+                    self.spark.conf.set(key, value)
+                query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress")
+            finally:
+                for key in defaults:
+                    self.spark.conf.unset(key)
         query.awaitTermination()
 
 

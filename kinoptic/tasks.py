@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from kinoptic.session import fresh_folder, task_slots
 from kinoptic.sources.storage import write_archive
 
+BYTES_PER_TASK = 128 << 20
 _PACKAGE = Path(__file__).resolve().parent
 _REUSED_BYTES = 31 << 20
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -30,18 +31,23 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
-def n_input_files(df: DataFrame) -> int:
-    """Count the files behind ``df`` without fetching their names, of which there may be millions."""
-    return len(df._jdf.inputFiles())
+def input_bytes(df: DataFrame) -> int:
+    """Return the size of the files behind ``df``."""
+    return sum(leaf.relation().sizeInBytes() for leaf in _leaves(df, "LogicalRelation"))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Before costly per-row work, deal the rows out to all cores if they come from few files.
+    """Before costly per-row work, deal the rows out to all cores if their source is too small to fill them.
 
-    A large table has enough files to keep the cluster busy and is not shuffled.
+    Files with a task's worth of bytes for every core, and stored rows with a partition for every core,
+    are not shuffled.
     """
+    if df.isStreaming:
+        return df
     slots = task_slots(df.sparkSession)
-    return df if df.isStreaming or n_input_files(df) >= slots else df.repartition(slots)
+    n_stored_parts = sum(leaf.rdd().getNumPartitions() for leaf in _leaves(df, "LogicalRDD"))
+    n_bytes = input_bytes(df) or n_stored_parts * BYTES_PER_TASK
+    return df if n_bytes >= slots * BYTES_PER_TASK else df.repartition(slots)
 
 
 def map_batches(
@@ -116,3 +122,8 @@ def from_ndarray(values: np.ndarray) -> pa.Array:
     for width in reversed(values.shape[1:]):
         column = pa.ListArray.from_arrays(np.arange(0, len(column) + 1, width, dtype=np.int32), column)
     return column
+
+
+def _leaves(df: DataFrame, kind: str) -> list:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == kind]

@@ -30,6 +30,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_tree(root, raw_files):
+    """Unpack a table of raw files into a folder tree, and return its root."""
+    for row in raw_files.to_pylist():
+        (root / row["path"]).parent.mkdir(parents=True, exist_ok=True)
+        (root / row["path"]).write_bytes(row["content"])
+    return str(root)
+
+
 def stored_table(data_dir, name):
     return pq.read_table(table_path(data_dir, name))
 

@@ -23,7 +23,15 @@ from kinoptic.sources.keyed_table import KeyedTable
 from kinoptic.sources.raw_files import read_raw_files
 from kinoptic.sources.storage import VersionedFolder, read_json, write_json
 from kinoptic.streaming.sql import INGESTED_FILES
-from tests.support import assert_matches_sql, assert_same_rows, stored_table, write_tables
+from tests.support import (
+    MARCH,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    stored_table,
+    write_tables,
+    write_tree,
+)
 
 
 def publish(folder, value):
@@ -153,11 +161,7 @@ def test_lists_without_a_needed_column_are_reported(spark, awkward_dir, tmp_path
 
 @pytest.fixture(scope="module")
 def tree(awkward_dir, tmp_path_factory):
-    root = tmp_path_factory.mktemp("tree") / "raw data"
-    for row in stored_table(awkward_dir, "raw_files").to_pylist():
-        (root / row["path"]).parent.mkdir(parents=True, exist_ok=True)
-        (root / row["path"]).write_bytes(row["content"])
-    return str(root)
+    return write_tree(tmp_path_factory.mktemp("tree") / "raw data", stored_table(awkward_dir, "raw_files"))
 
 
 def test_a_folder_tree_reads_like_its_packed_table(spark, awkward_dir, tree):
@@ -167,6 +171,16 @@ def test_a_folder_tree_reads_like_its_packed_table(spark, awkward_dir, tree):
     assert_same_rows(from_tree, packed)
 
 
+def test_a_tree_scan_opens_only_its_own_files_and_skips_no_hidden_or_empty_one(spark, tmp_path):
+    contents = {"_old/activity_labels.txt": b"1 WALK", "c/images/test/_a.jpg": b"abc", "c/images/test/.b.jpg": b""}
+    root = write_tree(tmp_path, arrow_table("raw_files", [(path, MARCH, contents[path]) for path in contents]))
+    assert dict(files.scan_image_bytes(spark, root).select("image_name", "n_bytes").collect()) == {"_a": 3, ".b": 0}
+    names = files.scan_class_names(spark, root)
+    # The photo is listed by now, so the scan would fail if it opened it.
+    (tmp_path / "c/images/test/_a.jpg").unlink()
+    assert names.collect() == [("_old", 0, 1, "WALK", 1)]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +11,7 @@ from kinoptic import streaming
 from kinoptic.plans.evaluation import sql as evaluation_sql
 from kinoptic.sources.tables import table_path
 from kinoptic.streaming import sql as streaming_sql
-from tests.support import MARCH, assert_matches_sql, stored_table, write_tables
+from tests.support import MARCH, assert_matches_sql, assert_same_rows, stored_table, write_tables
 
 STREAMS = {
     streaming.stream_ingest_recordings: ("raw_files", streaming_sql.INGESTED_FILES),
@@ -19,26 +20,37 @@ STREAMS = {
     streaming.stream_channel_statistics: ("sensor_samples", streaming_sql.CHANNEL_STATISTICS),
     streaming.stream_confusion_matrix: ("image_scores", evaluation_sql.CONFUSION_COUNTS),
     streaming.stream_interval_metrics: ("train_steps", evaluation_sql.LEARNING_CURVES),
+    streaming.stream_score_images: ("catalog_images", None),
+    streaming.stream_recognize_activity: ("sensor_samples", None),
 }
 
 
 def stop_and_restart(spark, awkward_dir, tmp_path, job):
+    def check(result, folder):
+        if sql:
+            assert_matches_sql(result, sql, folder)
+        else:
+            assert_same_rows(result.collect(), job(spark, folder).collect())
+
     name, sql = STREAMS[job]
-    static = {table: stored_table(awkward_dir, table) for table in ("train_runs", "activity_intervals")}
+    static = {name: stored_table(awkward_dir, name) for name in ("train_runs", "activity_intervals", "model_weights")}
     data_dir, output = write_tables(tmp_path / "data", **static), tmp_path / "output"
     landing = Path(table_path(data_dir, name))
     landing.mkdir()
     rows = stored_table(awkward_dir, name)
     n_late = min(len(rows) // 2, 40)
+    if job is streaming.stream_recognize_activity:
+        # Whole recordings come late, and must be scaled by their own statistics.
+        rows, n_late = rows.sort_by("exp_id"), len(rows.filter(pc.field("exp_id") < 50))
 
     pq.write_table(rows.slice(n_late), landing / "early.parquet")
-    assert_matches_sql(job(spark, data_dir, output_dir=str(output)), sql, data_dir)
+    check(job(spark, data_dir, output_dir=str(output)), data_dir)
     # The stop came after the batch was written but before it was committed, so it runs again.
     for commit in (output / "progress" / "commits").iterdir():
         commit.unlink()
     pq.write_table(rows.slice(0, n_late), landing / "late.parquet")
     os.utime(landing / "late.parquet", (MARCH.timestamp(), MARCH.timestamp()))
-    assert_matches_sql(job(spark, data_dir, output_dir=str(output)), sql, awkward_dir)
+    check(job(spark, data_dir, output_dir=str(output)), awkward_dir)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -52,3 +64,11 @@ def test_finished_windows_leave_no_values_in_the_state(spark, tmp_path):
     assert streaming.stream_sliding_windows(spark, data_dir, output_dir=str(tmp_path), shift=250).count() == 4
     state = spark.read.format("statestore").load(f"{tmp_path}/progress").first().value.groupState
     assert len(state["values"]) == 10 * 6 * 8
+
+
+def test_batches_do_not_grow_with_the_backlog_and_state_stays_off_the_heap(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("kinoptic.streaming.runner.BYTES_PER_TASK", 1)
+    counts = streaming.stream_confusion_matrix(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_matches_sql(counts, evaluation_sql.CONFUSION_COUNTS, awkward_dir)
+    assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == len(list(tmp_path.glob("replay/*/*.parquet"))) > 3
+    assert any(tmp_path.rglob("*.changelog")) and not any(tmp_path.rglob("*.delta"))

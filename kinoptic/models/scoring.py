@@ -12,9 +12,13 @@ from kinoptic.models.exported import OnnxImageModel
 from kinoptic.models.layers import GlobalMax, GlobalMean
 from kinoptic.models.network import Model, softmax
 from kinoptic.operators import heatmaps
-from kinoptic.operators.images import FUNDUS_FRAME, Frame, map_images
+from kinoptic.operators.images import FUNDUS_FRAME, Frame, block_means, map_images
 from kinoptic.tasks import from_ndarray, map_batches, to_ndarray
 
+_EXPLANATION = """
+    outputs array<double>, heatmap array<float>, mean_heat double, block_heat array<double>,
+    overlay binary, overlay_means array<double>, covered_share double"""
+
 
 def score_images(images: DataFrame, model: Model | OnnxImageModel, frame: Frame = FUNDUS_FRAME) -> DataFrame:
     """Bring each image into ``frame`` and replace its pixels by the model's raw ``outputs``.
@@ -28,12 +32,15 @@ def score_images(images: DataFrame, model: Model | OnnxImageModel, frame: Frame
     return map_images(images, scored, "outputs array<double>")
 
 
-def explain_images(images: DataFrame, model: Model, frame: Frame = FUNDUS_FRAME) -> DataFrame:
+def explain_images(
+    images: DataFrame, model: Model, frame: Frame = FUNDUS_FRAME, opacity: float = heatmaps.OPACITY
+) -> DataFrame:
     """Show where the last feature maps of a model speak for each image's class ``target``.
 
-    Adds the ``heatmap`` by row and column, its ``mean_heat``, the framed image's ``overlay`` and
-    the ``covered_share`` of pixels above the column ``threshold``. A flat map gives nulls and an
-    overlay without colour.
+    Adds the model's ``outputs``, the ``heatmap`` by row and column with its ``mean_heat`` and ``block_heat``
+    (the means of a 4 by 4 grid), the framed image's ``overlay`` with its ``overlay_means`` by colour, and
+    the ``covered_share`` of pixels above the column ``threshold``. A flat map gives nulls and an overlay
+    without colour.
     """
     network = model.network
     pooling = next(at for at, layer in enumerate(network.layers) if isinstance(layer, GlobalMax | GlobalMean))
@@ -47,16 +54,20 @@ def explain_images(images: DataFrame, model: Model, frame: Frame = FUNDUS_FRAME)
         gradients = backward(by_target, head.unpack(np.zeros(head.size)))
         heatmap = heatmaps.heatmap_of(activations[0], gradients[0])
         if heatmap is None:
-            return {"overlay": heatmaps.blend(255 * framed, np.zeros((1, 1)), row["threshold"])[0]}
-        overlay, n_covered = heatmaps.blend(255 * framed, heatmap, row["threshold"])
+            plain, _ = heatmaps.blend(255 * framed, np.zeros((1, 1)), row["threshold"], opacity=0)
+            return {"outputs": logits[0].tolist(), "overlay": plain}
+        overlay, n_covered = heatmaps.blend(255 * framed, heatmap, row["threshold"], opacity)
         return {
+            "outputs": logits[0].tolist(),
             "heatmap": heatmap.astype(np.float32).ravel(),
             "mean_heat": heatmap.mean(),
+            "block_heat": block_means(heatmap).ravel().tolist(),
             "overlay": overlay,
+            "overlay_means": np.frombuffer(overlay, np.uint8).reshape(-1, 3).mean(axis=0),
             "covered_share": n_covered / frame.size**2,
         }
 
-    return map_images(images, explained, "heatmap array<float>, mean_heat double, overlay binary, covered_share double")
+    return map_images(images, explained, _EXPLANATION)
 
 
 def score_vectors(examples: DataFrame, model: Model) -> DataFrame:

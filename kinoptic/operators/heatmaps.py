@@ -21,9 +21,9 @@ HEALTHY_THRESHOLD = 0.5
 REFERABLE_THRESHOLD = 0.2
 
 
-def heat_threshold(referable: Column) -> Column:
+def heat_threshold(label: Column, healthy: float = HEALTHY_THRESHOLD, referable: float = REFERABLE_THRESHOLD) -> Column:
     """The threshold for a binary label; an unknown label counts as healthy."""
-    return F.when(referable == 1, REFERABLE_THRESHOLD).otherwise(HEALTHY_THRESHOLD)
+    return F.when(label == 1, referable).otherwise(healthy)
 
 
 def activation_heatmaps(cells: DataFrame, offset: float = CAM_OFFSET) -> DataFrame:
@@ -60,17 +60,17 @@ def heatmap_of(activations: np.ndarray, gradients: np.ndarray) -> np.ndarray | N
     return (cam - cam.min()) / np.ptp(cam) if np.ptp(cam) > 0 else None
 
 
-def blend(planes: np.ndarray, heatmap: np.ndarray, threshold: float) -> tuple[bytes, int]:
+def blend(planes: np.ndarray, heatmap: np.ndarray, threshold: float, opacity: float) -> tuple[bytes, int]:
     """Colour the hot pixels of an image on the scale 0-255; return its RGB bytes and their count."""
     heat = resize(heatmap, *planes.shape[1:], np.float64)
     is_hot = heat > threshold
     jet = np.clip(1.5 - np.abs(4 * heat[is_hot] - np.array([[3], [2], [1]])), 0, 1)
     blended = planes.astype(np.float64)
-    blended[:, is_hot] = (1 - OPACITY) * blended[:, is_hot] + OPACITY * 255 * jet
+    blended[:, is_hot] = (1 - opacity) * blended[:, is_hot] + opacity * 255 * jet
     return interleaved(np.rint(blended).astype(np.uint8)).tobytes(), int(is_hot.sum())
 
 
-def overlay_heatmaps(images: DataFrame, heatmaps: DataFrame) -> DataFrame:
+def overlay_heatmaps(images: DataFrame, heatmaps: DataFrame, opacity: float = OPACITY) -> DataFrame:
     """Blend each image with its enlarged heatmap where the heat exceeds its column ``threshold``.
 
     Adds ``overlay`` and ``n_covered``. Images whose heatmap is null or has holes are dropped.
@@ -86,7 +86,7 @@ def overlay_heatmaps(images: DataFrame, heatmaps: DataFrame) -> DataFrame:
     )
 
     def overlaid(planes: np.ndarray, row: dict) -> dict:
-        overlay, n_covered = blend(planes, np.reshape(row["_heat"], (-1, row["_columns"])), row["threshold"])
+        overlay, n_covered = blend(planes, np.reshape(row["_heat"], (-1, row["_columns"])), row["threshold"], opacity)
         return {"n_covered": n_covered, "overlay": overlay}
 
     blended = map_images(spread(images.join(grids, "image_id")), overlaid, "n_covered bigint, overlay binary")

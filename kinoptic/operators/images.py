@@ -2,7 +2,7 @@
 
 An image table has ``height``, ``width``, ``channels`` and ``pixels`` (unsigned bytes by row, column
 and channel). Each operator is one Arrow stage without a shuffle. Inside a task an image is a NumPy
-array of three colour planes, and delivered tensors are flat arrays by row, column and channel.
+array of three colour planes, and delivered tensors are flat, by row, column and channel.
 """
 
 from __future__ import annotations
@@ -101,6 +101,18 @@ def interleaved(planes: np.ndarray) -> np.ndarray:
     return np.stack(list(planes), axis=-1).ravel()
 
 
+def block_means(planes: np.ndarray) -> np.ndarray:
+    """Reduce the last two axes, which must be equally long, to the means of a 4 by 4 grid."""
+    edges = np.arange(_SUMMARY_GRID) * planes.shape[-1] // _SUMMARY_GRID
+    sides = np.diff(edges, append=planes.shape[-1])
+    return np.add.reduceat(np.add.reduceat(planes, edges, axis=-1), edges, axis=-2) / np.outer(sides, sides)
+
+
+def tensor_bytes(planes: np.ndarray) -> bytes:
+    """Return a tensor as little-endian 32-bit floats, which Parquet stores far faster than an array."""
+    return interleaved(planes.astype("<f4", copy=False)).tobytes()
+
+
 def map_images(
     images: DataFrame, compute: Callable[[np.ndarray, dict[str, Any]], Mapping[str, Any]], produces: str
 ) -> DataFrame:
@@ -118,28 +130,25 @@ def map_images(
     return map_batches(images, run, consumes=[*PIXEL_COLUMNS, *names], produces=produces, batch_rows=IMAGES_PER_BATCH)
 
 
-def preprocess_images(images: DataFrame, frame: Frame = FUNDUS_FRAME, with_tensors: bool = True) -> DataFrame:
+def preprocess_images(images: DataFrame, frame: Frame = FUNDUS_FRAME) -> DataFrame:
     """Bring every image into ``frame``.
 
     Adds ``content_height`` and ``content_width``, ``block_means`` (the mean colour of each cell of
-    a 4 by 4 grid) and, unless ``with_tensors`` is off, the whole tensor as ``data``.
+    a 4 by 4 grid) and the whole ``tensor``, in the form of :func:`tensor_bytes`.
     """
-    edges = np.arange(_SUMMARY_GRID) * frame.size // _SUMMARY_GRID
-    sides = np.diff(edges, append=frame.size)
 
     def framed(planes: np.ndarray, _: dict) -> dict:
         tensor = frame.fit(planes, np.float64)
-        sums = np.add.reduceat(np.add.reduceat(tensor, edges, axis=2), edges, axis=1)
         rows, columns = frame.content_shape(planes)
         return {
             "content_height": rows,
             "content_width": columns,
-            "block_means": interleaved(sums / np.outer(sides, sides)),
-            "data": interleaved(tensor.astype(np.float32)) if with_tensors else None,
+            "block_means": interleaved(block_means(tensor)),
+            "tensor": tensor_bytes(tensor),
         }
 
     summary = "content_height int, content_width int, block_means array<double>"
-    return map_images(images, framed, f"{summary}, data array<float>" if with_tensors else summary)
+    return map_images(images, framed, f"{summary}, tensor binary")
 
 
 def resize_images(images: DataFrame, frame: Frame = FUNDUS_FRAME) -> DataFrame:
@@ -152,14 +161,15 @@ def resize_images(images: DataFrame, frame: Frame = FUNDUS_FRAME) -> DataFrame:
     return map_images(images, resized, "height int, width int, channels int, pixels binary")
 
 
-def with_colour_means(images: DataFrame) -> DataFrame:
-    """Make ``pixels`` RGB and add ``mean_r``, ``mean_g`` and ``mean_b``, on the scale 0 to 255."""
+def with_colour_means(images: DataFrame, with_pixels: bool) -> DataFrame:
+    """Add ``mean_r``, ``mean_g`` and ``mean_b``, from 0 to 255. Only ``with_pixels`` returns the pixels, as RGB."""
 
     def measured(planes: np.ndarray, _: dict) -> dict:
         means = {f"mean_{colour}": plane.mean() for colour, plane in zip("rgb", planes)}
-        return {**means, "pixels": interleaved(planes).tobytes()}
+        return {**means, "pixels": interleaved(planes).tobytes()} if with_pixels else means
 
-    return map_images(images, measured, "mean_r double, mean_g double, mean_b double, pixels binary")
+    means = "mean_r double, mean_g double, mean_b double"
+    return map_images(images, measured, f"{means}, pixels binary" if with_pixels else means)
 
 
 def _resize_rows(planes: np.ndarray, size: int, dtype: type) -> np.ndarray:

@@ -15,7 +15,7 @@ from kinoptic.plans.fundus.preparation import (
     fundus_prepare_from_files,
     fundus_training_feed,
 )
-from kinoptic.plans.fundus.scoring import fundus_evaluate_checkpoint
+from kinoptic.plans.fundus.scoring import fundus_evaluate_checkpoint, fundus_explain_photos
 from kinoptic.plans.fundus.training import (
     fundus_parameter_sweep,
     fundus_train_grades,
@@ -33,6 +33,7 @@ __all__ = [
     "dataset_profile",
     "distinct_rows",
     "fundus_evaluate_checkpoint",
+    "fundus_explain_photos",
     "fundus_parameter_sweep",
     "fundus_prepare_examples",
     "fundus_prepare_from_files",

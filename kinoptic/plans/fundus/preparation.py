@@ -13,7 +13,7 @@ from kinoptic.plans.fundus import dataset
 from kinoptic.plans.outputs import new_output
 from kinoptic.session import checkpoint, concurrently
 from kinoptic.sources import manifests
-from kinoptic.sources.parquet import read_examples, write_examples
+from kinoptic.sources.parquet import read_examples, write_and_read, write_examples
 from kinoptic.sources.photos import CENTRAL, content_summary, photo_path
 from kinoptic.sources.raw_files import read_raw_files
 from kinoptic.sources.tables import read_table
@@ -63,22 +63,21 @@ def fundus_training_feed(
     epochs: int = 2,
     batch_size: int = 32,
     seed: int = dataset.SEED,
-    with_tensors: bool = False,
 ) -> DataFrame:
     """Deliver the training photos, freshly augmented, shuffled and batched in every epoch.
 
     Each photo is decoded and resized once and stored; the schedule is laid out on ids and only
-    then joined to the pixels. Rows give each tensor's mean before and after augmenting, and
-    ``with_tensors`` adds the augmented tensor itself as ``data``.
+    then joined to the pixels. ``feed`` holds each augmented ``tensor``, as little-endian 32-bit floats,
+    with its label, step and position. The returned rows give its mean before and after augmenting.
     """
     with new_output(spark, output_dir, "training-feed") as output:
         dataset.encode_examples(spark, data_dir, images.resize_images, output, splits=["train"])
-    examples, photos = dataset.read_encoded(spark, output)
-    schedule = repeat_epochs(examples.select("row_ord", "label", "path"), "row_ord", seed, batch_size, epochs=epochs)
-    feed = dataset.with_photos(checkpoint(schedule), photos)
-    augmented = augmentation.augment_images(feed, Draws(seed, "epoch", "row_ord"), with_tensors)
-    columns = ["epoch", "row_ord", "label", "position", "step", "plain_mean", "augmented_mean"]
-    return augmented.select(*columns, *(["data"] if with_tensors else []))
+        examples, photos = dataset.read_encoded(spark, output)
+        steps = repeat_epochs(examples.select("row_ord", "label", "path"), "row_ord", seed, batch_size, epochs=epochs)
+        feed = dataset.with_photos(checkpoint(steps), photos)
+        augmented = augmentation.augment_images(feed, Draws(seed, "epoch", "row_ord"), as_bytes=True)
+        columns = ["epoch", "row_ord", "label", "position", "step", "plain_mean", "augmented_mean"]
+        return write_and_read(augmented.select(*columns, "tensor"), f"{output}/feed").drop("tensor")
 
 
 def _store_examples(rows: DataFrame, files: DataFrame, schema: str, output: str) -> DataFrame:

@@ -10,6 +10,7 @@ from kinoptic.plans import catalog, files, fundus
 from kinoptic.plans.catalog.sql import HEATMAPS
 from kinoptic.plans.outputs import latest_output
 from kinoptic.sources.photos import decode_photos
+from kinoptic.sources.tables import content_key
 from tests import naive
 from tests.support import MARCH, run_sql, stored_table, write_tables
 
@@ -61,6 +62,14 @@ def by_name(df):
     return {row["path"].split("/")[-1].removesuffix(".jpg"): row for row in df.toArrow().to_pylist()}
 
 
+def stored_with_tensors(returned, output_dir, name):
+    """Read back what a job has stored, which must be its returned rows with their tensors."""
+    stored = returned.sparkSession.read.parquet(f"{latest_output(returned.sparkSession, str(output_dir))}/{name}")
+    assert stored.columns == [*returned.columns, "tensor"]
+    assert content_key(stored.drop("tensor")) == content_key(returned)
+    return stored
+
+
 def as_rgb(picture):
     return np.broadcast_to(np.atleast_3d(picture), (*picture.shape[:2], 3))
 
@@ -86,29 +95,30 @@ def test_a_photo_cut_off_anywhere_does_not_decode(spark, pictures):
 
 
 def test_photos_of_any_size_become_backbone_inputs(spark, photo_dir, pictures, tmp_path):
-    rows = by_name(files.preprocess_jpeg_transfer(spark, photo_dir, output_dir=str(tmp_path), with_tensors=True))
+    returned = files.preprocess_jpeg_transfer(spark, photo_dir, output_dir=str(tmp_path))
+    rows = by_name(stored_with_tensors(returned, tmp_path, "images"))
     assert rows.keys() == pictures.keys()
     for name, row in rows.items():
         framed, *content = naive.letterbox(as_rgb(pictures[name]), 224)
         assert [row["content_height"], row["content_width"]] == content
         assert row["block_means"] == pytest.approx(naive.block_means(framed), abs=0.006)
-        assert np.abs(np.reshape(row["data"], framed.shape) - framed).mean() < 0.01
+        assert np.abs(np.frombuffer(row["tensor"], "<f4").reshape(framed.shape) - framed).mean() < 0.01
     report = spark.read.parquet(f"{latest_output(spark, str(tmp_path))}/undecodable")
     assert by_name(report).keys() == {"empty", "text", "cut", "png"}
 
 
 def test_the_feed_reshuffles_and_augments_afresh_in_every_epoch(spark, photo_dir, pictures, tmp_path):
-    feed = fundus.fundus_training_feed(spark, photo_dir, output_dir=str(tmp_path), batch_size=2, with_tensors=True)
-    rows = feed.orderBy("epoch", "position").collect()
+    feed = fundus.fundus_training_feed(spark, photo_dir, output_dir=str(tmp_path), batch_size=2)
+    rows = stored_with_tensors(feed, tmp_path, "feed").orderBy("epoch", "position").collect()
     assert [(row.position, row.step) for row in rows] == list(zip([0, 1, 2, 3, 4] * 2, [1, 1, 2, 2, 3, 4, 4, 5, 5, 6]))
     shown = dict(enumerate(pictures.values())) | {8: pictures["wide"]}
     means = {line: naive.fundus_input(as_rgb(picture))[0].mean() for line, picture in shown.items()}
     assert sorted(row.row_ord for row in rows) == sorted([*shown, *shown])
     assert len({row.augmented_mean for row in rows}) == len(rows)
     for row in rows:
-        assert row.label == (row.row_ord % 5 > 1) and len(row.data) == 256 * 256 * 3
+        assert row.label == (row.row_ord % 5 > 1) and len(row.tensor) == 256 * 256 * 3 * 4
         assert row.plain_mean == pytest.approx(means[row.row_ord], abs=0.004)
-        assert row.augmented_mean == pytest.approx(np.mean(row.data), abs=1e-6)
+        assert row.augmented_mean == pytest.approx(np.frombuffer(row.tensor, "<f4").mean(dtype=float), abs=1e-6)
     skipped = by_name(spark.read.parquet(f"{latest_output(spark, str(tmp_path))}/skipped"))
     problems = {name: row["problem"] for name, row in skipped.items()}
     assert problems == dict.fromkeys(["empty", "text", "cut", "png"], "undecodable") | {"absent": "missing_file"}
@@ -121,13 +131,14 @@ def folder(request):
 
 def test_preprocessing_crops_resizes_and_pads(spark, folder, tmp_path):
     usable = naive.catalog(folder)
-    table = catalog.preprocess_images(spark, folder, output_dir=str(tmp_path), with_tensors=True).toArrow()
+    returned = catalog.preprocess_images(spark, folder, output_dir=str(tmp_path))
+    table = stored_with_tensors(returned, tmp_path, "images").toArrow()
     assert sorted(table["image_id"].to_pylist()) == sorted(usable)
-    for row, data in zip(table.drop_columns("data").to_pylist(), table["data"]):
+    for row in table.to_pylist():
         framed, *content = naive.fundus_input(usable[row["image_id"]]["image"])
         assert [row["content_height"], row["content_width"]] == content
         np.testing.assert_allclose(row["block_means"], naive.block_means(framed), atol=1e-12)
-        np.testing.assert_allclose(data.values, framed.ravel(), atol=1e-6)
+        np.testing.assert_allclose(np.frombuffer(row["tensor"], "<f4"), framed.ravel(), atol=1e-6)
     unusable = spark.read.parquet(f"{latest_output(spark, str(tmp_path))}/unusable")
     assert unusable.count() == stored_table(folder, "catalog_images").num_rows - len(usable)
 

@@ -143,6 +143,26 @@ def test_explanations_follow_the_gradient_of_the_true_class(spark, request, sour
         np.testing.assert_allclose(naive.rgb(row.overlay, 256, 256), overlay, atol=0.501)
 
 
+def test_every_test_photo_is_explained_from_its_file(spark, data_dir, weights, tmp_path):
+    photos = files.scan_images(spark, data_dir, with_pixels=True).where("decoded and path like 'central/images/test/%'")
+    framed = {row.path: naive.fundus_input(naive.rgb(row.pixels, row.height, row.width))[0] for row in photos.collect()}
+    listed = run_sql(f"FROM ({CENTRAL_EXAMPLES}) WHERE split = 'test'", data_dir).to_pylist()
+    decodable = [row for row in listed if f"central/images/test/{row['image_name']}.jpg" in framed]
+    expected = {row["row_ord"]: row["label"] for row in decodable}
+    rows = fundus.fundus_explain_photos(spark, data_dir, output_dir=str(tmp_path), opacity=0.3, healthy_threshold=0.4)
+    assert dict(rows.select("row_ord", "label").collect()) == expected
+    stored = spark.read.parquet(f"{latest_output(spark, str(tmp_path))}/explanations")
+    for row in rows.join(stored.select("row_ord", "path", "overlay"), "row_ord").orderBy("row_ord").take(8):
+        heatmap = naive.cnn_heatmap(weights, framed[row.path], row.label)
+        overlay, _ = naive.overlay(255 * framed[row.path], heatmap, 0.2 if row.label else 0.4)
+        halfway = (overlay + 255 * framed[row.path]) / 2
+        healthy, referable = naive.cnn_heads(weights, framed[row.path])["binary"]
+        assert row.p_referable == pytest.approx(1 / (1 + np.exp(healthy - referable)))
+        np.testing.assert_allclose(row.block_heat, heatmap.reshape(4, 8, 4, 8).mean(axis=(1, 3)).ravel(), atol=1e-6)
+        np.testing.assert_allclose(naive.rgb(row.overlay, 256, 256), halfway, atol=1)
+        np.testing.assert_allclose(row.overlay_means, halfway.mean(axis=(0, 1)), atol=0.2)
+
+
 def image_ids(df):
     return sorted(row.image_id for row in df.collect())
 

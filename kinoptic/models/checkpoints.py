@@ -21,13 +21,15 @@ _MOMENTS = ("adam/first", "adam/second")
 class Progress:
     """Everything that training needs to go on.
 
-    ``history`` has one entry per finished step or epoch, and ``legs`` the tally of each finished
-    leg of the epoch under way.
+    ``identity`` stands for the data and settings that led here. ``history`` is the learning curve up to
+    ``step``, and ``tally`` the sums over the steps since its last entry.
     """
 
     adam: Adam
+    identity: str
     history: list[dict] = field(default_factory=list)
-    legs: list[list[float]] = field(default_factory=list)
+    step: int = 0
+    tally: list[float] = field(default_factory=lambda: [0.0] * 3)
 
 
 class Checkpoints:
@@ -51,19 +53,19 @@ class Checkpoints:
         """Write a checkpoint, and drop the oldest of this launch if there are too many."""
         adam = progress.adam
         tensors = self._network.unpack(adam.values) | dict(zip(_MOMENTS, (adam.first, adam.second)))
-        log = {"n_updates": adam.n_updates, "history": progress.history, "legs": progress.legs}
+        log = {name: value for name, value in vars(progress).items() if name != "adam"} | {"n_updates": adam.n_updates}
         with self._folder.new_version() as path:
             save_tensors(self._spark, path, self._network.name, tensors)
             write_json(self._spark, f"{path}/progress.json", log)
         self._folder.prune(self._keep)
 
-    def restore(self, dtype: type = np.float32) -> Progress | None:
-        """Load the newest complete checkpoint, if there is one."""
+    def restore(self, identity: str, dtype: type = np.float32) -> Progress | None:
+        """Load the newest complete checkpoint, unless it was made from other data or settings."""
         path = self.latest()
-        if path is None:
+        saved = read_json(self._spark, f"{path}/progress.json") if path else {}
+        if saved.get("identity") != identity:
             return None
         shapes = self._network.shapes() | dict.fromkeys(_MOMENTS, (self._network.size,))
         tensors = load_tensors(self._spark, path, self._network.name, shapes, dtype)
-        saved = read_json(self._spark, f"{path}/progress.json")
-        adam = Adam(self._network.pack(tensors), *(tensors[name] for name in _MOMENTS), saved["n_updates"])
-        return Progress(adam, saved["history"], saved["legs"])
+        adam = Adam(self._network.pack(tensors), *(tensors[name] for name in _MOMENTS), saved.pop("n_updates"))
+        return Progress(adam, **saved)

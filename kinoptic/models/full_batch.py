@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from kinoptic.models.adam import Adam
 from kinoptic.models.checkpoints import Checkpoints, Progress
 from kinoptic.models.training import Recipe, judge
 from kinoptic.session import task_slots
+from kinoptic.sources.tables import content_key, key_of
 from kinoptic.tasks import from_ndarray, in_chunks, ship_package, to_ndarray
 
 
@@ -23,13 +25,14 @@ def train_full_batch(
     ``examples`` have ``split`` (``train`` or ``val``), ``features`` and ``label``. A step is one
     pass, which gives the losses after the previous update and the gradient for the next.
     """
-    network = recipe.network
-    progress = checkpoints.restore(np.float64) or Progress(Adam.starting_at(np.zeros(network.size)))
+    identity = key_of(*content_key(examples), asdict(recipe))
+    fresh = Progress(Adam.starting_at(np.zeros(recipe.network.size)), identity)
+    progress = checkpoints.restore(identity, np.float64) or fresh
     measured = _measure(examples, recipe, progress.adam.values)
     while measured is not None and progress.adam.n_updates < until_step:
         progress.adam.update(measured["gradient"], recipe.learning_rate)
         measured = _measure(examples, recipe, progress.adam.values)
-        step = progress.adam.n_updates
+        step = progress.step = progress.adam.n_updates
         progress.history.append({"step": step, "train_loss": measured["train_loss"], "val_loss": measured["val_loss"]})
         if step % save_every == 0:
             checkpoints.save(progress)

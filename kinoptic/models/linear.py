@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from kinoptic.session import concurrently
 
+MOST_ITERATIONS = 2000
+
 
 def with_vectors(examples: DataFrame) -> DataFrame:
     """Turn the array column ``features`` into the vector that MLlib reads."""
@@ -25,10 +27,18 @@ def penalised_classifier(l2_lambda: float, family: str, **settings) -> LogisticR
     The penalty applies to the weights of the features as stored, and not to the biases.
     """
     return LogisticRegression(
-        family=family, regParam=_reg_param(l2_lambda), standardization=False, maxIter=300, **settings
+        family=family, regParam=_reg_param(l2_lambda), standardization=False, maxIter=MOST_ITERATIONS, **settings
     )
 
 
+def fit_to_optimum(estimator: LogisticRegression, train: DataFrame) -> LogisticRegressionModel:
+    """Fit, and raise an error rather than return a model whose solver ran out of iterations."""
+    model = estimator.fit(train)
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        raise RuntimeError(f"the fit has not converged in {estimator.getMaxIter()} iterations")
+    return model
+
+
 def robust_regressor() -> LinearRegression:
     """Return an estimator under Huber's loss, which beyond small errors is the absolute error."""
     return LinearRegression(loss="huber", epsilon=1.1, tol=1e-5, predictionCol="estimate")
@@ -36,8 +46,8 @@ def robust_regressor() -> LinearRegression:
 
 def fit_penalty_grid(train: DataFrame, l2_lambdas: Sequence[float]) -> list[LogisticRegressionModel]:
     """Fit one binary model per penalty. The fits are distributed and also run side by side."""
-    estimator = penalised_classifier(0, "binomial", tol=1e-9)
-    fits = [partial(estimator.fit, train, {estimator.regParam: _reg_param(l2_lambda)}) for l2_lambda in l2_lambdas]
+    estimators = [penalised_classifier(l2_lambda, "binomial", tol=1e-9) for l2_lambda in l2_lambdas]
+    fits = [partial(fit_to_optimum, estimator, train) for estimator in estimators]
     return concurrently(train.sparkSession, *fits)
 
 

@@ -15,6 +15,7 @@ from kinoptic.plans.features.sampling import (
     repeat_epochs,
     seeded_shuffle,
 )
+from kinoptic.plans.features.tracking import track_training_runs
 
 __all__ = [
     "approx_oversample_classes",
@@ -28,4 +29,5 @@ __all__ = [
     "resume_training",
     "search_parameters",
     "seeded_shuffle",
+    "track_training_runs",
 ]

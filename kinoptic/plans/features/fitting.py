@@ -39,7 +39,7 @@ def fit_classifier(
 
     A grade that never occurs in ``train`` gets no logit and probability 0.
     """
-    examples = _usable(spark, data_dir)
+    examples = usable_examples(spark, data_dir)
     train = examples.where("split = 'train'")
     grades = list(sampling.class_sizes(train, "grade", labels.N_GRADES))
     if not grades:
@@ -59,7 +59,7 @@ def fit_balanced_classifier(
 
     Writes the ``model`` and the ``class_counts`` before and after weighting.
     """
-    examples = _usable(spark, data_dir)
+    examples = usable_examples(spark, data_dir)
     train = sampling.with_class_weight(examples.where("split = 'train'"), "grade", labels.N_GRADES, "weight")
     weighted = F.rint(F.sum("weight")).cast("bigint")
     counts = train.groupBy("grade").agg(F.count("*").alias("before"), weighted.alias("after"))
@@ -76,7 +76,7 @@ def fit_ordinal_regressor(spark: SparkSession, data_dir: str, *, output_dir: str
 
     Writes the ``model`` and its mean absolute ``errors`` on ``train`` and ``val``.
     """
-    examples = linear.with_vectors(_usable(spark, data_dir)).withColumn("label", F.col("grade"))
+    examples = linear.with_vectors(usable_examples(spark, data_dir)).withColumn("label", F.col("grade"))
     train = examples.where("split = 'train'")
     if train.isEmpty():
         return small_table(spark, [], "example_id bigint, grade int, estimate double, prediction int")
@@ -144,21 +144,22 @@ def resume_training(
     folder = output_dir or fresh_folder(spark, "stepwise-run")
     examples = _binary_examples(spark, data_dir)
     recipe = Recipe(architectures.linear(N_FEATURES, 2), l2_lambda)
+    checkpoints = Checkpoints(spark, f"{folder}/checkpoints", recipe.network, KEPT_FOR_IMAGES)
     history = []
     for last_step in launches:
-        checkpoints = Checkpoints(spark, f"{folder}/checkpoints", recipe.network, KEPT_FOR_IMAGES)
         history = train_full_batch(examples, recipe, checkpoints, until_step=last_step, save_every=save_every)
     with new_output(spark, f"{folder}/curve", "curve") as output:
         return write_and_read(small_table(spark, history, "step int, train_loss double, val_loss double"), output)
 
 
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the rows of ``image_features`` that have a grade and a full vector of finite values."""
     is_whole = (F.array_size("features") == N_FEATURES) & all_finite("features")
     return read_table(spark, data_dir, "image_features").where(labels.is_grade(F.col("grade")) & is_whole)
 
 
 def _binary_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    seen = _usable(spark, data_dir).where(F.col("split").isin("train", "val"))
+    seen = usable_examples(spark, data_dir).where(F.col("split").isin("train", "val"))
     return checkpoint(seen.select("split", "features", labels.binarize_label(F.col("grade")).alias("label")))
 
 
@@ -167,7 +168,8 @@ def _fit_grades(
 ) -> LogisticRegressionModel:
     """Fit one logit for each of ``grades``, save the model, and return it as loaded again."""
     indexed = linear.with_vectors(train).withColumn("label", F.array_position(F.lit(grades), F.col("grade")) - 1)
-    linear.penalised_classifier(l2_lambda, "multinomial", **settings).fit(indexed).save(f"{output}/model")
+    estimator = linear.penalised_classifier(l2_lambda, "multinomial", **settings)
+    linear.fit_to_optimum(estimator, indexed).save(f"{output}/model")
     write_json(train.sparkSession, f"{output}/grades.json", grades)
     return LogisticRegressionModel.load(f"{output}/model")
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from kinoptic import streaming
+from kinoptic.operators.joins import fan_out_join, lookup_join
 from kinoptic.plans import activity, catalog, evaluation, features, files, fundus
+from kinoptic.tasks import spread
 
 RELATIONAL_JOBS = [
     activity.zscore,
@@ -29,6 +31,7 @@ ROWS_FOR_EMPTY_INPUT = {
     activity.activity_refresh_windows: 0,
     fundus.dataset_profile: 6,
     fundus.fundus_evaluate_checkpoint: 3,
+    fundus.fundus_explain_photos: 0,
     fundus.fundus_train_referable: 0,
     fundus.fundus_transfer_learning: 0,
     fundus.fundus_parameter_sweep: 40,
@@ -39,6 +42,7 @@ ROWS_FOR_EMPTY_INPUT = {
     features.fit_ordinal_regressor: 0,
     features.search_parameters: 0,
     features.resume_training: 0,
+    features.track_training_runs: 0,
     evaluation.evaluation_report: 0,
     streaming.stream_sliding_windows: 0,
     streaming.stream_confusion_matrix: 0,
@@ -75,6 +79,36 @@ def test_scaling_reuses_the_shuffle_of_the_samples(spark, tiny_dir):
     assert final_plan.count("FileScan parquet") == 1
 
 
+def test_a_hot_path_leaves_the_other_photos_in_their_partitions(spark):
+    photos = spark.range(0, 1000, 1, 4).selectExpr("id as path", "id div 250 as home")
+    rows = spark.range(1000).selectExpr("id as row_ord", "if(id < 300, 0, id) as path")
+    joined = fan_out_join(rows, photos, ["path"], spread_by=["row_ord"])
+    placed = joined.rdd.mapPartitionsWithIndex(lambda here, own: [(row.path, row.home, here) for row in own]).collect()
+    assert len(placed) == 1000 and all(home == here for path, home, here in placed if path)
+    assert len({here for path, _, here in placed if not path}) == 2
+
+
+def test_a_lookup_of_few_but_long_texts_is_not_broadcast(spark):
+    def hints(length):
+        lookup = spark.range(100).selectExpr("id", f"repeat(string(id % 10), {length}) as name")
+        joined = lookup_join(spark.range(10), lookup, ["id"], spread_by=["id"])
+        return joined._jdf.queryExecution().analyzed().toString()
+
+    assert "broadcast" in hints(10) and "broadcast" not in hints(1_000_000)
+
+
+def test_decoded_pixels_come_back_from_python_only_on_request(spark, tiny_dir):
+    [returned] = re.findall(r"Arguments: run\(.*?\)#\d+, (\[.*?\])", plan_of(files.scan_images(spark, tiny_dir)))
+    assert "mean_r" in returned and "pixels" not in returned
+
+
+def test_only_sources_too_small_for_the_cores_are_spread(spark, tiny_dir, monkeypatch):
+    one_file = spark.read.parquet(f"{tiny_dir}/sensor_samples.parquet")
+    assert n_shuffles(spread(one_file)) == 1
+    monkeypatch.setattr("kinoptic.tasks.BYTES_PER_TASK", 10)
+    assert n_shuffles(spread(one_file)) == 0
+
+
 def test_random_copies_need_no_shuffle(spark, tiny_dir):
     assert n_shuffles(features.approx_oversample_classes(spark, tiny_dir)) == 0
 

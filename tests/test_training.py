@@ -5,67 +5,106 @@ from dataclasses import replace
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from kinoptic.models import architectures, search
 from kinoptic.models.checkpoints import Checkpoints
-from kinoptic.models.training import Encoding, Recipe, Trainer
+from kinoptic.models.schedule import Schedule, Steps
+from kinoptic.models.training import Recipe, Trainer, vector_encoding
 from kinoptic.models.weights import load_model
-from kinoptic.plans import activity, fundus
+from kinoptic.plans import activity, evaluation, features, fundus
 from kinoptic.plans.activity import sql as activity_sql
 from kinoptic.plans.outputs import latest_output
 from kinoptic.sources.storage import VersionedFolder
-from kinoptic.sources.tables import read_table
-from kinoptic.tasks import to_ndarray
-from tests.support import assert_matches_sql, stored_table, write_tables
+from kinoptic.sources.tables import content_key, read_table
+from tests.support import assert_matches_sql, stored_table, write_tables, write_tree
 
-RECIPE = Recipe(architectures.perceptron(2, 2, 16, dropout_rate=0.1), learning_rate=0.02, min_steps=20)
-ENCODING = Encoding(
-    ["id"], lambda rows: (to_ndarray(rows["features"], np.float32), to_ndarray(rows["label"], np.int32)), 500, 250
-)
+RECIPE = Recipe(architectures.perceptron(2, 2, 16, dropout_rate=0.1), learning_rate=0.02, batch_size=10)
+ENCODING = vector_encoding(["id"], step_rows=30)
 
 
-@pytest.fixture(scope="module")
-def points(spark):
+def parity_points(spark, n_rows):
     """Points whose class is the quadrant's parity, which no linear model can learn."""
-    return spark.range(1000).selectExpr(
+    return spark.range(n_rows).selectExpr(
         "id", "array(sin(id), cos(id * 1.7)) as features", "int(sin(id) * cos(id * 1.7) > 0) as label"
     )
 
 
+@pytest.fixture(scope="module")
+def points(spark):
+    return parity_points(spark, 1000)
+
+
+def fit(examples, folder, epochs, schedule=Schedule(), store=Checkpoints, recipe=RECIPE, seed=1):
+    checkpoints = store(examples.sparkSession, str(folder), recipe.network, keep=2)
+    return Trainer(examples, ENCODING, seed, schedule).fit(recipe, examples, epochs, checkpoints).history
+
+
+def report_of(spark, folder):
+    return spark.read.parquet(f"{latest_output(spark, f'{folder}/report')}/metrics").first()
+
+
+def with_inverted_grades(data_dir, folder):
+    listed = stored_table(data_dir, "fundus_grades")
+    inverted = pc.if_else(pc.equal(listed["folder"], folder), pc.subtract(4, listed["grade"]), listed["grade"])
+    return listed.set_column(3, "grade", inverted.cast("int32"))
+
+
 def n_versions(spark, path):
     return len(list(VersionedFolder(spark, str(path)).newest_first()))
 
 
-def test_a_resumed_run_equals_an_unbroken_one_whatever_the_layout(spark, points, tmp_path):
-    def fit(examples, name, epochs):
-        checkpoints = Checkpoints(spark, str(tmp_path / name), RECIPE.network, keep=2)
-        return Trainer(examples, ENCODING, seed=1).fit(RECIPE, points, epochs, checkpoints)
+def test_a_resumed_run_equals_an_unbroken_one_whatever_the_layout_and_the_cores(spark, points, tmp_path, monkeypatch):
+    unbroken = fit(points, tmp_path / "unbroken", 4)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    fit(points.repartition(3), tmp_path / "stopped", 2)
+    assert fit(points.orderBy(F.desc("id")), tmp_path / "stopped", 4) == [pytest.approx(epoch) for epoch in unbroken]
+    assert [(epoch["epoch"], epoch["n_trained"]) for epoch in unbroken] == [(1, 1000), (2, 1000), (3, 1000), (4, 1000)]
+    assert unbroken[-1]["val_acc"] > 93 and n_versions(spark, tmp_path / "unbroken") == 2
 
-    unbroken = fit(points, "unbroken", 4)
-    fit(points.repartition(3), "stopped", 2)
-    assert fit(points.orderBy(F.desc("id")), "stopped", 4) == [pytest.approx(epoch) for epoch in unbroken]
-    assert [epoch["epoch"] for epoch in unbroken] == [1, 2, 3, 4] and unbroken[-1]["val_acc"] > 93
-    assert n_versions(spark, tmp_path / "unbroken") == 2
 
+def test_a_step_budget_logs_and_saves_by_step_and_resumes_within_an_epoch(points, tmp_path):
+    saved = []
 
-def test_a_long_epoch_sees_every_row_once_and_resumes_in_its_middle(spark, points, tmp_path):
     class Interrupted(Checkpoints):
         def save(self, progress):
             super().save(progress)
-            raise InterruptedError
-
-    def fit(name, store=Checkpoints):
-        return trainer.fit(
-            replace(RECIPE, min_steps=1), points, 1, store(spark, str(tmp_path / name), RECIPE.network, keep=5)
-        )
+            saved.append(progress.step)
+            if len(saved) == 1:
+                raise InterruptedError
 
-    trainer = Trainer(points, replace(ENCODING, chunk_rows=2), seed=1)
-    [unbroken] = fit("unbroken")
+    schedule = Schedule(total_steps=40, log_interval=25, ckpt_interval=15)
+    unbroken = fit(points, tmp_path / "unbroken", 99, schedule)
     with pytest.raises(InterruptedError):
-        fit("stopped", Interrupted)
-    assert fit("stopped") == [pytest.approx(unbroken)]
-    assert unbroken["n_trained"] == 1000 and n_versions(spark, tmp_path / "stopped") == trainer.n_legs == 2
+        fit(points, tmp_path / "stopped", 99, schedule, Interrupted)
+    assert fit(points, tmp_path / "stopped", 99, schedule, Interrupted) == [pytest.approx(row) for row in unbroken]
+    assert [(row["epoch"], row["step"], row["n_trained"]) for row in unbroken] == [(1, 25, 750), (2, 40, 250 + 6 * 30)]
+    assert saved == [15, 30, 40]
+
+
+def test_stored_epochs_give_the_same_steps_and_every_epoch_is_shuffled_whole(points, as_if_large):
+    def rows_by_step(schedule):
+        steps = Steps(points, 1000, ["id"], 30, schedule, seed=1)
+        return sorted((row["_step"], row.id) for leg in steps.legs(0, 68) for row in steps.rows_of(leg).collect())
+
+    at_once = rows_by_step(Schedule(val_every=2))
+    assert rows_by_step(Schedule(n_shards=2, local_steps=8, val_every=2)) == at_once
+    first, second = ([row for _, row in epoch] for epoch in (at_once[:1000], at_once[1000:]))
+    assert sorted(first) == sorted(second) == list(range(1000))
+    assert len({*first[:480]} & {*second[:480]}) == pytest.approx(230, abs=40)
+
+
+def test_a_few_leftover_rows_do_not_sway_the_model(spark, tmp_path):
+    even, uneven = (fit(parity_points(spark, n), tmp_path / str(n), 1)[-1]["val_acc"] for n in (8160, 8164))
+    assert even > 95 and uneven == pytest.approx(even, abs=1.5)
+
+
+def test_other_examples_or_settings_start_a_run_afresh(points, tmp_path):
+    changes = [{}, {"seed": 2}, {"seed": 2, "recipe": replace(RECIPE, l2_lambda=0.1)}, {}]
+    runs = [fit(points, tmp_path, 1, **changed) for changed in changes]
+    runs.append(fit(points.withColumn("label", 1 - F.col("label")), tmp_path, 1))
+    assert runs[3] == [pytest.approx(runs[0][0])] and len({round(run[0]["train_loss"], 6) for run in runs}) == 4
 
 
 def test_a_restarted_sweep_skips_finished_trials(spark, points, tmp_path):
@@ -73,10 +112,10 @@ def test_a_restarted_sweep_skips_finished_trials(spark, points, tmp_path):
 
     def recipe_of(trial):
         started.append(trial.trial_id)
-        return replace(RECIPE, learning_rate=trial.rate, min_steps=60)
+        return replace(RECIPE, learning_rate=trial.rate)
 
-    def sweep(n_trials):
-        launch = search.Sweep(str(tmp_path), points, points, ENCODING, epochs=1, seed=1)
+    def sweep(n_trials, train=points):
+        launch = search.Sweep(str(tmp_path), train, points, ENCODING, epochs=1, seed=1)
         return sorted(launch.run({"rate": search.log_uniform(1e-5, 0.1)}, n_trials, recipe_of, wave_size=2).collect())
 
     first = sweep(3)
@@ -87,6 +126,9 @@ def test_a_restarted_sweep_skips_finished_trials(spark, points, tmp_path):
     assert [trial.val_acc for trial in trials[:3]] == [trial.val_acc for trial in first]
     assert [trial for trial in trials if trial.is_best] == [best]
     assert load_model(spark, latest_output(spark, f"{tmp_path}/best_model"), RECIPE.network)
+    started.clear()
+    sweep(2, points.where("id < 500"))
+    assert started[:2] == [0, 1]
 
 
 def test_the_activity_labeller_is_accurate_and_can_be_evaluated_again(spark, data_dir, tmp_path):
@@ -95,7 +137,7 @@ def test_the_activity_labeller_is_accurate_and_can_be_evaluated_again(spark, dat
     assert_matches_sql(predicted.drop("predictions"), expected, data_dir)
     rows = sorted(predicted.collect())
     labels, predictions = np.array([row.labels for row in rows]), np.array([row.predictions for row in rows])
-    report = spark.read.parquet(f"{latest_output(spark, f'{tmp_path}/report')}/metrics").first()
+    report = report_of(spark, tmp_path)
     assert report.accuracy == pytest.approx((labels == predictions)[labels < 12].mean())
     assert report.accuracy >= 0.85 and report.balanced_accuracy >= 0.7
     again = activity.activity_train_evaluate(spark, data_dir, output_dir=str(tmp_path), train=False)
@@ -126,7 +168,13 @@ def test_a_recurrent_network_learns_from_scratch_and_its_checkpoint_scores(spark
     assert curve[-1].val_loss < curve[0].val_loss / 2
     weights_dir = latest_output(spark, f"{tmp_path}/checkpoints")
     matrix = activity.activity_evaluate_checkpoint(spark, data_dir, weights_dir=weights_dir, network=network)
-    assert matrix.selectExpr("sum(if(label = prediction, n, 0)) / sum(n)").first()[0] > 0.6
+    accuracy = matrix.selectExpr("sum(if(label = prediction, n, 0)) / sum(n)").first()[0]
+    assert accuracy > 0.6 and report_of(spark, tmp_path).accuracy == pytest.approx(accuracy, abs=1e-3)
+
+
+def test_the_saved_sequence_network_improves_on_its_starting_weights(spark, data_dir, tmp_path):
+    start, *_, end = sorted(activity.train_sequence_network(spark, data_dir, output_dir=str(tmp_path)).collect())
+    assert start.step == 0 and end.val_loss < start.val_loss and report_of(spark, tmp_path).accuracy > 0.9
 
 
 def test_the_saved_image_network_can_be_continued(spark, data_dir, tmp_path):
@@ -134,6 +182,10 @@ def test_the_saved_image_network_can_be_continued(spark, data_dir, tmp_path):
     curve = fundus.train_image_network(spark, data_dir, output_dir=str(tmp_path), epochs=2).orderBy("epoch").collect()
     assert [row.epoch for row in curve] == [0, 1, 2] and curve[:2] == first
     assert curve[2].step > curve[1].step and curve[2].val_acc >= 70
+    weights_dir, report = latest_output(spark, f"{tmp_path}/checkpoints"), report_of(spark, tmp_path)
+    explained = fundus.fundus_explain_photos(spark, data_dir, weights_dir=weights_dir)
+    n_test, accuracy = explained.selectExpr("count(*)", "avg(int(int(p_referable > 0.5) = label))").first()
+    assert (report.n, report.accuracy) == pytest.approx((n_test, accuracy), abs=0.04)
     network = architectures.cnn(frozen_norms=True)
     saved = load_model(spark, data_dir, network).tensors
     trained = load_model(spark, latest_output(spark, f"{tmp_path}/checkpoints"), network).tensors
@@ -141,17 +193,38 @@ def test_the_saved_image_network_can_be_continued(spark, data_dir, tmp_path):
     np.testing.assert_allclose(saved["norm1/mean"], trained["norm1/mean"], rtol=1e-6)
 
 
+def test_the_image_network_improves_on_starting_weights_that_are_wrong(spark, data_dir, tmp_path):
+    tables = {name: stored_table(data_dir, name) for name in ("raw_files", "model_weights")}
+    inverted = write_tables(tmp_path, fundus_grades=with_inverted_grades(data_dir, "train"), **tables)
+    schedule = Schedule(total_steps=24, log_interval=24)
+    curve = fundus.train_image_network(spark, inverted, schedule=schedule, batch_size=8, learning_rate=0.002)
+    start, end = sorted(curve.collect())
+    assert (start.step, end.step) == (0, 24) and end.val_loss < 0.7 * start.val_loss
+
+
 def test_referable_eyes_are_told_apart_and_test_grades_do_not_matter(spark, data_dir, tmp_path):
     scored = fundus.fundus_train_referable(spark, data_dir).orderBy("row_ord").toPandas()
     assert (scored.prediction == (scored.score > 0.5)).all() and (scored.prediction == scored.label).mean() >= 0.7
-    listed = stored_table(data_dir, "fundus_grades")
-    inverted = pc.if_else(pc.equal(listed["folder"], "test"), pc.subtract(4, listed["grade"]), listed["grade"])
-    listed = listed.set_column(3, "grade", inverted.cast("int32"))
+    listed = with_inverted_grades(data_dir, "test")
     relabelled = write_tables(tmp_path, fundus_grades=listed, raw_files=stored_table(data_dir, "raw_files"))
     again = fundus.fundus_train_referable(spark, relabelled).orderBy("row_ord").toPandas()
     assert list(again.score) == pytest.approx(list(scored.score))
 
 
+def test_new_grades_in_a_folder_tree_give_new_models_in_the_same_run_folder(spark, data_dir, tmp_path):
+    def accuracies():
+        jobs = fundus.fundus_train_referable, fundus.fundus_transfer_learning
+        scored = [job(spark, tree, output_dir=str(tmp_path / job.__name__)) for job in jobs]
+        return [table.selectExpr("avg(int(prediction = label))").first()[0] for table in scored]
+
+    files = stored_table(data_dir, "raw_files")
+    tree = write_tree(tmp_path / "tree", files.filter(pc.starts_with(files["path"], "central/")))
+    write_tables(tree, **{name: stored_table(data_dir, name) for name in ("fundus_grades", "model_weights")})
+    assert min(accuracies()) >= 0.75
+    write_tables(tree, fundus_grades=with_inverted_grades(data_dir, "train"))
+    assert max(accuracies()) < 0.6
+
+
 def test_grades_are_classified_and_the_run_can_be_evaluated_again(spark, data_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no checkpoint"):
         fundus.fundus_train_grades(spark, data_dir, output_dir=str(tmp_path), train=False)
@@ -164,7 +237,7 @@ def test_grades_are_classified_and_the_run_can_be_evaluated_again(spark, data_di
 
 def test_grades_are_estimated_as_numbers(spark, data_dir, tmp_path):
     scored = fundus.fundus_train_regression(spark, data_dir, output_dir=str(tmp_path)).toPandas()
-    report = spark.read.parquet(f"{latest_output(spark, f'{tmp_path}/report')}/metrics").first()
+    report = report_of(spark, tmp_path)
     assert report.mae == pytest.approx((scored.estimate - scored.grade).abs().mean()) and report.mae < 0.7
     assert (scored.prediction == np.rint(scored.estimate).clip(0, 4)).all()
 
@@ -179,9 +252,37 @@ def test_transfer_learning_reuses_its_features_and_head(spark, data_dir, tmp_pat
     assert len(list(tmp_path.rglob("photos"))) == len(list(tmp_path.rglob("head/binary/version-*"))) == 1
 
 
+def test_the_transfer_head_can_have_a_hidden_layer(spark, data_dir):
+    scored = fundus.fundus_transfer_learning(spark, data_dir, dense_units=8).toPandas()
+    assert (scored.prediction == scored.label).mean() >= 0.75
+
+
+def test_tracked_runs_join_the_past_ones_in_the_evaluation_jobs(spark, data_dir, tmp_path):
+    runs = features.track_training_runs(spark, data_dir, output_dir=str(tmp_path)).collect()
+    output, run_ids = latest_output(spark, str(tmp_path)), [run.run_id for run in runs]
+    sizes = dict(features.fitting.usable_examples(spark, data_dir).groupBy("split").count().collect())
+    assert sorted(run.task for run in runs) == ["binary", "grades", "regression"]
+    for name in ("train_runs", "train_steps", "image_scores"):
+        past = read_table(spark, output, name).where(~F.col("run_id").isin(run_ids))
+        assert content_key(past) == content_key(read_table(spark, data_dir, name))
+    curves = sorted(evaluation.interval_metrics(spark, output).collect())
+    reports = evaluation.evaluation_report(spark, output).collect()
+    for run in runs:
+        assert run.n_steps == 5 * np.ceil(sizes["train"] / 32)
+        assert (run.n_trained, run.n_test) == (5 * sizes["train"], sizes["test"])
+        curve = [row for row in curves if row.run_id == run.run_id]
+        assert len(curve) == 5 and curve[-1].val_loss < curve[0].val_loss and curve[-1].val_acc == run.val_acc
+        [validated] = [row for row in reports if (row.run_id, row.split) == (run.run_id, "val")]
+        assert 100 * validated.accuracy == pytest.approx(run.val_acc)
+        rivals = [row.accuracy for row in reports if (row.task, row.split) == (run.task, "test")]
+        assert run.rank == 1 + sum(accuracy > run.accuracy for accuracy in rivals)
+    assert load_model(spark, f"{output}/heads/grades", architectures.perceptron(32, 5, 1024))
+
+
 def test_oversampling_trains_on_every_grade_equally(spark, tiny_dir):
     network = architectures.vgg(["grades"], filters=2, n_blocks=1)
-    [epoch] = fundus.train_image_network(spark, tiny_dir, network=network, from_saved=False, oversample=True).collect()
+    settings = {"network": network, "from_saved": False, "oversample": True, "epochs": 1}
+    [epoch] = fundus.train_image_network(spark, tiny_dir, **settings).collect()
     listed = read_table(spark, tiny_dir, "fundus_grades")
     fed = fundus.fundus_training_feed(spark, tiny_dir, epochs=1).join(listed, "row_ord")
     sizes = [row["count"] for row in fed.groupBy("grade").count().collect()]

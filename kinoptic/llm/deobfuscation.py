@@ -162,11 +162,14 @@ class _Lattice:
 
     def __init__(self, points: np.ndarray):
         repeats = points == np.roll(points, 1)
-        stretched = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
+        third = repeats & np.roll(repeats, 1)
+        stretched = third | np.roll(third, -1) | np.roll(third, -2)
         is_letter = (points >= ord("a")) & ((points <= ord("z")) | (points >= ord("À")))
         enclosed = np.roll(is_letter, 1) & np.roll(is_letter, -1)
-        kinds = pa.array(points << 3 | repeats * 4 | stretched * 2 | enclosed).dictionary_encode()
-        tables = [_channel(chr(k >> 3), bool(k & 4), bool(k & 2), bool(k & 1)) for k in kinds.dictionary.to_pylist()]
+        alternates = (points == np.roll(points, 2)) & (np.roll(points, 1) != ord(_END))
+        alternates |= np.roll(alternates, -2)
+        kinds = pa.array(points << 4 | repeats * 8 | stretched * 4 | enclosed * 2 | alternates).dictionary_encode()
+        tables = [_channel(chr(k >> 4), *(k & bit > 0 for bit in (8, 4, 2, 1))) for k in kinds.dictionary.to_pylist()]
         offsets, kind = offsets_of(list(map(len, tables))), kinds.indices.to_numpy()
         self.first_arcs, self.n_arcs = offsets[kind], np.diff(offsets)[kind]
         self.outputs = np.array([ord(output or "\0") for table in tables for output in table], np.int64)
@@ -175,8 +178,12 @@ class _Lattice:
 
 
 @lru_cache(maxsize=1 << 14)
-def _channel(written: str, repeats: bool, stretched: bool, enclosed: bool) -> dict[str, float]:
-    """Return what a character may stand for, each with minus the log probability of its being so written."""
+def _channel(written: str, repeats: bool, stretched: bool, enclosed: bool, alternates: bool) -> dict[str, float]:
+    """Return what a character may stand for, each with minus the log probability of its being so written.
+
+    The flags say whether it repeats the one before, stands in a run of three or more, stands between two
+    letters, and recurs two places away, as the separators of a spelled-out word do.
+    """
     category = unicodedata.category(written)
     if written == _END:
         return {_END: 0}
@@ -187,6 +194,8 @@ def _channel(written: str, repeats: bool, stretched: bool, enclosed: bool) -> di
         readings = {bare: 7, LOOKALIKES.get(written, written): 2, written: 0}
     else:
         readings = {_SPACE: 4 if written.isdigit() else 1, "": 6 if written in LEET else 2.5}
+        if alternates and not (stretched or written.isdigit()):
+            readings = {_SPACE: 3.5, "": 0.2}
         readings |= dict.fromkeys(LEET.get(written, ""), 1.5 if written.isdigit() else 2.5)
         if written in "*#" and enclosed:
             readings |= dict.fromkeys("aeiou", 3.5)

@@ -27,7 +27,9 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _LONGEST_TERM = 64
 _MOST_USES_PER_WORD = 3
 _MOST_CANDIDATES, _CANDIDATES_PER_TEXT = 1 << 16, 64
-_WORD_PENALTY, _STEM_PENALTY = 0.25, 0.3
+# The prior: every term starts with about one use in clean texts, and a significant one with some blame.
+_WORD_PENALTY, _STEM_PENALTY = 1.0, 1.2
+_SIGNIFICANT_LOG_RATIO, _PRIOR_BLAME = 8.0, 0.25
 _ITERATIONS, _LEAST_WEIGHT = 300, 1e-3
 
 
@@ -70,11 +72,12 @@ def fit_toxicity(
     if not n_toxic:
         return ToxicityModel(characters, pa.array([], pa.string()), np.zeros(0), 0.0)
 
-    candidates = _candidates(examples, n_toxic / (n_examples + 1))
-    terms = candidates["term"].combine_chunks()
+    toxic_share = n_toxic / (n_examples + 1)
+    terms, toxic, clean = (values.combine_chunks() for values in _candidates(examples, toxic_share).columns)
     hits, uses = _toxic_hits(examples, terms, most_examples)
     penalties = np.where(pc.ends_with(terms, "*"), _STEM_PENALTY, _WORD_PENALTY)
-    weights, background = _noisy_or(hits, uses, candidates["clean"].to_numpy() + penalties, n_examples)
+    prior_blame = _prior_blame(toxic.to_numpy(), clean.to_numpy(), toxic_share)
+    weights, background = _noisy_or(hits, uses, clean.to_numpy() + penalties, prior_blame, n_examples)
     kept = weights > _LEAST_WEIGHT
     return ToxicityModel(characters, terms.filter(kept), weights[kept], background)
 
@@ -157,13 +160,23 @@ def _toxic_hits(examples: DataFrame, candidates: pa.Array, most: int) -> tuple[R
     return Ragged(terms.flatten().to_numpy(), offsets_of(terms.value_lengths().to_numpy())), uses.flatten().to_numpy()
 
 
-def _noisy_or(hits: Ragged, uses: np.ndarray, clean_uses: np.ndarray, n_examples: int) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood, which is concave, by expectation-maximisation. Clean texts enter only as totals."""
+def _prior_blame(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Keep some weight on a term that is almost only found in toxic texts, even if never without another."""
+    precision = toxic / (toxic + clean)
+    misses = np.maximum(1 - precision, 1e-9) / (1 - toxic_share)
+    log_likelihood_ratio = toxic * np.log(precision / toxic_share) + clean * np.log(misses)
+    return _PRIOR_BLAME * precision**4 * (log_likelihood_ratio > _SIGNIFICANT_LOG_RATIO)
+
+
+def _noisy_or(
+    hits: Ragged, uses: np.ndarray, clean_uses: np.ndarray, prior_blame: np.ndarray, n_examples: int
+) -> tuple[np.ndarray, float]:
+    """Maximise the posterior, which is concave, by expectation-maximisation. Clean texts enter only as totals."""
     all_uses = clean_uses + np.bincount(hits.values, uses, len(clean_uses))
     weights, background = np.full(len(all_uses), 0.1), 0.1
     for _ in range(_ITERATIONS):
         surprise = -1 / np.expm1(-background - hits.sums(weights[hits.values] * uses))
         blame = weights * np.bincount(hits.values, uses * surprise[hits.owners], len(weights))
-        weights = np.maximum(blame / all_uses, 1e-9)
+        weights = np.maximum((blame + prior_blame) / all_uses, 1e-9)
         background = max(background * surprise.sum() / (n_examples + 1), 1e-9)
     return weights, background

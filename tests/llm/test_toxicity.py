@@ -20,6 +20,7 @@ DISGUISES = {
     "IDIOOOOT!!!": "idiot",
     "i.d.i.o.t.": "idiot",
     "ka s t u p i d, lo": "ka stupid lo",
+    "w_o_r_t_h_l_e_s_s": "worthless",
     "st*pid": "stupid",
     "1053r": "loser",
     "lo​s-er": "loser",
@@ -83,7 +84,7 @@ def test_disguised_insults_are_caught_though_only_plain_ones_were_labelled(spark
 def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     judged = queries.classify_toxicity(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     flagged = dict(judged.where("held_out").groupBy("toxic").avg("predicted").collect())
-    assert flagged[0] <= 0.02 and flagged[1] >= 0.7
+    assert flagged[0] <= 0.02 and flagged[1] >= 0.8
 
 
 def test_odd_rows_are_scored_and_keep_their_other_columns(spark, odd_docs):

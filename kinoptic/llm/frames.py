@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinoptic.session import checkpoint
+from kinoptic.session import checkpoint, shuffle_width
 from kinoptic.tasks import ship_package
 
 CHUNK_SCHEMA = "start long, values binary"
 _CHUNK_SIZE = 1 << 11
+_FAN_IN = 1 << 10
 
 
 def column(name: str) -> Column:
@@ -52,8 +53,8 @@ def to_chunks(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"start": pa.array(starts, pa.int64()), "values": pa.array(chunks, pa.binary())})
 
 
-def add_chunks(chunks: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
-    """Sum the arrays of all tasks. Each chunk is summed on an executor, so only one array is collected."""
+def add_chunks(chunks: DataFrame, shape: int | tuple[int, ...], n_arrays: int) -> np.ndarray:
+    """Sum about ``n_arrays`` arrays. Executors add them up in a tree, so only one array is collected."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
@@ -61,6 +62,9 @@ def add_chunks(chunks: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
             total = sum((np.frombuffer(values.as_buffer()) for values in batch["values"]), total)
         yield pa.record_batch({"start": batch["start"][:1], "values": [total.tobytes()]})
 
+    while (n_arrays := n_arrays // _FAN_IN) > 1:
+        branches = chunks.withColumn("branch", F.pmod(F.xxhash64("values"), F.lit(n_arrays)))
+        chunks = branches.groupBy("start", "branch").applyInArrow(add, CHUNK_SCHEMA)
     result = np.zeros(shape)
     for start, values in chunks.groupBy("start").applyInArrow(add, CHUNK_SCHEMA).collect():
         result.reshape(-1)[start : start + _CHUNK_SIZE] = np.frombuffer(values)
@@ -74,4 +78,4 @@ def sum_batches(df: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray],
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield to_chunks(sum(map(compute, batches), np.zeros(shape)))
 
-    return add_chunks(df.mapInArrow(add, CHUNK_SCHEMA), shape)
+    return add_chunks(df.mapInArrow(add, CHUNK_SCHEMA), shape, shuffle_width(df.sparkSession))

@@ -127,7 +127,7 @@ def _average_descent(rows: DataFrame, model: AttentionModel, n_ids: int, n_shard
 
     sharded = rows.select(F.pmod(F.xxhash64("draw"), F.lit(n_shards)).cast("int").alias("shard"), "draw", "ids")
     dealt = sharded.repartitionById(min(n_shards, shuffle_width(spark)), "shard").sortWithinPartitions("shard", "draw")
-    total = add_chunks(dealt.groupBy("shard").applyInArrow(descend, CHUNK_SCHEMA), len(model.weights) + 1)
+    total = add_chunks(dealt.groupBy("shard").applyInArrow(descend, CHUNK_SCHEMA), len(model.weights) + 1, n_shards)
     return (total[:-1] / total[-1]).astype(np.float32) if total[-1] else model.weights
 
 

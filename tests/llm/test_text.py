@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinoptic.llm.frames import one_label_each
+from kinoptic.llm.frames import add_chunks, one_label_each, to_chunks
 from kinoptic.llm.text import Ragged, ascii_lower, first_words, in_slices, split_words, text_of, word_count
 from tests.llm.corpus import lowered, words_of
 
@@ -40,3 +40,10 @@ def test_slices_keep_texts_whole():
 def test_unusable_and_disputed_labels_are_left_out(spark):
     labels = [(1, 1), (1, 1), (2, 0), (2, None), (3, 0), (3, 1), (4, 7), (None, 1)]
     assert dict(one_label_each(spark.createDataFrame(labels, "k long, v int"), "k", "v").collect()) == {1: 1, 2: 0}
+
+
+def test_arrays_are_summed_alike_through_any_number_of_levels(spark):
+    arrays = np.random.default_rng(0).integers(9, size=(20, 2, 3000)) * (np.arange(3000) > 2100)
+    chunks = spark.createDataFrame(pa.Table.from_batches(map(to_chunks, arrays)))
+    for n_arrays in (20, 10**7):
+        np.testing.assert_array_equal(add_chunks(chunks, (2, 3000), n_arrays), arrays.sum(axis=0))

@@ -85,13 +85,13 @@ def drop_near_duplicates(
     groups = members.groupBy("root").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
     grouped = salted_join(members, groups, ["root"], spread_by=["row_no"])
     # Only rows that go, and first rows that are repeated, need to be found again among the texts.
-    verdicts = grouped.groupBy("identity", F.expr("identity = first").alias("stays")).count()
-    verdicts = checkpoint(verdicts.where("not stays or count > 1").drop("count"))
+    decisions = grouped.groupBy("identity", F.expr("identity = first").alias("stays")).count()
+    decisions = checkpoint(decisions.where("not stays or count > 1").drop("count"))
 
     rows = docs.select(whole_row(docs), identity, F.spark_partition_id().alias("partition"))
-    judged = lookup_join(rows, verdicts, ["identity"], spread_by=["partition"], how="left")
+    judged = lookup_join(rows, decisions, ["identity"], spread_by=["partition"], how="left")
     untouched = judged.where("stays is null").select("row.*")
-    if verdicts.where("stays").isEmpty():
+    if decisions.where("stays").isEmpty():
         return untouched
     one = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     return untouched.union(judged.where("stays").groupBy("identity").agg(one).select("row.*"))

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.llm.bin_plan import plan_bins
-from kinoptic.llm.frames import column, numbered, whole_row
+from kinoptic.llm.frames import column, whole_row
 from kinoptic.llm.subwords import Subwords
 from kinoptic.llm.text import Ragged, flat_map_texts, offsets_of
 from kinoptic.operators.ordering import with_position
+from kinoptic.session import fresh_folder
+from kinoptic.sources.parquet import write_and_read
 
 CAPACITY = 2048
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
@@ -61,7 +63,9 @@ def place_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, length_col: str
     ``capacity`` raises ``ValueError``.
     """
     rows = pieces.select(whole_row(pieces, ["sequence_id", "offset"]), column(length_col).cast("long").alias("length"))
-    rows = numbered(rows.withColumn("draw", F.xxhash64(F.col("row").cast("string"))))
+    keys = {"draw": F.xxhash64(F.col("row").cast("string")), "row_no": F.monotonically_increasing_id()}
+    # Stored by column, the pieces can be counted and ranked without reading their ids.
+    rows = write_and_read(rows.withColumns(keys), fresh_folder(pieces.sparkSession, "pieces"))
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(usable).count().collect())
     if None in histogram:
@@ -74,13 +78,15 @@ def place_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, length_col: str
         runs.append((run.length, first_rank, n_placed[run.length] - 1, run.first_bin, run.per_bin, run.offset))
     plan = pa.table(list(np.array(runs, np.int64).reshape(-1, len(_PLAN_COLUMNS)).T), _PLAN_COLUMNS)
 
-    ranked = with_position(rows, order_by=["draw", "row_no"], partition_by=["length"], n_rows=n_placed.total())
-    placed = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
-    return placed.where("position between first_rank and last_rank").selectExpr(
-        "row.*",
+    order = {"order_by": ["draw", "row_no"], "partition_by": ["length"], "n_rows": n_placed.total()}
+    ranked = with_position(rows.drop("row"), **order)
+    candidates = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
+    places = candidates.where("position between first_rank and last_rank").selectExpr(
+        "row_no",
         "first_bin + (position - first_rank) div per_bin as sequence_id",
         "first_offset + (position - first_rank) % per_bin * length as offset",
     )
+    return rows.join(places, "row_no").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -84,8 +84,9 @@ def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
-    """Tell where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_file=tokenizer_file)
+    """Tell where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file=tokenizer_file)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +96,6 @@ def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
 
 
-def packing_manifest(docs: DataFrame, *, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack ``docs``, keeping of each piece's ids only their checksum."""
-    pieces = packing.cut_pieces(docs, tokenizer_file=tokenizer_file)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def _in_fold(fold: int, *, of: int) -> Column:
     """A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -27,6 +27,7 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, data_dir, tmp
     budgets = {source: int(target + 0.5) for source, target in targets.items()}
     assert totals((row.source, len(words_of(row.text))) for row in mixed) == budgets
     assert ids_of(piece for piece in pieces if piece.piece == 0) == ids_of(mixed)
+    assert all(len(piece.ids) == 4 * piece.length <= 4 * (2048 - piece.offset) for piece in pieces)
 
 
 def test_odd_and_empty_tables_pass_all_stages(spark, odd_docs, no_docs, tmp_path):

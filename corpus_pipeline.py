@@ -8,8 +8,9 @@ empty tables are treated as the stage's operator in :mod:`kinoptic.llm` describe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kinoptic.llm import exact_dedup, mixing, quality, queries, simhash
+from kinoptic.llm import exact_dedup, mixing, packing, quality, queries, simhash
 from kinoptic.plans.outputs import new_output
 from kinoptic.sources.parquet import write_and_read
 
@@ -36,8 +37,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document, repeats included, in a sequence of at most 2048 tokens."""
-    return queries.packing_manifest(docs)
+    """Return the token ids of every piece of every document, with its place in a sequence of at most 2048."""
+    pieces = packing.cut_pieces(docs)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -40,19 +40,20 @@ def pack_features(channels: Sequence[str] = CHANNELS) -> Column:
     return F.array(*channels).cast("array<double>")
 
 
-def sensor_coverage(readings: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the intervals and each sensor's distinct readings of every recording that is labelled.
+def sensor_blocks(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return per ``block`` of 64 positions the masks of those read by ``acc``, by ``gyro`` and by either (``mask``)."""
+    bit = bitmaps.bit_of(F.col("pos"))
+    masks = [F.bit_or(F.when(F.col("sensor") == name, bit)).alias(name) for name in SENSORS]
+    blocks = motion_readings(readings).groupBy(*keys, bitmaps.block_of("pos").alias("block"))
+    return blocks.agg(*masks, F.bit_or(bit).alias("mask"))
+
+
+def sensor_coverage(blocks: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the intervals of every labelled recording, and each sensor's readings in its :func:`sensor_blocks`.
 
     ``status`` is ``missing``, ``no_acc``, ``no_gyro``, ``unequal`` or ``ok``.
     """
-    bit = bitmaps.bit_of(F.col("pos"))
-    counts = (
-        motion_readings(readings)
-        .groupBy(*keys, bitmaps.block_of("pos"))
-        .agg(*[F.bit_or(F.when(F.col("sensor") == name, bit)).alias(name) for name in SENSORS])
-        .groupBy(*keys)
-        .agg(*[F.sum(F.bit_count(name)).alias(f"n_{name}") for name in SENSORS])
-    )
+    counts = blocks.groupBy(*keys).agg(*[F.sum(F.bit_count(name)).alias(f"n_{name}") for name in SENSORS])
     status = (
         F.when(F.expr("n_acc = 0 and n_gyro = 0"), "missing")
         .when(F.expr("n_acc = 0"), "no_acc")

@@ -51,15 +51,18 @@ def label_samples(
     *,
     standardize: Sequence[str] = (),
     number_per_interval: bool = False,
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Return one row per interval and sample in it, with ``seg_ord``, ``label`` and ``seq``.
 
     Intervals are half open, so unlabelled samples are dropped and overlaps repeat samples. ``seq``
     numbers the rows of a recording from 0 by ``seg_ord``, then ``pos``; with
     ``number_per_interval`` it starts again in each interval. The channels named in ``standardize``
-    become z-scores by the statistics of their recording's labelled rows.
+    become z-scores by the statistics of their recording's labelled rows. ``blocks``, the ``mask``
+    of the samples in each ``block``, saves a pass over the samples if it is at hand.
     """
-    pieces = checkpoint(interval_pieces(samples, intervals, keys))
+    blocks = _occupied_blocks(samples, keys) if blocks is None else blocks
+    pieces = checkpoint(_pieces(blocks, _half_open(intervals), keys))
     n_pieces = pieces.count()
 
     def covered_by(some_pieces: DataFrame) -> DataFrame:

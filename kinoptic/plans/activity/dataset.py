@@ -11,6 +11,7 @@ from kinoptic.functions.labels import split_by_key_range
 from kinoptic.operators import alignment
 from kinoptic.operators.intervals import label_samples
 from kinoptic.operators.windows import sliding_windows
+from kinoptic.session import checkpoint
 from kinoptic.sources.tables import read_table
 
 RECORDING = ("exp_id", "user_id")
@@ -45,11 +46,15 @@ DEFAULT_WINDOWS = WindowSpec()
 
 @dataclass(frozen=True)
 class Recordings:
-    """Sensor readings with their labelled intervals. ``keys`` identify a recording in both."""
+    """Sensor readings with their labelled intervals. ``keys`` identify a recording in both.
+
+    ``blocks`` is set by :meth:`indexed`.
+    """
 
     readings: DataFrame
     intervals: DataFrame
     keys: tuple[str, ...] = RECORDING
+    blocks: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Recordings:
@@ -60,11 +65,17 @@ class Recordings:
 
     def where(self, condition: Column) -> Recordings:
         """Keep the recordings whose keys meet ``condition``, before any other work is done."""
-        return replace(self, readings=self.readings.where(condition), intervals=self.intervals.where(condition))
+        tables = {name: table for name, table in vars(self).items() if isinstance(table, DataFrame)}
+        return replace(self, **{name: table.where(condition) for name, table in tables.items()})
+
+    def indexed(self) -> Recordings:
+        """Store which positions each sensor has read, so that labelling and coverage share that pass."""
+        return replace(self, blocks=checkpoint(alignment.sensor_blocks(self.readings, self.keys)))
 
     def coverage(self) -> DataFrame:
         """Return the sensor counts and ``status`` of every labelled recording."""
-        return alignment.sensor_coverage(self.readings, self.intervals, self.keys)
+        blocks = alignment.sensor_blocks(self.readings, self.keys) if self.blocks is None else self.blocks
+        return alignment.sensor_coverage(blocks, self.intervals, self.keys)
 
     def samples(self) -> DataFrame:
         """Return the six-channel samples, labelled or not."""
@@ -72,11 +83,12 @@ class Recordings:
 
     def labelled(self) -> DataFrame:
         """Return the labelled samples, numbered by ``seq``, with their values as recorded."""
-        return label_samples(self.samples(), self.intervals, self.keys)
+        return label_samples(self.samples(), self.intervals, self.keys, blocks=self.blocks)
 
     def normalised(self) -> DataFrame:
         """Return the labelled samples with every channel as a z-score within its recording."""
-        return label_samples(self.samples(), self.intervals, self.keys, standardize=alignment.CHANNELS)
+        channels = alignment.CHANNELS
+        return label_samples(self.samples(), self.intervals, self.keys, standardize=channels, blocks=self.blocks)
 
     def windows(self, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
         """Return keys, ``win_id``, ``split``, normalised ``features`` and per-timestep ``labels``."""

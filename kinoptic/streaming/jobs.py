@@ -14,7 +14,7 @@ from kinoptic.functions.values import is_finite
 from kinoptic.models import scoring
 from kinoptic.models.weights import load_model
 from kinoptic.operators import alignment, curves, images, scaling
-from kinoptic.operators.alignment import AXES, CHANNELS
+from kinoptic.operators.alignment import AXES, CHANNELS, motion_readings
 from kinoptic.operators.intervals import join_intervals
 from kinoptic.operators.joins import lookup_join
 from kinoptic.plans.activity.dataset import DEFAULT_WINDOWS, RECORDING, Recordings
@@ -45,7 +45,7 @@ def stream_ingest_recordings(spark: SparkSession, data_dir: str, *, output_dir:
 def stream_align_sensors(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Pair accelerometer and gyroscope readings as they arrive, despite late and repeated uploads."""
     run = StreamRun(spark, output_dir, "live-samples")
-    return run.append(state.pair_sensors(run.read(data_dir, "sensor_samples"), RECORDING))
+    return run.append(state.pair_sensors(_readings(run, data_dir), RECORDING))
 
 
 def stream_sliding_windows(
@@ -58,13 +58,14 @@ def stream_sliding_windows(
 ) -> DataFrame:
     """Assemble overlapping windows from live readings. One over a lost reading never completes."""
     run = StreamRun(spark, output_dir, "live-windows")
-    return run.append(state.assemble_windows(run.read(data_dir, "sensor_samples"), RECORDING, length, shift))
+    return run.append(state.assemble_windows(_readings(run, data_dir), RECORDING, length, shift))
 
 
 def stream_channel_statistics(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the mean and deviation of each recording's labelled values current as samples arrive."""
     run = StreamRun(spark, output_dir, "live-statistics")
-    readings = state.first_arrivals(run.read(data_dir, "sensor_samples").drop("uploaded_at"), RECORDING)
+    arriving = run.read(data_dir, "sensor_samples", lambda rows: motion_readings(rows).drop("uploaded_at"))
+    readings = state.first_arrivals(arriving, RECORDING)
     labelled = join_intervals(readings, Recordings.from_tables(spark, data_dir).intervals, RECORDING)
     deviation = F.when(scaling.varies("value"), F.stddev_samp("value")).when(F.count("*") > 1, 0.0)
     statistics = (
@@ -90,7 +91,7 @@ def stream_recognize_activity(
     frozen = _freeze_statistics(read_table(spark, data_dir, "sensor_samples"), f"{run.folder}/statistics")
 
     length = DEFAULT_WINDOWS.length
-    windows = state.assemble_windows(run.read(data_dir, "sensor_samples"), RECORDING, length, length)
+    windows = state.assemble_windows(_readings(run, data_dir), RECORDING, length, length)
     scaled = F.transform(
         "features", lambda step: F.array(*[scaling.z_score(step[index], name) for index, name in enumerate(CHANNELS)])
     )
@@ -135,6 +136,10 @@ def stream_interval_metrics(spark: SparkSession, data_dir: str, *, output_dir: s
     return run.upsert(live, curves.CURVE_KEY)
 
 
+def _readings(run: StreamRun, data_dir: str) -> DataFrame:
+    return run.read(data_dir, "sensor_samples", motion_readings)
+
+
 def _freeze_statistics(readings: DataFrame, path: str) -> DataFrame:
     """Store the statistics of all recordings, keeping those that an earlier start has frozen."""
     folder = VersionedFolder(readings.sparkSession, path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +40,27 @@ class StreamRun:
         self.spark = spark
         self.folder = output_dir or fresh_folder(spark, job)
 
-    def read(self, data_dir: str, name: str, n_batches: int = N_BATCHES, spread: bool = False) -> DataFrame:
+    def read(
+        self,
+        data_dir: str,
+        name: str,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        n_batches: int = N_BATCHES,
+        spread: bool = False,
+    ) -> DataFrame:
         """Open a table as a stream that takes its present backlog in ``n_batches`` batches or more.
 
         A batch holds at most a task's worth of bytes per core, or one file, whatever the backlog.
         A table that is a folder is followed as files arrive. One that is a single file cannot grow,
         and is replayed from a copy in several files. ``spread`` deals the rows of small batches out
-        to all cores, for costly per-row work.
+        to all cores, for costly per-row work. ``narrow`` drops unwanted rows and columns at the scan.
         """
         path = table_path(data_dir, name)
         if not is_folder(self.spark, path):
             table = read_table(self.spark, data_dir, name)
             path = write_once(self.spark, f"{self.folder}/replay", lambda copy: _write_in_parts(table, copy, n_batches))
         stream, batch_bytes = self._follow(path, n_batches, format="parquet", schema=SCHEMAS[name])
+        stream = narrow(stream)
         if name in REPEAT_KEYS:
             stream = thin_repeats(stream, REPEAT_KEYS[name])
         slots = task_slots(self.spark)

@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kinoptic.llm.text import Ragged, look_up, offsets_of, split_words
+from kinoptic.llm.text import Ragged, flags, look_up, offsets_of, split_words
 from kinoptic.sources.storage import read_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _MOST_FILE_BYTES = 64 << 20
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
-_PROBE = "Two  words,\tit's\n\n12 more \r\n"
+_CLOSING_MARKS = r"([A-Za-z])([!#$%&*,.:;?]+)$"
+_PROBE = "Two  words,\tit's\n\n12 more?! unheardofword. \r\n"
 
 
 class Subwords:
     """A tokenizer that tasks can use. The file is read where the job is submitted, and broadcast.
 
     ``tokenizer_file`` is a local path or a URI, by default ``word_bpe_49k.json`` in the folder named
-    by ``TOKENIZER_DIR``. The tokenizer must drop white space, because texts are encoded word by word.
+    by ``TOKENIZER_DIR``. Texts are encoded word by word, so the tokenizer must drop white space and keep
+    closing punctuation apart from letters.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | None = None):
@@ -32,8 +36,9 @@ class Subwords:
         uri = path if "://" in path else f"file://{os.path.abspath(path)}"
         definition = read_bytes(spark, uri, most=_MOST_FILE_BYTES).decode()
         tokenizer = _load(definition)
-        by_word = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        if by_word.ids != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        words, vocabulary = split_words(pa.array([_PROBE]))
+        by_word = words.expand(_WordCache(tokenizer).spell(vocabulary))
+        if by_word.values.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"{path} encodes white space, so its ids cannot be computed word by word")
         self.n_ids = tokenizer.get_vocab_size()
         self._definition = spark.sparkContext.broadcast(definition)
@@ -44,8 +49,7 @@ class Subwords:
 
     def encode_words(self, words: Ragged, vocabulary: pa.Array, end_id: int) -> Ragged:
         """Like :meth:`encode`, for texts that are already split."""
-        places, spellings = _cache(self._definition.value).spell(vocabulary)
-        ids = Ragged(places[words.values], words.offsets).expand(spellings)
+        ids = words.expand(_cache(self._definition.value).spell(vocabulary))
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
 
@@ -56,28 +60,40 @@ class _WordCache:
         self._tokenizer = tokenizer
         self._forget()
 
-    def spell(self, vocabulary: pa.Array) -> tuple[np.ndarray, Ragged]:
-        """Return the row of each word in a table of ids, and that table."""
+    def spell(self, vocabulary: pa.Array) -> Ragged:
+        """Return the ids of each word. Closing punctuation is looked up apart, which spares many entries."""
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = look_up(vocabulary, self._words)
+        parts, distinct = split_words(pc.replace_substring_regex(vocabulary, _CLOSING_MARKS, r"\1 \2"))
+        places = look_up(distinct, self._words)
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        self._learn(vocabulary.take(missing))
-        return places, Ragged(self._ids, offsets_of(self._lengths))
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
+        is_plain = flags(pc.match_substring_regex(distinct.take(missing), "^[a-z]+$"))
+        for new, encode in ((missing[is_plain], self._encode_plain), (missing[~is_plain], self._encode_any)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._learn(distinct.take(new), encode)
+        return Ragged(places[parts.values], parts.offsets).expand(Ragged(self._ids, self._offsets))
+
+    def _learn(self, words: pa.Array, encode: Callable[[list[str]], tuple[Sequence[int], Sequence[int]]]) -> None:
+        ids, lengths = [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).astype(np.int32))
+            more_ids, more_lengths = encode(words.slice(start, _WORDS_PER_CALL).to_pylist())
+            ids.append(np.array(more_ids, "<u4"))
+            lengths.extend(more_lengths)
         self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._offsets = np.append(self._offsets, len(self._ids) + offsets_of(lengths)[1:])
+        self._ids = np.concatenate([self._ids, *ids])
+
+    def _encode_plain(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """Words of a to z need no normalising or splitting, which take most of a tokenizer's time."""
+        tokens = list(map(self._tokenizer.model.tokenize, words))
+        return [token.id for own in tokens for token in own], list(map(len, tokens))
+
+    def _encode_any(self, words: list[str]) -> tuple[list[int], list[int]]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, int), minlength=len(words)).tolist()
 
     def _forget(self) -> None:
-        self._words, self._ids, self._lengths = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int32)
+        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, "<u4"), offsets_of([])
 
 
 @lru_cache(maxsize=1)

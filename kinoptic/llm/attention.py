@@ -10,6 +10,7 @@ term per class. That is what makes training on every token of a corpus affordabl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -36,8 +37,8 @@ class Shape:
     batch_windows: int = 128
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.window:
-            raise ValueError("stride must be between 1 and window")
+        if not 0 < self.stride <= self.window or self.width % 2:
+            raise ValueError("stride must be between 1 and window, and width must be even")
 
 
 class Windows(NamedTuple):
@@ -60,13 +61,14 @@ class AttentionModel:
         self._class_of = _frequency_classes(frequencies[by_frequency], shape.classes)[ranks]
         self._priors = np.bincount(self._class_of, frequencies, shape.classes).astype(np.float32)
         # Row 0 stands before the start of a text, and rare ids share the row of their class.
-        self._row_of = 1 + np.where(ranks < shape.own_embeddings, shape.classes + ranks, self._class_of).astype(np.int32)
+        rows = np.where(ranks < shape.own_embeddings, shape.classes + ranks, self._class_of)
+        self._row_of = 1 + rows.astype(np.int32)
         self._distances = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
 
         square = (shape.width, shape.width)
         n_rows = 1 + shape.classes + shape.own_embeddings
         self._shapes = [(n_rows, shape.width), square, square, (shape.window,), (shape.width, shape.classes)]
-        self._borders = offsets_of([np.prod(sides) for sides in self._shapes])
+        self._borders = offsets_of([np.prod(sides) for sides in self._shapes]).tolist()
         self.weights = np.random.default_rng(seed).normal(0, 0.2, self._borders[-1]).astype(np.float32)
         *_, distance_bias, output = self._tensors(self.weights)
         distance_bias[:], output[:] = -np.log2(1 + np.arange(shape.window)), 0
@@ -81,8 +83,9 @@ class AttentionModel:
 
     def descend(self, slices: Iterable[Ragged], learning_rate: float, seed: int) -> tuple[np.ndarray, int]:
         """Take Adam steps through all windows once; return the weights reached and the number of tokens."""
-        weights, rng = self.weights.copy(), np.random.default_rng(seed)
-        gradient, mean, square = np.zeros((3, len(weights)), np.float32)
+        # A copy would keep the data type object made by unpickling, with which np.add.at is many times slower.
+        weights, gradient, mean, square = np.zeros((4, len(self.weights)), np.float32)
+        weights[:], rng = self.weights, np.random.default_rng(seed)
         step = n_tokens = 0
         for ids in slices:
             n_tokens += len(ids.values)
@@ -90,11 +93,13 @@ class AttentionModel:
             for batch in self._batches(windows, rng.permutation(len(windows.inputs))):
                 step += 1
                 self.log_tilts(weights, batch, gradient)
-                # The tiny constants keep the moments of unused rows from decaying into slow subnormal numbers.
-                mean += (1 - _MOMENTUM) * (gradient + 1e-20 - mean)
-                square += (1 - _SQUARE_DECAY) * (gradient * gradient + _EPSILON**2 - square)
-                rate = learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MOMENTUM**step)
-                weights -= rate * mean / np.sqrt(square)
+                # The moments are kept as sums. Tiny constants stop those of unused rows from turning subnormal.
+                mean *= _MOMENTUM
+                mean += gradient + 1e-20
+                square *= _SQUARE_DECAY
+                square += np.square(gradient) + _EPSILON**2
+                n_means, n_squares = ((1 - decay**step) / (1 - decay) for decay in (_MOMENTUM, _SQUARE_DECAY))
+                weights -= learning_rate * n_squares**0.5 / n_means * mean / np.sqrt(square)
         return weights, n_tokens
 
     def windows(self, ids: Ragged) -> Windows:
@@ -118,46 +123,54 @@ class AttentionModel:
         """
         embedding, query_key, value, distance_bias, output = self._tensors(weights)
         width, window, stride = self.shape.width, self.shape.window, self.shape.stride
-        by_window = (-1, stride, width)
+
+        def widened(per_token: np.ndarray, size: int) -> np.ndarray:
+            return per_token.repeat(size).reshape(-1, stride, size)
 
         keys = embedding.take(batch.inputs, axis=0)
-        current = keys[:, -stride:].reshape(-1, width)
-        queries = (current @ query_key).reshape(by_window)
-        keys_across = np.ascontiguousarray(keys.mT)
+        current = np.ascontiguousarray(keys[:, -stride:])
+        queries, keys_across = current @ query_key, np.ascontiguousarray(keys.mT)
         attention = queries @ keys_across
         np.exp2(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
         attention *= np.exp2(distance_bias)[self._distances] * (self._distances >= 0)
-        shares = 1 / (attention.reshape(-1, window) @ np.ones((window, width), weights.dtype))
-        context = (attention @ keys).reshape(-1, width) * shares
-        hidden = np.tanh(current + context @ value)
+        shares = widened(1 / _row_sums(attention), width)
+        context = attention @ keys
+        context *= shares
+        hidden = context @ value
+        np.tanh(np.add(hidden, current, out=hidden), out=hidden)
         tilts = hidden @ output
         np.exp2(tilts, out=tilts)
-        totals = tilts @ self._priors
+        totals = tilts.reshape(-1, self.shape.classes) @ self._priors
         classes = batch.classes.ravel()
         targets = np.arange(0, tilts.size, self.shape.classes) + classes
-        result = np.log(tilts.take(targets) / totals)
+        own_tilts = tilts.take(targets)
+        result = np.log(own_tilts / totals)
         if gradient is None:
             return result
 
         d_embedding, d_query_key, d_value, d_distance_bias, d_output = self._tensors(gradient)
-        tilts.ravel()[targets] -= totals / self._priors[classes]
-        scale = np.repeat(_LN_2 * batch.real.ravel() / totals, width).reshape(-1, width)
-        d_output[:] = (hidden * scale).T @ tilts * self._priors
-        d_current = tilts @ (output * self._priors).T.copy() * scale * (1 - hidden * hidden)
-        d_value[:] = context.T @ d_current
-        d_context = d_current @ value.T.copy() * shares
-        d_scores = d_context.reshape(by_window) @ keys_across
-        d_scores -= ((d_context * context) @ np.ones((width, window), weights.dtype)).reshape(d_scores.shape)
+        tilts.put(targets, own_tilts - totals / self._priors.take(classes))
+        scale = widened(_LN_2 * batch.real.ravel() / totals, width)
+        d_current = tilts @ (output * self._priors).T.copy()
+        scaled = hidden * scale
+        d_output[:] = _summed_products(scaled, tilts) * self._priors
+        scale -= np.multiply(scaled, hidden, out=scaled)
+        d_current *= scale
+        d_value[:] = _summed_products(context, d_current)
+        d_context = d_current @ value.T.copy()
+        d_context *= shares
+        d_scores = d_context @ keys_across
+        d_scores -= _row_sums(np.multiply(context, d_context, out=context)).reshape(-1, stride, 1)
         d_scores *= attention
-        d_distance_bias[:] = _LN_2 * np.bincount(self._distances.ravel() % window, d_scores.sum(0).ravel(), window)
-        d_queries = (d_scores @ keys).reshape(-1, width)
-        d_query_key[:] = _LN_2 * (current.T @ d_queries)
-        d_keys = attention.mT @ d_context.reshape(by_window)
-        d_keys += d_scores.mT @ (_LN_2 * queries)
-        d_keys[:, -stride:] += (d_current + d_queries @ (_LN_2 * query_key.T).copy()).reshape(by_window)
-        cells = np.arange(embedding.size).reshape(embedding.shape).take(batch.inputs, axis=0)
-        d_embedding[:] = 0
-        np.add.at(d_embedding.ravel(), cells.ravel(), d_keys.ravel())
+        by_place = np.ones(len(keys), weights.dtype) @ d_scores.reshape(len(keys), -1)
+        d_distance_bias[:] = _LN_2 * np.bincount(self._distances.ravel() % window, by_place, window)
+        d_queries = d_scores @ keys
+        d_query_key[:] = _LN_2 * _summed_products(current, d_queries)
+        d_current += d_queries @ (_LN_2 * query_key.T).copy()
+        d_keys = attention.mT @ d_context
+        d_keys += np.matmul(d_scores.mT, np.multiply(queries, _LN_2, out=queries), out=keys)
+        d_keys[:, -stride:] += d_current
+        _add_rows(d_embedding, batch.inputs, d_keys)
         return result
 
     def _tensors(self, flat: np.ndarray) -> list[np.ndarray]:
@@ -171,6 +184,26 @@ class AttentionModel:
             yield Windows(*(values.take(chosen, axis=0) for values in windows))
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sum the outer products of all tokens, in parts small enough for BLAS to multiply without copying."""
+    n_parts = math.gcd(len(left), 8)
+    left, right = (values.reshape(n_parts, -1, values.shape[-1]) for values in (left, right))
+    return (left.mT @ right).sum(axis=0)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Fill ``table`` with the sums of ``values`` by row. Pairs go as complex numbers, which halves the scatter."""
+    pairs = np.result_type(table, 1j)
+    table = table.view(pairs)
+    table.fill(0)
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), values.view(pairs).ravel())
+
+
 def _frequency_classes(falling: np.ndarray, n_classes: int) -> np.ndarray:
     """Cut falling frequencies into classes, each with at least one id and an equal share of the mass left."""
     cumulative = np.append(0, np.cumsum(falling))

@@ -13,7 +13,7 @@ class Trie:
     """A path-compressed binary trie over sorted, distinct paths, stored as one array per field.
 
     A node stands for the ``depth`` leading bits that its leaves share. Its children are the nodes
-    ``child`` and ``child + 1``, and ``leaf`` is the index of its first path.
+    ``child`` and ``child + 1``, and its leaves are the paths ``first`` to ``last``.
     """
 
     def __init__(self, paths: np.ndarray):
@@ -23,19 +23,35 @@ class Trie:
             mask = _shared_prefix(paths[first] ^ paths[last])
             inner = first < last
             child = np.where(inner, n_nodes + 2 * (np.cumsum(inner) - 1), -1)
-            levels.append((first, mask, child))
+            levels.append((first, last, mask, child))
             n_nodes += 2 * inner.sum()
             first, last, mask = first[inner], last[inner], mask[inner]
             middle = np.searchsorted(paths, paths[last] & ~(~mask >> 1))
             first, last = np.column_stack([first, middle]).ravel(), np.column_stack([middle - 1, last]).ravel()
-        self.leaf, self.mask, self.child = map(np.concatenate, zip(*levels))
-        self.path, self.depth = paths[self.leaf], np.bitwise_count(self.mask)
+        self.first, self.last, self.mask, self.child = map(np.concatenate, zip(*levels))
+        self.path, self.depth = paths[self.first], np.bitwise_count(self.mask)
 
-    def close_pairs(self, budget: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def components(self, budget: np.ndarray) -> np.ndarray:
+        """Return for each path the first one that :meth:`close_pairs` lead to.
+
+        Nodes whose leaves are all connected already are not compared, so a dense group costs far less than its pairs.
+        """
+        root = np.arange(self.last[0] + 1)
+        groups = np.arange(len(self.child)) + len(root)
+        for a, b in self.close_pairs(budget, groups):
+            unite(root, a, b)
+            n_changes = np.cumsum(root != np.roll(root, 1))
+            np.copyto(groups, root[self.first], where=n_changes[self.first] == n_changes[self.last])
+        return root
+
+    def close_pairs(
+        self, budget: np.ndarray, groups: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield, in pieces, indexes of paths that differ in at most ``budget[64]`` bits.
 
         Pairs of nodes are followed down together, and dropped as soon as they differ in more than
-        ``budget[depth]`` of their first ``depth`` bits. Every pair that keeps the budget is yielded.
+        ``budget[depth]`` of their first ``depth`` bits. Every pair that keeps the budget is yielded,
+        but for those below two nodes with the same entry in ``groups``, which may change between pieces.
         """
         siblings = self.child[self.child >= 0]
         stack = [(siblings, siblings + 1)]
@@ -47,9 +63,11 @@ class Trie:
             higher = np.where(self.depth[a] <= self.depth[b], a, b)
             lower, depth = a + b - higher, self.depth[higher]
             alive = np.bitwise_count((self.path[a] ^ self.path[b]) & self.mask[higher]) <= budget[depth]
+            if groups is not None:
+                alive &= groups[a] != groups[b]
             ended, going = alive & (depth == 64), alive & (depth < 64)
             if ended.any():
-                yield self.leaf[higher[ended]], self.leaf[lower[ended]]
+                yield self.first[higher[ended]], self.first[lower[ended]]
             if going.any():
                 children = self.child[higher[going]]
                 stack.append((np.concatenate([children, children + 1]), np.tile(lower[going], 2)))

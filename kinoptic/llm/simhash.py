@@ -114,9 +114,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, most_leaves: i
         tries, paths = leaves["trie"].to_numpy(), leaves["path"].to_numpy().view(np.uint64)
         root, order = np.arange(len(names)), np.lexsort([paths, tries])
         for rows in np.split(order, np.flatnonzero(np.diff(tries[order])) + 1):
-            members = nodes[rows]
-            for a, b in Trie(paths[rows]).close_pairs(_budget(leaves["free"][rows[0]].as_py(), max_distance)):
-                unite(root, members[a], members[b])
+            budget = _budget(leaves["free"][rows[0]].as_py(), max_distance)
+            unite(root, nodes[rows], nodes[rows][Trie(paths[rows]).components(budget)])
         linked = root != np.arange(len(names))
         return pa.table({"high": names[linked], "low": names[root[linked]]})
 

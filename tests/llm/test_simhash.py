@@ -53,6 +53,20 @@ def test_the_trie_join_finds_each_close_pair_once():
     assert sorted(found) == np.argwhere(np.triu(np.bitwise_count(paths[:, None] ^ paths) <= 4, 1)).tolist()
 
 
+def test_a_dense_group_is_connected_without_visiting_its_pairs():
+    class Counting(Trie):
+        n_pairs = 0
+
+        def close_pairs(self, *arguments):
+            for a, b in super().close_pairs(*arguments):
+                self.n_pairs += len(a)
+                yield a, b
+
+    # Each of these paths has 3,213 others within four bits.
+    trie = Counting(np.arange(1 << 17, dtype=np.uint64))
+    assert not trie.components(np.full(65, 4)).any() and trie.n_pairs < 20 << 17
+
+
 @pytest.mark.parametrize(("max_distance", "most_leaves"), [(4, 1 << 19), (4, 200), (2, 100), (0, 100)])
 def test_no_link_is_lost_when_large_subtries_are_split(spark, max_distance, most_leaves):
     values = np.sort(drifting_fingerprints(1500).view(np.int64))

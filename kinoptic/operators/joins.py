@@ -103,7 +103,7 @@ def range_join(
 
     The join runs on (key, bin), so a point meets only the ranges near it. Each range picks a bin
     width, a power of 64, that cuts it into at most 65 bins however long it is, and each point is
-    looked up once per width in use. ``points`` may be a stream.
+    looked up once per width in use. Bins in which many ranges pile up are salted. ``points`` may be a stream.
     """
     bits = _BIN_FAN_OUT_BITS
     shift = f"cast(floor(log2(greatest({last} - {first}, 1)) / {bits}) * {bits} as int)"
@@ -115,12 +115,12 @@ def range_join(
     )
     shifts, n_bins = binned.agg(F.collect_set("_shift"), F.count("*")).first()
     probes = points.withColumn("_shift", F.explode(F.lit(sorted(shifts) or [0])))
-    return (
-        probes.withColumn("_bin", F.expr(f"shiftright({point}, _shift)"))
-        .join(broadcast_if_small(binned, n_bins), [*keys, "_shift", "_bin"])
-        .where(F.col(point).between(F.col(first), F.col(last)))
-        .drop("_shift", "_bin")
-    )
+    probes, on = probes.withColumn("_bin", F.expr(f"shiftright({point}, _shift)")), [*keys, "_shift", "_bin"]
+    if within_limit(points.sparkSession, BROADCAST_ROWS, n_bins):
+        pairs = probes.join(F.broadcast(binned), on)
+    else:
+        pairs = salted_join(binned, probes, on, spread_by=ranges.columns)
+    return pairs.where(F.col(point).between(F.col(first), F.col(last))).drop("_shift", "_bin")
 
 
 def _size_in_narrow_rows(df: DataFrame) -> int:

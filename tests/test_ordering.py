@@ -75,6 +75,14 @@ def test_lookup_join_broadcasts_only_a_small_table(spark):
         assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == hinted
 
 
+def test_ranges_piled_on_one_point_are_joined_by_many_tasks(spark, as_if_large, fixed_partitions):
+    points = spark.range(100).selectExpr("id as key", "5 + id % 2 as point")
+    keys = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 100) as key")
+    ranges = keys.selectExpr("*", "5 + key % 2 as low", "5 + key % 2 as high")
+    joined = range_join(points, ranges, ["key"], point="point", first="low", last="high")
+    assert joined.count() == 30_000 and largest_partition(joined) < 6_000
+
+
 def test_range_join_handles_ranges_of_any_length(spark):
     rng = random.Random(1)
     points = [(rng.randrange(2), rng.randint(-(10**scale), 10**scale)) for scale in range(17) for _ in range(12)]

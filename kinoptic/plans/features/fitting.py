@@ -47,7 +47,7 @@ def fit_classifier(
             spark, [], "example_id bigint, split string, grade int, probabilities array<double>, prediction int"
         )
     with new_output(spark, output_dir, "classifier") as output:
-        model = _fit_grades(train, grades, output, l2_lambda, tol=1e-8)
+        model = _fit_grades(train, grades, output, l2_lambda, tol=1e-6)
     scored = _predict_grades(model, grades, examples.where(F.col("split").isin("val", "test")))
     return scored.select("example_id", "split", "grade", "probabilities", "prediction")
 

@@ -69,7 +69,7 @@ class StreamRun:
     def read_raw_files(self, data_dir: str, glob: str, n_batches: int = N_BATCHES) -> DataFrame:
         """Open the files of ``data_dir`` as a stream. Of a folder tree, only those matching ``glob`` are opened."""
         if exists(self.spark, table_path(data_dir, "raw_files")):
-            return self.read(data_dir, "raw_files", n_batches)
+            return self.read(data_dir, "raw_files", n_batches=n_batches)
         stream, _ = self._follow(f"{data_dir}/{glob}", n_batches, format="binaryFile", schema=_BINARY_FILES)
         return as_raw_files(stream, data_dir)
 
@@ -96,8 +96,10 @@ class StreamRun:
 
     def _work_off(self, writer: DataStreamWriter) -> None:
         # A query copies the session's settings when it starts, so they can be put back at once.
+        # Each partition opens a store in every batch and streams never merge them, so there is one per core.
+        wanted = _ROCKSDB | {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
         with _starting:
-            defaults = {key: value for key, value in _ROCKSDB.items() if self.spark.conf.get(key, None) is None}
+            defaults = {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
             try:
                 for key, value in defaults.items():
                     self.spark.conf.set(key, value)

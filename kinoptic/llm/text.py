@@ -23,7 +23,7 @@ from kinoptic.llm.frames import column, other_columns
 from kinoptic.tasks import in_chunks, ship_package
 
 _SPACE = r"\x20\x09-\x0D"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 1 << 13
 
 
@@ -100,6 +100,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.Recor
             end = max(start + 1, np.searchsorted(offsets, offsets[start] + _SLICE_BYTES, "right") - 1)
             yield batch.slice(start, end - start)
             start = end
+        # Otherwise a worker holds on to its peak memory while it idles beside the JVM.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

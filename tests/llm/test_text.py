@@ -33,7 +33,7 @@ def test_rows_of_numbers_survive_as_binary():
 
 
 def test_slices_keep_texts_whole():
-    batch = pa.record_batch({"text": ["a" * 3_000_000, None, "b" * 9_000_000, "c"]})
+    batch = pa.record_batch({"text": ["a" * 1_000_000, None, "b" * 9_000_000, "c"]})
     assert [rows.num_rows for rows in in_slices([batch], "text")] == [2, 1, 1]
 
 

@@ -18,6 +18,7 @@ from kinoptic.session import SINGLE_TASK_ROWS, task_slots, within_limit
 _RANGES_PER_TASK = 8
 _ROWS_PER_TASK = 1 << 22
 _MOST_TASKS = 1 << 14
+_UNROLLED_BITS = 7
 
 
 def running_total(
@@ -93,7 +94,12 @@ def _with_range(df: DataFrame, sort_key: Sequence[str], n_rows: int, n_ranges: i
     is_border = F.xxhash64("_key") % (n_rows // n_ranges + 1) == 0
     borders = keyed.where(is_border).agg(F.sort_array(F.collect_set("_key")))
     ranged = keyed.withColumns({"_borders": borders.scalar(), "_range": F.lit(0)})
-    for bit in reversed(range(n_ranges.bit_length())):
+    # Unrolled steps run fastest but each multiplies the cost of planning, so the coarse ones go in a loop.
+    if coarse := [1 << bit for bit in reversed(range(_UNROLLED_BITS, n_ranges.bit_length()))]:
+        advance = "(found, step) -> if(try_element_at(_borders, found + step) <= _key, found + step, found)"
+        start = F.expr(f"aggregate(array({', '.join(map(str, coarse))}), 0, {advance})")
+        ranged = ranged.withColumn("_range", start)
+    for bit in reversed(range(min(n_ranges.bit_length(), _UNROLLED_BITS))):
         further = f"_range + {1 << bit}"
         ranged = ranged.withColumn(
             "_range", F.expr(f"if(try_element_at(_borders, {further}) <= _key, {further}, _range)")

@@ -55,6 +55,12 @@ def test_one_huge_group_is_ranked_by_many_tasks(spark, fixed_partitions):
     assert largest_partition(ranked) < 35_000
 
 
+def test_ranks_are_right_with_the_many_ranges_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr("kinoptic.operators.ordering._RANGES_PER_TASK", 1000)
+    ranked = with_position(spark.range(40_000), order_by=["id"])
+    assert ranked.selectExpr("count_if(position = id)").first()[0] == 40_000
+
+
 def test_ranking_nothing_gives_nothing(spark, as_if_large):
     assert with_position(spark.range(0), order_by=["id"], size="size").isEmpty()
 

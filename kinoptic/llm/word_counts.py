@@ -59,7 +59,8 @@ def count_words(texts: DataFrame, most_broadcast: int) -> WordCounts:
     partial = texts.select("text", "training").mapInArrow(_count_partition, "word string, count long, uses long")
     # A word's band rises with its uses in all texts, since held-out texts go through the join too.
     band = F.floor(8 * F.log2(F.sum("uses"))).alias("band")
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count"), band)
+    # Each partition has combined its words already, so they are shuffled without being combined again.
+    counts = partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"), band)
     counts = write_and_read(counts, fresh_folder(spark, "word-counts"))
 
     bands = counts.groupBy("band").agg(F.count("*"), F.sum("count"), F.count_if(F.col("count") > 0)).collect()

@@ -7,8 +7,10 @@ as in a short one, and a harmless word earns no weight from texts that an insult
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
-from kinoptic.llm.frames import column, one_label_each
+from kinoptic.llm.frames import column, one_label_each, sum_batches
 from kinoptic.llm.text import Ragged, in_slices, map_texts, offsets_of, split_words
 from kinoptic.session import checkpoint, fresh_folder
 from kinoptic.sources.parquet import write_and_read
@@ -26,7 +28,9 @@ MOST_EXAMPLES = 100_000
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LONGEST_TERM = 64
 _MOST_USES_PER_WORD = 3
-_MOST_CANDIDATES, _CANDIDATES_PER_TEXT = 1 << 16, 64
+_MOST_CANDIDATES = 1 << 16
+# One task goes through so many pairs of a text and a term in less time than it takes to start a job.
+_HITS_PER_TASK = 1 << 22
 # The prior: every term starts with about one use in clean texts, and a significant one with some blame.
 _WORD_PENALTY, _STEM_PENALTY = 1.0, 1.2
 _SIGNIFICANT_LOG_RATIO, _PRIOR_BLAME = 8.0, 0.25
@@ -62,22 +66,24 @@ def fit_toxicity(
     """Fit the character model on all texts, and the lexicon on at most ``most_examples`` labels chosen by hash.
 
     Labels other than 0 and 1, without an id, or at odds with another label of their id are ignored.
+    Texts that are equal once restored count once per label, since a copy is no new evidence.
     Without any toxic example the lexicon is empty and every score is 0.
     """
     characters = fit_character_model(docs, text_col=text_col)
     chosen = F.broadcast(_sample(checkpoint(one_label_each(labels, id_col, label_col)), most_examples))
     labelled = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).join(chosen, "id")
-    examples = write_and_read(restore_texts(labelled, characters), fresh_folder(docs.sparkSession, "restored-examples"))
+    restored = restore_texts(labelled, characters).select("restored", "label").distinct()
+    examples = write_and_read(restored, fresh_folder(docs.sparkSession, "restored-examples"))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not n_toxic:
         return ToxicityModel(characters, pa.array([], pa.string()), np.zeros(0), 0.0)
 
     toxic_share = n_toxic / (n_examples + 1)
     terms, toxic, clean = (values.combine_chunks() for values in _candidates(examples, toxic_share).columns)
-    hits, uses = _toxic_hits(examples, terms, most_examples)
+    hits = _toxic_hits(examples, terms)
     penalties = np.where(pc.ends_with(terms, "*"), _STEM_PENALTY, _WORD_PENALTY)
     prior_blame = _prior_blame(toxic.to_numpy(), clean.to_numpy(), toxic_share)
-    weights, background = _noisy_or(hits, uses, clean.to_numpy() + penalties, prior_blame, n_examples)
+    weights, background = _noisy_or(hits, clean.to_numpy() + penalties, prior_blame, n_examples)
     kept = weights > _LEAST_WEIGHT
     return ToxicityModel(characters, terms.filter(kept), weights[kept], background)
 
@@ -136,28 +142,25 @@ def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
             grouped = pa.table({"term": terms, "toxic": toxic, "clean": clean}).group_by("term", use_threads=False)
             yield from grouped.aggregate([("toxic", "sum"), ("clean", "sum")]).to_batches()
 
-    partial = examples.select("restored", "label").mapInArrow(count, "term string, toxic_sum double, clean_sum double")
-    terms = partial.groupBy("term").agg(F.sum("toxic_sum").alias("toxic"), F.sum("clean_sum").alias("clean"))
+    counted = examples.select("restored", "label").mapInArrow(count, "term string, toxic_sum double, clean_sum double")
+    terms = counted.groupBy("term").agg(F.sum("toxic_sum").alias("toxic"), F.sum("clean_sum").alias("clean"))
     precision = F.try_divide("toxic", F.col("toxic") + F.col("clean"))
     leaning = terms.where((F.col("toxic") >= 2) & (precision > toxic_share**0.5))
     evidence = F.col("toxic") * F.log(precision / toxic_share**0.5)
     return leaning.orderBy(evidence.desc(), "term").limit(_MOST_CANDIDATES).toArrow()
 
 
-def _toxic_hits(examples: DataFrame, candidates: pa.Array, most: int) -> tuple[Ragged, np.ndarray]:
-    """Collect the strongest candidates of each toxic example, and how often it uses them."""
+def _toxic_hits(examples: DataFrame, candidates: pa.Array) -> DataFrame:
+    """Store for each toxic example the places of all its candidate ``terms``, and its ``uses`` of them."""
     shared = examples.sparkSession.sparkContext.broadcast(candidates)
 
-    def strongest(texts: pa.Array) -> list:
+    def find(texts: pa.Array) -> list:
         hits, uses = _hits(*split_words(texts), shared.value).distinct()
-        kept = np.arange(len(uses)) - hits.offsets[hits.owners] < _CANDIDATES_PER_TEXT
-        offsets = hits.where(kept).offsets
-        return [pa.ListArray.from_arrays(offsets, values[kept].astype(np.int32)) for values in (hits.values, uses)]
+        return [pa.ListArray.from_arrays(hits.offsets, values.astype(np.int32)) for values in (hits.values, uses)]
 
-    toxic = examples.where("label = 1").select("id", "restored")
-    found = map_texts(toxic, strongest, "terms array<int>, uses array<int>", text_col="restored")
-    terms, uses = (c.combine_chunks() for c in found.orderBy(*found.columns).limit(most).drop("id").toArrow().columns)
-    return Ragged(terms.flatten().to_numpy(), offsets_of(terms.value_lengths().to_numpy())), uses.flatten().to_numpy()
+    toxic = examples.where("label = 1").select("restored")
+    found = map_texts(toxic, find, "terms array<int>, uses array<int>", text_col="restored")
+    return write_and_read(found, fresh_folder(examples.sparkSession, "toxic-hits"))
 
 
 def _prior_blame(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -169,14 +172,48 @@ def _prior_blame(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np
 
 
 def _noisy_or(
-    hits: Ragged, uses: np.ndarray, clean_uses: np.ndarray, prior_blame: np.ndarray, n_examples: int
+    hits: DataFrame, clean_uses: np.ndarray, prior_blame: np.ndarray, n_examples: int
 ) -> tuple[np.ndarray, float]:
-    """Maximise the posterior, which is concave, by expectation-maximisation. Clean texts enter only as totals."""
-    all_uses = clean_uses + np.bincount(hits.values, uses, len(clean_uses))
-    weights, background = np.full(len(all_uses), 0.1), 0.1
-    for _ in range(_ITERATIONS):
-        surprise = -1 / np.expm1(-background - hits.sums(weights[hits.values] * uses))
-        blame = weights * np.bincount(hits.values, uses * surprise[hits.owners], len(weights))
-        weights = np.maximum((blame + prior_blame) / all_uses, 1e-9)
-        background = max(background * surprise.sum() / (n_examples + 1), 1e-9)
-    return weights, background
+    """Maximise the posterior, which is concave, by expectation-maximisation. Clean texts enter only as totals.
+
+    ``hits`` stay on the executors, and each iteration sums their blame by partition. If one task can hold them
+    all, it does the same arithmetic without a job per iteration.
+    """
+    n_terms = len(clean_uses)
+
+    def maximise(add_up: Callable[[Callable, int], np.ndarray]) -> np.ndarray:
+        all_uses = clean_uses + add_up(lambda terms, uses: np.bincount(terms.values, uses, n_terms), n_terms)
+        weights, background = np.full(n_terms, 0.1), 0.1
+        for _ in range(_ITERATIONS):
+            blame = add_up(partial(_blame, weights, background), n_terms + 1)
+            weights = np.maximum((blame[:-1] + prior_blame) / all_uses, 1e-9)
+            background = max(blame[-1] / (n_examples + 1), 1e-9)
+        return np.append(weights, background)
+
+    def by_partition(compute: Callable, size: int) -> np.ndarray:
+        return sum_batches(hits.coalesce(n_tasks), lambda rows: compute(*_unpacked(rows)), (size,))
+
+    def in_one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [_unpacked(rows) for rows in batches]
+        fitted = maximise(lambda compute, size: sum((compute(*rows) for rows in held), np.zeros(size)))
+        yield pa.record_batch({"weight": fitted})
+
+    n_tasks = math.ceil(hits.agg(F.sum(F.size("terms"))).first()[0] / _HITS_PER_TASK)
+    if n_tasks > 1:
+        fitted = maximise(by_partition)
+    else:
+        together = hits.coalesce(1).sortWithinPartitions("terms", "uses")
+        fitted = together.mapInArrow(in_one_task, "weight double").toArrow()["weight"].to_numpy()
+    return fitted[:-1], float(fitted[-1])
+
+
+def _unpacked(rows: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
+    offsets = offsets_of(rows["terms"].value_lengths().to_numpy())
+    return Ragged(rows["terms"].flatten().to_numpy(), offsets), rows["uses"].flatten().to_numpy()
+
+
+def _blame(weights: np.ndarray, background: float, terms: Ragged, uses: np.ndarray) -> np.ndarray:
+    """Return the blame for some toxic texts that falls on each term and, last, on the background."""
+    surprise = -1 / np.expm1(-background - terms.sums(weights[terms.values] * uses))
+    blame = weights * np.bincount(terms.values, uses * surprise[terms.owners], len(weights))
+    return np.append(blame, background * surprise.sum())

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinoptic.llm import queries
+from kinoptic.llm import queries, toxicity
 from kinoptic.llm.deobfuscation import CharacterModel, _Lattice, count_grams, fit_character_model
 from kinoptic.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import odd_rows, prose
@@ -81,6 +81,47 @@ def test_disguised_insults_are_caught_though_only_plain_ones_were_labelled(spark
     assert (model(pa.array(texts)) >= 0.7).tolist() == [True, True, False, False, False]
 
 
+def fit_with(spark, toxic_texts):
+    """Fit on ``TEXTS`` and some more toxic texts."""
+    labelled = [(text, int(at % 5 == 0)) for at, text in enumerate(TEXTS)] + [(text, 1) for text in toxic_texts]
+    texts, labels = zip(*labelled)
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts, "toxic": labels})).coalesce(2)
+    return fit_toxicity(docs, docs)
+
+
+def rare_words(n_words):
+    """Words of four letters that are not in ``TEXTS``. Each gives two terms, itself and its beginning."""
+    return ["".join(letters) for letters in itertools.islice(itertools.permutations("bcdfghjkmnpqrstvwxz", 4), n_words)]
+
+
+def test_every_term_of_a_long_toxic_text_shares_the_blame(spark):
+    words = rare_words(100)
+    model = fit_with(spark, [" ".join(words), " ".join(reversed(words))])
+    scores = model(pa.array(words))
+    assert set(words) <= set(model.terms.to_pylist()) and scores == pytest.approx(scores[0])
+
+
+def test_copies_of_a_long_toxic_text_do_not_make_its_harmless_words_toxic(spark):
+    words = rare_words(300)
+    text = " ".join([*words, "stupid idiot"])
+    once, copied = (fit_with(spark, [text] * n_copies) for n_copies in (1, 1000))
+    texts = pa.array([" ".join(words[-20:]), text])
+    assert (copied(texts) >= 0.7).tolist() == [False, True]
+    assert copied.terms == once.terms and copied.weights == pytest.approx(once.weights)
+
+
+def test_many_tasks_fit_the_same_lexicon_as_one(spark, monkeypatch):
+    # The two agree after every iteration, and with many tasks each iteration is a job.
+    monkeypatch.setattr(toxicity, "_ITERATIONS", 4)
+    rng = np.random.default_rng(1)
+    rows = [(rng.permutation(200)[:n].tolist(), rng.integers(1, 4, n).tolist()) for n in range(0, 200, 5)]
+    hits = spark.createDataFrame(rows, "terms array<int>, uses array<int>").repartition(3)
+    totals = rng.uniform(1, 5, 200), rng.uniform(0, 0.01, 200), 500
+    weights, background = toxicity._noisy_or(hits, *totals)
+    monkeypatch.setattr(toxicity, "_HITS_PER_TASK", 100)
+    assert np.append(*toxicity._noisy_or(hits, *totals)) == pytest.approx([*weights, background], rel=1e-9)
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     judged = queries.classify_toxicity(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     flagged = dict(judged.where("held_out").groupBy("toxic").avg("predicted").collect())

@@ -28,7 +28,6 @@ MOST_EXAMPLES = 100_000
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LONGEST_TERM = 64
 _MOST_USES_PER_WORD = 3
-_MOST_CANDIDATES = 1 << 16
 # One task goes through so many pairs of a text and a term in less time than it takes to start a job.
 _HITS_PER_TASK = 1 << 22
 # The prior: every term starts with about one use in clean texts, and a significant one with some blame.
@@ -129,7 +128,7 @@ def _hits(words: Ragged, vocabulary: pa.Array, lexicon: pa.Array) -> Ragged:
 
 
 def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
-    """Return the terms that lean most towards toxic texts, strongest first, with their uses in ``clean`` ones."""
+    """Return all terms that lean towards toxic texts, in alphabetical order, with their uses in ``clean`` ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches, "restored"):
@@ -146,8 +145,7 @@ def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
     terms = counted.groupBy("term").agg(F.sum("toxic_sum").alias("toxic"), F.sum("clean_sum").alias("clean"))
     precision = F.try_divide("toxic", F.col("toxic") + F.col("clean"))
     leaning = terms.where((F.col("toxic") >= 2) & (precision > toxic_share**0.5))
-    evidence = F.col("toxic") * F.log(precision / toxic_share**0.5)
-    return leaning.orderBy(evidence.desc(), "term").limit(_MOST_CANDIDATES).toArrow()
+    return leaning.toArrow().sort_by("term")
 
 
 def _toxic_hits(examples: DataFrame, candidates: pa.Array) -> DataFrame:

@@ -110,6 +110,13 @@ def test_copies_of_a_long_toxic_text_do_not_make_its_harmless_words_toxic(spark)
     assert copied.terms == once.terms and copied.weights == pytest.approx(once.weights)
 
 
+def test_a_rare_insult_is_learned_behind_seventy_thousand_stronger_candidates(spark):
+    crowd = [" ".join([*rare_words(35_000), insult]) for insult in INSULTS]
+    model = fit_with(spark, [*crowd, "ka nitwit", "lo nitwit", "mi nitwit"])
+    rare_insult, harmless = model(pa.array(["nitwit", "ka lo mi"]))
+    assert "nitwit" in model.terms.to_pylist() and rare_insult >= 0.7 > harmless
+
+
 def test_many_tasks_fit_the_same_lexicon_as_one(spark, monkeypatch):
     # The two agree after every iteration, and with many tasks each iteration is a job.
     monkeypatch.setattr(toxicity, "_ITERATIONS", 4)

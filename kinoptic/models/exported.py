@@ -5,36 +5,58 @@ These need the optional package ``onnxruntime`` on the executors.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kinoptic.operators.images import IMAGES_PER_BATCH, PIXEL_COLUMNS, Frame, images_of
 from kinoptic.sources.storage import read_bytes
+from kinoptic.tasks import ship_package
 
 
-class OnnxImageModel:
-    """Stands in for a :class:`~kinoptic.models.network.Model` when images are scored.
+def score_with_onnx(images: DataFrame, path: str, frame: Frame, most_bytes: int = 512 << 20) -> DataFrame:
+    """Bring each image into ``frame`` and replace its pixels by the flat ``outputs`` of the model at ``path``.
 
-    The graph takes one batch of images with values from 0 to 1, channels first or last, and its
+    The graph takes a batch of one image with values from 0 to 1, channels first or last, and its
     first output is used. The file is broadcast once, and refused if it has more than ``most_bytes``.
+    Each worker loads it once for all its tasks. Rows without pixels get null.
     """
-
-    dtype = np.float32
-
-    def __init__(self, spark: SparkSession, path: str, most_bytes: int = 512 << 20):
-        self._graph = spark.sparkContext.broadcast(read_bytes(spark, path, most_bytes))
-
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """Return one flat row of outputs for each image, given by channel, row and column."""
-        [expected] = self._session.get_inputs()
-        batch = inputs.transpose(0, 2, 3, 1) if expected.shape[-1] == 3 else inputs
-        return self._session.run(None, {expected.name: batch})[0].reshape(len(inputs), -1)
-
-    @cached_property
-    def _session(self):
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self._graph.value, options, providers=["CPUExecutionProvider"])
+    spark = images.sparkSession
+    ship_package(spark)
+    graph = spark.sparkContext.broadcast(read_bytes(spark, path, most_bytes))
+    predict = predict_batch_udf(
+        lambda: _predictor(graph.value, frame),
+        return_type=StructType.fromDDL("outputs array<double>"),
+        batch_size=IMAGES_PER_BATCH,
+    )
+    # A single null would turn all sizes of its batch into floats.
+    sizes = [F.coalesce(name, F.lit(0)) for name in ("height", "width", "channels")]
+    outputs = F.when(F.col("pixels").isNotNull(), predict(*sizes, "pixels")["outputs"])
+    return images.withColumn("outputs", outputs).drop(*PIXEL_COLUMNS)
+
+
+def _predictor(graph: bytes, frame: Frame) -> Callable[..., list[dict]]:
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(graph, options, providers=["CPUExecutionProvider"])
+    [expected] = session.get_inputs()
+
+    def outputs_of(planes: np.ndarray | None) -> np.ndarray:
+        if planes is None:
+            return np.zeros(0)
+        framed = frame.fit(planes)[None]
+        batch = framed.transpose(0, 2, 3, 1) if expected.shape[-1] == 3 else framed
+        return session.run(None, {expected.name: batch})[0].ravel().astype(np.float64)
+
+    def predict(height: np.ndarray, width: np.ndarray, channels: np.ndarray, pixels: np.ndarray) -> list[dict]:
+        rows = {"height": height, "width": width, "channels": channels, "pixels": pa.array(pixels, pa.large_binary())}
+        return [{"outputs": outputs_of(planes)} for planes, _ in images_of(pa.record_batch(rows))]
+
+    return predict

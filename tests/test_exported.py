@@ -3,6 +3,8 @@
 import pytest
 
 from kinoptic.plans import catalog
+from kinoptic.plans.fundus.scoring import with_backbone_features
+from kinoptic.sources.photos import IMAGE_SCHEMA
 from tests import naive
 from tests.support import assert_same_rows
 
@@ -34,3 +36,16 @@ def test_an_exported_backbone_gets_its_layout_and_its_own_store(spark, tiny_dir,
         stored = catalog.extract_features(spark, tiny_dir, output_dir=str(tmp_path / "store"), backbone_file=str(model))
         expected = [(image_id, image.mean(axis=averaged).tolist()) for image_id, image in framed.items()]
         assert_same_rows(stored.select("image_id", "features").collect(), expected, tolerance=1e-4)
+
+
+def test_an_exported_backbone_runs_as_a_batch_prediction_and_keeps_every_row(spark, tiny_dir, tmp_path, capsys):
+    model = tmp_path / "colour_means.onnx"
+    model.write_bytes(pooling_model((1, 3, None, None)))
+    grey = [(shade, 2, 2, 1, bytes([shade] * 4)) for shade in range(40)]
+    rows = [(-1, None, None, None, None), *grey, (40, 1, 1, 3, bytes([255, 0, 51]))]
+    images = spark.createDataFrame(rows, f"image_id int, {IMAGE_SCHEMA}").coalesce(1)
+    described = with_backbone_features(images, tiny_dir, str(model), float)
+    expected = [(-1, None), *[(shade, [shade / 255] * 3) for shade in range(40)], (40, [1.0, 0.0, 0.2])]
+    assert_same_rows(described.collect(), expected, tolerance=1e-4)
+    described.explain()
+    assert "ArrowEvalPython [predict(" in capsys.readouterr().out

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoptic.llm import exact_dedup, language_model, mixing, neighbours, packing, pii, quality, simhash, toxicity
+from kinoptic.llm import (
+    exact_dedup,
+    language_model,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+)
+from kinoptic.llm.license_notices import PHRASES, TEMPLATES
 from kinoptic.llm.text import text_of, word_count
 from kinoptic.session import checkpoint
 from kinoptic.sources.tables import table_path
@@ -96,6 +108,26 @@ def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
 
 
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licenses of each document, and tell apart where the three commonest phrases stand word for word."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("findings", lambda finding: finding.template.isin(*map(TEMPLATES.index, PHRASES)))
+
+    def listed(findings: str) -> Column:
+        return F.array_join(F.array_distinct(F.col(findings).label), ",")
+
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.aggregate("base.n_places", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_base"),
+        F.array_min("base.first").alias("first_word"),
+        F.array_max("base.last").alias("last_word"),
+        listed("base").alias("base_labels"),
+        listed("findings").alias("labels"),
+        F.coalesce(F.array_max("findings.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     """A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

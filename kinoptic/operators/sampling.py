@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.functions.draws import Draws
-from kinoptic.functions.values import whole_div
+from kinoptic.functions.permutations import permuted
+from kinoptic.functions.values import computed_once, whole_div
 from kinoptic.operators.ordering import with_position
 
 _DRAWS_PER_COPY = 1024
 
 
-def seeded_shuffle(df: DataFrame, key: str, seed: int) -> DataFrame:
+def seeded_shuffle(df: DataFrame, key: str, seed: int, n_rows: int | None = None) -> DataFrame:
     """Add ``position``, a uniformly random order of all rows. ``key`` identifies a row."""
     drawn = df.withColumn("_draw", Draws(seed, key).bits("shuffle"))
-    return with_position(drawn, order_by=["_draw", key]).drop("_draw")
+    return with_position(drawn, order_by=["_draw", key], n_rows=n_rows).drop("_draw")
 
 
 def repeat_epochs(
@@ -36,21 +37,30 @@ def repeat_epochs(
     else after ``epochs``, which may be fractional.
     """
     n_rows = df.count()
-    steps_per_epoch = max(1, math.ceil(n_rows / batch_size))
     if total_steps is None:
-        total_steps = math.ceil(epochs * steps_per_epoch)
-    n_epochs = max(1, math.ceil(total_steps / steps_per_epoch))
-    repeated = df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(n_epochs))))
-    shuffled = with_position(
-        repeated.withColumn("_draw", Draws(seed, "epoch", key).bits("shuffle")),
-        partition_by=["epoch"],
-        order_by=["_draw", key],
-        n_rows=n_rows * n_epochs,
-    )
-    earlier_steps = (F.col("epoch").cast("bigint") - 1) * steps_per_epoch
-    step = earlier_steps + whole_div(F.col("position"), batch_size) + 1
+        total_steps = math.ceil(epochs * steps_per_epoch(n_rows, batch_size))
+    return rows_of_steps(seeded_shuffle(df, key, seed, n_rows), n_rows, seed, batch_size, 1, total_steps)
+
+
+def steps_per_epoch(n_rows: int, batch_size: int) -> int:
+    """Return the number of batches in an epoch, of which only the last may be short."""
+    return max(1, math.ceil(n_rows / batch_size))
+
+
+def rows_of_steps(ranked: DataFrame, n_rows: int, seed: int, batch_size: int, first: int, last: int) -> DataFrame:
+    """Return the steps ``first`` to ``last`` of :func:`repeat_epochs`, given the result of :func:`seeded_shuffle`.
+
+    An epoch's order is a keyed permutation of that one ``position``. So no epoch is sorted or shuffled, and
+    any step is reached without working out the epochs before it.
+    """
+    per_epoch = steps_per_epoch(n_rows, batch_size)
+    epochs = [F.lit(math.ceil(step / per_epoch)) for step in (first, max(first, last))]
+    repeated = ranked.withColumn("epoch", F.explode(F.sequence(*epochs)))
+    place = permuted(F.col("position"), n_rows, F.lit(seed).cast("bigint"), "epoch")
+    shuffled = repeated.withColumn("position", computed_once(place))
+    step = (F.col("epoch").cast("bigint") - 1) * per_epoch + whole_div(F.col("position"), batch_size) + 1
     slot = (F.col("position") % batch_size).cast("int")
-    return shuffled.drop("_draw").withColumns({"step": step, "slot": slot}).where(F.col("step") <= total_steps)
+    return shuffled.withColumns({"step": step, "slot": slot}).where(F.col("step").between(first, last))
 
 
 def class_sizes(df: DataFrame, label: str, n_classes: int) -> dict[int, int]:
@@ -82,6 +92,12 @@ def oversample_classes(df: DataFrame, label: str, n_classes: int, key: str, seed
     return draws.join(members, [label, "position", "_copy"]).select(*df.columns, "draw_no")
 
 
+def balance_report(before: DataFrame, after: DataFrame, label: str) -> DataFrame:
+    """Count the rows of each class ``before`` and ``after`` rebalancing."""
+    both = before.select(label, F.lit(True).alias("is_before")).union(after.select(label, F.lit(False)))
+    return both.groupBy(label).agg(F.count_if("is_before").alias("before"), F.expr("count_if(not is_before) as after"))
+
+
 def with_class_weight(df: DataFrame, label: str, n_classes: int, name: str) -> DataFrame:
     """Add the size of the largest class divided by that of the row's own; drop rows of no class."""
     sizes = class_sizes(df, label, n_classes)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinoptic.functions.draws import Draws
+from kinoptic.functions.permutations import permuted
 from kinoptic.models import search
 from kinoptic.operators import sampling
 from kinoptic.operators.datasets import split_by_position
@@ -83,6 +84,32 @@ def test_the_schedule_reshuffles_each_epoch_and_stops_at_the_budget(spark, folde
     assert features.repeat_epochs(spark, folder, total_steps=2).count() == 64
 
 
+def orders(spark, n, n_keys):
+    """Return where each of the keys puts each of the numbers below ``n``."""
+    place = permuted(F.col("id") % n, n, F.expr(f"id div {n}"))
+    return spark.range(n * n_keys).select(place).toArrow()[0].to_numpy().reshape(n_keys, n)
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 16, 17, 97, 1000, 4099])
+def test_every_key_permutes_the_numbers(spark, n):
+    assert (np.sort(orders(spark, n, 20)) == np.arange(n)).all()
+
+
+def test_all_orders_of_a_few_numbers_are_equally_likely(spark):
+    counts = np.array(list(Counter(map(tuple, orders(spark, 5, 12_000))).values()))
+    assert len(counts) == 120 and ((counts - 100) ** 2 / 100).sum() < 119 + 4 * math.sqrt(2 * 119)
+
+
+def test_the_orders_of_two_epochs_tell_nothing_of_each_other(spark):
+    n, places = 3200, orders(spark, 3200, 30)
+    correlations = np.corrcoef([*places, np.arange(n)]) - np.eye(31)
+    assert np.abs(correlations).max() < 4.5 / math.sqrt(n)
+    # Two rows of one batch meet again in the next epoch as often as any two rows do.
+    cells = np.array([np.bincount(a // 32 * 100 + b // 32, minlength=10_000) for a, b in zip(places, places[1:])])
+    n_expected = 29 * 100 * math.comb(32, 2) * 31 / (n - 1)
+    assert (cells * (cells - 1) // 2).sum() == pytest.approx(n_expected, abs=4 * math.sqrt(n_expected))
+
+
 def test_oversampling_draws_every_grade_up_to_the_largest(spark, folder):
     grades = training_grades(folder)
     sizes = Counter(grade for grade in grades.values() if grade in range(5))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinoptic.operators.images import IMAGES_PER_BATCH, PIXEL_COLUMNS, Frame, images_of
+from kinoptic.operators.images import IMAGES_PER_BATCH, PIXEL_COLUMNS, Frame, framed_images_of
 from kinoptic.sources.storage import read_bytes
 from kinoptic.tasks import ship_package
 
@@ -36,7 +36,7 @@ def score_with_onnx(images: DataFrame, path: str, frame: Frame, most_bytes: int
     )
     # A single null would turn all sizes of its batch into floats.
     sizes = [F.coalesce(name, F.lit(0)) for name in ("height", "width", "channels")]
-    outputs = F.when(F.col("pixels").isNotNull(), predict(*sizes, "pixels")["outputs"])
+    outputs = F.when(F.col("pixels").isNotNull(), predict(*sizes, frame.picked_pixels())["outputs"])
     return images.withColumn("outputs", outputs).drop(*PIXEL_COLUMNS)
 
 
@@ -48,15 +48,14 @@ def _predictor(graph: bytes, frame: Frame) -> Callable[..., list[dict]]:
     session = onnxruntime.InferenceSession(graph, options, providers=["CPUExecutionProvider"])
     [expected] = session.get_inputs()
 
-    def outputs_of(planes: np.ndarray | None) -> np.ndarray:
-        if planes is None:
+    def outputs_of(framed: np.ndarray | None) -> np.ndarray:
+        if framed is None:
             return np.zeros(0)
-        framed = frame.fit(planes)[None]
-        batch = framed.transpose(0, 2, 3, 1) if expected.shape[-1] == 3 else framed
-        return session.run(None, {expected.name: batch})[0].ravel().astype(np.float64)
+        image = framed.transpose(1, 2, 0) if expected.shape[-1] == 3 else framed
+        return session.run(None, {expected.name: image[None]})[0].ravel().astype(np.float64)
 
     def predict(height: np.ndarray, width: np.ndarray, channels: np.ndarray, pixels: np.ndarray) -> list[dict]:
         rows = {"height": height, "width": width, "channels": channels, "pixels": pa.array(pixels, pa.large_binary())}
-        return [{"outputs": outputs_of(planes)} for planes, _ in images_of(pa.record_batch(rows))]
+        return [{"outputs": outputs_of(framed)} for framed, _ in framed_images_of(pa.record_batch(rows), frame)]
 
     return predict

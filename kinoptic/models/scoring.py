@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from kinoptic.models.layers import GlobalMax, GlobalMean
 from kinoptic.models.network import Model, softmax
 from kinoptic.operators import heatmaps
-from kinoptic.operators.images import FUNDUS_FRAME, Frame, block_means, map_images
+from kinoptic.operators.images import FUNDUS_FRAME, Frame, block_means, map_framed
 from kinoptic.tasks import from_ndarray, map_batches, to_ndarray
 
 _EXPLANATION = """
@@ -25,10 +25,10 @@ def score_images(images: DataFrame, model: Model, frame: Frame = FUNDUS_FRAME) -
     The resized tensors never leave the task.
     """
 
-    def scored(planes: np.ndarray, _: dict) -> dict:
-        return {"outputs": model.predict(frame.fit(planes, model.dtype)[None])[0].tolist()}
+    def scored(framed: np.ndarray, _: dict) -> dict:
+        return {"outputs": model.predict(framed[None])[0].tolist()}
 
-    return map_images(images, scored, "outputs array<double>")
+    return map_framed(images, frame, scored, "outputs array<double>", model.dtype)
 
 
 def explain_images(
@@ -45,8 +45,7 @@ def explain_images(
     pooling = next(at for at, layer in enumerate(network.layers) if isinstance(layer, GlobalMax | GlobalMean))
     trunk, head = Model(network[:pooling], model.tensors), network[pooling:]
 
-    def explained(planes: np.ndarray, row: dict) -> dict:
-        framed = frame.fit(planes, model.dtype)
+    def explained(framed: np.ndarray, row: dict) -> dict:
         activations = trunk.predict(framed[None])
         logits, backward = head.forward(model.tensors, activations)
         by_target = np.eye(logits.shape[1], dtype=logits.dtype)[[row["target"]]]
@@ -66,7 +65,7 @@ def explain_images(
             "covered_share": n_covered / frame.size**2,
         }
 
-    return map_images(images, explained, _EXPLANATION)
+    return map_framed(images, frame, explained, _EXPLANATION, model.dtype)
 
 
 def score_vectors(examples: DataFrame, model: Model) -> DataFrame:

@@ -2,7 +2,8 @@
 
 An image table has ``height``, ``width``, ``channels`` and ``pixels`` (unsigned bytes by row, column
 and channel). Each operator is one Arrow stage without a shuffle. Inside a task an image is a NumPy
-array of three colour planes, and delivered tensors are flat, by row, column and channel.
+array of three colour planes, and delivered tensors are flat, by row, column and channel. Of a large image,
+only the pixels that resizing reads leave the JVM.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ from kinoptic.tasks import map_batches
 PIXEL_COLUMNS = ("channels", "pixels")
 IMAGES_PER_BATCH = 16
 _SUMMARY_GRID = 4
+# Picking pixels pays once an image shrinks by more than this factor.
+_PICK_BEYOND = 3
+
+Images = Iterator[tuple[np.ndarray | None, dict[str, Any]]]
+PerImage = Callable[[np.ndarray, dict[str, Any]], Mapping[str, Any]]
 
 
 @dataclass(frozen=True)
@@ -40,28 +46,61 @@ class Frame:
     full_height: int = 1
     full_width: int = 1
 
-    def crop(self, image: np.ndarray) -> np.ndarray:
-        """Return the part of ``image`` inside the crop box."""
-        _, height, width = image.shape
+    def box(self, height: int, width: int) -> tuple[int, int, int, int]:
+        """Return the top, left, height and width of the crop box in an image of this size."""
         top, left = self.top * height // self.full_height, self.left * width // self.full_width
         rows, columns = self.height * height // self.full_height, self.width * width // self.full_width
+        return top, left, max(min(rows, height - top), 0), max(min(columns, width - left), 0)
+
+    def crop(self, image: np.ndarray) -> np.ndarray:
+        """Return the part of ``image`` inside the crop box."""
+        top, left, rows, columns = self.box(*image.shape[1:])
         return image[:, top : top + rows, left : left + columns]
 
-    def content_shape(self, image: np.ndarray) -> tuple[int, int]:
-        """Return the size that the cropped image takes up inside the frame."""
-        _, height, width = self.crop(image).shape
-        longer = max(height, width, 1)
-        return self.size * height // longer, self.size * width // longer
+    def content_shape(self, height: int, width: int) -> tuple[int, int]:
+        """Return the size that an image takes up inside the frame once it is cropped."""
+        _, _, rows, columns = self.box(height, width)
+        longer = max(rows, columns, 1)
+        return self.size * rows // longer, self.size * columns // longer
 
     def fit(self, image: np.ndarray, dtype: type = np.float32) -> np.ndarray:
         """Crop, scale to 0-1, resize without distortion and centre on black."""
-        framed = np.zeros((3, self.size, self.size), dtype)
-        rows, columns = self.content_shape(image)
-        if rows and columns:
-            cropped = self.crop(image)
-            longer = max(cropped.shape[1:])
-            top, left = (self.size * (longer - side) // (2 * longer) for side in cropped.shape[1:])
-            framed[:, top : top + rows, left : left + columns] = resize(cropped, rows, columns, dtype) / 255
+        rows, columns = self.content_shape(*image.shape[1:])
+        content = resize(self.crop(image), rows, columns, dtype) if rows and columns else np.zeros((3, 0, 0), dtype)
+        return self._centred(content, *image.shape[1:])
+
+    def fit_picked(self, picked: np.ndarray, height: int, width: int, dtype: type = np.float32) -> np.ndarray:
+        """Return what :meth:`fit` gives for an image of this size, from its :meth:`picked_pixels` alone."""
+        sides = zip(self.box(height, width)[2:], self.content_shape(height, width))
+        down, across = (_neighbours(old, new, dtype)[2] for old, new in sides)
+        rows = _mix(picked[:, 0::2].astype(dtype), picked[:, 1::2].astype(dtype), down[:, None])
+        return self._centred(_mix(rows[..., 0::2], rows[..., 1::2], across), height, width)
+
+    def picked_pixels(self) -> Column:
+        """``pixels``, but of a large image only the two by two around the centre of each pixel of the frame."""
+        top, left = f"{self.top}L * height div {self.full_height}", f"{self.left}L * width div {self.full_width}"
+        old_rows = f"least({self.height}L * height div {self.full_height}, height - {top})"
+        old_columns = f"least({self.width}L * width div {self.full_width}, width - {left})"
+        longer = f"greatest({old_rows}, {old_columns}, 1)"
+        rows, columns = (f"({self.size} * {old} div {longer})" for old in (old_rows, old_columns))
+
+        def firsts(offset: str, old: str, new: str) -> str:
+            return f"transform(sequence(0, {new} - 1), at -> int({offset} + floor((at + 0.5D) * {old} / {new} - 0.5D)))"
+
+        # A column is copied at each use and a lambda's variable is not, so the image is bound to one. Only text can
+        # be joined, so the picked bytes pass through hex.
+        bound = f"array(named_struct('bytes', pixels, 'columns', {firsts(left, old_columns, columns)}))"
+        lines = f"""transform(flatten(transform({firsts(top, old_rows, rows)}, y -> array(y, y + 1))),
+            y -> substring(image.bytes, y * width * channels + 1, width * channels))"""
+        pairs = "array_join(transform(image.columns, x -> hex(substring(line, x * channels + 1, 2 * channels))), '')"
+        picked = f"transform({bound}, image -> unhex(array_join(transform({lines}, line -> {pairs}), '')))[0]"
+        return F.expr(f"if({longer} > {_PICK_BEYOND * self.size} and least({rows}, {columns}) > 0, {picked}, pixels)")
+
+    def _centred(self, content: np.ndarray, height: int, width: int) -> np.ndarray:
+        sides = self.box(height, width)[2:]
+        top, left = (self.size * (max(sides) - side) // (2 * max(*sides, 1)) for side in sides)
+        framed = np.zeros((3, self.size, self.size), content.dtype)
+        framed[:, top : top + content.shape[1], left : left + content.shape[2]] = content / 255
         return framed
 
 
@@ -86,14 +125,23 @@ def resize(planes: np.ndarray, height: int, width: int, dtype: type = np.float32
     return _resize_rows(_resize_columns(planes, width, dtype), height, dtype)
 
 
-def images_of(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray | None, dict[str, Any]]]:
+def images_of(rows: pa.RecordBatch) -> Images:
     """Yield each row's R, G and B planes of bytes, or None if it has no pixels, and its other columns."""
     for pixels, row in zip(rows["pixels"], rows.drop_columns("pixels").to_pylist()):
-        if pixels.is_valid:
-            image = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(row["height"], row["width"], row["channels"])
-            yield np.broadcast_to(image.transpose(2, 0, 1), (3, *image.shape[:2])), row
-        else:
+        yield _planes(pixels.as_buffer(), row["height"], row["width"]) if pixels.is_valid else None, row
+
+
+def framed_images_of(rows: pa.RecordBatch, frame: Frame, dtype: type = np.float32) -> Images:
+    """Like :func:`images_of`, with each image brought into ``frame``, whether its pixels are whole or picked."""
+    for pixels, row in zip(rows["pixels"], rows.drop_columns("pixels").to_pylist()):
+        content, height, width = pixels.as_buffer(), row["height"], row["width"]
+        if content is None:
             yield None, row
+        elif len(content) == height * width * row["channels"]:
+            yield frame.fit(_planes(content, height, width), dtype), row
+        else:
+            n_rows, n_columns = frame.content_shape(height, width)
+            yield frame.fit_picked(_planes(content, 2 * n_rows, 2 * n_columns), height, width, dtype), row
 
 
 def interleaved(planes: np.ndarray) -> np.ndarray:
@@ -113,21 +161,21 @@ def tensor_bytes(planes: np.ndarray) -> bytes:
     return interleaved(planes.astype("<f4", copy=False)).tobytes()
 
 
-def map_images(
-    images: DataFrame, compute: Callable[[np.ndarray, dict[str, Any]], Mapping[str, Any]], produces: str
-) -> DataFrame:
+def map_images(images: DataFrame, compute: PerImage, produces: str) -> DataFrame:
     """Replace ``channels`` and ``pixels`` by the columns declared in ``produces``.
 
     ``compute`` gets an image's planes and its other columns, and returns the new values by name.
     Rows without pixels get nulls.
     """
-    names = StructType.fromDDL(produces).names
+    return _map(images, images_of, compute, produces)
 
-    def run(rows: pa.RecordBatch) -> list[list]:
-        results = [{} if planes is None else compute(planes, row) for planes, row in images_of(rows)]
-        return [[result.get(name) for result in results] for name in names]
 
-    return map_batches(images, run, consumes=[*PIXEL_COLUMNS, *names], produces=produces, batch_rows=IMAGES_PER_BATCH)
+def map_framed(
+    images: DataFrame, frame: Frame, compute: PerImage, produces: str, dtype: type = np.float32
+) -> DataFrame:
+    """Like :func:`map_images`, but ``compute`` gets the image brought into ``frame``, with values from 0 to 1."""
+    picked = images.withColumn("pixels", frame.picked_pixels())
+    return _map(picked, lambda rows: framed_images_of(rows, frame, dtype), compute, produces)
 
 
 def preprocess_images(images: DataFrame, frame: Frame = FUNDUS_FRAME) -> DataFrame:
@@ -137,9 +185,8 @@ def preprocess_images(images: DataFrame, frame: Frame = FUNDUS_FRAME) -> DataFra
     a 4 by 4 grid) and the whole ``tensor``, in the form of :func:`tensor_bytes`.
     """
 
-    def framed(planes: np.ndarray, _: dict) -> dict:
-        tensor = frame.fit(planes, np.float64)
-        rows, columns = frame.content_shape(planes)
+    def summarised(tensor: np.ndarray, row: dict) -> dict:
+        rows, columns = frame.content_shape(row["height"], row["width"])
         return {
             "content_height": rows,
             "content_width": columns,
@@ -148,17 +195,17 @@ def preprocess_images(images: DataFrame, frame: Frame = FUNDUS_FRAME) -> DataFra
         }
 
     summary = "content_height int, content_width int, block_means array<double>"
-    return map_images(images, framed, f"{summary}, tensor binary")
+    return map_framed(images, frame, summarised, f"{summary}, tensor binary", np.float64)
 
 
 def resize_images(images: DataFrame, frame: Frame = FUNDUS_FRAME) -> DataFrame:
     """Bring every image into ``frame`` and keep it as bytes, a quarter of the size of a tensor."""
 
-    def resized(planes: np.ndarray, _: dict) -> dict:
-        pixels = interleaved(np.rint(frame.fit(planes) * 255).astype(np.uint8)).tobytes()
+    def as_bytes(tensor: np.ndarray, _: dict) -> dict:
+        pixels = interleaved(np.rint(tensor * 255).astype(np.uint8)).tobytes()
         return {"height": frame.size, "width": frame.size, "channels": 3, "pixels": pixels}
 
-    return map_images(images, resized, "height int, width int, channels int, pixels binary")
+    return map_framed(images, frame, as_bytes, "height int, width int, channels int, pixels binary")
 
 
 def with_colour_means(images: DataFrame, with_pixels: bool) -> DataFrame:
@@ -172,6 +219,21 @@ def with_colour_means(images: DataFrame, with_pixels: bool) -> DataFrame:
     return map_images(images, measured, f"{means}, pixels binary" if with_pixels else means)
 
 
+def _map(images: DataFrame, read: Callable[[pa.RecordBatch], Images], compute: PerImage, produces: str) -> DataFrame:
+    names = StructType.fromDDL(produces).names
+
+    def run(rows: pa.RecordBatch) -> list[list]:
+        results = [{} if planes is None else compute(planes, row) for planes, row in read(rows)]
+        return [[result.get(name) for result in results] for name in names]
+
+    return map_batches(images, run, consumes=[*PIXEL_COLUMNS, *names], produces=produces, batch_rows=IMAGES_PER_BATCH)
+
+
+def _planes(pixels: pa.Buffer, height: int, width: int) -> np.ndarray:
+    image = np.frombuffer(pixels, np.uint8).reshape(height, width, -1)
+    return np.broadcast_to(image.transpose(2, 0, 1), (3, height, width))
+
+
 def _resize_rows(planes: np.ndarray, size: int, dtype: type) -> np.ndarray:
     before, after, share = _neighbours(planes.shape[-2], size, dtype)
     near, far = (np.ascontiguousarray(planes[..., rows, :], dtype) for rows in (before, after))

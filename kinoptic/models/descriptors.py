@@ -1,17 +1,13 @@
-"""Fixed summaries of signals and photos, on which a small network trains in seconds."""
+"""Fixed summaries of images, on which a small model trains in seconds."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from kinoptic.models.network import Layer
-
-# The stretches, in samples, over which a timestep's surroundings are summarised.
-CONTEXT_SPANS = (3, 10, 40)
-_LARGEST_Z_SCORE = 8
-_ROUGHNESS_GAIN = 3
+from kinoptic.operators.images import FUNDUS_FRAME, map_framed
 
 # How far a spot must lie below or above its surroundings, as a share of the eye's brightness.
 _CONTRASTS = np.array([0.15, 0.25, 0.35, 0.5], np.float32)
@@ -19,42 +15,7 @@ _SHRINK = 4
 _SURROUND_RADIUS = 6
 _RIM_RADIUS = 2
 N_PHOTO_DESCRIPTORS = 2 * 3 * len(_CONTRASTS)
-
-
-@dataclass(frozen=True)
-class SignalContext(Layer):
-    """Extends each timestep of z-scores by the level, spread and roughness of the signals around it.
-
-    A ``causal`` context looks only at the timestep itself and the ``max(CONTEXT_SPANS)`` before it.
-    """
-
-    n_channels: int
-    causal: bool
-
-    @property
-    def width(self) -> int:
-        """The number of values that describe a timestep."""
-        return self.n_channels * (1 + 3 * len(CONTEXT_SPANS) * (1 if self.causal else 2))
-
-    def describe(self, signals: np.ndarray) -> np.ndarray:
-        """Turn signals by window, timestep and channel into descriptions by window and timestep."""
-        n_windows, n_steps, _ = signals.shape
-        signals = signals.clip(-_LARGEST_Z_SCORE, _LARGEST_Z_SCORE)
-        jumps = _ROUGHNESS_GAIN * np.abs(np.diff(signals, axis=1, prepend=signals[:, :1]))
-        means = self._averaging(n_steps).astype(signals.dtype) @ np.concatenate([signals, signals**2, jumps], axis=-1)
-        level, power = means[..., : self.n_channels], means[..., self.n_channels : 2 * self.n_channels]
-        power[:] = np.sqrt(np.abs(power - level * level))
-        return np.concatenate([signals, means.reshape(n_windows, n_steps, -1)], axis=-1)
-
-    def forward(self, tensors, inputs, rng):
-        return self.describe(inputs), lambda gradient, _: None
-
-    def _averaging(self, n_steps: int) -> np.ndarray:
-        """Return one row of averaging weights for each timestep and stretch next to it."""
-        ago = np.arange(n_steps)[:, None] - np.arange(n_steps)
-        sides = [ago] if self.causal else [ago, -ago]
-        stretches = np.stack([(side >= 0) & (side < span) for side in sides for span in CONTEXT_SPANS], axis=1)
-        return (stretches / stretches.sum(axis=-1, keepdims=True)).reshape(-1, n_steps)
+_SHAPE_GRID, _SHAPE_REACH = 10, 2.2
 
 
 def describe_photo(image: np.ndarray) -> np.ndarray:
@@ -63,8 +24,7 @@ def describe_photo(image: np.ndarray) -> np.ndarray:
     ``image`` holds the framed colour planes. Contrast is taken against the local surroundings and
     relative to the eye's brightness, so lighting, turns and flips hardly matter.
     """
-    rows = sum(image[:, offset::_SHRINK] for offset in range(_SHRINK))
-    red, green, blue = sum(rows[:, :, offset::_SHRINK] for offset in range(_SHRINK))
+    red, green, blue = _shrunk(image)
     brightness = (red + green + blue) / 3
     is_lit = brightness > 0.4 * brightness.mean()
     in_eye = _box_sum(is_lit, _RIM_RADIUS) == (2 * _RIM_RADIUS + 1) ** 2
@@ -77,6 +37,34 @@ def describe_photo(image: np.ndarray) -> np.ndarray:
     return (np.sqrt(100 * shares) - 1).astype(np.float32).ravel()
 
 
+def describe_shape(image: np.ndarray) -> np.ndarray:
+    """Return a blurred thumbnail of a bright figure, centred on it and scaled to its size and brightness."""
+    grey = _shrunk(image).mean(axis=0)
+    ink = np.maximum(grey / (grey.max() or 1) - 0.4, 0) + 1e-9
+    places, samplers = np.arange(len(ink)), []
+    for profile in (ink.sum(axis=1), ink.sum(axis=0)):
+        centre = np.average(places, weights=profile)
+        reach = _SHAPE_REACH * max(np.average((places - centre) ** 2, weights=profile) ** 0.5, len(ink) / 10)
+        points, gap = np.linspace(centre - reach, centre + reach, _SHAPE_GRID, retstep=True)
+        samplers.append(np.exp(-(((places - points[:, None]) / gap) ** 2)) / gap)
+    thumbnail = (samplers[0] @ ink @ samplers[1].T).ravel()
+    return ((thumbnail - thumbnail.mean()) / (thumbnail.std() + 1e-6)).astype(np.float32)
+
+
+def with_descriptors(decoded: DataFrame, describe: Callable[[np.ndarray], np.ndarray] = describe_photo) -> DataFrame:
+    """Crop and resize each image, and replace it by the ``features`` that ``describe`` finds in it."""
+
+    def described(image: np.ndarray, _: dict) -> dict:
+        return {"features": describe(image)}
+
+    return map_framed(decoded, FUNDUS_FRAME, described, "features array<float>").drop("height", "width")
+
+
+def _shrunk(image: np.ndarray) -> np.ndarray:
+    rows = sum(image[:, offset::_SHRINK] for offset in range(_SHRINK))
+    return sum(rows[:, :, offset::_SHRINK] for offset in range(_SHRINK))
+
+
 def _box_sum(planes: np.ndarray, radius: int) -> np.ndarray:
     places = np.arange(planes.shape[-1])
     band = (np.abs(places[:, None] - places) <= radius).astype(np.float32)

@@ -14,18 +14,24 @@ _SAMPLES_PER_SPAN = 2000
 
 
 def sliding_windows(
-    samples: DataFrame, keys: Sequence[str], values: Mapping[str, Column], length: int, shift: int
+    samples: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    length: int,
+    shift: int,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Return keys, ``win_id`` and one array of ``length`` entries per name in ``values``.
 
     ``samples`` are numbered per key by a ``seq`` without gaps. Window ``win_id`` starts at ``seq``
     ``win_id * shift``, and partial windows are dropped. Samples are gathered in spans of several
     windows, which are then sliced, so overlapping windows do not multiply the shuffle.
+    With ``in_ranges`` that same shuffle gives each partition one range of keys and windows.
     """
     if length < 1 or shift < 1:
         raise ValueError(f"window length and shift must be positive, not {length} and {shift}")
     per_span = max(1, _SAMPLES_PER_SPAN // shift)
-    spans = collect_spans(samples, keys, values, (per_span - 1) * shift + length, per_span * shift)
+    spans = _collect_spans(samples, keys, values, (per_span - 1) * shift + length, per_span * shift, in_ranges)
     places = F.sequence(F.lit(0), window_count(F.col("n_samples"), length, shift).cast("int") - 1)
     return (
         spans.where(F.col("n_samples") >= length)
@@ -38,8 +44,8 @@ def sliding_windows(
     )
 
 
-def collect_spans(
-    samples: DataFrame, keys: Sequence[str], values: Mapping[str, Column], length: int, shift: int
+def _collect_spans(
+    samples: DataFrame, keys: Sequence[str], values: Mapping[str, Column], length: int, shift: int, in_ranges: bool
 ) -> DataFrame:
     """Gather up to ``length`` samples from every multiple of ``shift``, partial spans included.
 
@@ -48,11 +54,12 @@ def collect_spans(
     seq = F.col("seq")
     first = F.when(seq < length, 0).otherwise(whole_div(seq - length, shift) + 1)
     last = whole_div(seq, shift)
-    step = F.struct(seq, *[value.alias(name) for name, value in values.items()])
+    step = F.struct(seq, *[value.alias(name) for name, value in values.items()]).alias("_step")
+    copies = samples.select(*keys, F.explode(F.when(first <= last, F.sequence(first, last))).alias("span"), step)
     return (
-        samples.withColumn("span", F.explode(F.when(first <= last, F.sequence(first, last))))
+        (copies.repartitionByRange(*keys, "span") if in_ranges else copies)
         .groupBy(*keys, "span")
-        .agg(F.sort_array(F.collect_list(step)).alias("_steps"))
+        .agg(F.sort_array(F.collect_list("_step")).alias("_steps"))
         .select(
             *keys,
             "span",

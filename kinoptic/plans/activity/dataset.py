@@ -51,6 +51,8 @@ class Recordings:
     ``blocks`` is set by :meth:`indexed`.
     """
 
+    TABLES = ("sensor_samples", "activity_intervals")
+
     readings: DataFrame
     intervals: DataFrame
     keys: tuple[str, ...] = RECORDING
@@ -90,10 +92,13 @@ class Recordings:
         channels = alignment.CHANNELS
         return label_samples(self.samples(), self.intervals, self.keys, standardize=channels, blocks=self.blocks)
 
-    def windows(self, spec: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
-        """Return keys, ``win_id``, ``split``, normalised ``features`` and per-timestep ``labels``."""
+    def windows(self, spec: WindowSpec = DEFAULT_WINDOWS, in_ranges: bool = False) -> DataFrame:
+        """Return keys, ``win_id``, ``split``, normalised ``features`` and per-timestep ``labels``.
+
+        ``in_ranges`` keeps neighbouring recordings in one partition, as windows that are to be stored should be.
+        """
         values = {"features": alignment.pack_features(), "labels": F.col("label")}
-        windows = sliding_windows(self.normalised(), self.keys, values, spec.length, spec.shift)
+        windows = sliding_windows(self.normalised(), self.keys, values, spec.length, spec.shift, in_ranges)
         return windows.select(*self.keys, "win_id", spec.split().alias("split"), *values)
 
 

@@ -9,11 +9,13 @@ from kinoptic.plans.catalog.images import (
     preprocess_images,
 )
 from kinoptic.plans.catalog.scoring import extract_features, fundus_explain_checkpoint, score_examples
+from kinoptic.plans.catalog.training import catalog_train_evaluate
 
 __all__ = [
     "activation_heatmaps",
     "augment_images",
     "augmentation_variants",
+    "catalog_train_evaluate",
     "extract_features",
     "first_examples",
     "fundus_explain_checkpoint",

@@ -22,11 +22,10 @@ from kinoptic.models.training import Recipe
 from kinoptic.operators import sampling
 from kinoptic.plans.fundus.training import L2_LAMBDA
 from kinoptic.plans.outputs import new_output
-from kinoptic.plans.runs import small_table
 from kinoptic.session import checkpoint, fresh_folder
 from kinoptic.sources.parquet import write_and_read
 from kinoptic.sources.storage import write_json
-from kinoptic.sources.tables import read_table
+from kinoptic.sources.tables import read_table, small_table
 
 N_FEATURES = 32
 PENALTY_GRID = tuple(step / 1000 for step in range(1, 11))

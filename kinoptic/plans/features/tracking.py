@@ -20,9 +20,8 @@ from kinoptic.plans.evaluation import evaluation_report, interval_metrics
 from kinoptic.plans.features.fitting import N_FEATURES, usable_examples
 from kinoptic.plans.fundus.dataset import SEED
 from kinoptic.plans.outputs import new_output
-from kinoptic.plans.runs import small_table
 from kinoptic.session import checkpoint, concurrently, fresh_folder
-from kinoptic.sources.tables import SCHEMAS, read_table, write_tables
+from kinoptic.sources.tables import SCHEMAS, read_table, small_table, write_tables
 
 _RUN_TABLES = ("train_runs", "train_steps", "image_scores")
 

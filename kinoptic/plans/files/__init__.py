@@ -2,6 +2,7 @@
 
 from kinoptic.plans.files.imports import import_clinics, import_studies
 from kinoptic.plans.files.scans import (
+    load_labelled_recordings,
     name_classes,
     preprocess_jpeg_transfer,
     scan_class_names,
@@ -15,6 +16,7 @@ from kinoptic.plans.files.scans import (
 __all__ = [
     "import_clinics",
     "import_studies",
+    "load_labelled_recordings",
     "name_classes",
     "preprocess_jpeg_transfer",
     "scan_class_names",

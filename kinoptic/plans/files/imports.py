@@ -15,7 +15,7 @@ from kinoptic.plans.activity.dataset import DEFAULT_WINDOWS
 from kinoptic.plans.outputs import new_output
 from kinoptic.session import checkpoint
 from kinoptic.sources import manifests, photos, studies
-from kinoptic.sources.raw_files import matching, read_raw_files
+from kinoptic.sources.raw_files import matching, open_raw_files
 from kinoptic.sources.tables import read_table, table_path, write_tables
 
 # Ids in the files are below a billion. Whole cycles are added, so an experiment keeps its split.
@@ -28,15 +28,15 @@ def import_studies(spark: SparkSession, data_dir: str, *, output_dir: str | None
     Each study numbers its own experiments and users, so all but the first, by name, have their ids
     shifted. Returns every imported recording with its ``study`` and its number of readings.
     """
-    files = read_raw_files(spark, data_dir)
-    offsets = _id_offsets(matching(files, "([^/]+)/RawData/[^/]+", "study"), "study")
+    files = open_raw_files(spark, data_dir, studies.DATA_GLOB)
+    offsets = _id_offsets(matching(files.table(), "([^/]+)/RawData/[^/]+", "study"), "study")
     n_studies = offsets.count()
 
     def shifted(rows: DataFrame, line: str, *ids: str) -> DataFrame:
         rows = lookup_join(rows, offsets, ["study"], spread_by=[line], n_lookup_rows=n_studies)
         return rows.withColumns({name: F.col(name) + F.col("offset") for name in ids}).drop("position", "offset")
 
-    readings = studies.parse_recordings(files.withColumnRenamed("modified_at", "uploaded_at"), "uploaded_at")
+    readings = studies.parse_recordings(files, "modified_at").withColumnRenamed("modified_at", "uploaded_at")
     intervals = studies.parse_intervals(files).where("well_formed").withColumn("act_id", F.col("label") + 1)
     with new_output(spark, output_dir, "imported-studies") as output:
         write_tables(
@@ -55,10 +55,10 @@ def import_clinics(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     Clinics follow each other by name, so the validation tail holds out whole clinics. Photo names
     recur across clinics and get a prefix. Returns the central list, with the clinic as ``remark``.
-    Rows without a name cannot enter that list, and are reported in ``skipped``.
+    Rows without a name cannot enter that list, and are reported in ``skipped``. Photos are bucketed by path.
     """
-    files = read_raw_files(spark, data_dir)
-    offsets = _id_offsets(matching(files, manifests.MANIFEST_FILE, "clinic"), "clinic")
+    files, stored = open_raw_files(spark, data_dir, manifests.MANIFEST_GLOB), photos.open_photos(spark, data_dir)
+    offsets = _id_offsets(matching(files.table(), manifests.MANIFEST_FILE, "clinic"), "clinic")
     n_clinics = offsets.count()
 
     def renamed(rows: DataFrame, line: str) -> DataFrame:
@@ -71,11 +71,12 @@ def import_clinics(spark: SparkSession, data_dir: str, *, output_dir: str | None
     listed = renamed(rows.where("image_name is not null"), "row_ord").select(
         row_ord.alias("row_ord"), "folder", "image_name", "grade", F.col("clinic").alias("remark")
     )
-    moved = renamed(matching(files, photos.PHOTO_FILE, "clinic", "folder", "image_name"), "path").select(
+    moved = renamed(matching(stored.table(), photos.PHOTO_FILE, "clinic", "folder", "image_name"), "path").select(
         photos.photo_path(F.lit(photos.CENTRAL), "folder", "image_name").alias("path"), "modified_at", "content"
     )
     with new_output(spark, output_dir, "imported-clinics") as output:
-        write_tables(output, fundus_grades=listed, raw_files=moved)
+        write_tables(output, fundus_grades=listed)
+        photos.write_photo_store(moved, output)
         rows.where("image_name is null").withColumn("problem", F.lit("no_name")).write.parquet(f"{output}/skipped")
     return read_table(spark, output, "fundus_grades")
 

@@ -50,6 +50,28 @@ NAMED_INTERVALS = f"""
 SELECT study, seg_ord, label, act_name
 FROM ({INTERVAL_LINES}) LEFT JOIN ({CLASS_NAMES}) USING (study, label) WHERE well_formed"""
 
+SENSOR_FILE_ACCOUNTS = rf"""
+WITH named AS (
+    SELECT DISTINCT study, exp_id, user_id, unnest(['acc', 'gyro']) AS sensor, true AS is_named
+    FROM ({INTERVAL_LINES}) WHERE well_formed),
+present AS (
+    SELECT split_part(path, '/', 1) AS study, regexp_extract(path, 'exp(\d+)_user\d+\.txt$', 1)::BIGINT AS exp_id,
+           regexp_extract(path, '(\d+)\.txt$', 1)::BIGINT AS user_id,
+           split_part(split_part(path, '/', 3), '_', 1) AS sensor, true AS is_present
+    FROM raw_files WHERE regexp_full_match(path, '[^/]+/RawData/(acc|gyro)_exp{_ID}_user{_ID}[.]txt')),
+figures AS (
+    SELECT study, exp_id, user_id, sensor, count(*) AS n_lines,
+           count(*) FILTER (x IS NULL OR y IS NULL OR z IS NULL) AS n_incomplete,
+           sum(coalesce(abs(x), 0) + coalesce(abs(y), 0) + coalesce(abs(z), 0)) AS abs_sum
+    FROM ({SENSOR_LINES}) GROUP BY ALL)
+SELECT study, exp_id, user_id, sensor,
+       CASE WHEN is_named AND is_present THEN 'loaded' WHEN is_named THEN 'missing' ELSE 'skipped' END AS status,
+       CASE WHEN status = 'loaded' THEN coalesce(n_lines, 0) END AS n_lines,
+       CASE WHEN status = 'loaded' THEN coalesce(n_incomplete, 0) END AS n_incomplete,
+       CASE WHEN status = 'loaded' THEN coalesce(abs_sum, 0) END AS abs_sum
+FROM named FULL JOIN present USING (study, exp_id, user_id, sensor)
+LEFT JOIN figures USING (study, exp_id, user_id, sensor)"""
+
 STUDY_WINDOWS = study_windows(SENSOR_LINES, INTERVAL_LINES)
 
 _WITHOUT_MARK = r"regexp_replace(decode(content), '^\x{FEFF}', '')"

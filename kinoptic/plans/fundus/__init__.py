@@ -1,5 +1,6 @@
 """Jobs that grade photos of the back of the eye."""
 
+from kinoptic.plans.fundus.feed import fundus_serve_batches, fundus_training_feed
 from kinoptic.plans.fundus.lists import (
     binarize_label,
     class_distribution,
@@ -13,7 +14,7 @@ from kinoptic.plans.fundus.preparation import (
     attach_images,
     fundus_prepare_examples,
     fundus_prepare_from_files,
-    fundus_training_feed,
+    fundus_store_photos,
 )
 from kinoptic.plans.fundus.scoring import fundus_evaluate_checkpoint, fundus_explain_photos
 from kinoptic.plans.fundus.training import (
@@ -21,6 +22,7 @@ from kinoptic.plans.fundus.training import (
     fundus_train_grades,
     fundus_train_referable,
     fundus_train_regression,
+    fundus_transfer_grading,
     fundus_transfer_learning,
     train_image_network,
 )
@@ -37,10 +39,13 @@ __all__ = [
     "fundus_parameter_sweep",
     "fundus_prepare_examples",
     "fundus_prepare_from_files",
+    "fundus_serve_batches",
+    "fundus_store_photos",
     "fundus_train_grades",
     "fundus_train_referable",
     "fundus_train_regression",
     "fundus_training_feed",
+    "fundus_transfer_grading",
     "fundus_transfer_learning",
     "missing_image_report",
     "split_by_position",

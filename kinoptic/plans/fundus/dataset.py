@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from kinoptic.functions.labels import binarize_label, is_grade
 from kinoptic.operators.datasets import SPLITS, split_by_position
 from kinoptic.operators.joins import fan_out_join, salted_join
 from kinoptic.session import BROADCAST_ROWS, checkpoint, within_limit
-from kinoptic.sources.parquet import write_and_read, write_together
-from kinoptic.sources.photos import CENTRAL, decode_photos, photo_path
-from kinoptic.sources.raw_files import read_raw_files
-from kinoptic.sources.tables import read_table
+from kinoptic.sources.buckets import buckets_of, read_bucketed, write_bucketed
+from kinoptic.sources.parquet import write_together
+from kinoptic.sources.photos import CENTRAL, decode_photos, open_photos, photo_path, photos_key
+from kinoptic.sources.storage import write_once
+from kinoptic.sources.tables import fingerprint, read_table, table_path
 
 VAL_FRACTION = 0.142857
 SEED = 2023
@@ -47,7 +49,8 @@ def central_list(spark: SparkSession, data_dir: str, val_fraction: float = VAL_F
 
 def central_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return ``path`` and ``content`` of everything in the central photo folder."""
-    return read_raw_files(spark, data_dir, CENTRAL_PHOTOS).select("path", "content")
+    files = open_photos(spark, data_dir, CENTRAL).table()
+    return files.where(F.col("path").startswith(CENTRAL_PHOTOS)).select("path", "content")
 
 
 def attach_files(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -74,17 +77,22 @@ def encode_examples(
     ``encode`` replaces the pixels by what a model needs. Writes ``photos`` (``path`` and the encoded
     columns), ``examples`` (the usable list rows) and ``skipped`` (the others, with their
     ``problem``). The two usable parts stay apart, so a photo listed many times is stored once.
+    Photos from a bucketed store keep their buckets.
     """
     rows = central_list(spark, data_dir).where(F.col("split").isin(*splits))
     folders = "|".join(sorted({"test" if split == "test" else "train" for split in splits}))
     files = central_files(spark, data_dir).where(F.col("path").rlike(f"^{CENTRAL_PHOTOS}({folders})/"))
-    # With a list too long to broadcast, decoding unlisted photos costs less than shuffling all to find them.
+    buckets = buckets_of(spark, table_path(data_dir, "raw_files"))
+    # With a long list and no buckets, decoding unlisted photos costs less than shuffling all to find them.
     if within_limit(spark, BROADCAST_ROWS, rows.count()):
         listed = F.broadcast(rows.select(F.xxhash64("path").alias("listed")))
         files = files.join(listed, F.xxhash64("path") == F.col("listed"), "left_semi")
+    elif buckets:
+        files = files.join(rows.select("path").distinct(), "path", "left_semi")
     decoded = decode_photos(files.where(F.col("path").endswith(".jpg")))
-    photos = write_and_read(encode(decoded.withColumn("decoded", F.col("height").isNotNull())), f"{output}/photos")
-    judged = with_problems(rows, photos)
+    encoded = encode(decoded.withColumn("decoded", F.col("height").isNotNull()))
+    write_bucketed(encoded, f"{output}/photos", buckets)
+    judged = with_problems(rows, read_bucketed(spark, f"{output}/photos", encoded.schema))
     write_together(output, examples=judged.where("problem is null"), skipped=judged.where("problem is not null"))
 
 
@@ -96,10 +104,24 @@ def with_problems(rows: DataFrame, photos: DataFrame) -> DataFrame:
 
 def read_encoded(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """Return the ``examples`` and the decodable ``photos`` that :func:`encode_examples` stored."""
-    photos = spark.read.parquet(f"{output}/photos").where("decoded").drop("decoded")
+    photos = read_bucketed(spark, f"{output}/photos").where("decoded").drop("decoded")
     return spark.read.schema(_EXAMPLE_SCHEMA).parquet(f"{output}/examples"), photos
 
 
-def with_photos(rows: DataFrame, photos: DataFrame) -> DataFrame:
-    """Join per-photo columns to the list rows that name the photo. Photos move only if the list is long."""
-    return fan_out_join(rows, photos, ["path"], spread_by=["row_ord"])
+def prepared_once(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    encode: Callable[[DataFrame], DataFrame],
+    splits: Sequence[str] = SPLITS,
+) -> tuple[DataFrame, DataFrame]:
+    """Return :func:`read_encoded`, first encoding the photos unless ``folder`` has them for the present input."""
+    made_from = {"encode": encode.__name__, "splits": splits, "photos": photos_key(spark, data_dir, CENTRAL)}
+    key = fingerprint(spark, [table_path(data_dir, "fundus_grades")], made_from)
+    store = partial(encode_examples, spark, data_dir, encode, splits=splits)
+    return read_encoded(spark, write_once(spark, f"{folder}/prepared/{key}", store))
+
+
+def with_photos(rows: DataFrame, photos: DataFrame, spread_by: Sequence[str] = ("row_ord",)) -> DataFrame:
+    """Join per-photo columns to the list rows that name the photo. Only a long list moves unbucketed photos."""
+    return fan_out_join(rows, photos, ["path"], spread_by=spread_by)

@@ -1,22 +1,20 @@
-"""From photo lists and files to stored examples and the training feed."""
+"""From photo lists and files to stored examples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoptic.functions.draws import Draws
 from kinoptic.functions.labels import is_grade
-from kinoptic.operators import augmentation, images
-from kinoptic.operators.sampling import repeat_epochs
 from kinoptic.plans.fundus import dataset
 from kinoptic.plans.outputs import new_output
 from kinoptic.session import checkpoint, concurrently
 from kinoptic.sources import manifests
-from kinoptic.sources.parquet import read_examples, write_and_read, write_examples
-from kinoptic.sources.photos import CENTRAL, content_summary, photo_path
-from kinoptic.sources.raw_files import read_raw_files
-from kinoptic.sources.tables import read_table
+from kinoptic.sources.parquet import read_examples, write_examples
+from kinoptic.sources.photos import CENTRAL, content_summary, open_photos, photo_path, write_photo_store
+from kinoptic.sources.raw_files import open_raw_files
+from kinoptic.sources.storage import exists
+from kinoptic.sources.tables import read_table, table_path, write_tables
 
 EXAMPLE_SCHEMA = "row_ord bigint, split string, image_name string, grade int, label int, content binary"
 CLINIC_EXAMPLE_SCHEMA = f"clinic string, folder string, {EXAMPLE_SCHEMA}"
@@ -30,6 +28,20 @@ def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.attach_files(rows, files).select("row_ord", "path", "grade", "n_bytes", "sha256", "problem")
 
 
+def fundus_store_photos(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Pack the central photos into a store bucketed by path, and match every list row with its stored photo.
+
+    The output is a data folder, with the lists and any saved networks beside the store. Given it as ``data_dir``,
+    the photo jobs join lists of any length to the photos without moving them. Returns :func:`attach_images`.
+    """
+    files = open_photos(spark, data_dir, CENTRAL).table().where(F.col("path").startswith(dataset.CENTRAL_PHOTOS))
+    beside = ["fundus_grades"] + ["model_weights"] * exists(spark, table_path(data_dir, "model_weights"))
+    with new_output(spark, output_dir, "photo-store") as output:
+        write_photo_store(files, output)
+        write_tables(output, **{name: read_table(spark, data_dir, name) for name in beside})
+    return attach_images(spark, output)
+
+
 def fundus_prepare_examples(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, val_fraction: float = dataset.VAL_FRACTION
 ) -> DataFrame:
@@ -46,40 +58,15 @@ def fundus_prepare_from_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, val_fraction: float = dataset.VAL_FRACTION
 ) -> DataFrame:
     """Like :func:`fundus_prepare_examples`, but from a folder tree of clinics, each split alone."""
-    files = read_raw_files(spark, data_dir)
+    files = open_raw_files(spark, data_dir, manifests.MANIFEST_GLOB)
     listed = checkpoint(manifests.parse_manifests(files))
     rows = checkpoint(dataset.split_list(listed, F.col("clinic"), val_fraction, ["clinic"]))
-    photos = files.where(F.col("path").endswith(".jpg")).select("path", "content")
+    photos = open_photos(spark, data_dir).table().where(F.col("path").endswith(".jpg")).select("path", "content")
     with new_output(spark, output_dir, "clinic-examples") as output:
         manifests.unreadable_manifests(files).write.parquet(f"{output}/unreadable_lists")
         return _store_examples(rows, photos, CLINIC_EXAMPLE_SCHEMA, output)
 
 
-def fundus_training_feed(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    epochs: int = 2,
-    batch_size: int = 32,
-    seed: int = dataset.SEED,
-) -> DataFrame:
-    """Deliver the training photos, freshly augmented, shuffled and batched in every epoch.
-
-    Each photo is decoded and resized once and stored; the schedule is laid out on ids and only
-    then joined to the pixels. ``feed`` holds each augmented ``tensor``, as little-endian 32-bit floats,
-    with its label, step and position. The returned rows give its mean before and after augmenting.
-    """
-    with new_output(spark, output_dir, "training-feed") as output:
-        dataset.encode_examples(spark, data_dir, images.resize_images, output, splits=["train"])
-        examples, photos = dataset.read_encoded(spark, output)
-        steps = repeat_epochs(examples.select("row_ord", "label", "path"), "row_ord", seed, batch_size, epochs=epochs)
-        feed = dataset.with_photos(checkpoint(steps), photos)
-        augmented = augmentation.augment_images(feed, Draws(seed, "epoch", "row_ord"), as_bytes=True)
-        columns = ["epoch", "row_ord", "label", "position", "step", "plain_mean", "augmented_mean"]
-        return write_and_read(augmented.select(*columns, "tensor"), f"{output}/feed").drop("tensor")
-
-
 def _store_examples(rows: DataFrame, files: DataFrame, schema: str, output: str) -> DataFrame:
     """Write the examples and the skipped rows; return the stored examples with their checksums."""
 

@@ -27,11 +27,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The row counts up to which a narrow table may be broadcast, and may be sorted by a single task.
-# Session settings of these names override them.
+# The row counts up to which a narrow table may be broadcast, and may be sorted by a single task, and the size up
+# to which one task reads a text file whole. Session settings of these names override them.
 BROADCAST_ROWS = "spark.kinoptic.broadcastRows"
 SINGLE_TASK_ROWS = "spark.kinoptic.singleTaskRows"
-_DEFAULT_LIMITS = {BROADCAST_ROWS: 500_000, SINGLE_TASK_ROWS: 32_768}
+WHOLE_FILE_BYTES = "spark.kinoptic.wholeFileBytes"
+_DEFAULT_LIMITS = {BROADCAST_ROWS: 500_000, SINGLE_TASK_ROWS: 32_768, WHOLE_FILE_BYTES: 8 << 20}
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,9 +89,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def limit_of(spark: SparkSession, setting: str) -> int:
+    """Return the value of :data:`BROADCAST_ROWS`, :data:`SINGLE_TASK_ROWS` or :data:`WHOLE_FILE_BYTES`."""
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 def within_limit(spark: SparkSession, setting: str, n_rows: int) -> bool:
     """Tell whether ``n_rows`` is within :data:`BROADCAST_ROWS` or :data:`SINGLE_TASK_ROWS`."""
-    return n_rows <= int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+    return n_rows <= limit_of(spark, setting)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

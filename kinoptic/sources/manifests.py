@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.functions import text
-from kinoptic.functions.values import computed_once
-from kinoptic.sources.raw_files import matching, numbered_lines
+from kinoptic.sources.lines import csv_lines, numbered_lines
+from kinoptic.sources.raw_files import RawFiles
 
 # The layout of a clinic's lists, and the two columns that are read from them.
 MANIFEST_FILE = r"([^/]+)/labels/(train|test)\.csv"
+MANIFEST_GLOB = "*/labels"
 NAME_COLUMN = "Image name"
 GRADE_COLUMN = "Retinopathy grade"
 
 
-def parse_manifests(files: DataFrame) -> DataFrame:
+def parse_manifests(files: RawFiles) -> DataFrame:
     """Return ``clinic``, ``folder``, ``row_ord``, ``image_name`` and ``grade`` per data line.
 
     Every file has its own column order, which Spark's CSV reader cannot follow, so the two columns
@@ -23,33 +24,32 @@ def parse_manifests(files: DataFrame) -> DataFrame:
     """
     kept = ("clinic", "folder", "name_at", "grade_at")
     usable = _with_header(files).where("name_at > 0 and grade_at > 0")
-    rows = numbered_lines(usable, F.slice("lines", 2, F.size("lines")), *kept)
+    rows = numbered_lines(usable, *kept).where("line_no > 0")
     return rows.withColumn("fields", text.csv_fields(F.col("line"))).select(
         "clinic",
         "folder",
-        F.col("line_no").alias("row_ord"),
+        (F.col("line_no") - 1).alias("row_ord"),
         F.nullif(F.try_element_at("fields", "name_at"), F.lit("")).alias("image_name"),
         text.signed_number(F.try_element_at("fields", "grade_at")).alias("grade"),
     )
 
 
-def unreadable_manifests(files: DataFrame) -> DataFrame:
+def unreadable_manifests(files: RawFiles) -> DataFrame:
     """Return the ``path`` and ``missing_columns`` of the lists that give no rows for lack of one."""
     missing = F.array(F.when(F.expr("name_at = 0"), NAME_COLUMN), F.when(F.expr("grade_at = 0"), GRADE_COLUMN))
     return (
         _with_header(files)
         .where("name_at = 0 or grade_at = 0")
         .select("path", F.array_compact(missing).alias("missing_columns"))
+        .distinct()
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Add the non-empty ``lines`` and the 1-based place of each needed column, 0 if it is absent."""
-    content = F.regexp_replace(text.utf8_text(F.col("content")), "^\N{BYTE ORDER MARK}", "")
-    header = text.csv_fields(F.coalesce(F.get("lines", 0), F.lit("")))
+def _with_header(files: RawFiles) -> DataFrame:
+    """Return pieces of lines with the 1-based place of each needed column in their file, 0 if it is absent."""
+    header = text.csv_fields(F.coalesce("first_line", F.lit("")))
     return (
-        matching(files, MANIFEST_FILE, "clinic", "folder")
-        .withColumn("lines", computed_once(F.array_remove(text.lines_of(content), "")))
+        files.pieces(csv_lines, MANIFEST_FILE, "clinic", "folder")
         .withColumn("name_at", F.array_position(header, NAME_COLUMN).cast("int"))
         .withColumn("grade_at", F.array_position(header, GRADE_COLUMN).cast("int"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,18 @@ from pyspark.sql.types import StructType
 from kinoptic.session import concurrently
 
 # A task holds a whole row group of images or windows in memory, both to write and to read it.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 8}
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
-def write_examples(examples: DataFrame, path: str) -> None:
-    """Write ``examples`` to a new folder, with one subfolder per value of ``split``."""
-    examples.write.options(**_SMALL_ROW_GROUPS).partitionBy("split").parquet(path)
+def write_examples(examples: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+    """Write ``examples`` to a new folder, with one subfolder per value of ``split``.
+
+    Each file is sorted by ``order_by``, so a filter on these columns skips row groups by their least and
+    greatest values. If the partitions are ranges of the same columns, it skips all other files too.
+    """
+    if order_by:
+        examples = examples.sortWithinPartitions("split", *order_by)
+    examples.write.options(**SMALL_ROW_GROUPS).partitionBy("split").parquet(path)
 
 
 def read_examples(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -30,7 +37,7 @@ def read_examples(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return the written table."""
-    df.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    df.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

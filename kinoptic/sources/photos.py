@@ -1,4 +1,4 @@
-"""Photo files, and decoding them in the JVM.
+"""Photo files: opening them, storing them by path, and decoding them in the JVM.
 
 Spark's image source decodes files but not a binary column. A small Java UDF therefore calls the
 same JDK decoder on the column.
@@ -6,13 +6,16 @@ same JDK decoder on the column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoptic.functions.values import computed_once
+from kinoptic.session import task_slots
+from kinoptic.sources.buckets import MOST_BUCKETS, Buckets, write_bucketed
 from kinoptic.sources.java_functions import call_java
-from kinoptic.sources.raw_files import matching
-from kinoptic.tasks import spread
+from kinoptic.sources.raw_files import FolderTree, RawFiles, matching, open_raw_files
+from kinoptic.sources.tables import fingerprint, table_path
+from kinoptic.tasks import BYTES_PER_TASK, input_bytes, spread
 
 # The layout of a source's photo folder, and the source whose photos the table fundus_grades lists.
 PHOTO_FILE = r"([^/]+)/images/([^/]+)/([^/]+)\.jpg"
@@ -20,6 +23,26 @@ CENTRAL = "central"
 IMAGE_SCHEMA = "height int, width int, channels int, pixels binary"
 
 
+def open_photos(spark: SparkSession, data_dir: str, source: str = "*") -> RawFiles:
+    """Open the files of a data folder. Of a tree, only the photo folders of ``source`` are listed."""
+    return open_raw_files(spark, data_dir, f"{source}/images/*", hidden=f"{source}/images/*/[._]*.jpg")
+
+
+def photos_key(spark: SparkSession, data_dir: str, source: str) -> str:
+    """Return a key that changes with the photos of ``source``, without reading them."""
+    files = open_photos(spark, data_dir, source)
+    return files.key() if isinstance(files, FolderTree) else fingerprint(spark, [table_path(data_dir, "raw_files")], {})
+
+
+def write_photo_store(files: DataFrame, data_dir: str) -> None:
+    """Write ``files`` as the table ``raw_files`` of a data folder, bucketed by path.
+
+    This is the only time that the photos are shuffled. A list of any length is then sent to their buckets.
+    """
+    n_buckets = max(task_slots(files.sparkSession), min(input_bytes(files) // BYTES_PER_TASK, MOST_BUCKETS))
+    write_bucketed(files.repartition(n_buckets, "path"), table_path(data_dir, "raw_files"), Buckets("path", n_buckets))
+
+
 def photo_path(source: Column, folder: Column | str, image_name: Column | str) -> Column:
     """The path at which a listed photo is expected."""
     return F.concat(source, F.lit("/images/"), folder, F.lit("/"), image_name, F.lit(".jpg"))

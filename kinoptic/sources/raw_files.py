@@ -1,113 +1,171 @@
-"""A data folder as a table of files: ``path`` (relative), ``modified_at`` and ``content``."""
+"""The raw files of a data folder, which is a folder tree or holds one packed into ``raw_files.parquet``.
+
+Both give a table of ``path`` (relative), ``modified_at`` and ``content``, and the lines of their text files. A tree
+is read by Spark's own file sources. Its ``path`` comes from the listing, so any filter on it prunes files unopened.
+"""
 
 from __future__ import annotations
 
 import re
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoptic.functions import text
-from kinoptic.session import checkpoint, shuffle_width, task_slots
-from kinoptic.sources.java_functions import call_java
-from kinoptic.sources.storage import exists, qualified
-from kinoptic.sources.tables import SCHEMAS, content_key, fingerprint, key_of, read_table, table_path
-from kinoptic.tasks import BYTES_PER_TASK, spread
+from kinoptic.operators.joins import lookup_join
+from kinoptic.session import WHOLE_FILE_BYTES, limit_of, shuffle_width
+from kinoptic.sources.buckets import read_bucketed
+from kinoptic.sources.lines import LineRule, split_file_pieces, whole_file_pieces
+from kinoptic.sources.storage import exists, glob_files, matches_any, qualified
+from kinoptic.sources.tables import SCHEMAS, content_key, key_of, small_table, table_path
+from kinoptic.tasks import map_batches
 
-_LINES_PER_CHUNK = 4096
-_ENTRIES = "array<struct<name: string, is_folder: boolean, length: bigint, modified_millis: bigint>>"
+# Listings write one slash or three after the scheme.
+_SCHEME = "^[^:/]+:/+"
+_HIDDEN_FILES_PER_BATCH = 16
 
 
-def read_raw_files(spark: SparkSession, data_dir: str, below: str = "") -> DataFrame:
-    """Open the files of ``data_dir``, which is a folder tree or holds one packed into ``raw_files.parquet``.
+@dataclass(frozen=True)
+class PackedFiles:
+    """Files that are the rows of a table, static or streaming."""
 
-    ``below`` narrows them to one folder, given with its closing slash.
-    """
-    if exists(spark, table_path(data_dir, "raw_files")):
-        files = read_table(spark, data_dir, "raw_files")
-        return files.where(F.col("path").startswith(below)) if below else files
-    if below and not exists(spark, f"{data_dir}/{below}"):
-        return spark.createDataFrame([], SCHEMAS["raw_files"])
-    return read_folder_tree(spark, data_dir, below)
+    rows: DataFrame
+
+    def table(self) -> DataFrame:
+        """Return one row per file."""
+        return self.rows
 
+    def only(self, paths: DataFrame) -> PackedFiles:
+        """Keep the files whose ``path`` is among the distinct ``paths``."""
+        return PackedFiles(lookup_join(self.rows, paths, ["path"], spread_by=["path"]))
 
-def raw_files_key(spark: SparkSession, data_dir: str, below: str) -> str:
-    """Return a key that changes with the files that :func:`read_raw_files` opens, without reading them."""
-    if exists(spark, table_path(data_dir, "raw_files")):
-        return fingerprint(spark, [table_path(data_dir, "raw_files")], {})
-    return key_of(exists(spark, f"{data_dir}/{below}") and content_key(list_files(spark, data_dir, below)))
+    def pieces(self, rule: LineRule, pattern: str, *parts: str) -> DataFrame:
+        """Return the files that match ``pattern``, whose groups are named ``parts``, as pieces of lines."""
+        return matching(whole_file_pieces(self.rows, rule), pattern, *parts)
 
 
-def read_folder_tree(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """Return one row per file, also for those that Spark's file source skips as empty or hidden.
+@dataclass(frozen=True)
+class FolderTree:
+    """The files at or below the ``globs``, which are relative to ``root`` and must each match something.
 
-    ``content`` is computed from ``path``, so only files that pass a job's filters on the path are opened,
-    and none if it does not use their bytes.
+    ``hidden`` is a further glob, for wanted files whose names begin with a dot or an underscore.
     """
-    files = list_files(spark, root, below)
-    n_tasks = max(task_slots(spark), (files.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK)
-    content = call_java(spark, "ReadFile", "binary", _absolute(spark, root))
-    dealt = checkpoint(files.repartition(n_tasks, "path"))
-    return dealt.select("path", F.timestamp_millis("modified_millis").alias("modified_at"), content.alias("content"))
-
-
-def list_files(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """Return ``path``, ``length`` and ``modified_millis`` of all files. Tasks list the tree level by level."""
-    folders, n_folders, levels = spark.range(0, 1, 1, 1).select(F.lit(below).alias("path")), 1, []
-    while n_folders:
-        listing = F.inline(call_java(spark, "ListFolder", _ENTRIES, _absolute(spark, root)))
-        entries = folders.repartition(min(n_folders, shuffle_width(spark)), "path").select("path", listing)
-        entries = checkpoint(entries.withColumn("path", F.concat("path", "name")))
-        levels.append(entries.where("not is_folder").select("path", "length", "modified_millis"))
-        folders = entries.where("is_folder").select(F.concat("path", F.lit("/")).alias("path"))
-        n_folders = folders.count()
-    return reduce(DataFrame.union, levels)
+
+    spark: SparkSession
+    root: str
+    globs: Sequence[str]
+    hidden: str | None = None
+
+    def table(self) -> DataFrame:
+        """Return one row per file, also for those that Spark's file sources pass over as empty or hidden."""
+        return self._completed(self._files)
+
+    def only(self, paths: DataFrame) -> FolderTree:
+        """Keep the files whose ``path`` is among the distinct ``paths``. The others are never opened.
+
+        The kept paths take the place of the listing that Spark holds for any file source, and are never more.
+        """
+        present = self.table().select("path").join(paths, "path", "left_semi")
+        return replace(self, globs=sorted(_escaped(row.path) for row in present.collect()), hidden=None)
+
+    def pieces(self, rule: LineRule, pattern: str, *parts: str) -> DataFrame:
+        """Like :meth:`PackedFiles.pieces`. A file of more than :data:`WHOLE_FILE_BYTES` is read by several tasks."""
+        path = _path_in(self.spark, self.root)
+        is_large = path.rlike(_whole(pattern)) & (F.col("_metadata.file_size") > limit_of(self.spark, WHOLE_FILE_BYTES))
+        pieces = whole_file_pieces(self._completed(self._files.where(~is_large)), rule)
+        if not self._files.where(is_large).select("path").isEmpty():
+            pieces = pieces.union(split_file_pieces(self._scan("text", lineSep="\n").where(is_large), path, rule))
+        return matching(pieces, pattern, *parts)
+
+    def key(self) -> str:
+        """Return a key that changes with the path, size or modification time of any file."""
+        others = sorted((file["path"], str(file["modified_at"])) for file in self._passed_over)
+        return key_of(content_key(self._files.select("path", "length", "modificationTime")), others)
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self._scan("binaryFile")
+
+    @cached_property
+    def _passed_over(self) -> list[dict]:
+        """The empty files, which Spark lists but does not scan, and the hidden ones, which it does not list."""
+        listed = [{"path": self._relative(uri)} for uri in self._files.inputFiles()]
+        scanned = as_raw_files(self._files, self.root).select("path")
+        empty = small_table(self.spark, listed, "path string").join(scanned, "path", "left_anti").collect()
+        return [
+            {"path": self._relative(uri), "modified_at": modified_at, "uri": uri if size else None}
+            for glob in filter(None, [self.hidden, *(_escaped(row.path) for row in empty)])
+            for uri, size, modified_at in glob_files(self.spark, f"{_escaped(self.root)}/{glob}")
+        ]
+
+    def _completed(self, scan: DataFrame) -> DataFrame:
+        files = as_raw_files(scan, self.root)
+        others = small_table(self.spark, self._passed_over, "path string, modified_at timestamp, uri string")
+        if any(file["uri"] for file in self._passed_over):
+            dealt = others.repartition(shuffle_width(self.spark))
+            columns = {"consumes": ["uri"], "produces": "content binary"}
+            return files.union(map_batches(dealt, _read_files, **columns, batch_rows=_HIDDEN_FILES_PER_BATCH))
+        return files.union(others.select("path", "modified_at", F.lit(b""))) if self._passed_over else files
+
+    def _scan(self, source: str, **options: str) -> DataFrame:
+        paths = [f"{_escaped(self.root)}/{glob}" for glob in self.globs]
+        return self.spark.read.format(source).load(paths, recursiveFileLookup=True, **options)
+
+    def _relative(self, uri: str) -> str:
+        return unquote(re.sub(_SCHEME, "", uri))[len(re.sub(_SCHEME, "", self.root)) + 1 :]
+
+
+RawFiles = PackedFiles | FolderTree
+
+
+def open_raw_files(spark: SparkSession, data_dir: str, glob: str = "*", hidden: str | None = None) -> RawFiles:
+    """Open the files of ``data_dir``. The globs say where in a tree to look, as for :class:`FolderTree`."""
+    packed, root = table_path(data_dir, "raw_files"), qualified(spark, data_dir)
+    if exists(spark, packed):
+        return PackedFiles(read_bucketed(spark, packed, SCHEMAS["raw_files"]))
+    if not exists(spark, root):
+        raise FileNotFoundError(f"there is no folder {data_dir}")
+    return FolderTree(spark, root, [glob] if matches_any(spark, f"{_escaped(root)}/{glob}") else [], hidden)
 
 
 def as_raw_files(binary_files: DataFrame, root: str) -> DataFrame:
     """Give the rows of Spark's ``binaryFile`` source, static or streaming, the columns of ``raw_files``."""
-    path = _relative(binary_files.sparkSession, F.col("path"), root)
+    path = _path_in(binary_files.sparkSession, root).alias("path")
     return binary_files.select(path, F.col("modificationTime").alias("modified_at"), "content")
 
 
 def matching(files: DataFrame, pattern: str, *parts: str) -> DataFrame:
     """Keep the files whose whole path matches ``pattern``, and name its groups ``parts``."""
-    whole = rf"^{pattern}\z"
-    groups = {name: F.regexp_extract("path", whole, number) for number, name in enumerate(parts, 1)}
-    return files.where(F.col("path").rlike(whole)).withColumns(groups)
+    groups = {name: F.regexp_extract("path", _whole(pattern), number) for number, name in enumerate(parts, 1)}
+    return files.where(F.col("path").rlike(_whole(pattern))).withColumns(groups)
 
 
-def numbered_lines(files: DataFrame, lines: Column, *kept: str) -> DataFrame:
-    """Return ``kept``, ``n_lines``, ``line_no`` (from 0) and ``line`` for each of a file's ``lines``.
+def _whole(pattern: str) -> str:
+    return rf"^{pattern}\z"
 
-    Lines travel in chunks, so the parsing of one long file can be shared among tasks.
-    """
-    chunks = (
-        files.select(*kept, lines.alias("_lines"))
-        .withColumn("n_lines", F.size("_lines"))
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), "n_lines", F.lit(_LINES_PER_CHUNK))))
-        .withColumn("_lines", F.slice("_lines", F.col("_start") + 1, _LINES_PER_CHUNK))
-    )
-    return (
-        spread(chunks)
-        .select("*", F.posexplode("_lines").alias("_offset", "line"))
-        .select(*kept, "n_lines", (F.col("_start") + F.col("_offset")).cast("bigint").alias("line_no"), "line")
-    )
-
-
-def blank_separated_rows(files: DataFrame, *kept: str) -> DataFrame:
-    """Return :func:`numbered_lines` with their ``fields``. Lines without a field are not counted."""
-    lines = F.filter(text.lines_of(text.utf8_text(F.col("content"))), text.has_field)
-    return numbered_lines(files, lines, *kept).withColumn("fields", text.blank_separated_fields("line"))
-
-
-def _absolute(spark: SparkSession, root: str) -> Column:
-    return F.concat(F.lit(f"{qualified(spark, root)}/"), "path")
-
-
-def _relative(spark: SparkSession, path: Column, root: str) -> Column:
-    # Listings write one slash or three after the scheme.
-    scheme = "^[^:/]+:/+"
-    root_length = len(re.sub(scheme, "", qualified(spark, root)))
-    return F.substr(F.regexp_replace(path, scheme, ""), F.lit(root_length + 2)).alias("path")
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _path_in(spark: SparkSession, root: str) -> Column:
+    """The path of a scanned file below ``root``. Spark lists it as a URI, in which a plus sign is no space."""
+    listed = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    root_length = len(re.sub(_SCHEME, "", qualified(spark, root)))
+    return F.substr(F.regexp_replace(listed, _SCHEME, ""), F.lit(root_length + 2))
+
+
+def _read_files(rows: pa.RecordBatch) -> list[list[bytes]]:
+    """No source of Spark's opens a hidden file, but cameras do write names like ``_DSC0001.jpg``. Arrow reads these."""
+
+    def content(uri: str) -> bytes:
+        file_system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
+        with file_system.open_input_file(path) as stream:
+            return stream.read()
+
+    return [[content(uri) if uri else b"" for uri in rows["uri"].to_pylist()]]

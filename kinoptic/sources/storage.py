@@ -8,6 +8,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,15 @@ def matches_any(spark: SparkSession, glob: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def glob_files(spark: SparkSession, glob: str) -> Iterator[tuple[str, int, datetime]]:
+    """Yield the URI, size and modification time of each file that matches a path with wildcards."""
+    file_system, location = _locate(spark, glob)
+    for status in file_system.globStatus(location) or ():
+        if status.isFile():
+            modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            yield status.getPath().toUri().toString(), status.getLen(), modified_at
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path``, which must exist, is a folder."""
     file_system, location = _locate(spark, path)

@@ -2,45 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.functions import text
-from kinoptic.operators.alignment import AXES
-from kinoptic.sources.raw_files import blank_separated_rows, matching
+from kinoptic.operators.alignment import AXES, SENSORS
+from kinoptic.sources.lines import lines_with_fields, numbered_lines
+from kinoptic.sources.raw_files import RawFiles, matching
 
 # The layout of a study folder. Ids are padded with zeros to two digits and no further.
 _ID = "([0-9]{2}|[1-9][0-9]{2,8})"
 SENSOR_FILE = rf"([^/]+)/RawData/(acc|gyro)_exp{_ID}_user{_ID}\.txt"
 INTERVAL_FILE = r"([^/]+)/RawData/labels\.txt"
 DICTIONARY_FILE = r"([^/]+)/activity_labels\.txt"
+DATA_GLOB, INTERVAL_GLOB, DICTIONARY_GLOB = "*/RawData", "*/RawData/labels.txt", "*/activity_labels.txt"
+FILE_KEY = ("study", "exp_id", "user_id", "sensor")
+_NAME_PARTS = ("study", "sensor", "exp_id", "user_id")
 
 
-def parse_recordings(files: DataFrame, *kept: str) -> DataFrame:
+def parse_recordings(files: RawFiles, *kept: str) -> DataFrame:
     """Return one reading per line of the sensor files, static or streaming.
 
     Keys come from the file name and ``pos`` from the line. A value that is absent, malformed or
     not finite is null, and its line still counts, so that the two sensors stay in step. ``kept``
-    names further columns of ``files`` to pass on.
+    may name the file's ``path`` and ``modified_at``, to pass them on.
     """
-    keys = ("study", "sensor", "exp_id", "user_id")
-    return blank_separated_rows(matching(files, SENSOR_FILE, *keys), *keys, *kept).select(
-        "study",
-        F.col("exp_id").cast("bigint"),
-        F.col("user_id").cast("bigint"),
-        "sensor",
+    return _rows_of_fields(files, SENSOR_FILE, _NAME_PARTS, *kept).select(
+        *_file_key(),
         F.col("line_no").alias("pos"),
         *[text.decimal_number(F.get("fields", index)).alias(axis) for index, axis in enumerate(AXES)],
         *kept,
     )
 
 
-def parse_intervals(files: DataFrame) -> DataFrame:
+def parse_intervals(files: RawFiles) -> DataFrame:
     """Return one interval per line of the label files, with nulls unless it is ``well_formed``.
 
     A well-formed line has five whole numbers: experiment, user, activity (from 1), start and end.
     """
-    rows = blank_separated_rows(matching(files, INTERVAL_FILE, "study"), "study")
+    rows = _rows_of_fields(files, INTERVAL_FILE, ["study"])
     all_numbers = F.forall("fields", lambda field: text.unsigned_number(field).isNotNull())
     checked = rows.withColumn("well_formed", (F.size("fields") == 5) & all_numbers)
     exp_id, user_id, act_id, start_pos, end_pos = (
@@ -58,12 +60,34 @@ def parse_intervals(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_class_names(files: DataFrame) -> DataFrame:
+def parse_class_names(files: RawFiles) -> DataFrame:
     """Return one class per dictionary line. Its ``label`` is the line's number, not its id."""
-    return blank_separated_rows(matching(files, DICTIONARY_FILE, "study"), "study").select(
+    return _rows_of_fields(files, DICTIONARY_FILE, ["study"], "n_lines").select(
         "study",
         F.col("line_no").cast("int").alias("label"),
         text.unsigned_number(F.get("fields", 0)).alias("act_id"),
         F.get("fields", 1).alias("act_name"),
-        F.col("n_lines").alias("n_classes"),
+        F.col("n_lines").cast("int").alias("n_classes"),
     )
+
+
+def sensor_files(files: RawFiles) -> DataFrame:
+    """Return the :data:`FILE_KEY` of every sensor file, empty ones included, without opening any."""
+    return matching(files.table(), SENSOR_FILE, *_NAME_PARTS).select(*_file_key())
+
+
+def named_files(intervals: DataFrame) -> DataFrame:
+    """Return the :data:`FILE_KEY` and ``path`` of both sensor files of every recording that an interval names."""
+    recordings = intervals.where("well_formed").select(*FILE_KEY[:3]).distinct()
+    path = F.format_string("%s/RawData/%s_exp%02d_user%02d.txt", *_NAME_PARTS)
+    return recordings.withColumn("sensor", F.explode(F.lit(list(SENSORS)))).withColumn("path", path)
+
+
+def _file_key() -> list[Column]:
+    return [F.col(name).cast("bigint") if name.endswith("_id") else F.col(name) for name in FILE_KEY]
+
+
+def _rows_of_fields(files: RawFiles, pattern: str, parts: Sequence[str], *kept: str) -> DataFrame:
+    """Return numbered lines with their ``fields``. Lines without a field are not counted."""
+    lines = numbered_lines(files.pieces(lines_with_fields, pattern, *parts), *parts, *kept)
+    return lines.withColumn("fields", text.blank_separated_fields("line"))

@@ -23,6 +23,7 @@ from kinoptic.plans.catalog.datasets import eye_images
 from kinoptic.plans.evaluation import image_runs
 from kinoptic.plans.fundus.scoring import BINARY_CNN
 from kinoptic.sources.parquet import write_and_read
+from kinoptic.sources.raw_files import PackedFiles
 from kinoptic.sources.storage import VersionedFolder
 from kinoptic.sources.studies import parse_recordings
 from kinoptic.sources.tables import read_table
@@ -33,7 +34,7 @@ from kinoptic.streaming.runner import StreamRun
 def stream_ingest_recordings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Parse sensor text files into a typed sample table as they arrive; summarise it per file."""
     run = StreamRun(spark, output_dir, "ingest")
-    samples = run.append(parse_recordings(run.read_raw_files(data_dir, "*/RawData/{acc,gyro}_*.txt")))
+    samples = run.append(parse_recordings(PackedFiles(run.read_raw_files(data_dir, "*/RawData/{acc,gyro}_*.txt"))))
     return samples.groupBy("study", *RECORDING, "sensor").agg(
         F.count("*").alias("n_lines"),
         F.max("pos").alias("last_pos"),

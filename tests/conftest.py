@@ -41,17 +41,32 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture
-def as_if_large(spark):
-    """Make every join and every ranking take the path that it takes when no table is small."""
-    settings = {BROADCAST_ROWS: "-1", SINGLE_TASK_ROWS: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
+def settings(spark):
+    """Return a function that sets session settings until the end of the test."""
+    changed = []
+
+    def change(values):
+        changed.extend(values)
+        for key, value in values.items():
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def as_if_large(settings):
+    """Make every join and every ranking take the path that it takes when no table is small."""
+    settings({BROADCAST_ROWS: "-1", SINGLE_TASK_ROWS: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory, tiny_dir):
     folder = write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -4,13 +4,14 @@ import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from kinoptic.operators.images import Frame
+from kinoptic.operators.images import BACKBONE_FRAME, FUNDUS_FRAME, Frame, preprocess_images, tensor_bytes
 from kinoptic.plans import catalog, files, fundus
 from kinoptic.plans.catalog.sql import HEATMAPS
 from kinoptic.plans.outputs import latest_output
-from kinoptic.sources.photos import decode_photos
-from kinoptic.sources.tables import content_key
+from kinoptic.sources.photos import IMAGE_SCHEMA, decode_photos
+from kinoptic.sources.tables import content_key, small_table
 from tests import naive
 from tests.support import MARCH, run_sql, stored_table, write_tables
 
@@ -120,7 +121,7 @@ def test_the_feed_reshuffles_and_augments_afresh_in_every_epoch(spark, photo_dir
         assert row.label == (row.row_ord % 5 > 1) and len(row.tensor) == 256 * 256 * 3 * 4
         assert row.plain_mean == pytest.approx(means[row.row_ord], abs=0.004)
         assert row.augmented_mean == pytest.approx(np.frombuffer(row.tensor, "<f4").mean(dtype=float), abs=1e-6)
-    skipped = by_name(spark.read.parquet(f"{latest_output(spark, str(tmp_path))}/skipped"))
+    skipped = by_name(spark.read.parquet(str(next(tmp_path.glob("prepared/*/*/skipped")))))
     problems = {name: row["problem"] for name, row in skipped.items()}
     assert problems == dict.fromkeys(["empty", "text", "cut", "png"], "undecodable") | {"absent": "missing_file"}
 
@@ -144,6 +145,17 @@ def test_preprocessing_crops_resizes_and_pads(spark, folder, tmp_path):
     assert unusable.count() == stored_table(folder, "catalog_images").num_rows - len(usable)
 
 
+@pytest.mark.parametrize("frame", [FUNDUS_FRAME, BACKBONE_FRAME, Frame(5, 1, 2, 4, 2, 4, 5)])
+def test_large_images_send_few_pixels_to_python_and_give_the_same_tensors(spark, frame):
+    shapes = [(2848, 4288, 3), (1501, 333, 1), (769, 700, 3), (673, 2, 1), (2, 3000, 3), (16, 41, 3)]
+    noise = [np.random.default_rng(0).integers(256, size=shape, dtype=np.uint8) for shape in shapes]
+    rows = [dict(zip(("height", "width", "channels"), image.shape), pixels=image.tobytes()) for image in noise]
+    table = small_table(spark, rows, IMAGE_SCHEMA).withColumn("n_sent", F.length(frame.picked_pixels()))
+    for row, image in zip(preprocess_images(table, frame).collect(), noise, strict=True):
+        assert row.n_sent < 800_000
+        assert row.tensor == tensor_bytes(frame.fit(as_rgb(image).transpose(2, 0, 1), np.float64))
+
+
 def test_crop_box_and_size_are_parameters():
     image = np.arange(3 * 8 * 8, dtype=np.uint8).reshape(3, 8, 8)
     framed = Frame(size=4, top=1, left=2, height=1, width=2, full_height=4, full_width=4).fit(image)

@@ -8,7 +8,6 @@ import pytest
 
 from kinoptic import streaming
 from kinoptic.models import architectures
-from kinoptic.models.descriptors import SignalContext
 from kinoptic.models.training import judge
 from kinoptic.models.weights import load_model, save_tensors
 from kinoptic.plans import activity, catalog, files, fundus
@@ -67,14 +66,6 @@ def test_gradients_equal_finite_differences(name):
             np.testing.assert_allclose(gradient, expected[tensor], atol=1e-6, err_msg=tensor)
 
 
-def test_the_causal_context_ignores_the_future_and_the_distant_past():
-    signals = np.random.default_rng(0).normal(size=(1, 120, 6))
-    changed = signals.copy()
-    changed[:, :40], changed[:, 81:] = 0, 0
-    context = SignalContext(6, causal=True)
-    np.testing.assert_array_equal(context.describe(signals)[0, 80], context.describe(changed)[0, 80])
-
-
 def test_saved_tensors_load_again(spark, tmp_path):
     network = SMALL_NETWORKS["bigru"][0]
     tensors = network.initial_tensors(1)

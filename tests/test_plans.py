@@ -28,7 +28,13 @@ ROWS_FOR_EMPTY_INPUT = {
     activity.activity_dataset_profile: 3,
     activity.activity_evaluate_checkpoint: 144,
     activity.activity_train_evaluate: 0,
+    activity.fit_sequence_labeler: 0,
     activity.activity_refresh_windows: 0,
+    catalog.catalog_train_evaluate: 0,
+    files.load_labelled_recordings: 0,
+    fundus.fundus_serve_batches: 0,
+    fundus.fundus_store_photos: 0,
+    fundus.fundus_transfer_grading: 0,
     fundus.dataset_profile: 6,
     fundus.fundus_evaluate_checkpoint: 3,
     fundus.fundus_explain_photos: 0,
@@ -109,6 +115,12 @@ def test_only_sources_too_small_for_the_cores_are_spread(spark, tiny_dir, monkey
     assert n_shuffles(spread(one_file)) == 0
 
 
+def test_epochs_are_laid_out_without_sorting_or_shuffling_them(spark, tiny_dir, as_if_large):
+    plan = features.repeat_epochs(spark, tiny_dir, epochs=50)._jdf.queryExecution().executedPlan().toString()
+    per_epoch = plan[: re.search(r"Generate explode.*\[epoch#", plan).start()]
+    assert "Exchange" in plan and not re.search("Exchange|Sort|Window", per_epoch)
+
+
 def test_random_copies_need_no_shuffle(spark, tiny_dir):
     assert n_shuffles(features.approx_oversample_classes(spark, tiny_dir)) == 0
 

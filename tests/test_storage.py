@@ -20,7 +20,7 @@ from kinoptic.plans.files.imports import ID_STRIDE
 from kinoptic.plans.fundus import sql as fundus_sql
 from kinoptic.plans.outputs import latest_output
 from kinoptic.sources.keyed_table import KeyedTable
-from kinoptic.sources.raw_files import read_raw_files
+from kinoptic.sources.raw_files import open_raw_files
 from kinoptic.sources.storage import VersionedFolder, read_json, write_json
 from kinoptic.streaming.sql import INGESTED_FILES
 from tests.support import (
@@ -166,7 +166,7 @@ def tree(awkward_dir, tmp_path_factory):
 
 def test_a_folder_tree_reads_like_its_packed_table(spark, awkward_dir, tree):
     from_tree, packed = (
-        read_raw_files(spark, root).select("path", "content").collect() for root in (tree, awkward_dir)
+        open_raw_files(spark, root).table().select("path", "content").collect() for root in (tree, awkward_dir)
     )
     assert_same_rows(from_tree, packed)
 

@@ -13,11 +13,12 @@ from kinoptic.models.checkpoints import Checkpoints
 from kinoptic.models.schedule import Schedule, Steps
 from kinoptic.models.training import Recipe, Trainer, vector_encoding
 from kinoptic.models.weights import load_model
-from kinoptic.plans import activity, evaluation, features, fundus
+from kinoptic.plans import activity, catalog, evaluation, features, fundus
 from kinoptic.plans.activity import sql as activity_sql
 from kinoptic.plans.outputs import latest_output
 from kinoptic.sources.storage import VersionedFolder
 from kinoptic.sources.tables import content_key, read_table
+from tests import naive
 from tests.support import assert_matches_sql, stored_table, write_tables, write_tree
 
 RECIPE = Recipe(architectures.perceptron(2, 2, 16, dropout_rate=0.1), learning_rate=0.02, batch_size=10)
@@ -257,6 +258,52 @@ def test_the_transfer_head_can_have_a_hidden_layer(spark, data_dir):
     assert (scored.prediction == scored.label).mean() >= 0.75
 
 
+def test_both_grading_heads_learn_from_balanced_grades_and_are_reused(spark, data_dir, tmp_path):
+    graded = fundus.fundus_transfer_grading(spark, data_dir, output_dir=str(tmp_path)).orderBy("row_ord").toPandas()
+    assert (graded.rounded_grade == np.rint(graded.estimate).clip(0, 4)).all()
+    error, accuracy = (graded.estimate - graded.grade).abs().mean(), (graded.class_grade == graded.grade).mean()
+    assert report_of(spark, tmp_path / "regression").mae == pytest.approx(error) and error < 0.9
+    assert report_of(spark, tmp_path / "grades").accuracy == pytest.approx(accuracy) and accuracy > 0.5
+    counts = spark.read.parquet(latest_output(spark, f"{tmp_path}/grades/class_counts")).toPandas()
+    assert len(counts) == 5 and counts.before.nunique() > 1 and (counts.after == counts.before.max()).all()
+    for train in (True, False):
+        again = fundus.fundus_transfer_grading(spark, data_dir, output_dir=str(tmp_path), train=train)
+        assert again.orderBy("row_ord").toPandas().equals(graded)
+    assert len(list(tmp_path.rglob("photos"))) == 1 and len(list(tmp_path.glob("*/checkpoints/*"))) == 2
+
+
+@pytest.mark.parametrize("job", [fundus.fundus_train_referable, fundus.fundus_transfer_learning])
+def test_a_photo_job_can_rebalance_its_training_set(spark, data_dir, tmp_path, job):
+    scored = job(spark, data_dir, output_dir=str(tmp_path), rebalance=True).toPandas()
+    counts = spark.read.parquet(latest_output(spark, f"{tmp_path}/class_counts")).toPandas()
+    assert list(counts.after) == [counts.before.max()] * 2 != list(counts.before)
+    assert scored.row_ord.is_unique and (scored.prediction == scored.label).mean() >= 0.75
+
+
+def test_every_named_data_set_gets_its_own_classifier(spark, larger_dir, tmp_path):
+    rows = sorted(catalog.catalog_train_evaluate(spark, larger_dir, output_dir=str(tmp_path)).collect())
+    n_classes = {"eye_survey": 5, "eye_mobile": 5, "glyphs": 10}
+    usable = naive.catalog(larger_dir).values()
+    tested = [row for row in usable if row["split"] == "test" and row["label"] in range(n_classes[row["dataset"]])]
+    assert [row[:3] for row in rows] == sorted((row["image_id"], row["dataset"], row["label"]) for row in tested)
+    for row in rows:
+        assert len(row.probabilities) == n_classes[row.dataset] and sum(row.probabilities) == pytest.approx(1)
+        assert row.prediction == np.argmax(row.probabilities)
+    for name, floor in (("eye_survey", 0.55), ("eye_mobile", 0.55), ("glyphs", 0.8)):
+        accuracy = np.mean([row.prediction == row.label for row in rows if row.dataset == name])
+        assert report_of(spark, tmp_path / name).accuracy == pytest.approx(accuracy) and accuracy >= floor
+    again = catalog.catalog_train_evaluate(spark, larger_dir, output_dir=str(tmp_path), names=["glyphs"], train=False)
+    assert sorted(again.collect()) == [row for row in rows if row.dataset == "glyphs"]
+    with pytest.raises(ValueError, match="unknown data set"):
+        catalog.catalog_train_evaluate(spark, larger_dir, names=["digits"])
+
+
+def test_odd_images_are_described_or_reported_and_an_untrained_data_set_gives_no_rows(spark, awkward_dir, tmp_path):
+    assert catalog.catalog_train_evaluate(spark, awkward_dir, output_dir=str(tmp_path), legs=1).collect() == []
+    skipped = spark.read.parquet(str(next(tmp_path.glob("eye_survey/prepared/*/*/skipped"))))
+    assert {row.problem for row in skipped.collect()} == {"unusable", "unlabelled"}
+
+
 def test_tracked_runs_join_the_past_ones_in_the_evaluation_jobs(spark, data_dir, tmp_path):
     runs = features.track_training_runs(spark, data_dir, output_dir=str(tmp_path)).collect()
     output, run_ids = latest_output(spark, str(tmp_path)), [run.run_id for run in runs]

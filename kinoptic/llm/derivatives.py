@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinoptic.llm.text import flat_map_texts
-from kinoptic.llm.warc import Headers, Record, digest, digest_matches, first_values
+from kinoptic.llm.warc import LARGEST_BLOCK, Headers, Record, digest, digest_matches, first_values
 from kinoptic.llm.web_pages import Page, Response
 
 DERIVED_FIELDS = """
@@ -29,26 +29,29 @@ _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; cha
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 
-def derive_records(records: DataFrame, *, record_col: str = "record") -> DataFrame:
+def derive_records(records: DataFrame, *, record_col: str = "record", most_unpacked: int = LARGEST_BLOCK) -> DataFrame:
     """Return a ``metadata`` row for every response, and a ``conversion`` row if it holds HTML or plain text.
 
     The columns are :data:`DERIVED_FIELDS`, after the input's own that have other names. ``digests_match``
     is false if a digest stated by the source is wrong, and null if it states none. Pages are converted
-    whole, and an empty one gives an empty text. A response whose content cannot be read gets only its
+    whole, and an empty one gives an empty text. If bytes are missing, the rest is converted, with a ``problem``
+    and a ``WARC-Truncated`` header. A response whose content cannot be read at all gets only its
     metadata, with a ``problem``; a null or malformed record gives a row with nothing but a ``problem``.
     Records of other types give no rows, repeated ones give equal rows, and no rows give no rows.
+
+    A packed payload may unpack to as much as a record can hold. Lower ``most_unpacked`` to refuse compression bombs.
     """
     schema = to_arrow_schema(StructType.fromDDL(DERIVED_FIELDS))
 
     def compute(sources: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
-        derived = list(map(derive, sources.to_pylist()))
+        derived = [derive(source, most_unpacked) for source in sources.to_pylist()]
         rows = pa.RecordBatch.from_pylist([row for own in derived for row in own], schema)
         return np.repeat(np.arange(len(derived)), list(map(len, derived))), rows.columns
 
     return flat_map_texts(records, compute, DERIVED_FIELDS, text_col=record_col)
 
 
-def derive(record: bytes | None) -> list[dict]:
+def derive(record: bytes | None, most_unpacked: int = LARGEST_BLOCK) -> list[dict]:
     """Return the rows of :func:`derive_records` for one record."""
     try:
         source = Record.read(io.BytesIO(record or b""))
@@ -62,7 +65,9 @@ def derive(record: bytes | None) -> list[dict]:
     if not (refers_to := fields.get("warc-record-id")):
         return [{"problem": "no WARC-Record-ID"}]
 
-    response, details, text, problem = _interpret(source.block)
+    response, details, text, problem = _interpret(source.block, most_unpacked)
+    if "warc-truncated" in fields:
+        problem = problem or "the crawler cut the response off"
     payload = response.payload if response else source.block
     stated_block, stated_payload = fields.get("warc-block-digest"), fields.get("warc-payload-digest")
     payload_matches = digest_matches(stated_payload, payload)
@@ -102,25 +107,26 @@ def derive(record: bytes | None) -> list[dict]:
     return rows
 
 
-def _interpret(block: bytes) -> tuple[Response | None, dict, str | None, str | None]:
+def _interpret(block: bytes, most_unpacked: int) -> tuple[Response | None, dict, str | None, str | None]:
     """Return a response, its metadata, its plain text and what went wrong, each as far as there is any."""
-    response, details, text = None, {}, None
+    response, details, text, problem = None, {}, None, None
     try:
         response = Response.parse(block)
         status_line = {"Version": response.version, "Status": response.status, "Reason": response.reason}
         details = {"Response-Message": status_line, "Headers": _by_name(response.headers)}
+        if response.media_type() in (*_HTML_TYPES, "text/plain"):
+            text, problem = response.text(most_unpacked)
         if response.media_type() in _HTML_TYPES:
-            page = Page.parse(response.text())
+            page = Page.parse(text)
             details["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
             text = "\n".join(filter(None, [page.title, *page.lines]))
-        elif response.media_type() == "text/plain":
-            text = response.text()
     except ValueError as damage:
         return response, details, None, str(damage)
-    return response, details, text, None
+    return response, details, text, problem
 
 
 def _headers(row: dict, source: dict[str, str], source_block_digest: str) -> Headers:
+    is_cut = row["warc_type"] == "conversion" and row["problem"]
     headers = {
         "WARC-Type": row["warc_type"],
         "WARC-Record-ID": row["record_id"],
@@ -131,6 +137,7 @@ def _headers(row: dict, source: dict[str, str], source_block_digest: str) -> Hea
         "WARC-Concurrent-To": row["concurrent_to"],
         "WARC-Source-Block-Digest": source_block_digest,
         "WARC-Source-Payload-Digest": row["source_payload_digest"],
+        "WARC-Truncated": source.get("warc-truncated", "unspecified") if is_cut else None,
         "WARC-Block-Digest": row["block_digest"],
         "Content-Type": _CONTENT_TYPES[row["warc_type"]],
     }

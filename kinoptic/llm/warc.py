@@ -18,6 +18,8 @@ from kinoptic.llm.frames import column
 from kinoptic.tasks import ship_package
 
 Headers = list[tuple[str, str]]
+# No value in a DataFrame can be larger.
+LARGEST_BLOCK = 2**31 - 1
 _TERMINATOR = b"\r\n\r\n"
 _BATCH_BYTES = 4 << 20
 _READ_SCHEMA = pa.schema({"file": pa.string(), "position": pa.int64(), "record": pa.binary(), "problem": pa.string()})
@@ -39,7 +41,7 @@ class Record(NamedTuple):
             raise ValueError("no WARC version line")
         headers = read_headers(stream)
         length = first_values(headers).get("content-length", "")
-        if not length.isdecimal() or len(length) > 10 or int(length) >= 1 << 31:
+        if not length.isdecimal() or len(length) > 10 or int(length) > LARGEST_BLOCK:
             raise ValueError("no usable Content-Length")
         block = stream.read(int(length))
         if len(block) < int(length):

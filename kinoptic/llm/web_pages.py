@@ -10,15 +10,17 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-from kinoptic.llm.warc import Headers, first_values, read_headers
+from kinoptic.llm.warc import LARGEST_BLOCK, Headers, first_values, read_headers
 
-_LARGEST_PAYLOAD = 64 << 20
+_PACKED_BYTES_PER_STEP = 4096
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9a-fA-F]{1,8}) *(?:;.*)?(?:\r?\n|\Z)")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 # Whatever is left open runs to the end of the page, as in a browser, so no part is scanned twice.
 _MARKUP = re.compile(
-    rf"""<(?:(script|style|title|template)(?=[\s/>])({_INSIDE_TAG})>?(.*?)(?:</\1\s*+>|\Z)
+    rf"""<(?:(script|style|title|template)(?=[\s/>])({_INSIDE_TAG})
+        (?:(?<=/)>|>?(.*?)(?:</\1(?=[\s/>]){_INSIDE_TAG}>?|\Z))
     |(/?[a-z][^\s/>]*+)({_INSIDE_TAG})>?
     |!--.*?(?:-->|\Z)
     |[!?/][^>]*+>?)""",
@@ -33,7 +35,7 @@ _LINE_BREAKS = frozenset([*_BLOCKS, *(f"/{name}" for name in _BLOCKS)])
 
 
 class Response(NamedTuple):
-    """An HTTP response, with its ``body`` as it was sent and its ``payload`` without chunking."""
+    """An HTTP response: its ``body`` as it was sent, its ``payload`` without chunking, and any ``damage`` to that."""
 
     version: str
     status: int
@@ -41,6 +43,7 @@ class Response(NamedTuple):
     headers: Headers
     body: bytes
     payload: bytes
+    damage: str | None
 
     @classmethod
     def parse(cls, message: bytes) -> Response:
@@ -50,25 +53,33 @@ class Response(NamedTuple):
         if not status:
             raise ValueError("no HTTP status line")
         headers, body = read_headers(stream), stream.read()
-        is_chunked = "chunked" in first_values(headers).get("transfer-encoding", "").lower()
-        return cls(status[1], int(status[2]), status[3], headers, body, _unchunked(body) if is_chunked else body)
+        fields = first_values(headers)
+        if "chunked" in fields.get("transfer-encoding", "").lower():
+            payload, damage = _unchunked(body)
+        else:
+            stated = re.fullmatch("[0-9]{1,18}", fields.get("content-length", ""))
+            payload, damage = body, "the body is cut off" if stated and len(body) < int(stated[0]) else None
+        return cls(status[1], int(status[2]), status[3], headers, body, payload, damage)
 
     def media_type(self) -> str:
         """Return the type of the content, which counts as HTML if none is stated."""
         return first_values(self.headers).get("content-type", "").partition(";")[0].strip().lower() or "text/html"
 
-    def text(self) -> str:
-        """Unpack and decode the payload, by its byte order mark, header or meta tag, or else as UTF-8."""
+    def text(self, most_bytes: int = LARGEST_BLOCK) -> tuple[str, str | None]:
+        """Return all of the payload that can be read, and what is wrong if some of it is missing.
+
+        It is unpacked, and decoded by its byte order mark, header or meta tag, or else as UTF-8.
+        """
         fields = first_values(self.headers)
-        content = _unpacked(self.payload, fields.get("content-encoding", "").lower())
+        content, damage = _unpacked(self.payload, fields.get("content-encoding", "").lower(), most_bytes)
         marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
         stated = _CHARSET.findall(f"{fields.get('content-type', '')} {content[:1024].decode('latin-1')}")
         for charset in marked + stated:
             try:
-                return content.decode(charset, "replace")
+                return content.decode(charset, "replace"), self.damage or damage
             except (LookupError, UnicodeError):
                 continue
-        return content.decode(errors="replace")
+        return content.decode(errors="replace"), self.damage or damage
 
 
 @dataclass
@@ -118,28 +129,51 @@ def _attributes(inside_tag: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(forms)) for name, *forms in reversed(_ATTRIBUTE.findall(inside_tag))}
 
 
-def _unchunked(body: bytes) -> bytes:
-    """Join the chunks of a body. Crawlers often keep the header of a body that they have joined already."""
-    stream, chunks = io.BytesIO(body), []
-    while size := re.match(rb"([0-9a-fA-F]{1,8}) *(?:;.*)?\r?\n", stream.readline()):
-        chunks.append(stream.read(int(size[1], 16)))
-        if not chunks[-1]:
-            break
-        stream.readline()
-    return b"".join(chunks) if chunks else body
+def _unchunked(body: bytes) -> tuple[bytes, str | None]:
+    """Join the chunks of a body. Crawlers often keep the header of a body that they have joined already.
+
+    A chunk whose size is wrong or unreadable runs up to the next line that holds a size.
+    """
+    chunks, damage, size = [], None, _CHUNK_SIZE.match(body)
+    if not size:
+        return body, None
+    while size and (length := int(size[1], 16)):
+        start = size.end()
+        if not (size := _CHUNK_SIZE.match(body, start + length)):
+            size, damage = _CHUNK_SIZE.search(body, start), "a chunk is cut off or has a wrong size"
+        chunks.append(body[start : size.start() if size else None])
+    return b"".join(chunks), damage
 
 
-def _unpacked(payload: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
-        return payload
+def _unpacked(payload: bytes, encoding: str, most_bytes: int) -> tuple[bytes, str | None]:
+    """Return all that a payload unpacks to, and what is wrong if it breaks off."""
+    if encoding in ("", "identity") or not payload:
+        return payload, None
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unsupported content encoding {encoding}")
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        content = io.BytesIO()
         try:
-            content = zlib.decompressobj(window_bits).decompress(payload, _LARGEST_PAYLOAD + 1)
+            for part in _inflated(payload, window_bits):
+                if content.tell() + len(part) > most_bytes:
+                    raise ValueError(f"the payload unpacks to more than {most_bytes} bytes")
+                content.write(part)
+            return content.getvalue(), None
         except zlib.error:
-            continue
-        if len(content) > _LARGEST_PAYLOAD:
-            raise ValueError(f"the payload unpacks to more than {_LARGEST_PAYLOAD} bytes")
-        return content
+            # Without a header, any junk may unpack to a few bytes.
+            if content.tell() and (window_bits > 0 or encoding == "deflate"):
+                return content.getvalue(), f"the {encoding} payload is cut off or damaged"
     raise ValueError(f"the payload is not valid {encoding}")
+
+
+def _inflated(payload: bytes, window_bits: int) -> Iterator[bytes]:
+    """Unpack every member of a payload, a little at a time."""
+    member = zlib.decompressobj(window_bits)
+    for start in range(0, len(payload), _PACKED_BYTES_PER_STEP):
+        packed = payload[start : start + _PACKED_BYTES_PER_STEP]
+        while packed := packed.lstrip(b"\0\r\n") if member.eof else packed:
+            member = zlib.decompressobj(window_bits) if member.eof else member
+            yield member.decompress(packed)
+            packed = member.unused_data
+    if not member.eof:
+        raise zlib.error("the last member does not end")

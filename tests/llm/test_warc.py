@@ -3,7 +3,10 @@
 import gzip
 import io
 import json
+import random
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 
 from kinoptic.llm.derivatives import derive, derive_records
@@ -64,6 +67,57 @@ def test_a_chunked_and_gzipped_payload_is_unpacked():
     assert parsed(conversion).block.decode() == "plain  tëxt" and conversion["digests_match"]
 
 
+class VisibleText(HTMLParser):
+    def __init__(self, html):
+        super().__init__()
+        self.text = ""
+        self.feed(html)
+        self.close()
+
+    def handle_data(self, data):
+        if self.cdata_elem not in ("script", "style"):
+            self.text += "".join(data.split())
+
+
+def converted(body, *headers):
+    _, conversion = derive(response(body, *headers))
+    assert bool(conversion["problem"]) == ("warc-truncated" in first_values(parsed(conversion).headers))
+    return parsed(conversion).block, conversion["problem"]
+
+
+def test_the_sample_pages_give_the_text_that_a_full_parser_finds(data_dir):
+    for html in pq.read_table(f"{data_dir}/pages.parquet")["html"].to_pylist():
+        text, problem = converted(html.encode(), "Content-Type: text/html; charset=utf-8")
+        assert ("".join(text.decode().split()), problem) == (VisibleText(html).text, None)
+
+
+@pytest.mark.parametrize("markup", ["<script>x</script foo>", "<style>x</STYLE\n/>", "<svg><title/></svg>"])
+def test_text_goes_on_after_unusual_end_tags(markup):
+    assert converted(f"before {markup}after".encode()) == (b"before after", None)
+
+
+def test_packed_payloads_give_all_their_text_or_say_that_some_is_missing():
+    text = random.Random(0).randbytes(40_000).hex().encode()
+    headers = "Content-Type: text/plain", "Content-Encoding: gzip"
+    packed, large = gzip.compress(text), b"word " * (14 << 20)
+    assert converted(packed + packed + b"\0\0", *headers) == (text + text, None)
+    assert converted(gzip.compress(large, 1), *headers) == (large, None)
+    start, problem = converted(packed[:20_000], *headers)
+    assert len(start) > 30_000 and text.startswith(start) and problem == "the gzip payload is cut off or damaged"
+    [refused] = derive(response(packed, *headers), most_unpacked=1000)
+    assert refused["problem"] == "the payload unpacks to more than 1000 bytes"
+
+
+def test_a_wrong_size_loses_no_later_text_and_is_reported():
+    chunked, problem = "Transfer-Encoding: chunked", "a chunk is cut off or has a wrong size"
+    assert converted(b"2\r\nab\r\n9\r\ncd\r\n3\r\nxyz\r\n0\r\n\r\n", chunked) == (b"abcdxyz", problem)
+    assert converted(b"2\r\nok\r\n?\r\nso\r\n3\r\nxyz\r\n0\r\n\r\n", chunked) == (b"ok ? soxyz", problem)
+    assert converted(b"2\r\nab\r\n9\r\nxy", chunked) == (b"abxy", problem)
+    assert converted(b"half", "Content-Length: 8") == (b"half", "the body is cut off")
+    marked = response(b"half").replace(b"WARC-Date", b"WARC-Truncated: length\r\nWARC-Date")
+    assert first_values(parsed(derive(marked)[1]).headers)["warc-truncated"] == "length"
+
+
 @pytest.mark.parametrize("opening", ["<a ", '<a b="', "<!--", "<script>", "<title", "<", "<a href=x>"])
 def test_long_broken_pages_are_read_in_one_pass(opening):
     assert Page.parse("start<p>" + opening * 100_000).lines[0] == "start"

@@ -41,7 +41,10 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``hint`` is a quick RE2 pattern that every text with a match contains."""
+    """One kind of personal data. ``hint`` is a quick RE2 pattern that every text with a match contains.
+
+    A value written ``in_groups`` may run on into the next words, so its last groups are dropped until it is valid.
+    """
 
     kind: str
     pattern: str
@@ -50,18 +53,25 @@ class Recognizer:
     score: float
     context: str
     always: bool = False
+    in_groups: bool = False
 
     def find(self, text: str, threshold: float) -> Iterator[Span]:
         """Yield the confirmed ones among the leftmost matches that do not overlap."""
-        for match in regex.finditer(self.pattern, text):
-            if self.is_valid(match[0]):
-                start, end = match.span()
-                around = f"{text[max(start - _CONTEXT_CHARACTERS, 0) : start]} {text[end : end + _CONTEXT_CHARACTERS]}"
-                words = set(_LETTERS.findall(around.lower()))
-                supported, doubted = not words.isdisjoint(self.context.split()), not words.isdisjoint(_DOUBTING_WORDS)
-                score = round(min(max(self.score + _SUPPORT * supported - _DOUBT * doubted, 0.0), 1.0), 6)
-                if self.always or score >= threshold:
-                    yield Span(self.kind, start, end, score)
+        for start, end in self._confirmed(text):
+            around = f"{text[max(start - _CONTEXT_CHARACTERS, 0) : start]} {text[end : end + _CONTEXT_CHARACTERS]}"
+            words = set(_LETTERS.findall(around.lower()))
+            supported, doubted = not words.isdisjoint(self.context.split()), not words.isdisjoint(_DOUBTING_WORDS)
+            score = round(min(max(self.score + _SUPPORT * supported - _DOUBT * doubted, 0.0), 1.0), 6)
+            if self.always or score >= threshold:
+                yield Span(self.kind, start, end, score)
+
+    def _confirmed(self, text: str) -> Iterator[tuple[int, int]]:
+        done = 0
+        for match in regex.finditer(self.pattern, text, overlapped=self.in_groups):
+            groups = match[0].split(" ") if self.in_groups else [match[0]]
+            candidates = (" ".join(groups[:n_groups]) for n_groups in range(len(groups), 0, -1))
+            if match.start() >= done and (found := next(filter(self.is_valid, candidates), None)):
+                yield match.start(), (done := match.start() + len(found))
 
 
 def _digits(match: str) -> list[int]:
@@ -144,6 +154,7 @@ RECOGNIZERS = (
         is_iban,
         0.85,
         "account bank compte cuenta iban konto",
+        in_groups=True,
     ),
     Recognizer(
         "ipv6",

@@ -98,3 +98,11 @@ def test_odd_rows_are_clean_and_keep_their_other_columns(odd_docs, no_docs):
     rows = find_personal_data(odd_docs).collect()
     assert [(row.spans, row.score) for row in rows] == [([], "mine")] * odd_docs.count()
     assert find_personal_data(no_docs).collect() == []
+
+
+@pytest.mark.parametrize("after", ["", " BIC GKCCBEBB", " EUR", " 2025"])
+def test_an_account_number_ends_where_its_checksum_says(after):
+    [iban] = [recognizer for recognizer in RECOGNIZERS if recognizer.kind == "iban"]
+    numbers = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"]
+    text = f"AB13 {numbers[0]} {numbers[1]}{after}, {numbers[0]}{after}"
+    assert [text[span.start : span.end] for span in iban.find(text, 0.5)] == [*numbers, numbers[0]]

@@ -4,7 +4,7 @@ The channel says what each written character may stand for: a digit or symbol fo
 letter or a separator for nothing. That makes a lattice of readings for every word. Viterbi decoding
 picks the reading that is likeliest under the channel and a character 4-gram model of the corpus, so
 ``1d10t``, ``i.d.i.o.t``, ``i d i o t`` and ``idiooot`` all read ``idiot``. Restored text is lower case
-and holds only words of letters. Words are joined across spaces only where they are spelled out.
+and holds only words of letters. :mod:`kinoptic.llm.spacing` then joins the pieces of words like ``id iot``.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinoptic.llm.frames import column
+from kinoptic.llm.spacing import MEMORY, STATES, SYMBOLS, continues_word
 from kinoptic.llm.text import Ragged, flags, in_slices, map_texts, offsets_of, split_words
 from kinoptic.tasks import ship_package
 
@@ -32,11 +33,10 @@ LEET = {
 # Cyrillic and Greek letters, and the Latin ones that they look like.
 LOOKALIKES = dict(zip("авекмнорстухѕіјԁαεικνορτυχ", "abekmhopctyxsijdaeikvoptux"))
 
-_ORDER, _SYMBOLS = 4, 40
-_STATES = _SYMBOLS ** (_ORDER - 1)
+_ORDER = MEMORY + 1
 _END, _SPACE = "\n", " "
 _FEWEST_SPELLED_OUT = 3
-_SEGMENT_LENGTH, _SEGMENTS_AT_ONCE, _MOST_HYPOTHESES = 128, 1 << 13, 1 << 19
+_LEG_STEPS, _SEGMENTS_AT_ONCE, _MOST_HYPOTHESES = 128, 1 << 13, 1 << 19
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,9 @@ class CharacterModel:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> CharacterModel:
         """Smooth the 4-gram counts of :func:`count_grams` by Witten-Bell interpolation."""
-        probabilities = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
+        probabilities = np.full((1, SYMBOLS), 1 / SYMBOLS)
         for order in range(1, _ORDER + 1):
-            grams = counts.reshape(-1, _SYMBOLS**order).sum(axis=0).reshape(-1, _SYMBOLS)
+            grams = counts.reshape(-1, SYMBOLS**order).sum(axis=0).reshape(-1, SYMBOLS)
             novelty = np.maximum((grams > 0).sum(axis=1, keepdims=True), 1)
             shorter = np.tile(probabilities, (len(grams) // len(probabilities), 1))
             probabilities = (grams + novelty * shorter) / (grams.sum(axis=1, keepdims=True) + novelty)
@@ -64,7 +64,12 @@ class CharacterModel:
         written, spellings = _join_spelled_out(*split_words(texts))
         distinct = _folded(spellings).dictionary_encode()
         readings, vocabulary = split_words(self._decode(distinct.dictionary))
-        return Ragged(distinct.indices.to_numpy()[written.values], written.offsets).expand(readings), vocabulary
+        words = Ragged(distinct.indices.to_numpy()[written.values], written.offsets).expand(readings)
+        points, offsets = _code_points(vocabulary)
+        letters = Ragged(_symbol(points), offsets).where(points != ord(_END))
+        words, vocabulary = _joined(words, vocabulary, continues_word(words, letters, self.costs), "")
+        merged = vocabulary.dictionary_encode()
+        return Ragged(merged.indices.to_numpy()[words.values], words.offsets), merged.dictionary
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Return the restored words of each text, joined by spaces."""
@@ -72,53 +77,88 @@ class CharacterModel:
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, vocabulary.take(words.values)), _SPACE)
 
     def _decode(self, spellings: pa.Array) -> pa.Array:
-        """Return the best reading of each spelling. A very long one is decoded in segments."""
+        """Return the best reading of each spelling, however long.
+
+        Spellings are cut into segments only where all paths meet: after three letters that have no other reading.
+        """
         points, offsets = _code_points(spellings)
         lattice = _Lattice(points)
-        n_segments = -(-np.diff(offsets) // _SEGMENT_LENGTH)
-        places = np.arange(n_segments.sum()) - np.repeat(offsets_of(n_segments)[:-1], n_segments)
-        starts = np.repeat(offsets[:-1], n_segments) + _SEGMENT_LENGTH * places
-        segments = Ragged(points, np.append(starts, len(points)))
-        # A segment with one arc at every position has only that path.
         chosen = lattice.first_arcs.copy()
+        certain = np.maximum(lattice.symbols[chosen], 0) * (lattice.n_arcs == 1)
+        earlier = [np.roll(certain, back + 1) for back in range(MEMORY)]
+        is_start = np.logical_and.reduce(earlier)
+        entries = is_start * sum(symbols * SYMBOLS**back for back, symbols in enumerate(earlier))
+        is_start[offsets[:-1]] = True
+        segments = Ragged(points, np.append(np.flatnonzero(is_start), len(points)))
+        # A segment with one arc at every position has only that path.
         ambiguous = np.flatnonzero(segments.sums(lattice.n_arcs > 1))
         for some in np.array_split(ambiguous, len(ambiguous) // _SEGMENTS_AT_ONCE + 1):
-            self._viterbi(lattice, segments.offsets[some], segments.lengths[some], chosen)
+            starts = segments.offsets[some]
+            self._viterbi(lattice, starts, segments.lengths[some], entries[starts], chosen)
         read = lattice.outputs[chosen]
         text = read[read > 0].astype("<u4").tobytes().decode("utf-32-le")
         return pc.split_pattern(pa.array([text]), _END).flatten()[:-1]
 
-    def _viterbi(self, lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> None:
-        """Write the arcs of each segment's best path to ``chosen``. All segments advance together."""
-        segments = np.arange(len(starts))
-        states, costs, trail = np.zeros_like(segments), np.zeros(len(starts), np.float32), []
-        for step in range(lengths.max(initial=0)):
-            live = np.flatnonzero(lengths[segments] > step)
-            positions = starts[segments[live]] + step
-            fans = lattice.n_arcs[positions]
-            if fans.sum() + sum(len(arcs) for _, arcs, _ in trail) > _MOST_HYPOTHESES and len(starts) > 1:
-                trail.clear()
-                for half in zip(np.array_split(starts, 2), np.array_split(lengths, 2)):
+    def _viterbi(
+        self, lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray, entries: np.ndarray, chosen: np.ndarray
+    ) -> None:
+        """Write the arcs of each segment's best path to ``chosen``. All segments advance together.
+
+        Only the trail of one leg is held. The way back repeats each earlier leg from the paths alive at its start.
+        """
+
+        def walk(steps: range, paths: tuple[np.ndarray, ...]) -> tuple[tuple[np.ndarray, ...] | None, list]:
+            trail, n_held = [], 0
+            for step in steps:
+                paths, arcs, parents = self._advance(lattice, starts + step, lengths - step, *paths)
+                trail.append((step, paths[0], arcs, parents))
+                if (n_held := n_held + len(arcs)) > _MOST_HYPOTHESES and len(starts) > 1:
+                    return None, []
+            return paths, trail
+
+        alive, legs, trail = (np.arange(len(starts)), entries, np.zeros(len(starts), np.float32)), [], []
+        for first in range(0, longest := lengths.max(initial=0), _LEG_STEPS):
+            # Counting from each segment's cheapest path keeps the costs small enough to be precise.
+            least = np.full(len(starts), np.inf, np.float32)
+            np.minimum.at(least, alive[0], alive[2])
+            legs.append((range(first, min(first + _LEG_STEPS, longest)), (*alive[:2], alive[2] - least[alive[0]])))
+            alive, trail = walk(*legs[-1])
+            if alive is None:
+                for half in zip(*(np.array_split(values, 2) for values in (starts, lengths, entries))):
                     self._viterbi(lattice, *half, chosen)
                 return
-            parents = np.repeat(live, fans)
-            arcs = np.repeat(lattice.first_arcs[positions] - offsets_of(fans)[:-1], fans) + np.arange(len(parents))
-            segments, states, symbols = segments[parents], states[parents], lattice.symbols[arcs]
-            grams = states * _SYMBOLS + symbols
-            emits = (symbols >= 0) & (grams > 0)
-            costs = costs[parents] + lattice.costs[arcs] + emits * self.costs[grams]
-            states = np.where(emits, grams % _STATES, states) * ((symbols != 0) & (lengths[segments] > step + 1))
-            # Costs are not negative, so their bits sort as they do, and each state's cheapest path comes first.
-            keys = segments * _STATES + states
-            order = np.argsort(keys << 32 | costs.view(np.uint32), kind="stable")
-            best = order[np.diff(keys[order], prepend=-1) != 0]
-            segments, states, costs = segments[best], states[best], costs[best]
-            trail.append((segments, arcs[best], parents[best]))
         path = np.zeros(0, np.int64)
-        for step, (segments, arcs, parents) in reversed(list(enumerate(trail))):
-            path = np.append(path, np.flatnonzero(lengths[segments] == step + 1))
-            chosen[starts[segments[path]] + step] = arcs[path]
-            path = parents[path]
+        for leg in reversed(legs):
+            for step, segments, arcs, parents in reversed(trail if leg is legs[-1] else walk(*leg)[1]):
+                path = np.append(path, np.flatnonzero(lengths[segments] == step + 1))
+                chosen[starts[segments[path]] + step] = arcs[path]
+                path = parents[path]
+
+    def _advance(
+        self,
+        lattice: _Lattice,
+        places: np.ndarray,
+        n_left: np.ndarray,
+        segments: np.ndarray,
+        states: np.ndarray,
+        costs: np.ndarray,
+    ) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
+        """Extend paths by one character; return the cheapest into each state, with their last arcs and parents."""
+        live = np.flatnonzero(n_left[segments] > 0)
+        positions = places[segments[live]]
+        fans = lattice.n_arcs[positions]
+        parents = np.repeat(live, fans)
+        arcs = np.repeat(lattice.first_arcs[positions] - offsets_of(fans)[:-1], fans) + np.arange(len(parents))
+        segments, states, symbols = segments[parents], states[parents], lattice.symbols[arcs]
+        grams = states * SYMBOLS + symbols
+        emits = (symbols >= 0) & (grams > 0)
+        costs = costs[parents] + lattice.costs[arcs] + emits * self.costs[grams]
+        states = np.where(emits, grams % STATES, states) * ((symbols != 0) & (n_left[segments] > 1))
+        # Costs are not negative, so their bits sort as they do, and each state's cheapest path comes first.
+        keys = segments * STATES + states
+        order = np.argsort(keys << 32 | costs.view(np.uint32), kind="stable")
+        best = order[np.diff(keys[order], prepend=-1) != 0]
+        return (segments[best], states[best], costs[best]), arcs[best], parents[best]
 
 
 def fit_character_model(docs: DataFrame, *, text_col: str = "text") -> CharacterModel:
@@ -126,14 +166,14 @@ def fit_character_model(docs: DataFrame, *, text_col: str = "text") -> Character
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_STATES * _SYMBOLS)
+        counts = np.zeros(STATES * SYMBOLS)
         for rows in in_slices(batches, "text"):
             counts += count_grams(rows["text"].fill_null(""))
         yield pa.record_batch({"gram": (grams := np.flatnonzero(counts)), "count": counts[grams]})
 
     partial = docs.select(column(text_col).alias("text")).mapInArrow(count, "gram long, count double")
     grams, counts = partial.groupBy("gram").agg(F.sum("count")).toArrow().columns
-    return CharacterModel.from_counts(np.bincount(grams.to_numpy(), counts.to_numpy(), _STATES * _SYMBOLS))
+    return CharacterModel.from_counts(np.bincount(grams.to_numpy(), counts.to_numpy(), STATES * SYMBOLS))
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel, *, text_col: str = "text") -> DataFrame:
@@ -152,9 +192,9 @@ def count_grams(texts: pa.Array) -> np.ndarray:
     points, offsets = _code_points(folded.filter(plain))
     symbols, lengths = np.where(points == ord(_END), 0, _symbol(points)), np.diff(offsets)
     places = np.arange(len(points)) - np.repeat(offsets[:-1], lengths)
-    grams = sum(np.roll(symbols, back) * (places >= back) * _SYMBOLS**back for back in range(_ORDER))
+    grams = sum(np.roll(symbols, back) * (places >= back) * SYMBOLS**back for back in range(_ORDER))
     uses = np.bincount(words.distinct()[0].values, minlength=len(vocabulary))[plain]
-    return np.bincount(grams, np.repeat(uses, lengths), _STATES * _SYMBOLS)
+    return np.bincount(grams, np.repeat(uses, lengths), STATES * SYMBOLS)
 
 
 class _Lattice:
@@ -209,15 +249,20 @@ def _join_spelled_out(words: Ragged, vocabulary: pa.Array) -> tuple[Ragged, pa.A
     single = flags(pc.match_substring_regex(vocabulary, r"^[\"'(\[]?.[[:punct:]]*$"))[words.values]
     continues = single & np.roll(single, 1)
     continues[words.offsets[:-1][words.lengths > 0]] = False
-    firsts = np.flatnonzero(~continues)
-    lengths = np.diff(firsts, append=len(single))
-    spelled = lengths >= _FEWEST_SPELLED_OUT
-    inside = np.repeat(spelled, lengths)
-    runs = pa.ListArray.from_arrays(offsets_of(lengths[spelled]), vocabulary.take(words.values[inside]))
+    lengths = np.diff(np.flatnonzero(~continues), append=len(single))
+    return _joined(words, vocabulary, continues & np.repeat(lengths >= _FEWEST_SPELLED_OUT, lengths), _SPACE)
+
+
+def _joined(words: Ragged, vocabulary: pa.Array, continues: np.ndarray, between: str) -> tuple[Ragged, pa.Array]:
+    """Attach each word that ``continues`` to the one before it, and add the results to the vocabulary."""
+    leads = np.roll(continues, -1) & ~continues
+    inside = leads | continues
+    offsets = np.append(np.flatnonzero(leads[inside]), inside.sum())
+    runs = pa.ListArray.from_arrays(offsets, vocabulary.take(words.values[inside]))
     values = words.values.copy()
-    values[firsts[spelled]] = len(vocabulary) + np.arange(len(runs))
-    joined = pa.concat_arrays([vocabulary, pc.binary_join(runs, pa.scalar(_SPACE, vocabulary.type))])
-    return Ragged(values, words.offsets).where(~(inside & continues)), joined
+    values[leads] = len(vocabulary) + np.arange(len(runs))
+    joined = pa.concat_arrays([vocabulary, pc.binary_join(runs, pa.scalar(between, vocabulary.type))])
+    return Ragged(values, words.offsets).where(~continues), joined
 
 
 def _folded(words: pa.Array) -> pa.Array:

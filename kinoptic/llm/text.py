@@ -6,6 +6,7 @@ counts as an empty one.
 
 from __future__ import annotations
 
+import hashlib
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from kinoptic.tasks import in_chunks, ship_package
 _SPACE = r"\x20\x09-\x0D"
 _SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 1 << 13
+_LONGEST_KEY = 64
 
 
 def text_of(name: str) -> Column:
@@ -188,6 +190,13 @@ def look_up(words: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return places[:-1]
 
 
+def short_keys(vocabulary: pa.Array) -> pa.Array:
+    """Bound the size of a key: a long word is replaced by its digest, after a space that no word holds."""
+    is_long = pc.greater(pc.binary_length(vocabulary), _LONGEST_KEY)
+    digests = [" " + hashlib.sha256(word.encode()).hexdigest() for word in vocabulary.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(vocabulary, is_long, pa.array(digests, vocabulary.type)) if digests else vocabulary
+
+
 def flags(booleans: pa.Array) -> np.ndarray:
     """Turn a boolean Arrow array into a NumPy mask."""
     return booleans.to_numpy(zero_copy_only=False)

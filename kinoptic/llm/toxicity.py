@@ -20,20 +20,21 @@ from pyspark.sql import functions as F
 
 from kinoptic.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
 from kinoptic.llm.frames import column, one_label_each, sum_batches
-from kinoptic.llm.text import Ragged, in_slices, map_texts, offsets_of, split_words
+from kinoptic.llm.text import Ragged, in_slices, map_texts, offsets_of, short_keys, split_words
 from kinoptic.session import checkpoint, fresh_folder
 from kinoptic.sources.parquet import write_and_read
 
 MOST_EXAMPLES = 100_000
 _STEM_LENGTHS = (4, 5, 6, 7)
-_LONGEST_TERM = 64
 _MOST_USES_PER_WORD = 3
 # One task goes through so many pairs of a text and a term in less time than it takes to start a job.
 _HITS_PER_TASK = 1 << 22
 # The prior: every term starts with about one use in clean texts, and a significant one with some blame.
 _WORD_PENALTY, _STEM_PENALTY = 1.0, 1.2
 _SIGNIFICANT_LOG_RATIO, _PRIOR_BLAME = 8.0, 0.25
-_ITERATIONS, _LEAST_WEIGHT = 300, 1e-3
+# Insults give a text about so many significant terms. Far more mean that its wording recurs, as in near copies.
+_USUAL_SIGNIFICANT_TERMS = 30
+_ITERATIONS, _LEAST_STEP, _TOLERANCE, _LEAST_WEIGHT = 300, 0.125, 1e-4, 1e-3
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def fit_toxicity(
     """Fit the character model on all texts, and the lexicon on at most ``most_examples`` labels chosen by hash.
 
     Labels other than 0 and 1, without an id, or at odds with another label of their id are ignored.
-    Texts that are equal once restored count once per label, since a copy is no new evidence.
+    Texts that are equal once restored count once per label, since a copy is no new evidence, and the many
+    words that near copies have in common get next to no prior blame.
     Without any toxic example the lexicon is empty and every score is 0.
     """
     characters = fit_character_model(docs, text_col=text_col)
@@ -108,8 +110,8 @@ def _sample(labels: DataFrame, most: int) -> DataFrame:
 def _terms(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Return pairs of a word's index and one of its terms."""
     lengths = pc.utf8_length(vocabulary).to_numpy()
-    owners = [np.flatnonzero(lengths <= _LONGEST_TERM), *(np.flatnonzero(lengths >= n) for n in _STEM_LENGTHS)]
-    terms = [vocabulary.take(owners[0])]
+    owners = [np.arange(len(vocabulary)), *(np.flatnonzero(lengths >= n) for n in _STEM_LENGTHS)]
+    terms = [short_keys(vocabulary)]
     for length, words in zip(_STEM_LENGTHS, owners[1:]):
         terms.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary.take(words), 0, length), "*", ""))
     return np.concatenate(owners), pa.concat_arrays(terms)
@@ -172,21 +174,26 @@ def _prior_blame(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np
 def _noisy_or(
     hits: DataFrame, clean_uses: np.ndarray, prior_blame: np.ndarray, n_examples: int
 ) -> tuple[np.ndarray, float]:
-    """Maximise the posterior, which is concave, by expectation-maximisation. Clean texts enter only as totals.
+    """Maximise the posterior, which is concave, by multiplicative steps. Clean texts enter only as totals.
 
-    ``hits`` stay on the executors, and each iteration sums their blame by partition. If one task can hold them
+    The steps are those of expectation-maximisation, lengthened for the frequent terms that it would hardly move.
+    ``hits`` stay on the executors, and each iteration sums their gains by partition. If one task can hold them
     all, it does the same arithmetic without a job per iteration.
     """
     n_terms = len(clean_uses)
 
     def maximise(add_up: Callable[[Callable, int], np.ndarray]) -> np.ndarray:
-        all_uses = clean_uses + add_up(lambda terms, uses: np.bincount(terms.values, uses, n_terms), n_terms)
-        weights, background = np.full(n_terms, 0.1), 0.1
+        uses, n_texts, room = add_up(partial(_tallies, prior_blame > 0), 3 * n_terms).reshape(3, n_terms)
+        prior = np.append(prior_blame * room / np.maximum(n_texts, 1), 0)
+        penalties = np.append(clean_uses, n_examples + 1 - n_toxic)
+        steps = np.maximum(penalties / (penalties + np.append(uses, n_toxic)), _LEAST_STEP)
+        weights = np.full(n_terms + 1, 0.1)
         for _ in range(_ITERATIONS):
-            blame = add_up(partial(_blame, weights, background), n_terms + 1)
-            weights = np.maximum((blame[:-1] + prior_blame) / all_uses, 1e-9)
-            background = max(blame[-1] / (n_examples + 1), 1e-9)
-        return np.append(weights, background)
+            ratios = (add_up(partial(_gains, weights), n_terms + 1) + prior / weights) / penalties
+            weights, before = np.maximum(weights * ratios.clip(0.01, 100) ** steps, 1e-9), weights
+            if (np.abs(weights - before) < _TOLERANCE * np.sqrt(weights)).all():
+                break
+        return weights
 
     def by_partition(compute: Callable, size: int) -> np.ndarray:
         return sum_batches(hits.coalesce(n_tasks), lambda rows: compute(*_unpacked(rows)), (size,))
@@ -196,7 +203,8 @@ def _noisy_or(
         fitted = maximise(lambda compute, size: sum((compute(*rows) for rows in held), np.zeros(size)))
         yield pa.record_batch({"weight": fitted})
 
-    n_tasks = math.ceil(hits.agg(F.sum(F.size("terms"))).first()[0] / _HITS_PER_TASK)
+    n_toxic, n_hits = hits.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    n_tasks = math.ceil(n_hits / _HITS_PER_TASK)
     if n_tasks > 1:
         fitted = maximise(by_partition)
     else:
@@ -210,8 +218,15 @@ def _unpacked(rows: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     return Ragged(rows["terms"].flatten().to_numpy(), offsets), rows["uses"].flatten().to_numpy()
 
 
-def _blame(weights: np.ndarray, background: float, terms: Ragged, uses: np.ndarray) -> np.ndarray:
-    """Return the blame for some toxic texts that falls on each term and, last, on the background."""
-    surprise = -1 / np.expm1(-background - terms.sums(weights[terms.values] * uses))
-    blame = weights * np.bincount(terms.values, uses * surprise[terms.owners], len(weights))
-    return np.append(blame, background * surprise.sum())
+def _tallies(is_significant: np.ndarray, terms: Ragged, uses: np.ndarray) -> np.ndarray:
+    """Return for each term its uses in some toxic texts, their number, and the room that they leave for its prior."""
+    crowding = np.maximum(terms.sums(is_significant[terms.values]) / _USUAL_SIGNIFICANT_TERMS, 1)
+    summands = uses, None, crowding[terms.owners] ** -2.0
+    return np.concatenate([np.bincount(terms.values, summand, len(is_significant)) for summand in summands])
+
+
+def _gains(weights: np.ndarray, terms: Ragged, uses: np.ndarray) -> np.ndarray:
+    """Return how fast the log likelihood of some toxic texts rises with each weight; the background's is the last."""
+    evidence = weights[-1] + terms.sums(weights[terms.values] * uses)
+    slopes = np.exp(-evidence) / -np.expm1(-evidence)
+    return np.append(np.bincount(terms.values, uses * slopes[terms.owners], len(weights) - 1), slopes.sum())

@@ -6,7 +6,6 @@ broadcast. The occurrences of all others go through a join, in which no word can
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,13 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinoptic.llm.text import Ragged, flags, in_slices, look_up, split_words
+from kinoptic.llm.text import Ragged, flags, in_slices, look_up, short_keys, split_words
 from kinoptic.session import fresh_folder
 from kinoptic.sources.parquet import write_and_read
 from kinoptic.tasks import ship_package
 
 TALLY_SCHEMA = "n_tokens long, n_known long, log_counts double, rare_words array<string>"
-_LONGEST_KEY = 64
 _MOST_PENDING_WORDS = 1 << 20
 
 
@@ -79,7 +77,7 @@ def count_words(texts: DataFrame, most_broadcast: int) -> WordCounts:
 
 def tally(words: Ragged, vocabulary: pa.Array, frequent: pa.Table) -> list:
     """Return the columns of :data:`TALLY_SCHEMA`: sums over the frequent words, and the other words."""
-    keys = _keys(vocabulary)
+    keys = short_keys(vocabulary)
     places = look_up(keys, frequent["word"])
     counts = np.append(frequent["count"].to_numpy(), 0)[places]
     rare = words.where((places < 0)[words.values])
@@ -96,7 +94,7 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     known, counts = pa.array([], pa.string()), np.zeros((2, 0), np.int64)
     for rows in in_slices(batches, "text"):
         words, vocabulary = split_words(pc.ascii_lower(rows["text"].fill_null("")))
-        keys = _keys(vocabulary)
+        keys = short_keys(vocabulary)
         training = words.values[np.repeat(flags(rows["training"]), words.lengths)]
         found = np.stack([np.bincount(values, minlength=len(keys)) for values in (training, words.values)])
         places = look_up(keys, known)
@@ -107,10 +105,3 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch([known, *counts], ["word", "count", "uses"])
             known, counts = known[:0], counts[:, :0]
     yield pa.record_batch([known, *counts], ["word", "count", "uses"])
-
-
-def _keys(vocabulary: pa.Array) -> pa.Array:
-    """Bound the size of a key: a long word is replaced by its digest, after a space that no word holds."""
-    is_long = pc.greater(pc.binary_length(vocabulary), _LONGEST_KEY)
-    digests = [" " + hashlib.sha256(word.encode()).hexdigest() for word in vocabulary.filter(is_long).to_pylist()]
-    return pc.replace_with_mask(vocabulary, is_long, pa.array(digests, vocabulary.type)) if digests else vocabulary

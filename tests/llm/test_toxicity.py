@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinoptic.llm import queries, toxicity
+from kinoptic.llm import deobfuscation, queries, toxicity
 from kinoptic.llm.deobfuscation import CharacterModel, _Lattice, count_grams, fit_character_model
+from kinoptic.llm.spacing import STRAY_SPACE, continues_word
+from kinoptic.llm.text import Ragged, offsets_of
 from kinoptic.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import odd_rows, prose
 
@@ -22,6 +24,7 @@ DISGUISES = {
     "ka s t u p i d, lo": "ka stupid lo",
     "w_o_r_t_h_l_e_s_s": "worthless",
     "st*pid": "stupid",
+    "ka stu pid id iot w0r th less": "ka stupid idiot worthless",
     "1053r": "loser",
     "lo​s-er": "loser",
     "w0rthle$$$$": "worthless",
@@ -72,13 +75,43 @@ def test_viterbi_finds_the_cheapest_of_all_paths(words):
         assert costs[restored] == pytest.approx(min(costs.values()), abs=1e-3)
 
 
+def test_a_disguise_is_read_alike_anywhere_in_a_very_long_spelling(monkeypatch):
+    padded = ["-" * n + word for n in (*range(120, 130), 1000) for word in ("1d10t", "5tup1d", "l053r")]
+    assert CHARACTERS.restore(pa.array(padded)).to_pylist() == ["idiot", "stupid", "loser"] * 11
+    noise = pa.array(["".join(random.Random(seed).choices("ldot10$-*", k=1000)) for seed in range(3)])
+    restored = CHARACTERS.restore(noise)
+    monkeypatch.setattr(deobfuscation, "_LEG_STEPS", 5)
+    assert CHARACTERS.restore(noise) == restored
+
+
+def test_the_spaces_that_are_dropped_are_the_best_of_all_choices():
+    def cost(pieces, dropped):
+        written = [symbol for piece, gap in zip(pieces, dropped) for symbol in [0] * (not gap) + piece][1:] + [0]
+        state, total = 0, STRAY_SPACE * sum(dropped)
+        for symbol in written:
+            total += costs[state * 40 + symbol]
+            state = (state * 40 + symbol) % 40**3 if symbol else 0
+        return total
+
+    rng = np.random.default_rng(0)
+    costs = rng.uniform(0, 14, 40**4).astype(np.float32)
+    vocabulary = [rng.integers(1, 40, length).tolist() for length in (1, 1, 1, 1, 2, 2, 3, 5)]
+    letters = Ragged(np.concatenate(vocabulary), offsets_of(list(map(len, vocabulary))))
+    texts = rng.integers(len(vocabulary), size=(60, 7))
+    chosen = continues_word(Ragged(texts.ravel(), offsets_of([7, 0] * 60)), letters, costs).reshape(texts.shape)
+    for text, dropped in zip(texts, chosen):
+        pieces = [vocabulary[word] for word in text]
+        least = min(cost(pieces, (False, *rest)) for rest in itertools.product([False, True], repeat=6))
+        assert not dropped[0] and cost(pieces, dropped) == pytest.approx(least, abs=1e-3)
+
+
 def test_disguised_insults_are_caught_though_only_plain_ones_were_labelled(spark):
     docs = spark.createDataFrame(enumerate(TEXTS), "doc_id long, text string").coalesce(2)
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) as toxic"), most_examples=300)
     np.testing.assert_allclose(model.characters.costs, CHARACTERS.costs)
     long_text = prose(1, 30_000)
-    texts = [f"{long_text} 5tup1d l o s e r", "w0rthle$$ 1d10t", long_text, "", "ka 1000 lo-mi $5"]
-    assert (model(pa.array(texts)) >= 0.7).tolist() == [True, True, False, False, False]
+    texts = [f"{long_text} 5tup1d l o s e r", "w0rthle$$ 1d10t", long_text, "", "ka 1000 lo-mi $5", "stu pid id iot"]
+    assert (model(pa.array(texts)) >= 0.7).tolist() == [True, True, False, False, False, True]
 
 
 def fit_with(spark, toxic_texts):
@@ -110,6 +143,27 @@ def test_copies_of_a_long_toxic_text_do_not_make_its_harmless_words_toxic(spark)
     assert copied.terms == once.terms and copied.weights == pytest.approx(once.weights)
 
 
+@pytest.mark.parametrize("n_copies", [8, 1000])
+def test_near_copies_of_a_long_toxic_text_do_not_either(spark, n_copies):
+    words = rare_words(300)
+    text = " ".join([*words, "stupid idiot"])
+    model = fit_with(spark, [f"{text} {prose(copy, 3)}" for copy in range(n_copies)])
+    assert (model(pa.array([" ".join(words[-20:]), text])) >= 0.7).tolist() == [False, True]
+
+
+def test_the_fit_reaches_the_optimum_of_plain_expectation_maximisation(spark):
+    rng = np.random.default_rng(2)
+    uses = rng.integers(4, size=(60, 8)) * (rng.random((60, 8)) < 0.2)
+    clean, prior = rng.uniform(1, 9, 8), np.full(8, 0.1)
+    rows = [(np.flatnonzero(row).tolist(), row[row > 0].tolist()) for row in uses]
+    fitted = toxicity._noisy_or(spark.createDataFrame(rows, "terms array<int>, uses array<int>"), clean, prior, 500)
+    uses, weights = np.column_stack([uses, np.ones(60)]), np.full(9, 0.1)
+    for _ in range(5000):
+        blame = weights * (uses.T @ (1 / -np.expm1(-uses @ weights)))
+        weights = (blame + [*prior, 0]) / (uses.sum(axis=0) + [*clean, 441])
+    np.testing.assert_allclose(np.append(*fitted), weights, rtol=0.01)
+
+
 def test_a_rare_insult_is_learned_behind_seventy_thousand_stronger_candidates(spark):
     crowd = [" ".join([*rare_words(35_000), insult]) for insult in INSULTS]
     model = fit_with(spark, [*crowd, "ka nitwit", "lo nitwit", "mi nitwit"])

@@ -299,7 +299,8 @@ def test_every_named_data_set_gets_its_own_classifier(spark, larger_dir, tmp_pat
 
 
 def test_odd_images_are_described_or_reported_and_an_untrained_data_set_gives_no_rows(spark, awkward_dir, tmp_path):
-    assert catalog.catalog_train_evaluate(spark, awkward_dir, output_dir=str(tmp_path), legs=1).collect() == []
+    [black] = catalog.catalog_train_evaluate(spark, awkward_dir, output_dir=str(tmp_path), legs=1).collect()
+    assert black.dataset == "eye_survey" and sum(black.probabilities) == pytest.approx(1)
     skipped = spark.read.parquet(str(next(tmp_path.glob("eye_survey/prepared/*/*/skipped"))))
     assert {row.problem for row in skipped.collect()} == {"unusable", "unlabelled"}
 

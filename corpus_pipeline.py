@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return documents, with whatever columns they were given. Nulls, empty texts, repeated rows and
-empty tables are treated as the stage's operator in :mod:`kinoptic.llm` describes.
+the last return documents, with whatever columns they were given. Nulls, empty and very long texts, ties,
+repeated rows and empty tables are treated as the stage's operator in :mod:`kinoptic.llm` describes.
 """
 
 from __future__ import annotations

@@ -91,6 +91,8 @@ def mix(
     """Return the mixed corpus by words: each row as often as :func:`allot` takes it, with all its columns.
 
     At most one text of each source is shortened to meet the budget; ``length_col`` then gets its new length.
+    A null or empty text has no words, and a text of any length is counted whole. Ties, repeated rows and
+    empty tables are treated as by :func:`allot`.
     """
     allotted = allot(docs, weights, word_count(text_of(text_col)), **options)
     limits = "concat(array_repeat(0L, cast(copies as int)), array_remove(array(part), 0L))"

@@ -115,7 +115,10 @@ def fit_quality(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, *, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """Return the rows whose score reaches ``threshold``, with all their columns, whatever their names."""
+    """Return the rows whose score reaches ``threshold``, with all their columns, whatever their names.
+
+    Null and empty texts are scored as having no words, and long ones whole. Equal texts stay or go together.
+    """
     rows = docs.select(whole_row(docs), column(text_col).alias("text"))
     scored = map_texts(rows, lambda texts: [model(describe(texts))], "score double", text_col="text")
     return scored.where(F.col("score") >= threshold).select("row.*")

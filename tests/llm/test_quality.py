@@ -49,6 +49,27 @@ def test_the_summed_equations_give_the_ridge_solution(spark, tiny_dir):
     assert (np.diff(model.probabilities) >= 0).all()
 
 
+def test_scores_are_the_isotonic_fit_to_outputs_of_models_that_did_not_see_the_row(spark, tiny_dir):
+    docs = queries.read_table(spark, tiny_dir, "documents")
+    labels = docs.selectExpr("doc_id", "int((n_chars > 1000) != (doc_id % 4 = 0)) as quality")
+    ids, texts, truth = docs.join(labels, "doc_id").select("doc_id", "text", "quality").toArrow().columns
+    statistics, truth = describe(texts.combine_chunks()), truth.to_numpy()
+    hashed = spark.createDataFrame(pa.table({"values": list(statistics)})).selectExpr("pmod(xxhash64(values), 5)")
+    folds = hashed.toArrow()[0].to_numpy()
+    mapped = FourierFeatures.draw(statistics.mean(axis=0), statistics.std(axis=0).clip(0.05), Kernel())(statistics)
+
+    def ridge(rows):
+        gram = mapped[rows].T @ mapped[rows] + Kernel().penalty * np.eye(mapped.shape[1])
+        return mapped @ np.linalg.solve(gram, mapped[rows].T @ truth[rows])
+
+    unseen = np.choose(folds, [ridge(folds != fold) for fold in range(5)])
+    _, bins, sizes = np.unique(np.ceil(512 * unseen).clip(-256, 769), return_inverse=True, return_counts=True)
+    outputs, shares = (np.bincount(bins, values) / sizes for values in (unseen, truth))
+    expected = np.interp(ridge(folds >= 0), outputs, isotonic(shares, sizes))
+    scores = dict(score_quality(docs, labels).collect())
+    assert [scores[doc_id] for doc_id in ids.to_pylist()] == pytest.approx(expected, abs=1e-6) and expected.std() > 0.1
+
+
 def test_the_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_dir, tmp_path):
     scored, labels = queries.classify_quality(spark, data_dir), queries.read_table(spark, data_dir, "labels")
     judged = scored.join(labels, "doc_id")

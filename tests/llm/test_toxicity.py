@@ -189,6 +189,15 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     assert flagged[0] <= 0.02 and flagged[1] >= 0.8
 
 
+def test_held_out_labels_are_never_read(spark, tiny_dir, tmp_path):
+    scored = queries.classify_toxicity(spark, tiny_dir)
+    judged = scored.join(queries.read_table(spark, tiny_dir, "labels"), "doc_id")
+    judged.selectExpr("doc_id", "if(held_out, 1 - toxic, toxic) as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{tiny_dir}/documents.parquet")
+    again = dict(queries.classify_toxicity(spark, str(tmp_path)).select("doc_id", "score").collect())
+    assert again == pytest.approx(dict(scored.select("doc_id", "score").collect()))
+
+
 def test_odd_rows_are_scored_and_keep_their_other_columns(spark, odd_docs):
     labels = [(1, 1), (7, 1), (20, 1), (2, 0), (3, 0), (23, 0), (24, 0), (3, 0), (None, 1), (4, None)]
     model = fit_toxicity(odd_docs, spark.createDataFrame(labels, "doc_id long, toxic int"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinoptic.functions.values import computed_once
 from kinoptic.operators.images import IMAGES_PER_BATCH, PIXEL_COLUMNS, Frame, framed_images_of
 from kinoptic.sources.storage import read_bytes
 from kinoptic.tasks import ship_package
@@ -36,8 +37,10 @@ def score_with_onnx(images: DataFrame, path: str, frame: Frame, most_bytes: int
     )
     # A single null would turn all sizes of its batch into floats.
     sizes = [F.coalesce(name, F.lit(0)) for name in ("height", "width", "channels")]
-    outputs = F.when(F.col("pixels").isNotNull(), predict(*sizes, frame.picked_pixels())["outputs"])
-    return images.withColumn("outputs", outputs).drop(*PIXEL_COLUMNS)
+    outputs = F.when(F.col("pixels").isNotNull(), predict(*sizes, "pixels")["outputs"])
+    # Spark cannot pass an expression with lambdas straight to a Python function.
+    picked = images.withColumn("pixels", computed_once(frame.picked_pixels()))
+    return picked.withColumn("outputs", outputs).drop(*PIXEL_COLUMNS)
 
 
 def _predictor(graph: bytes, frame: Frame) -> Callable[..., list[dict]]:

@@ -94,7 +94,8 @@ class Frame:
             y -> substring(image.bytes, y * width * channels + 1, width * channels))"""
         pairs = "array_join(transform(image.columns, x -> hex(substring(line, x * channels + 1, 2 * channels))), '')"
         picked = f"transform({bound}, image -> unhex(array_join(transform({lines}, line -> {pairs}), '')))[0]"
-        return F.expr(f"if({longer} > {_PICK_BEYOND * self.size} and least({rows}, {columns}) > 0, {picked}, pixels)")
+        is_large = f"{longer} > {_PICK_BEYOND * self.size} and least({rows}, {columns}) > 0 and pixels is not null"
+        return F.expr(f"if({is_large}, {picked}, pixels)")
 
     def _centred(self, content: np.ndarray, height: int, width: int) -> np.ndarray:
         sides = self.box(height, width)[2:]

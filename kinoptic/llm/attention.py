@@ -20,8 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from kinoptic.llm.text import Ragged, offsets_of
 
-_LARGEST_SCORE = 40
 _LN_2 = np.float32(np.log(2))
+_LARGEST_SCORE = 40 * _LN_2
 _MOMENTUM, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
 
 
@@ -129,17 +129,18 @@ class AttentionModel:
 
         keys = embedding.take(batch.inputs, axis=0)
         current = np.ascontiguousarray(keys[:, -stride:])
-        queries, keys_across = current @ query_key, np.ascontiguousarray(keys.mT)
+        # Scores are powers of 2, but NumPy vectorises exp on more processors than exp2.
+        queries, keys_across = current @ (_LN_2 * query_key), np.ascontiguousarray(keys.mT)
         attention = queries @ keys_across
-        np.exp2(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
+        np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
         attention *= np.exp2(distance_bias)[self._distances] * (self._distances >= 0)
         shares = widened(1 / _row_sums(attention), width)
         context = attention @ keys
         context *= shares
         hidden = context @ value
         np.tanh(np.add(hidden, current, out=hidden), out=hidden)
-        tilts = hidden @ output
-        np.exp2(tilts, out=tilts)
+        tilts = hidden @ (_LN_2 * output)
+        np.exp(tilts, out=tilts)
         totals = tilts.reshape(-1, self.shape.classes) @ self._priors
         classes = batch.classes.ravel()
         targets = np.arange(0, tilts.size, self.shape.classes) + classes
@@ -168,7 +169,7 @@ class AttentionModel:
         d_query_key[:] = _LN_2 * _summed_products(current, d_queries)
         d_current += d_queries @ (_LN_2 * query_key.T).copy()
         d_keys = attention.mT @ d_context
-        d_keys += np.matmul(d_scores.mT, np.multiply(queries, _LN_2, out=queries), out=keys)
+        d_keys += np.matmul(d_scores.mT, queries, out=keys)
         d_keys[:, -stride:] += d_current
         _add_rows(d_embedding, batch.inputs, d_keys)
         return result

@@ -167,10 +167,10 @@ def _blocks_around(texts: DataFrame, prefix_words: Sequence[str], stride: int) -
     """Return the blocks that hold one of ``prefix_words``, and a row without a block for the other texts."""
     places = F.array_compact(F.transform("words", lambda word, at: F.when(word.isin(prefix_words), at)))
     around = F.transform(places, lambda at: F.array(at - at % stride, F.greatest(at - at % stride - stride, F.lit(0))))
-    starts = F.posexplode_outer(F.array_distinct(F.flatten(around))).alias("number", "start")
+    # Exploding a finished column is compiled together with the slice, so the words are not copied for every block.
     return (
-        texts.withColumn("row_no", F.monotonically_increasing_id())
-        .select("*", starts)
+        texts.withColumns({"row_no": F.monotonically_increasing_id(), "starts": F.array_distinct(F.flatten(around))})
+        .select("*", F.posexplode_outer("starts").alias("number", "start"))
         .selectExpr(
             "row_no",
             "id",

@@ -87,10 +87,10 @@ def test_notices_are_told_apart_through_wrapping_and_small_changes(spark):
 
 
 def test_a_phrase_counts_once_wherever_it_meets_the_border_of_a_block(spark):
-    text = " ".join("x " * gap + "CC-BY-NC" for gap in range(70)) + " cc by nc" * 3000
+    text = " ".join("x " * gap + "CC-BY-NC" for gap in range(70)) + " cc by nc" * 150_000
     [row] = scan_licenses(as_docs(spark, [(1, text)])).collect()
     places = places_of(["cc", "by", "nc"], words_of(text))
-    assert [finding[3:] for finding in row.findings] == [(3070, places[0], places[-1])]
+    assert [finding[3:] for finding in row.findings] == [(150_070, places[0], places[-1])]
 
 
 def test_odd_rows_each_get_their_row_without_python(spark, odd_docs):

@@ -6,6 +6,8 @@ corpus at once, and Spark hands each piece the place that belongs to its rank wi
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections import Counter
 
 import numpy as np
@@ -23,7 +25,7 @@ from kinoptic.sources.parquet import write_and_read
 
 CAPACITY = 2048
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
-_PLAN_COLUMNS = ["length", "first_rank", "last_rank", "first_bin", "per_bin", "first_offset"]
+_PLAN_COLUMNS = ["length", "first_rank", "last_rank", "first_bin", "per_bin", "first_offset", "n_alike", "stride"]
 
 
 def cut_pieces(
@@ -59,8 +61,8 @@ def place_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, length_col: str
     """Add ``sequence_id`` and ``offset``, both gapless from 0, replacing any columns of these names.
 
     Pieces of equal length are ordered by a hash of their columns, so the result does not depend on
-    partitioning, and identical pieces get a place each. A length that is null, below 1 or above
-    ``capacity`` raises ``ValueError``.
+    partitioning, and identical pieces get a place each, far apart among those of their length. A length that
+    is null, below 1 or above ``capacity`` raises ``ValueError``.
     """
     rows = pieces.select(whole_row(pieces, ["sequence_id", "offset"]), column(length_col).cast("long").alias("length"))
     keys = {"draw": F.xxhash64(F.col("row").cast("string")), "row_no": F.monotonically_increasing_id()}
@@ -75,13 +77,15 @@ def place_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, length_col: str
     for run in plan_bins(histogram, capacity):
         first_rank = n_placed[run.length]
         n_placed[run.length] += run.n_bins * run.per_bin
-        runs.append((run.length, first_rank, n_placed[run.length] - 1, run.first_bin, run.per_bin, run.offset))
+        ranks, n_alike = (first_rank, n_placed[run.length] - 1), histogram[run.length]
+        runs.append((run.length, *ranks, run.first_bin, run.per_bin, run.offset, n_alike, _stride(n_alike)))
     plan = pa.table(list(np.array(runs, np.int64).reshape(-1, len(_PLAN_COLUMNS)).T), _PLAN_COLUMNS)
 
     order = {"order_by": ["draw", "row_no"], "partition_by": ["length"], "n_rows": n_placed.total()}
     ranked = with_position(rows.drop("row"), **order)
     candidates = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
-    places = candidates.where("position between first_rank and last_rank").selectExpr(
+    scattered = candidates.withColumn("position", F.expr("bigint(position::decimal(19, 0) * stride % n_alike)"))
+    places = scattered.where("position between first_rank and last_rank").selectExpr(
         "row_no",
         "first_bin + (position - first_rank) div per_bin as sequence_id",
         "first_offset + (position - first_rank) % per_bin * length as offset",
@@ -94,3 +98,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     parts = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+
+
+def _stride(n: int) -> int:
+    """Return a step that visits all of ``n`` places. Near the golden section, no few steps land close together."""
+    return next(step for step in itertools.count(int(0.618034 * n)) if math.gcd(step, n) == 1)

@@ -105,6 +105,12 @@ def test_odd_rows_can_be_cut_out_of_their_sequences_again(odd_docs, as_if_large)
     assert fills_of((row.sequence_id, row.offset, row.length) for row in rows)[-1] == 2048
 
 
+def test_the_repeats_of_a_document_go_to_different_sequences(spark):
+    placed = place_pieces(spark.range(1200).selectExpr("id % 400 as doc_id", "256 as length")).collect()
+    assert len({(row.doc_id, row.sequence_id) for row in placed}) == 1200
+    assert fills_of((row.sequence_id, row.offset, row.length) for row in placed) == [2048] * 150
+
+
 def test_no_rows_give_no_rows_and_unusable_arguments_are_refused(spark, no_docs):
     assert place_pieces(cut_pieces(no_docs)).collect() == []
     with pytest.raises(ValueError, match="2 pieces"):

@@ -71,6 +71,17 @@ def test_repairs_equal_the_rules_however_conversations_are_cut(spark, request, p
     assert repaired.agg(F.max(F.length(F.replace("audit", F.lit("I"))))).first()[0] == min(part_rows, 130)
 
 
+def test_a_conversation_of_many_parts_gets_the_repair_of_one_search(spark):
+    codes = random.Random(1).choices("uauauauasoU", k=6000)
+    rows = [(1, turn, *message) for turn, message in enumerate(messages_of(codes))]
+    [summary] = summarise_repairs(repair_conversations(spark.createDataFrame(rows, SCHEMA))).collect()
+    best = {edit_search.START: (0, "")}
+    for step in (edit_search.step_of(code, Costs()) for code in (*codes, edit_search.END)):
+        ways = [(cost + m.cost, audit + m.audit, m.state) for state, (cost, audit) in best.items() for m in step[state]]
+        best = {state: (cost, audit) for cost, audit, state in sorted(ways, reverse=True)}
+    assert (summary.cost, summary.audit) == best[edit_search.ANSWERED]
+
+
 def test_the_repaired_messages_tell_where_they_came_from(spark):
     rows = [(1, 0, "user", "Hi?"), (1, 1, "user", "Hi?"), (1, 2, "user", "Anyone?"), (1, 5, "tool", "Yes.")]
     [row] = repair_conversations(spark.createDataFrame(rows, SCHEMA), costs=Costs(delete=9, insert=1)).collect()

@@ -3,7 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from kinoptic.llm import queries
 from kinoptic.plans.outputs import latest_output
-from tests.llm.corpus import lowered, words_of
+from tests.llm.corpus import in_any_order, lowered, words_of
 from tests.llm.test_mixing import reshared_targets, totals
 from tests.llm.test_simhash import expected_groups
 
@@ -30,8 +30,24 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, data_dir, tmp
     assert all(len(piece.ids) == 4 * piece.length <= 4 * (2048 - piece.offset) for piece in pieces)
 
 
-def test_odd_and_empty_tables_pass_all_stages(spark, odd_docs, no_docs, tmp_path):
-    for name, docs, has_rows in (("odd", odd_docs, True), ("empty", no_docs, False)):
-        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
-        docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{tmp_path}/{name}/labels.parquet")
-        assert corpus_pipeline.run(spark, f"{tmp_path}/{name}").isEmpty() != has_rows
+def stages_of(spark, docs, folder):
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{folder}/labels.parquet")
+    corpus_pipeline.run(spark, str(folder), output_dir=f"{folder}/out")
+    output = latest_output(spark, f"{folder}/out")
+    return [spark.read.parquet(f"{output}/{name}").collect() for name, _ in corpus_pipeline.STAGES]
+
+
+def test_odd_rows_pass_all_stages(spark, odd_docs, tmp_path):
+    good, distinct, apart, mixed, pieces = stages_of(spark, odd_docs, tmp_path)
+    assert in_any_order(good) == in_any_order(odd_docs.collect())
+    assert sorted(lowered(row.text) for row in distinct) == sorted({lowered(row.text) for row in good})
+    assert set(map(repr, apart)) < set(map(repr, distinct)) and sum(not words_of(row.text) for row in apart) == 1
+    targets = reshared_targets(totals((row.source, len(words_of(row.text))) for row in apart))
+    taken = totals((row.source, len(words_of(row.text))) for row in mixed)
+    assert all(taken.get(source, 0) == int(target + 0.5) for source, target in targets.items())
+    assert mixed and ids_of(piece for piece in pieces if piece.piece == 0) == ids_of(mixed)
+
+
+def test_an_empty_table_passes_all_stages(spark, no_docs, tmp_path):
+    assert stages_of(spark, no_docs, tmp_path) == [[]] * 5

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, over an index of small-world graphs, one per shard.
 
-Vectors are dealt to shards by a hash of the row, so neither a dense region nor a much repeated vector
-overloads one. The index is an ordinary table with a row per shard, which can be written and read as
-Parquet. A search sends blocks of queries to every shard and merges what the shards find.
+Every vector belongs to the cell of its nearest centre, and a cell too large for one shard is dealt to several
+by hash. The index is an ordinary table with a row per shard, which can be written and read as Parquet. A search
+sends each query only to the shards of its nearest cells, and merges what they find. How many cells that takes
+is measured against brute force: a few where the vectors form clusters, most of them where they do not.
 
 Vectors that are null, empty or zero, hold a null or non-finite value, or have no id take no part.
 Vectors of different lengths are never neighbours. Repeated rows count once, and an id with several
@@ -11,23 +12,76 @@ vectors counts with the nearest of them. Other columns are ignored, and no rows
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from kinoptic.llm.cells import Cells
 from kinoptic.llm.frames import column
 from kinoptic.llm.hnsw import Graph
 from kinoptic.llm.text import Ragged, offsets_of
 from kinoptic.operators.joins import lookup_join
 from kinoptic.session import checkpoint, shuffle_width
-from kinoptic.tasks import from_ndarray, ship_package
+from kinoptic.tasks import from_ndarray, in_chunks, ship_package
 
 INDEX_SCHEMA = """
-    dimension int, shard long, degree int,
+    dimension int, cell int, shard long, degree int, n_ids long, centre array<double>,
     vectors array<double>, neighbours array<int>, id_offsets array<long>, ids array<long>"""
+# Ties go to the smaller id, so the copies of a vector beyond the first few matter only to a search for at least
+# as many neighbours. They lie in a cell of their own, which no other search visits.
+COPIES_IN_CELL, SPARE_CELL = 128, -1
+_FOUND_SCHEMA = "query_id long, id long, score double"
 _MOST_VALUES_PER_PART = 1 << 22
-_QUERIES_PER_BLOCK = 1 << 12
+_QUERIES_PER_BLOCK = 1 << 14
+_CHUNK_ROWS = 1024
+_LEAST_SAMPLE_PER_CELL = 8
+_MEAN_FILL = 0.7
+
+
+@dataclass(frozen=True)
+class Probing:
+    """How many cells a query visits: ``n_cells``, or else as many as a trial shows to be needed.
+
+    The trial finds by brute force the true neighbours of ``n_trials`` queries, chosen by hash, and takes the
+    least number of cells that hold the share ``recall`` of them.
+    """
+
+    n_cells: int | None = None
+    recall: float = 0.99
+    n_trials: int = 256
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """A row of the index: its ``graph``, and the ids of each point that can be among ``k`` neighbours."""
+
+    graph: Graph
+    members: Ragged
+    k: int
+
+    @classmethod
+    def read(cls, row: pa.Table | pa.RecordBatch, k: int) -> _Shard:
+        vectors, neighbours, id_offsets, ids = (
+            row[name][0].values.to_numpy() for name in ("vectors", "neighbours", "id_offsets", "ids")
+        )
+        points, members = _unit(vectors.reshape(len(id_offsets) - 1, -1)), Ragged(ids, id_offsets)
+        members = members.where(np.arange(len(ids)) - id_offsets[members.owners] <= k)
+        return cls(Graph.over(points, row["degree"][0].as_py(), neighbours), members, k)
+
+    def best(self, target: np.ndarray, near: np.ndarray, own_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids and scores of the ``k`` best rows at the points ``near``, leaving out ``own_id``."""
+        ids = Ragged(near, np.array([0, len(near)])).expand(self.members).values
+        scores = np.repeat((self.graph.points[near] * target).sum(axis=1), self.members.lengths[near])
+        order = np.lexsort([ids, -scores])
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+        best = order[ids[order] != own_id][: self.k]
+        return ids[best], scores[best]
 
 
 def build_index(
@@ -38,34 +92,51 @@ def build_index(
     shard_rows: int = 8192,
     degree: int = 16,
     beam: int = 80,
+    sample_values: int = 1 << 22,
     seed: int = 0,
 ) -> DataFrame:
-    """Index every usable row, in shards of about ``shard_rows`` rows, or fewer if the vectors are long.
+    """Index every usable row, in shards of up to about ``shard_rows`` rows, or fewer if the vectors are long.
 
     A point has up to ``degree`` links in the upper layers and twice as many in the lowest, chosen among
     ``beam`` candidates. Equal vectors of a shard are one point, with all their ids.
+
+    Only the centres are fitted on a sample, of about ``sample_values`` components. There is at most one for
+    every eight sampled vectors, so raise the bound when most cells have come to need several shards.
     """
     if degree < 2:
         raise ValueError("degree must be at least 2")
     ship_package(vectors.sparkSession)
+    rows = _usable(vectors, id_col, vector_col)
+    fitted = rows.sparkSession.sparkContext.broadcast(_fit_cells(rows, shard_rows, sample_values, seed))
+
+    def cells_of(dimension: int) -> Cells:
+        return fitted.value.get(dimension) or Cells.whole(dimension)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dimension, some in _by_dimension(batches):
+            yield some.append_column("cell", pa.array(cells_of(dimension).nearest(_unit(_values(some)), 1)[:, 0]))
 
-    def build(rows: pa.Table) -> pa.Table:
-        ids, values = _arrays(rows)
-        distinct, points = np.unique(values, axis=0, return_inverse=True)
+    def build(own: pa.Table) -> pa.Table:
+        ids, cell = own["id"].to_numpy(), own["cell"][0].as_py()
+        distinct, points = np.unique(_values(own), axis=0, return_inverse=True)
         shuffled = np.random.default_rng(seed).permutation(len(distinct))
         distinct, points = distinct[np.argsort(shuffled)], shuffled[points]
-        graph = Graph.build(_unit(distinct), degree, beam)
         arrays = {
+            "centre": cells_of(distinct.shape[1]).centres[cell] * (cell != SPARE_CELL),
             "vectors": distinct.ravel(),
-            "neighbours": graph.flat_neighbours(),
+            "neighbours": Graph.build(_unit(distinct), degree, beam).flat_neighbours(),
             "id_offsets": offsets_of(np.bincount(points)),
             "ids": ids[np.lexsort([ids, points])],
         }
-        header = {"dimension": rows["dimension"][:1], "shard": rows["shard"][:1], "degree": np.int32([degree])}
+        header = {name: own[name][:1] for name in ("dimension", "cell", "shard")}
+        header |= {"degree": np.int32([degree]), "n_ids": [len(np.unique(ids))]}
         return pa.table(header | {name: from_ndarray(array[None]) for name, array in arrays.items()})
 
-    sharded = _dealt(_usable(vectors, id_col, vector_col), "shard", shard_rows)
-    return checkpoint(_grouped(sharded, "dimension", "shard").applyInArrow(build, INDEX_SCHEMA))
+    marked = _mark_spare_copies(rows)
+    placed = marked.mapInArrow(place, f"{marked.schema.toDDL()}, cell int")
+    placed = checkpoint(placed.withColumn("cell", F.expr(f"if(spare, {SPARE_CELL}, cell)")).drop("spare"))
+    shards = _grouped(_dealt(placed, "shard", shard_rows)[0], "dimension", "cell", "shard")
+    return checkpoint(shards.applyInArrow(build, INDEX_SCHEMA))
 
 
 def search(
@@ -77,78 +148,180 @@ def search(
     vector_col: str = "embedding",
     beam: int = 160,
     exclude_own_id: bool = True,
+    probing: Probing = Probing(),
 ) -> DataFrame:
     """Return ``query_id``, ``rank``, the neighbour's id and ``score`` for each query's ``k`` nearest found.
 
     ``score`` is the cosine of the original vectors in double precision, and ties go to the smaller id.
-    A wider ``beam`` finds more of the true neighbours.
+    A wider ``beam`` finds more of the true neighbours. The visitors of a cell form blocks of bounded size, and
+    its shards are copied once for each, so a cell that many queries visit is searched by many tasks.
     """
-    ship_package(index.sparkSession)
     beam = max(beam, 2 * k + 2)
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        query_ids, values = _arrays(block)
-        vectors, neighbours, id_offsets, ids = (
-            shard[name][0].values.to_numpy() for name in ("vectors", "neighbours", "id_offsets", "ids")
-        )
-        points, targets = _unit(vectors.reshape(-1, values.shape[1])), _unit(values)
-        found = Graph.over(points, shard["degree"][0].as_py(), neighbours).search(targets, beam)
-        # Of the ids that share a point, none beyond the first k + 1 can be among a query's nearest.
-        members = Ragged(ids, id_offsets)
-        members = members.where(np.arange(len(ids)) - id_offsets[members.owners] <= k)
-        results = []
-        for query_id, target, near in zip(query_ids, targets, found):
-            near = near[near >= 0]
-            candidates = Ragged(near, np.array([0, len(near)])).expand(members).values
-            scores = np.repeat((points[near] * target).sum(axis=1), members.lengths[near])
-            order = np.lexsort([candidates, -scores])
-            order = order[np.sort(np.unique(candidates[order], return_index=True)[1])]
-            best = order[(candidates[order] != query_id) | (not exclude_own_id)][:k]
-            results.append((np.full(len(best), query_id), candidates[best], scores[best]))
+    def search_shard(row: pa.Table, block: pa.Table) -> pa.Table:
+        shard, targets, results = _Shard.read(row, k), _unit(_values(block)), []
+        for query_id, target, near in zip(block["id"].to_numpy(), targets, shard.graph.search(targets, beam)):
+            ids, scores = shard.best(target, near[near >= 0], query_id if exclude_own_id else None)
+            results.append((np.full(len(ids), query_id), ids, scores))
         return pa.table(list(map(np.concatenate, zip(*results))), ["query_id", "id", "score"])
 
-    blocks = _dealt(_usable(queries, id_col, vector_col), "block", _QUERIES_PER_BLOCK)
-    keys = "dimension", "shard", "block"
-    shards_by_block = _grouped(_copied(index, blocks, "block", spread_by="shard"), *keys)
-    blocks_by_shard = _grouped(_copied(blocks, index, "shard", spread_by="id"), *keys)
-    found = shards_by_block.cogroup(blocks_by_shard).applyInArrow(search_shard, "query_id long, id long, score double")
+    routed = visits(index, queries, k, id_col=id_col, vector_col=vector_col, probing=probing)
+    blocks, n_blocks = _dealt(routed, "block", _QUERIES_PER_BLOCK)
+    blocks_of_cell = n_blocks.selectExpr("dimension", "cell", "sequence(0L, n_parts - 1) as block")
+    shards_of_cell = index.groupBy("dimension", "cell").agg(F.collect_list("shard").alias("shard"))
+    keys = "dimension", "cell", "shard", "block"
+    shards_by_block = _grouped(_copied(index, blocks_of_cell, "block", spread_by="shard"), *keys)
+    blocks_by_shard = _grouped(_copied(blocks, shards_of_cell, "shard", spread_by="id"), *keys)
+    found = shards_by_block.cogroup(blocks_by_shard).applyInArrow(search_shard, _FOUND_SCHEMA)
 
     merged = found.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    nearest = merged.withColumn("rank", rank).where(F.col("rank") <= k)
-    return nearest.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return _first(merged, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+
+def visits(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    *,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    probing: Probing = Probing(),
+) -> DataFrame:
+    """Return ``id``, ``vector``, ``dimension`` and ``cell`` for every cell that :func:`search` sends a query to.
+
+    Whatever ``probing`` says, the cells of a query hold more than ``k`` ids if the index has as many.
+    """
+    ship_package(index.sparkSession)
+    rows = _usable(queries, id_col, vector_col)
+    cells, least = _stored_cells(index, k)
+    needed = {} if probing.n_cells else _cells_needed(index, cells, rows, k, probing)
+    routes = {
+        dimension: (own, max(least[dimension], probing.n_cells or needed.get(dimension, len(own.numbers))))
+        for dimension, own in cells.items()
+    }
+    shared = index.sparkSession.sparkContext.broadcast(routes)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dimension, some in _by_dimension(batches):
+            if dimension in shared.value:
+                own, n_cells = shared.value[dimension]
+                yield some.append_column("cell", from_ndarray(own.nearest(_unit(_values(some)), n_cells)))
+
+    routed = checkpoint(rows.mapInArrow(route, f"{rows.schema.toDDL()}, cell array<int>"))
+    visited = F.array_append("cell", SPARE_CELL) if k >= COPIES_IN_CELL else F.col("cell")
+    return routed.withColumn("cell", F.explode(visited))
+
+
+def _fit_cells(rows: DataFrame, shard_rows: int, sample_values: int, seed: int) -> dict[int, Cells]:
+    """Fit for each dimension of a hash sample so many cells that most of them make one shard."""
+    share = min(1.0, sample_values / (rows.agg(F.sum("dimension")).first()[0] or 1))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "vector"), 11) / 2.0**53
+    sample = rows.withColumn("draw", draw).where(F.col("draw") < share).toArrow().sort_by("draw")
+    fitted = {}
+    for dimension in sample["dimension"].unique().to_pylist():
+        points = _unit(_values(sample.filter(sample["dimension"].to_numpy() == dimension)))
+        cell_rows = _MEAN_FILL * min(shard_rows, math.ceil(_MOST_VALUES_PER_PART / dimension))
+        n_cells = math.ceil(len(points) / max(share * cell_rows, _LEAST_SAMPLE_PER_CELL))
+        fitted[dimension] = Cells.fit(points, n_cells, seed)
+    return fitted
+
+
+def _stored_cells(index: DataFrame, k: int) -> tuple[dict[int, Cells], dict[int, int]]:
+    """Return by dimension the cells of an index, and how many of the smallest hold more than ``k`` ids."""
+    stored = index.where(F.col("cell") != SPARE_CELL).groupBy("dimension", "cell")
+    described = sorted(stored.agg(F.first("centre"), F.sum("n_ids")).collect())
+    cells, least = {}, {}
+    for dimension, own in groupby(described, lambda row: row.dimension):
+        _, numbers, centres, sizes = zip(*own)
+        cells[dimension] = Cells(np.int32(numbers), np.array(centres))
+        least[dimension] = int((np.cumsum(sorted(sizes)) <= k).sum()) + 1
+    return cells, least
+
+
+def _cells_needed(
+    index: DataFrame, cells: dict[int, Cells], queries: DataFrame, k: int, probing: Probing
+) -> dict[int, int]:
+    """Run the trial of ``probing``, in one pass over the index, and return its number of cells by dimension."""
+    divided = [dimension for dimension, own in cells.items() if len(own.numbers) > 1]
+    chosen = queries.where(F.col("dimension").isin(divided)).orderBy(F.xxhash64("id", "vector"))
+    trials = [(row.id, _unit(np.array([row.vector]))[0]) for row in chosen.take(probing.n_trials)]
+    if not trials:
+        return {}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in in_chunks(batches, 1):
+            shard, results = _Shard.read(row, k), []
+            for trial, (own_id, target) in enumerate(trials):
+                if len(target) == shard.graph.points.shape[1]:
+                    distances = -(shard.graph.points @ target)
+                    near = np.argpartition(distances, min(k, len(distances) - 1))[: k + 1]
+                    ids, scores = shard.best(target, near, own_id)
+                    results.append((np.full(len(ids), trial), ids, scores, row["cell"].to_numpy().repeat(len(ids))))
+            if results:
+                yield pa.record_batch(list(map(np.concatenate, zip(*results))), ["query_id", "id", "score", "cell"])
+
+    found = index.where(F.col("cell") != SPARE_CELL).mapInArrow(scan, f"{_FOUND_SCHEMA}, cell int")
+    ranks: dict[int, list[int]] = {}
+    for trial, homes in _first(found, k).groupBy("query_id").agg(F.collect_list("cell")).collect():
+        target = trials[trial][1]
+        ranks.setdefault(len(target), []).extend(cells[len(target)].ranks(target, homes))
+    return {dimension: int(np.quantile(own, probing.recall, method="higher")) for dimension, own in ranks.items()}
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Return the distinct rows (``id``, ``vector``, ``dimension``) that take part."""
-    rows = rows.select(column(id_col).cast("long"), column(vector_col).cast("array<double>")).toDF("id", "vector")
+    """Return the distinct rows (``id``, ``vector``, ``dimension``) that take part. Floats travel as floats."""
+    rows = rows.select(column(id_col).cast("long"), column(vector_col)).toDF("id", "vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = "forall(vector, x -> abs(x) < double('inf'))"
     usable = rows.where(f"id is not null and {finite} and exists(vector, x -> x != 0)")
     return checkpoint(usable.distinct().withColumn("dimension", F.size("vector")))
 
 
-def _dealt(rows: DataFrame, name: str, most_rows: int) -> DataFrame:
-    """Add ``name``, which deals the rows of each dimension by hash into parts of bounded size."""
+def _mark_spare_copies(rows: DataFrame) -> DataFrame:
+    """Add ``spare``. Each task passes on only its first ids of a vector, so no task gathers all the copies."""
+    keyed = rows.withColumn("key", F.xxhash64("vector"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    last_kept = keyed.select("key", "id").withColumn("place", place).where(F.col("place") == COPIES_IN_CELL)
+    last_kept = checkpoint(last_kept.selectExpr("key", "id as last_id"))
+    marked = lookup_join(keyed, last_kept, ["key"], spread_by=["id"], how="left")
+    return marked.selectExpr(*rows.columns, "coalesce(id > last_id, false) as spare")
+
+
+def _dealt(rows: DataFrame, name: str, most_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``name``, which deals the rows of each cell by hash into parts of bounded size; also count the parts."""
     part_rows = F.least(F.lit(most_rows), F.ceil(_MOST_VALUES_PER_PART / F.col("dimension")))
-    parts = checkpoint(rows.groupBy("dimension").agg(F.ceil(F.count("*") / part_rows).alias("n_parts")))
-    sized = lookup_join(rows, parts, ["dimension"], spread_by=["id"])
-    return sized.withColumn(name, F.pmod(F.xxhash64("id", "vector"), "n_parts")).drop("n_parts")
+    parts = checkpoint(rows.groupBy("dimension", "cell").agg(F.ceil(F.count("*") / part_rows).alias("n_parts")))
+    sized = lookup_join(rows, parts, ["dimension", "cell"], spread_by=["id"])
+    return sized.withColumn(name, F.pmod(F.xxhash64("id", "vector"), "n_parts")).drop("n_parts"), parts
 
 
-def _copied(rows: DataFrame, others: DataFrame, name: str, spread_by: str) -> DataFrame:
-    """Repeat each row once for every part ``name`` that ``others`` has in its dimension."""
-    parts = checkpoint(others.select("dimension", name).distinct())
-    copies = lookup_join(rows, parts, ["dimension"], spread_by=[spread_by])
+def _copied(rows: DataFrame, parts: DataFrame, name: str, spread_by: str) -> DataFrame:
+    """Repeat each row once for every entry of the array ``name`` that ``parts`` has for its cell."""
+    copies = lookup_join(rows, checkpoint(parts), ["dimension", "cell"], spread_by=[spread_by])
     # Naming the columns anew lets Spark tell them from those of the other side.
-    return copies.toDF(*copies.columns)
+    return copies.withColumn(name, F.explode(name)).toDF(*copies.columns)
+
+
+def _first(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows["id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for rows in in_chunks(batches, _CHUNK_ROWS):
+        dimensions = rows["dimension"].to_numpy()
+        for dimension in np.unique(dimensions).tolist():
+            yield dimension, rows.filter(dimensions == dimension)
+
+
+def _values(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    flat = pa.table(rows)["vector"].combine_chunks().flatten()
+    return flat.to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -6,8 +6,10 @@ import datetime
 from collections.abc import Iterable
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinoptic.functions import labels
 from kinoptic.models import architectures, scoring
@@ -48,16 +50,16 @@ def track_training_runs(
     tasks = [] if examples.where("split = 'train'").isEmpty() else list(labels.OUTPUTS_PER_TASK)
     run_ids = _unused_run_ids(past.values(), len(tasks))
     parameters = {"dense_units": dense_units, "dropout_rate": dropout_rate, "batch_size": batch_size, "seed": seed}
-    parameters |= {"n_shards": schedule.n_shards, "local_steps": schedule.local_steps}
 
     def run(task: str, run_id: int, output: str) -> dict[str, DataFrame]:
         network = architectures.perceptron(N_FEATURES, labels.OUTPUTS_PER_TASK[task], dense_units, dropout_rate)
         rows = examples.withColumn("label", labels.truth_for(F.lit(task), F.col("grade")))
         trainer = Trainer(rows.where("split = 'train'"), vector_encoding(["example_id"], batch_size), seed, schedule)
+        bindings = parameters | {"n_shards": trainer.steps.n_shards, "local_steps": schedule.local_steps}
         entry = {
             "task": task,
             "model": "transfer",
-            "bindings": ",".join(f"{name}={value}" for name, value in parameters.items()),
+            "bindings": ",".join(f"{name}={value}" for name, value in bindings.items()),
             "total_steps": trainer.steps.last(epochs),
             "log_interval": trainer.steps.log_interval,
             "ckpt_interval": trainer.steps.last(epochs),
@@ -88,17 +90,15 @@ def _unused_run_ids(tables: Iterable[DataFrame], n_ids: int) -> list[int]:
 def _train_logging(trainer: Trainer, recipe: Recipe, val: DataFrame, epochs: int) -> tuple[Model, DataFrame]:
     """Train from random weights; return the model, and a row for every training and validation batch."""
     spark, folder = val.sparkSession, fresh_folder(val.sparkSession, "batch-log")
-    batch_no = F.expr(f"position div {recipe.batch_size}")
+    schema, batch_no = StructType.fromDDL(SCHEMAS["train_steps"]), F.expr(f"position div {recipe.batch_size}")
     val = checkpoint(with_position(val, order_by=["example_id"]).withColumn("batch_no", batch_no))
     for leg, [adam], [tallies] in trainer.run([recipe], [recipe.untrained(trainer.seed)], epochs):
-        measured = [
-            {"step": step, "loss": loss / n, "n_correct": int(hits), "n_examples": int(n)}
-            for step, (n, loss, hits) in zip(leg, tallies.tolist())
-        ]
-        log = small_table(spark, [row | {"phase": "train", "batch_no": 0} for row in measured], SCHEMAS["train_steps"])
+        n, loss, hits = tallies.T
+        measured = pa.table({"step": pa.array(leg), "loss": loss / n, "n_correct": hits, "n_examples": n})
+        log = spark.createDataFrame(measured).coalesce(1).selectExpr("*", "'train' as phase", "0 as batch_no").to(schema)
         if leg[-1] % trainer.steps.val_interval == 0:
             validated = _batch_measures(val, recipe.model_at(adam)).withColumn("step", F.lit(leg[-1]))
-            log = log.unionByName(validated, allowMissingColumns=True).to(log.schema)
+            log = log.unionByName(validated, allowMissingColumns=True).to(schema)
         log.withColumns({"launch_no": F.lit(1), "logged_at": F.current_timestamp()}).write.parquet(f"{folder}/{leg[0]}")
     return recipe.model_at(adam), spark.read.option("recursiveFileLookup", True).parquet(folder)
 

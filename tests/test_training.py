@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from kinoptic.models import architectures, search
+from kinoptic.models import architectures, search, training
 from kinoptic.models.checkpoints import Checkpoints
 from kinoptic.models.schedule import Schedule, Steps
 from kinoptic.models.training import Recipe, Trainer, vector_encoding
@@ -101,6 +101,31 @@ def test_a_few_leftover_rows_do_not_sway_the_model(spark, tmp_path):
     assert even > 95 and uneven == pytest.approx(even, abs=1.5)
 
 
+def test_shards_grow_with_the_data_unless_they_are_given(points):
+    def shards(n_rows, **schedule):
+        return Steps(points, n_rows, ["id"], 32, Schedule(**schedule), seed=1).n_shards
+
+    assert [shards(32 * n_steps) for n_steps in (0, 100, 1600, 16_000_000)] == [4, 4, 10, 1000]
+    assert (shards(10**9, n_shards=3), shards(10**9, log_interval=1600), shards(100, least_shards=8)) == (3, 10, 8)
+
+
+def test_a_larger_set_trains_every_row_in_more_shards_and_learns_as_well(spark, tmp_path):
+    examples = parity_points(spark, 48_000)
+    [epoch] = fit(examples, tmp_path, 1)
+    assert Trainer(examples, ENCODING, 1).steps.n_shards == 10
+    assert epoch["n_trained"] == 48_000 and epoch["val_acc"] > 95
+
+
+def test_a_deep_tree_of_small_parts_sums_to_the_same_model_and_tallies(points, monkeypatch):
+    trainer = Trainer(points, ENCODING, 1, Schedule(n_shards=7))
+    [(_, [flat], [flat_tallies])] = trainer.run([RECIPE], [RECIPE.untrained(1)], 1)
+    monkeypatch.setattr(training, "_FAN_IN", 2)
+    monkeypatch.setattr(training, "_VALUES_PER_PART", 16)
+    [(_, [deep], [deep_tallies])] = trainer.run([RECIPE], [RECIPE.untrained(1)], 1)
+    assert deep.values == pytest.approx(flat.values) and deep.n_updates == flat.n_updates
+    assert (deep_tallies == flat_tallies).all() and deep_tallies[:, 0].tolist() == [30] * 33 + [10]
+
+
 def test_other_examples_or_settings_start_a_run_afresh(points, tmp_path):
     changes = [{}, {"seed": 2}, {"seed": 2, "recipe": replace(RECIPE, l2_lambda=0.1)}, {}]
     runs = [fit(points, tmp_path, 1, **changed) for changed in changes]

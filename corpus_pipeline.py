@@ -17,8 +17,7 @@ from kinoptic.sources.parquet import write_and_read
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on the folder's labels, rejects."""
-    model = quality.fit_quality(docs, queries.training_labels(spark, sf_dir))
-    return quality.keep_good(docs, model, threshold=queries.QUALITY_THRESHOLD)
+    return quality.fit_and_keep_good(docs, queries.training_labels(spark, sf_dir), threshold=queries.QUALITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

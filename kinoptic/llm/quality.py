@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from kinoptic.llm.frames import column, one_label_each, sum_batches, whole_row
 from kinoptic.llm.text import map_texts
 from kinoptic.llm.text_statistics import NAMES, describe
-from kinoptic.session import checkpoint
+from kinoptic.session import checkpoint, fresh_folder
+from kinoptic.sources.parquet import write_and_read
 from kinoptic.tasks import from_ndarray, map_batches, to_ndarray
 
 _STATISTICS = "statistics array<double>"
@@ -91,14 +92,7 @@ def score_quality(
     """
     described = checkpoint(_described(docs, id_col, text_col))
     model = _fit(described, one_label_each(labels, id_col, label_col), kernel)
-    scored = map_batches(
-        described,
-        lambda rows: [model(_statistics(rows))],
-        consumes=["statistics"],
-        produces="score double",
-        batch_rows=_ROWS_PER_TASK,
-    )
-    return scored.toDF(id_col, "score")
+    return _scored(described, model).toDF(id_col, "score")
 
 
 def fit_quality(
@@ -124,6 +118,27 @@ def keep_good(docs: DataFrame, model: QualityModel, *, text_col: str = "text", t
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 
+def fit_and_keep_good(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    kernel: Kernel = Kernel(),
+    threshold: float = 0.5,
+) -> DataFrame:
+    """Return what :func:`keep_good` gives with the model that :func:`fit_quality` learns from the same ``docs``.
+
+    Each text is described only once. The rows are stored in the shared folder with their statistics, of which
+    the fit reads just the narrow columns. Odd rows are treated as in :func:`score_quality` and :func:`keep_good`.
+    """
+    rows = docs.select(whole_row(docs), column(id_col).alias("id"), column(text_col).alias("text"))
+    described = write_and_read(_with_statistics(rows), fresh_folder(docs.sparkSession, "described-texts"))
+    model = _fit(described.drop("row"), one_label_each(labels, id_col, label_col), kernel)
+    return _scored(described.drop("id"), model).where(F.col("score") >= threshold).select("row.*")
+
+
 def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Return the rising sequence nearest to ``values``, by pooling neighbours that are out of order."""
     pools: list[np.ndarray] = []
@@ -137,10 +152,23 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _described(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
+    return _with_statistics(docs.select(column(id_col).alias("id"), column(text_col).alias("text")))
+
+
+def _with_statistics(rows: DataFrame) -> DataFrame:
     return map_texts(rows, lambda texts: [from_ndarray(describe(texts))], _STATISTICS, text_col="text")
 
 
+def _scored(described: DataFrame, model: QualityModel) -> DataFrame:
+    return map_batches(
+        described,
+        lambda rows: [model(_statistics(rows))],
+        consumes=["statistics"],
+        produces="score double",
+        batch_rows=_ROWS_PER_TASK,
+    )
+
+
 def _statistics(rows: pa.RecordBatch) -> np.ndarray:
     return to_ndarray(rows["statistics"], np.float64)
 

@@ -6,7 +6,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kinoptic.llm import queries
-from kinoptic.llm.quality import FourierFeatures, Kernel, fit_quality, isotonic, keep_good, score_quality
+from kinoptic.llm.quality import (
+    FourierFeatures,
+    Kernel,
+    fit_and_keep_good,
+    fit_quality,
+    isotonic,
+    keep_good,
+    score_quality,
+)
 from kinoptic.llm.text_statistics import NAMES, describe
 from tests.llm.corpus import odd_rows
 
@@ -93,9 +101,12 @@ def test_odd_rows_are_scored_and_filtered_with_all_their_columns(spark, odd_docs
     kept = keep_good(odd_docs, fit_quality(odd_docs, labels))
     assert kept.dtypes == odd_docs.dtypes
     assert kept.where("score = 'mine'").count() == sum(row.score >= 0.5 for row in rows)
+    at_once = fit_and_keep_good(odd_docs, labels)
+    assert at_once.dtypes == odd_docs.dtypes
+    assert sorted(map(repr, at_once.collect())) == sorted(map(repr, kept.collect()))
 
 
 def test_without_labels_nothing_is_rejected(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([], LABELS)
     assert {row.score for row in score_quality(odd_docs, labels).collect()} == {0.5}
-    assert score_quality(no_docs, labels).collect() == []
+    assert score_quality(no_docs, labels).collect() == fit_and_keep_good(no_docs, labels).collect() == []

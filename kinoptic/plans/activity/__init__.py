@@ -7,6 +7,7 @@ from kinoptic.plans.activity.preparation import (
     materialize_once,
     validate_shape,
 )
+from kinoptic.plans.activity.review import activity_cross_validate, activity_propose_intervals
 from kinoptic.plans.activity.samples import (
     activity_dataset_profile,
     align_sensors,
@@ -37,11 +38,13 @@ from kinoptic.plans.activity.training import (
 )
 
 __all__ = [
+    "activity_cross_validate",
     "activity_dataset_profile",
     "activity_evaluate_checkpoint",
     "activity_parameter_sweep",
     "activity_prepare_from_files",
     "activity_prepare_windows",
+    "activity_propose_intervals",
     "activity_refresh_windows",
     "activity_show_timeline",
     "activity_train_evaluate",

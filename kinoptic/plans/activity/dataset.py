@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinoptic.functions.labels import split_by_key_range
 from kinoptic.operators import alignment
-from kinoptic.operators.intervals import label_samples
+from kinoptic.operators.intervals import UNLABELLED, annotate_samples, label_samples
 from kinoptic.operators.windows import sliding_windows
 from kinoptic.session import checkpoint
 from kinoptic.sources.tables import read_table
@@ -92,6 +92,16 @@ class Recordings:
         channels = alignment.CHANNELS
         return label_samples(self.samples(), self.intervals, self.keys, standardize=channels, blocks=self.blocks)
 
+    def whole(self) -> DataFrame:
+        """Like :meth:`normalised` for all samples, each once. Neither their ``seq`` nor their scale depends on labels.
+
+        ``label`` is that of :func:`annotate_samples`: of the last interval that covers the sample, or else -1.
+        """
+        ends = F.min("pos").alias("start_pos"), (F.max("pos") + 1).alias("end_pos")
+        spans = self.readings.groupBy(*self.keys).agg(*ends).selectExpr("*", "0 as seg_ord", f"{UNLABELLED} as label")
+        scaled = replace(self, intervals=checkpoint(spans)).normalised().drop("seg_ord", "label")
+        return scaled.join(annotate_samples(self.readings, self.intervals, self.keys), [*self.keys, "pos"])
+
     def windows(self, spec: WindowSpec = DEFAULT_WINDOWS, in_ranges: bool = False) -> DataFrame:
         """Return keys, ``win_id``, ``split``, normalised ``features`` and per-timestep ``labels``.
 

@@ -16,6 +16,7 @@ from kinoptic.plans.fundus.preparation import (
     fundus_prepare_from_files,
     fundus_store_photos,
 )
+from kinoptic.plans.fundus.review import fundus_audit_grades, fundus_screen_photos
 from kinoptic.plans.fundus.scoring import fundus_evaluate_checkpoint, fundus_explain_photos
 from kinoptic.plans.fundus.training import (
     fundus_parameter_sweep,
@@ -34,11 +35,13 @@ __all__ = [
     "class_log_ratio",
     "dataset_profile",
     "distinct_rows",
+    "fundus_audit_grades",
     "fundus_evaluate_checkpoint",
     "fundus_explain_photos",
     "fundus_parameter_sweep",
     "fundus_prepare_examples",
     "fundus_prepare_from_files",
+    "fundus_screen_photos",
     "fundus_serve_batches",
     "fundus_store_photos",
     "fundus_train_grades",

@@ -29,9 +29,13 @@ ROWS_FOR_EMPTY_INPUT = {
     activity.activity_evaluate_checkpoint: 144,
     activity.activity_train_evaluate: 0,
     activity.fit_sequence_labeler: 0,
+    activity.activity_propose_intervals: 0,
+    activity.activity_cross_validate: 0,
     activity.activity_refresh_windows: 0,
     catalog.catalog_train_evaluate: 0,
     files.load_labelled_recordings: 0,
+    fundus.fundus_audit_grades: 0,
+    fundus.fundus_screen_photos: 0,
     fundus.fundus_serve_batches: 0,
     fundus.fundus_store_photos: 0,
     fundus.fundus_transfer_grading: 0,

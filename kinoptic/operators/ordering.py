@@ -1,8 +1,9 @@
 """Running totals and ranks over groups of any size.
 
 A window function hands a whole group to one task. Here the rows are first cut into ranges of about
-equal size, at borders sampled from the sort key. Each range is summed on its own and then shifted
-by the total of the ranges before it, so the rows are shuffled once and no task sees a whole group.
+equal size, at quantiles of a sample of the sort key, and the ranges are dealt to the tasks in turn.
+Each range is summed on its own and then shifted by the total of the ranges before it, so the rows
+are shuffled once and no task sees a whole group.
 Only an input that has been counted and found small goes through a plain window.
 """
 
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from kinoptic.session import SINGLE_TASK_ROWS, task_slots, within_limit
 
-_RANGES_PER_TASK = 8
+_RANGES_PER_TASK = 4
+_SAMPLES_PER_RANGE = 32
+_MOST_SAMPLES = 1 << 18
 _ROWS_PER_TASK = 1 << 22
 _MOST_TASKS = 1 << 14
 _UNROLLED_BITS = 7
@@ -58,7 +61,7 @@ def running_total(
     ).where("_n_ranges > 1")
 
     local = dict(zip(["_earlier", "_here"], _window_sums(F.col("_value"), ["_group", "_range"], order_by)))
-    summed = ranged.repartition(n_tasks, "_range").withColumns(local)
+    summed = ranged.repartitionById(n_tasks, "_range").withColumns(local)
     summed = summed.join(F.broadcast(carried), ["_group", "_range"], "left")
     added = [F.expr("_earlier + coalesce(_before, 0)").alias(name)]
     if total:
@@ -90,18 +93,26 @@ def _window_sums(value: Column, partition_by: Sequence[str], order_by: Sequence[
 def _with_range(df: DataFrame, sort_key: Sequence[str], n_rows: int, n_ranges: int) -> DataFrame:
     """Add ``_range``, a number that never falls along ``sort_key``, found by binary search."""
     keyed = df.withColumn("_key", F.struct(*sort_key))
-    # Sampling by hash picks the same borders in every retry and in every branch of the plan.
-    is_border = F.xxhash64("_key") % (n_rows // n_ranges + 1) == 0
-    borders = keyed.where(is_border).agg(F.sort_array(F.collect_set("_key")))
-    ranged = keyed.withColumns({"_borders": borders.scalar(), "_range": F.lit(0)})
+    ranged = keyed.withColumns({"_borders": _borders(keyed, n_rows, n_ranges).scalar(), "_range": F.lit(0)})
+    n_bits = (n_ranges - 1).bit_length()
     # Unrolled steps run fastest but each multiplies the cost of planning, so the coarse ones go in a loop.
-    if coarse := [1 << bit for bit in reversed(range(_UNROLLED_BITS, n_ranges.bit_length()))]:
+    if coarse := [1 << bit for bit in reversed(range(_UNROLLED_BITS, n_bits))]:
         advance = "(found, step) -> if(try_element_at(_borders, found + step) <= _key, found + step, found)"
         start = F.expr(f"aggregate(array({', '.join(map(str, coarse))}), 0, {advance})")
         ranged = ranged.withColumn("_range", start)
-    for bit in reversed(range(min(n_ranges.bit_length(), _UNROLLED_BITS))):
+    for bit in reversed(range(min(n_bits, _UNROLLED_BITS))):
         further = f"_range + {1 << bit}"
         ranged = ranged.withColumn(
             "_range", F.expr(f"if(try_element_at(_borders, {further}) <= _key, {further}, _range)")
         )
     return ranged.drop("_borders", "_key")
+
+
+def _borders(keyed: DataFrame, n_rows: int, n_ranges: int) -> DataFrame:
+    """Return one sorted array of fewer than ``n_ranges`` values of ``_key``, evenly spaced in a bounded sample."""
+    n_samples = min(n_ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES)
+    # Sampling by hash picks the same borders in every retry and in every branch of the plan.
+    sampled = keyed.where(F.xxhash64("_key") % (n_rows // n_samples + 1) == 0)
+    ends_range = f"(key, at) -> (at + 1L) * {n_ranges} div n_gaps > bigint(at) * {n_ranges} div n_gaps"
+    sample = sampled.agg(F.collect_set("_key").alias("keys")).withColumn("n_gaps", F.size("keys") + 1)
+    return sample.selectExpr(f"filter(sort_array(keys), {ends_range})")

@@ -55,6 +55,13 @@ def test_one_huge_group_is_ranked_by_many_tasks(spark, fixed_partitions):
     assert largest_partition(ranked) < 35_000
 
 
+def test_tasks_get_even_shares_beside_a_hot_group(spark, fixed_partitions):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id % 2000) as team")
+    ranked = with_position(rows, order_by=["id"], partition_by=["team"])
+    assert ranked.where("team = -1 and position != id div 3").isEmpty()
+    assert largest_partition(ranked) < 1.4 * 90_000 / spark.sparkContext.defaultParallelism
+
+
 def test_ranks_are_right_with_the_many_ranges_of_a_large_cluster(spark, monkeypatch):
     monkeypatch.setattr("kinoptic.operators.ordering._RANGES_PER_TASK", 1000)
     ranked = with_position(spark.range(40_000), order_by=["id"])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinoptic.llm.text import Ragged
-from kinoptic.llm.vector_blocks import CONTENT, ZONE_MAP, Block, VectorBlocks, inner_products, score_bounds, unpacked
+from kinoptic.llm.vector_blocks import CONTENT, ZONE_MAP, Block, VectorBlocks, exact_products, score_bounds, unpacked
 from kinoptic.operators.ordering import with_position
 from kinoptic.session import checkpoint, task_slots
 from kinoptic.tasks import ship_package
@@ -64,15 +64,15 @@ class Leaders:
     def offer(self, block: Block, readers: np.ndarray) -> None:
         """Score a block for some of the anchors, and let its rows take the places that they earn."""
         for some in np.array_split(readers, len(readers) * len(block.ids) // _SCORES_PER_STEP + 1):
-            scores = inner_products(self._vectors[some], block.vectors)
-            has_label = (self._labels[some, None] == block.labels) == self._same_label
-            scores[~has_label | (self._same_label and self._own_ids[some, None] == block.ids)] = LOWEST - 1
+            scores = exact_products(self._vectors[some], block.vectors)
             for window in range(self._ceilings.shape[1]):
-                bars, bar_ids = self._scores[some, window, -1], self._ids[some, window, -1]
-                owners, rows = np.nonzero((scores >= bars[:, None]) & (scores <= self._ceilings[some, window, None]))
-                found, ids = scores[owners, rows], block.ids[rows]
-                beats = (found > bars[owners]) | (ids <= bar_ids[owners])
-                self._admit(window, some[owners[beats]], found[beats], ids[beats])
+                # An end that the type of the scores cannot hold lies beyond all of them, also when it is rounded.
+                bars = self._scores[some, window, -1:].astype(scores.dtype)
+                ceilings = self._ceilings[some, window, None].astype(scores.dtype)
+                owners, rows = np.divmod(np.flatnonzero((scores >= bars) & (scores <= ceilings)), len(block.ids))
+                entrants = some[owners], scores[owners, rows].astype(np.int64), block.ids[rows]
+                if (earned := self._earn_places(window, *entrants, block.labels[rows])).any():
+                    self._admit(window, *(values[earned] for values in entrants))
 
     def found(self) -> pa.RecordBatch:
         """Return the leaders as rows of ``anchor``, ``window``, ``score`` and ``id``."""
@@ -80,6 +80,14 @@ class Leaders:
         columns = [self._anchors[taken[0]], taken[1], self._scores[taken], self._ids[taken]]
         return pa.record_batch(columns, ["anchor", "window", "score", "id"])
 
+    def _earn_places(
+        self, window: int, owners: np.ndarray, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """Tell which rows within their anchor's window have a wanted label, and do not lose a tie with the bar."""
+        is_alike = labels == self._labels[owners]
+        is_wanted = is_alike & (ids != self._own_ids[owners]) if self._same_label else ~is_alike
+        return is_wanted & ((scores > self._scores[owners, window, -1]) | (ids <= self._ids[owners, window, -1]))
+
     def _admit(self, window: int, owners: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         touched, k = np.unique(owners), self._scores.shape[-1]
         tables = self._scores, self._ids, self._is_free

@@ -125,10 +125,15 @@ def score_bounds(vectors: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tu
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return the :func:`exact_products` as integers."""
+    return exact_products(left, right).astype(np.int64)
+
+
+def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Multiply the rows of two integer matrices exactly, in the fastest type in which no partial sum is rounded."""
     largest = left.shape[1] * float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0))
     exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
-    return (left.astype(exact) @ right.astype(exact).T).astype(np.int64)
+    return left.astype(exact) @ right.astype(exact).T
 
 
 def packed_rows(matrix: np.ndarray) -> pa.Array:

@@ -123,7 +123,7 @@ def _described_photos(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     return spark.read.schema(_DESCRIBED_SCHEMA).parquet(stored)
 
 
-def _with_score(described: DataFrame, run: FitInLegs, name: str) -> DataFrame:
-    """Add a model's score as ``name``, keeping the ``features`` for the next model."""
+def _with_score(described: DataFrame, run: FitInLegs, task: str) -> DataFrame:
+    """Add a model's last output under the name of its ``task``, keeping the ``features`` for the next model."""
     scored = run.score(described.withColumn("_features", F.col("features"))).withColumnRenamed("_features", "features")
-    return scored.withColumn(name, labels.task_score(F.col("outputs"))).drop("outputs")
+    return scored.withColumn(task, F.col("outputs")[labels.OUTPUTS_PER_TASK[task] - 1]).drop("outputs")

@@ -1,11 +1,36 @@
 """How many bytes of images a task holds, shuffles and writes."""
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
+from kinoptic.operators import images
+from kinoptic.plans import fundus
 from kinoptic.session import with_defaults
 from kinoptic.sources.parquet import write_and_read
+from kinoptic.sources.photos import IMAGE_SCHEMA
+from kinoptic.sources.tables import small_table
+from tests.support import MARCH, write_tables
+from tests.test_images import encoded
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+FRAME_BYTES = 256 * 256 * 3
+
+
+@pytest.fixture(scope="module")
+def shaded_dir(spark, tmp_path_factory):
+    """Made-up photos of smooth shading, with their list."""
+    shading = np.add.outer(np.arange(64), np.arange(96))[..., None] + np.array([0, 20, 40])
+    photos = [encoded(spark, (shading + 5 * number).astype(np.uint8)) for number in range(8)]
+    return write_tables(
+        tmp_path_factory.mktemp("shaded"),
+        raw_files=[(f"central/images/train/{number}.jpg", MARCH, photo) for number, photo in enumerate(photos)],
+        fundus_grades=[(number, "train", str(number), number % 5, None) for number in range(8)],
+    )
+
+
+def largest_prepared_photo(spark, folder):
+    return spark.read.parquet(str(next(folder.rglob("photos")))).selectExpr("max(length(pixels))").first()[0]
 
 
 def test_images_that_are_being_written_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
@@ -30,3 +55,17 @@ def test_a_default_outlasts_overlapping_blocks_and_yields_to_the_session(spark,
     with with_defaults(spark, {BATCH_BYTES: "1m"}):
         assert spark.conf.get(BATCH_BYTES) == "2m"
     assert spark.conf.get(BATCH_BYTES) == "2m"
+
+
+@pytest.mark.parametrize("frame", [images.Frame(256), images.Frame(16)])
+def test_packing_loses_nothing(spark, frame):
+    noise = np.random.default_rng(0).bytes(300 * 400 * 3)
+    rows = [{"height": 300, "width": 400, "channels": 3, "pixels": pixels} for pixels in (noise, None)]
+    plain, packed = (images.resize_images(small_table(spark, rows, IMAGE_SCHEMA), packed=on) for on in (False, True))
+    assert images.preprocess_images(packed, frame).collect() == images.preprocess_images(plain, frame).collect()
+    assert images.with_colour_means(packed, True).collect() == images.with_colour_means(plain, True).collect()
+
+
+def test_served_batches_are_made_from_packed_photos(spark, shaded_dir, tmp_path):
+    assert fundus.fundus_serve_batches(spark, shaded_dir, output_dir=str(tmp_path), stops=()).count() == 2
+    assert largest_prepared_photo(spark, tmp_path) < FRAME_BYTES / 4

@@ -6,6 +6,7 @@ import pytest
 
 from kinoptic.operators import images
 from kinoptic.plans import fundus
+from kinoptic.plans.fundus.feed import read_steps
 from kinoptic.session import with_defaults
 from kinoptic.sources.parquet import write_and_read
 from kinoptic.sources.photos import IMAGE_SCHEMA
@@ -69,3 +70,9 @@ def test_packing_loses_nothing(spark, frame):
 def test_served_batches_are_made_from_packed_photos(spark, shaded_dir, tmp_path):
     assert fundus.fundus_serve_batches(spark, shaded_dir, output_dir=str(tmp_path), stops=()).count() == 2
     assert largest_prepared_photo(spark, tmp_path) < FRAME_BYTES / 4
+
+
+def test_the_feed_delivers_whole_tensors_from_packed_photos(spark, shaded_dir, tmp_path):
+    fundus.fundus_training_feed(spark, shaded_dir, output_dir=str(tmp_path))
+    assert {len(row.tensor) for row in read_steps(spark, str(tmp_path), 1, 2).collect()} == {4 * FRAME_BYTES}
+    assert largest_prepared_photo(spark, tmp_path) < FRAME_BYTES / 4

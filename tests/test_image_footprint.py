@@ -76,3 +76,9 @@ def test_the_feed_delivers_whole_tensors_from_packed_photos(spark, shaded_dir, t
     fundus.fundus_training_feed(spark, shaded_dir, output_dir=str(tmp_path))
     assert {len(row.tensor) for row in read_steps(spark, str(tmp_path), 1, 2).collect()} == {4 * FRAME_BYTES}
     assert largest_prepared_photo(spark, tmp_path) < FRAME_BYTES / 4
+
+
+def test_the_image_network_trains_on_packed_photos(spark, shaded_dir, tmp_path):
+    curve = fundus.train_image_network(spark, shaded_dir, output_dir=str(tmp_path), from_saved=False, epochs=1)
+    assert curve.first().train_loss > 0
+    assert largest_prepared_photo(spark, tmp_path) < FRAME_BYTES / 4

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from kinoptic.operators import images
-from kinoptic.plans import fundus
+from kinoptic.plans import catalog, fundus
 from kinoptic.plans.fundus.feed import read_steps
 from kinoptic.session import with_defaults
 from kinoptic.sources.parquet import write_and_read
@@ -82,3 +82,10 @@ def test_the_image_network_trains_on_packed_photos(spark, shaded_dir, tmp_path):
     curve = fundus.train_image_network(spark, shaded_dir, output_dir=str(tmp_path), from_saved=False, epochs=1)
     assert curve.first().train_loss > 0
     assert largest_prepared_photo(spark, tmp_path) < FRAME_BYTES / 4
+
+
+def test_tensors_of_enlarged_grey_images_are_stored_in_a_fraction_of_their_size(spark, tmp_path):
+    rows = [(number, "noise", "train", 0, 28, 28, 1, np.random.default_rng(number).bytes(784)) for number in range(8)]
+    data_dir = write_tables(tmp_path / "data", catalog_images=rows)
+    assert catalog.preprocess_images(spark, data_dir, output_dir=f"{tmp_path}/out").count() == 8
+    assert sum(path.stat().st_size for path in tmp_path.glob("out/*/images/*.parquet")) < 0.3 * 8 * 4 * FRAME_BYTES

@@ -59,7 +59,8 @@ def stream_sliding_windows(
 ) -> DataFrame:
     """Assemble overlapping windows from live readings. One over a lost reading never completes."""
     run = StreamRun(spark, output_dir, "live-windows")
-    return run.append(state.assemble_windows(_readings(run, data_dir), RECORDING, length, shift))
+    windows = state.assemble_windows(_readings(run, data_dir), RECORDING, length, shift)
+    return run.append(windows, settings=state.FEW_STATES_AT_ONCE)
 
 
 def stream_channel_statistics(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

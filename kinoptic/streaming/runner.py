@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from threading import Lock
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from kinoptic.session import fresh_folder, task_slots
+from kinoptic.session import fresh_folder, task_slots, with_defaults
 from kinoptic.sources.keyed_table import KeyedTable
 from kinoptic.sources.raw_files import as_raw_files
 from kinoptic.sources.storage import exists, is_folder, matches_any, write_once
@@ -24,7 +23,6 @@ _ROCKSDB = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_starting = Lock()
 
 
 class StreamRun:
@@ -73,10 +71,15 @@ class StreamRun:
         stream, _ = self._follow(f"{data_dir}/{glob}", n_batches, format="binaryFile", schema=_BINARY_FILES)
         return as_raw_files(stream, data_dir)
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Append the stream to the run's table, exactly once, and return that table."""
+    def append(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Append the stream to the run's table, exactly once, and return that table.
+
+        The stream runs with those ``settings`` that the session leaves unset.
+        """
         path = f"{self.folder}/table"
-        self._work_off(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
+        self._work_off(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), settings)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(self, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,19 +97,12 @@ class StreamRun:
         options = source | {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
         return self.spark.readStream.load(path, **options), batch_bytes
 
-    def _work_off(self, writer: DataStreamWriter) -> None:
+    def _work_off(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         # A query copies the session's settings when it starts, so they can be put back at once.
         # Each partition opens a store in every batch and streams never merge them, so there is one per core.
         wanted = _ROCKSDB | {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
-        with _starting:
-            defaults = {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
-            try:
-                for key, value in defaults.items():
-                    self.spark.conf.set(key, value)
-                query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress")
-            finally:
-                for key in defaults:
-                    self.spark.conf.unset(key)
+        with with_defaults(self.spark, {**wanted, **(settings or {})}):
+            query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress")
         query.awaitTermination()
 
 

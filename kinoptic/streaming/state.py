@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,19 @@ from pyspark.sql.types import StructType
 
 from kinoptic.functions.values import finite_or_null, whole_div
 from kinoptic.operators.alignment import AXES, CHANNELS, SENSORS, motion_readings
-from kinoptic.tasks import ship_package
+from kinoptic.tasks import regrouped, ship_package
 
 _POSITIONS_PER_SPAN = 4000
-# A Python worker holds results and states back until it has 10,000 result rows, however large they are. So every span
-# answers with this many rows, the spare ones without windows, and the worker never holds more than 40 spans.
-_ROWS_PER_SPAN = 256
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# An Arrow batch carries the state of every span that has a row in it, up to 260 KB each, yet only its rows are counted.
+# When readings trickle in, the default of 10,000 rows is as many states. Run streams of windows or samples with this.
+FEW_STATES_AT_ONCE = {_BATCH_ROWS: "500"}
+# A Python worker holds results and states back until it has a batch of result rows, however large they are. So every
+# span answers with spare rows, without windows, of which this many spans fill a batch.
+_SPANS_PER_RESULT = 16
+_READING = np.dtype([("slot", "<i4"), *[(axis, "<f8") for axis in AXES], ("micros", "<i8")])
+_READINGS_PER_BUNDLE = 128
+_READINGS_BUNDLED_AT_ONCE = 1 << 15
 _BUFFER_SCHEMA = "seen binary, values binary, times binary"
 _FINISHED_SCHEMA = "span bigint, places array<int>, starts array<int>, times array<bigint>, values array<double>"
 
@@ -87,12 +95,12 @@ class _SpanBuffer:
             self._values[waiting] = np.frombuffer(values).reshape(-1, len(AXES))
             self._times[waiting] = np.frombuffer(times, np.int64)
 
-    def add(self, rows: pd.DataFrame) -> None:
-        """Fill the slots of ``rows``. A repeated reading fills its slot with the same values again."""
-        slots = rows["slot"].to_numpy()
+    def add(self, readings: np.ndarray) -> None:
+        """Fill the slots of ``readings``. A repeated reading fills its slot with the same values again."""
+        slots = readings["slot"]
         self._seen[slots] = True
-        self._values[slots] = np.column_stack([rows[axis].to_numpy() for axis in AXES])
-        self._times[slots] = rows["micros"].to_numpy()
+        self._values[slots] = np.column_stack([readings[axis] for axis in AXES])
+        self._times[slots] = readings["micros"]
 
     def complete(self) -> np.ndarray:
         """Tell for each window whether all its slots are filled."""
@@ -127,16 +135,17 @@ def _complete_windows(readings: DataFrame, keys: Sequence[str], length: int, shi
     reach = (per_span - 1) * shift + length
     members = sliding_window_view(np.arange(reach), length)[::shift]
     schema = StructType([*readings.select(*keys).schema, *StructType.fromDDL(_FINISHED_SCHEMA)])
+    n_spare = int(readings.sparkSession.conf.get(_BATCH_ROWS, FEW_STATES_AT_ONCE[_BATCH_ROWS])) // _SPANS_PER_RESULT
 
     def assemble(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         buffer = _SpanBuffer(members, state.getOption)
         was_complete = buffer.complete()
         for rows in batches:
-            buffer.add(rows)
+            buffer.add(np.frombuffer(b"".join(rows["readings"]), _READING))
         state.update(buffer.to_state())
         places = np.flatnonzero(buffer.complete() & ~was_complete)
         arrays = [array.tolist() for array in (places, *buffer.cut_out(places))]
-        spare = [(*key, *[None] * len(arrays))] * (_ROWS_PER_SPAN - 1)
+        spare = [(*key, *[None] * len(arrays))] * n_spare
         yield pd.DataFrame([(*key, *arrays), *spare], columns=schema.names)
 
     values = [finite_or_null(F.col(axis)).alias(axis) for axis in AXES]
@@ -144,7 +153,7 @@ def _complete_windows(readings: DataFrame, keys: Sequence[str], length: int, shi
     placed = _placed(readings, reach, per_span * shift).select(*keys, "span", "slot", *values, micros)
     windows = F.inline(F.arrays_zip("places", "starts", "times")).alias("place", "start", "micros")
     return (
-        _with_state(placed, keys, assemble, schema, _BUFFER_SCHEMA)
+        _with_state(_bundled(placed, [*keys, "span"]), keys, assemble, schema, _BUFFER_SCHEMA)
         .select(*keys, "span", "values", windows)
         .withColumn("win_id", F.col("span") * per_span + F.col("place"))
         .withColumn("ready_at", F.timestamp_micros("micros"))
@@ -167,6 +176,26 @@ def _placed(readings: DataFrame, reach: int, stride: int) -> DataFrame:
     )
 
 
+def _bundled(placed: DataFrame, span_key: list[str]) -> DataFrame:
+    """Join the readings of a span into rows of up to 128 ``readings``, so that short Arrow batches are not slow."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in regrouped(batches, _READINGS_BUNDLED_AT_ONCE):
+            numbered = pa.table(rows.select(span_key)).append_column("row", [np.arange(rows.num_rows)])
+            spans = numbered.group_by(span_key, use_threads=False).aggregate([("row", "list")])
+            members, readings = spans["row_list"].combine_chunks(), np.empty(rows.num_rows, _READING)
+            for name in _READING.names:
+                readings[name] = rows[name].take(members.flatten()).to_numpy(zero_copy_only=False)
+            borders = members.offsets.to_numpy()
+            starts = np.union1d(borders[:-1], np.arange(0, rows.num_rows, _READINGS_PER_BUNDLE))
+            bundles = pa.array([part.tobytes() for part in np.split(readings, starts[1:])], pa.binary())
+            owners = spans.select(span_key).take(np.searchsorted(borders, starts, side="right") - 1)
+            yield from owners.append_column("readings", bundles).to_batches()
+
+    schema = StructType([*placed.select(span_key).schema, *StructType.fromDDL("readings binary")])
+    return placed.mapInArrow(bundle, schema)
+
+
 def _with_state(placed: DataFrame, keys: Sequence[str], update: Callable, output: StructType, state: str) -> DataFrame:
     ship_package(placed.sparkSession)
     spans = placed.groupBy(*keys, "span")

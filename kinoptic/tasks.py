@@ -19,6 +19,7 @@ from kinoptic.sources.storage import write_archive
 BYTES_PER_TASK = 128 << 20
 _PACKAGE = Path(__file__).resolve().parent
 _REUSED_BYTES = 31 << 20
+_ROWS_THINNED_AT_ONCE = 10_000
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
@@ -78,17 +79,18 @@ def map_batches(
 
 
 def thin_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the repeats of ``key`` within each Arrow batch, without a shuffle.
+    """Drop the repeats of ``key`` within every 10,000 rows, without a shuffle.
 
     Stateful stream operators do not combine rows before their shuffle, so without this all copies
     of a much repeated row would travel to one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in regrouped(batches, _ROWS_THINNED_AT_ONCE):
             keys = pa.table(batch.select(key)).append_column("row", [np.arange(batch.num_rows)])
             yield batch.take(keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(thin, df.schema)
 
 

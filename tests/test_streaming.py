@@ -11,6 +11,7 @@ from kinoptic import streaming
 from kinoptic.plans.evaluation import sql as evaluation_sql
 from kinoptic.sources.tables import table_path
 from kinoptic.streaming import sql as streaming_sql
+from kinoptic.tasks import thin_repeats
 from tests.support import MARCH, assert_matches_sql, assert_same_rows, stored_table, write_tables
 
 STREAMS = {
@@ -72,3 +73,30 @@ def test_batches_do_not_grow_with_the_backlog_and_state_stays_off_the_heap(spark
     assert_matches_sql(counts, evaluation_sql.CONFUSION_COUNTS, awkward_dir)
     assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == len(list(tmp_path.glob("replay/*/*.parquet"))) > 3
     assert any(tmp_path.rglob("*.changelog")) and not any(tmp_path.rglob("*.delta"))
+
+
+@pytest.fixture
+def short_batches_only(monkeypatch):
+    """Fail a stream whose Arrow batches are long enough to carry the states of more than 500 spans."""
+
+    def checked(batches):
+        for batch in batches:
+            if batch.num_rows > 500:
+                raise ValueError(f"{batch.num_rows} rows in one batch")
+            yield batch
+
+    def thinned(rows, key):
+        return thin_repeats(rows.mapInArrow(checked, rows.schema), key)
+
+    monkeypatch.setattr("kinoptic.streaming.runner.thin_repeats", thinned)
+
+
+@pytest.fixture
+def steady_dir(tiny_dir, tmp_path):
+    readings = [(1, 1, sensor, pos, 1.0, 2.0, 3.0, MARCH) for sensor in ("acc", "gyro") for pos in range(2000)]
+    weights = stored_table(tiny_dir, "model_weights")
+    return write_tables(tmp_path / "data", sensor_samples=readings, model_weights=weights)
+
+
+def test_windows_are_assembled_from_few_states_at_once(spark, steady_dir, short_batches_only):
+    assert streaming.stream_sliding_windows(spark, steady_dir).count() == 15

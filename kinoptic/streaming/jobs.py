@@ -46,7 +46,7 @@ def stream_ingest_recordings(spark: SparkSession, data_dir: str, *, output_dir:
 def stream_align_sensors(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Pair accelerometer and gyroscope readings as they arrive, despite late and repeated uploads."""
     run = StreamRun(spark, output_dir, "live-samples")
-    return run.append(state.pair_sensors(_readings(run, data_dir), RECORDING))
+    return run.append(state.pair_sensors(_readings(run, data_dir), RECORDING), settings=state.FEW_STATES_AT_ONCE)
 
 
 def stream_sliding_windows(

@@ -100,3 +100,7 @@ def steady_dir(tiny_dir, tmp_path):
 
 def test_windows_are_assembled_from_few_states_at_once(spark, steady_dir, short_batches_only):
     assert streaming.stream_sliding_windows(spark, steady_dir).count() == 15
+
+
+def test_sensors_are_paired_from_few_states_at_once(spark, steady_dir, short_batches_only):
+    assert streaming.stream_align_sensors(spark, steady_dir).count() == 2000

@@ -99,7 +99,7 @@ def stream_recognize_activity(
     )
     inputs = lookup_join(windows, frozen, RECORDING, spread_by=["win_id"], how="left")
     scored = scoring.classify_sequences(inputs.select(*RECORDING, "win_id", scaled.alias("features")), model)
-    return run.append(scored.withColumn("prediction", argmax_label("probabilities")))
+    return run.append(scored.withColumn("prediction", argmax_label("probabilities")), settings=state.FEW_STATES_AT_ONCE)
 
 
 def stream_score_images(

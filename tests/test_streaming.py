@@ -104,3 +104,7 @@ def test_windows_are_assembled_from_few_states_at_once(spark, steady_dir, short_
 
 def test_sensors_are_paired_from_few_states_at_once(spark, steady_dir, short_batches_only):
     assert streaming.stream_align_sensors(spark, steady_dir).count() == 2000
+
+
+def test_activities_are_recognised_from_few_states_at_once(spark, steady_dir, short_batches_only):
+    assert streaming.stream_recognize_activity(spark, steady_dir).count() == 8

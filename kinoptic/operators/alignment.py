@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinoptic.functions import bitmaps
 from kinoptic.functions.values import is_finite
+from kinoptic.operators.joins import has_hot_keys
 
 SENSORS = ("acc", "gyro")
 AXES = ("x", "y", "z")
@@ -35,6 +36,15 @@ def align_sensors(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return motion_readings(readings).groupBy(*keys, "pos").agg(*channels)
 
 
+def align_by_block(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`align_sensors`, with the ``block`` of each position. A join on keys and block then moves no sample.
+
+    That shuffle comes before repeats are merged, so it is left out if the copies of a few readings would crowd a task.
+    """
+    rows, keys = motion_readings(readings).withColumn("block", bitmaps.block_of("pos")), [*keys, "block"]
+    return align_sensors(rows if has_hot_keys(rows, keys) else rows.repartition(*keys), keys)
+
+
 def pack_features(channels: Sequence[str] = CHANNELS) -> Column:
     """The channels of a sample, in order, as one array of doubles."""
     return F.array(*channels).cast("array<double>")

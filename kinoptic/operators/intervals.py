@@ -11,7 +11,7 @@ Intervals have the recording's keys, ``seg_ord`` (their order), ``label``, ``sta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from kinoptic.operators.joins import broadcast_if_small, lookup_join, range_join
 from kinoptic.operators.ordering import running_total
 from kinoptic.operators.runs import merge_runs
 from kinoptic.operators.scaling import channel_statistics, scaled_channels
-from kinoptic.session import checkpoint, shuffle_width
+from kinoptic.session import BROADCAST_ROWS, checkpoint, shuffle_width, within_limit
 
 UNLABELLED = -1
 
@@ -52,6 +52,7 @@ def label_samples(
     standardize: Sequence[str] = (),
     number_per_interval: bool = False,
     blocks: DataFrame | None = None,
+    by_block: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Return one row per interval and sample in it, with ``seg_ord``, ``label`` and ``seq``.
 
@@ -59,18 +60,19 @@ def label_samples(
     numbers the rows of a recording from 0 by ``seg_ord``, then ``pos``; with
     ``number_per_interval`` it starts again in each interval. The channels named in ``standardize``
     become z-scores by the statistics of their recording's labelled rows. ``blocks``, the ``mask``
-    of the samples in each ``block``, saves a pass over the samples if it is at hand.
+    of the samples in each ``block``, saves a pass over the samples if it is at hand. ``by_block``
+    returns the samples partitioned by keys and ``block``, which saves a shuffle if the pieces are too
+    many to broadcast.
     """
     blocks = _occupied_blocks(samples, keys) if blocks is None else blocks
     pieces = checkpoint(_pieces(blocks, _half_open(intervals), keys))
     n_pieces = pieces.count()
+    is_shuffled = not within_limit(samples.sparkSession, BROADCAST_ROWS, n_pieces)
+    placed = by_block() if by_block and is_shuffled else samples.withColumn("block", bitmaps.block_of("pos"))
 
     def covered_by(some_pieces: DataFrame) -> DataFrame:
-        return (
-            samples.withColumn("block", bitmaps.block_of("pos"))
-            .join(broadcast_if_small(some_pieces, n_pieces), [*keys, "block"])
-            .where(bitmaps.holds(F.col("mask"), F.col("pos")))
-        )
+        joined = placed.join(broadcast_if_small(some_pieces, n_pieces), [*keys, "block"])
+        return joined.where(bitmaps.holds(F.col("mask"), F.col("pos")))
 
     numbered = running_total(
         pieces,

@@ -123,6 +123,11 @@ def range_join(
     return pairs.where(F.col(point).between(F.col(first), F.col(last))).drop("_shift", "_bin")
 
 
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Tell whether any key fills more than a fair share of a task."""
+    return _hot_keys(rows, keys) is not None
+
+
 def _size_in_narrow_rows(df: DataFrame) -> int:
     """Count the rows, with those that hold long texts or bytes counting as several."""
     lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]

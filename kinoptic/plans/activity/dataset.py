@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +86,11 @@ class Recordings:
 
     def labelled(self) -> DataFrame:
         """Return the labelled samples, numbered by ``seq``, with their values as recorded."""
-        return label_samples(self.samples(), self.intervals, self.keys, blocks=self.blocks)
+        return self._labelled(standardize=())
 
     def normalised(self) -> DataFrame:
         """Return the labelled samples with every channel as a z-score within its recording."""
-        channels = alignment.CHANNELS
-        return label_samples(self.samples(), self.intervals, self.keys, standardize=channels, blocks=self.blocks)
+        return self._labelled(standardize=alignment.CHANNELS)
 
     def whole(self) -> DataFrame:
         """Like :meth:`normalised` for all samples, each once. Neither their ``seq`` nor their scale depends on labels.
@@ -111,6 +111,12 @@ class Recordings:
         windows = sliding_windows(self.normalised(), self.keys, values, spec.length, spec.shift, in_ranges)
         return windows.select(*self.keys, "win_id", spec.split().alias("split"), *values)
 
+    def _labelled(self, standardize: tuple[str, ...]) -> DataFrame:
+        by_block = partial(alignment.align_by_block, self.readings, self.keys)
+        return label_samples(
+            self.samples(), self.intervals, self.keys, standardize=standardize, blocks=self.blocks, by_block=by_block
+        )
+
 
 def is_activity(label: Column) -> Column:
     """Whether ``label`` is one of the twelve known activities."""

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 from kinoptic.operators import images
 from kinoptic.plans import activity, fundus
 from kinoptic.plans.activity import sql as activity_sql
+from kinoptic.plans.activity.dataset import Recordings
 from kinoptic.plans.activity.preparation import read_experiment
 from kinoptic.plans.fundus import dataset
 from kinoptic.plans.fundus import sql as fundus_sql
 from kinoptic.plans.fundus.feed import PhotoFeed, read_steps
 from kinoptic.plans.outputs import latest_output
-from tests.support import assert_matches_sql
+from tests.support import MARCH, assert_matches_sql, write_tables
 
 
 def plan_nodes(df):
@@ -61,6 +62,15 @@ def test_a_long_list_is_joined_to_stored_photos_without_moving_them(spark, tiny_
     assert spark.catalog.listTables() == []
 
 
+def test_sensor_values_are_shuffled_once_on_their_way_to_many_intervals(spark, as_if_large, tmp_path):
+    readings = [(1, 1, sensor, pos, pos / 7, 2.0, -pos, MARCH) for sensor in ("acc", "gyro") for pos in range(300)]
+    intervals = [(0, 1, 1, 2, 10, 150), (1, 1, 1, 3, 140, 290)]
+    folder = write_tables(tmp_path, sensor_samples=readings + readings[::9], activity_intervals=intervals)
+    moved = shuffled_columns(Recordings.from_tables(spark, folder).labelled())
+    assert " x#" in moved and "acc_x" not in moved
+    assert assert_matches_sql(activity.zscore(spark, folder), activity_sql.NORMALISED_SAMPLES, folder) == 290
+
+
 def test_one_experiment_is_read_without_most_of_the_stored_windows(spark, data_dir, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     n_windows = activity.activity_prepare_windows(spark, data_dir, output_dir=str(tmp_path)).count()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +53,13 @@ def track_training_runs(
     run_ids = _unused_run_ids(past.values(), len(tasks))
     parameters = {"dense_units": dense_units, "dropout_rate": dropout_rate, "batch_size": batch_size, "seed": seed}
 
-    def run(task: str, run_id: int, output: str) -> dict[str, DataFrame]:
-        network = architectures.perceptron(N_FEATURES, labels.OUTPUTS_PER_TASK[task], dense_units, dropout_rate)
-        rows = examples.withColumn("label", labels.truth_for(F.lit(task), F.col("grade")))
-        trainer = Trainer(rows.where("split = 'train'"), vector_encoding(["example_id"], batch_size), seed, schedule)
+    def train(output: str) -> list[dict[str, DataFrame]]:
+        truths = [labels.truth_for(F.lit(task), F.col("grade")) for task in tasks]
+        by_task = replace(vector_encoding(["example_id"], batch_size), labels_for=lambda truths, task: truths[:, task])
+        train_set = examples.where("split = 'train'").select("example_id", "features", F.array(truths).alias("label"))
+        trainer = Trainer(train_set, by_task, seed, schedule)
         bindings = parameters | {"n_shards": trainer.steps.n_shards, "local_steps": schedule.local_steps}
         entry = {
-            "task": task,
             "model": "transfer",
             "bindings": ",".join(f"{name}={value}" for name, value in bindings.items()),
             "total_steps": trainer.steps.last(epochs),
@@ -65,16 +67,23 @@ def track_training_runs(
             "ckpt_interval": trainer.steps.last(epochs),
             "started_at": datetime.datetime.now(datetime.UTC),
         }
-        recipe = Recipe(network, batch_size=batch_size)
-        model, steps = _train_logging(trainer, recipe, rows.where("split = 'val'"), epochs)
-        save_tensors(spark, f"{output}/heads/{task}", network.name, model.tensors)
-        held_out = rows.where("split in ('val', 'test')")
-        scores = scoring.score_vectors(held_out, model).withColumnRenamed("outputs", "scores")
-        tables = zip(_RUN_TABLES, (small_table(spark, [entry], SCHEMAS["train_runs"]), steps, scores))
-        return {name: table.withColumn("run_id", F.lit(run_id)).to(past[name].schema) for name, table in tables}
+
+        def record(task: str, run_id: int, rows: DataFrame, model: Model, steps: DataFrame) -> dict[str, DataFrame]:
+            save_tensors(spark, f"{output}/heads/{task}", model.network.name, model.tensors)
+            held_out = rows.where("split in ('val', 'test')")
+            scores = scoring.score_vectors(held_out, model).withColumnRenamed("outputs", "scores")
+            run = small_table(spark, [entry | {"task": task}], SCHEMAS["train_runs"])
+            tables = zip(_RUN_TABLES, (run, steps, scores))
+            return {name: table.withColumn("run_id", F.lit(run_id)).to(past[name].schema) for name, table in tables}
+
+        head = partial(architectures.perceptron, N_FEATURES, dense_units=dense_units, dropout_rate=dropout_rate)
+        recipes = [Recipe(head(labels.OUTPUTS_PER_TASK[task]), batch_size=batch_size) for task in tasks]
+        labelled = [examples.withColumn("label", truth) for truth in truths]
+        models, logs = _train_logging(trainer, recipes, [rows.where("split = 'val'") for rows in labelled], epochs)
+        return concurrently(spark, *[partial(record, *run) for run in zip(tasks, run_ids, labelled, models, logs)])
 
     with new_output(spark, output_dir, "tracked-runs") as output:
-        runs = concurrently(spark, *[partial(run, task, run_id, output) for task, run_id in zip(tasks, run_ids)])
+        runs = train(output) if tasks else []
         extended = {name: reduce(DataFrame.union, [added[name] for added in runs], past[name]) for name in past}
         write_tables(output, **extended)
     return _standings(spark, output, run_ids)
@@ -87,20 +96,34 @@ def _unused_run_ids(tables: Iterable[DataFrame], n_ids: int) -> list[int]:
     return [row.run_id for row in candidates.join(used, "run_id", "left_anti").orderBy("run_id").take(n_ids)]
 
 
-def _train_logging(trainer: Trainer, recipe: Recipe, val: DataFrame, epochs: int) -> tuple[Model, DataFrame]:
-    """Train from random weights; return the model, and a row for every training and validation batch."""
-    spark, folder = val.sparkSession, fresh_folder(val.sparkSession, "batch-log")
-    schema, batch_no = StructType.fromDDL(SCHEMAS["train_steps"]), F.expr(f"position div {recipe.batch_size}")
-    val = checkpoint(with_position(val, order_by=["example_id"]).withColumn("batch_no", batch_no))
-    for leg, [adam], [tallies] in trainer.run([recipe], [recipe.untrained(trainer.seed)], epochs):
+def _train_logging(
+    trainer: Trainer, recipes: Sequence[Recipe], vals: Sequence[DataFrame], epochs: int
+) -> tuple[list[Model], list[DataFrame]]:
+    """Train all recipes from random weights in the same passes over the data, each with its own validation set.
+
+    Returns the models, and for each a row for every training and validation batch.
+    """
+    spark, schema = vals[0].sparkSession, StructType.fromDDL(SCHEMAS["train_steps"])
+    folders = [fresh_folder(spark, "batch-log") for _ in recipes]
+
+    def in_batches(recipe: Recipe, val: DataFrame) -> DataFrame:
+        batch_no = F.expr(f"position div {recipe.batch_size}")
+        return checkpoint(with_position(val, order_by=["example_id"]).withColumn("batch_no", batch_no))
+
+    def write_log(leg: range, model: Model, tallies: np.ndarray, val: DataFrame, folder: str) -> None:
         n, loss, hits = tallies.T
-        measured = pa.table({"step": pa.array(leg), "loss": loss / n, "n_correct": hits, "n_examples": n})
-        log = spark.createDataFrame(measured).coalesce(1).selectExpr("*", "'train' as phase", "0 as batch_no").to(schema)
+        steps = pa.table({"step": pa.array(leg), "loss": loss / n, "n_correct": hits, "n_examples": n})
+        log = spark.createDataFrame(steps).coalesce(1).selectExpr("*", "'train' as phase", "0 as batch_no").to(schema)
         if leg[-1] % trainer.steps.val_interval == 0:
-            validated = _batch_measures(val, recipe.model_at(adam)).withColumn("step", F.lit(leg[-1]))
+            validated = _batch_measures(val, model).withColumn("step", F.lit(leg[-1]))
             log = log.unionByName(validated, allowMissingColumns=True).to(schema)
         log.withColumns({"launch_no": F.lit(1), "logged_at": F.current_timestamp()}).write.parquet(f"{folder}/{leg[0]}")
-    return recipe.model_at(adam), spark.read.option("recursiveFileLookup", True).parquet(folder)
+
+    vals = concurrently(spark, *[partial(in_batches, *own) for own in zip(recipes, vals)])
+    for leg, states, tallies in trainer.run(recipes, [recipe.untrained(trainer.seed) for recipe in recipes], epochs):
+        models = [recipe.model_at(adam) for recipe, adam in zip(recipes, states)]
+        concurrently(spark, *[partial(write_log, leg, *own) for own in zip(models, tallies, vals, folders)])
+    return models, [spark.read.option("recursiveFileLookup", True).parquet(folder) for folder in folders]
 
 
 def _batch_measures(val: DataFrame, model: Model) -> DataFrame:

@@ -1,11 +1,15 @@
 """How many bytes of images a task holds, shuffles and writes."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from kinoptic.operators import images
+from kinoptic.functions.draws import Draws
+from kinoptic.operators import augmentation, images
 from kinoptic.plans import catalog, fundus
+from kinoptic.plans.fundus import feed
 from kinoptic.plans.fundus.feed import read_steps
 from kinoptic.session import with_defaults
 from kinoptic.sources.parquet import write_and_read
@@ -15,6 +19,7 @@ from tests.support import MARCH, write_tables
 from tests.test_images import encoded
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 FRAME_BYTES = 256 * 256 * 3
 
 
@@ -45,6 +50,33 @@ def test_images_that_are_being_written_reach_python_a_few_megabytes_at_a_time(sp
     assert spark.conf.get(BATCH_BYTES, None) is None
 
 
+@pytest.mark.parametrize(("side", "sizes"), [(256, [2] * 10 + [1]), (32, [16, 5])])
+def test_tensors_leave_python_as_soon_as_they_fill_a_megabyte(spark, monkeypatch, side, sizes):
+    shape = {"height": side, "width": side, "channels": 3}
+    rows = [{"level": level, **shape, "pixels": bytes([level]) * (side * side * 3)} for level in range(21)]
+    photos = small_table(spark, rows, f"level int, {IMAGE_SCHEMA}")
+    # The task runs in this process, where its batches can be seen.
+    monkeypatch.setattr(type(photos), "mapInArrow", lambda df, task, _: list(task(iter(df.toArrow().to_batches()))))
+    batches = augmentation.augment_images(photos, Draws(1, "level"), as_bytes=True)
+    assert [batch.num_rows for batch in batches] == sizes
+    for level, row in enumerate(pa.Table.from_batches(batches).to_pylist()):
+        assert (row["level"], row["plain_mean"], len(row["tensor"])) == (level, level / 255, side * side * 3 * 4)
+
+
+@pytest.mark.parametrize("epochs", [1, 3])
+@pytest.mark.parametrize("job", [fundus.fundus_training_feed, partial(fundus.fundus_serve_batches, stops=())])
+def test_a_task_reads_fewer_photos_the_more_epochs_it_shuffles_them_for(spark, shaded_dir, monkeypatch, job, epochs):
+    def noting_splits(df, path):
+        splits.append(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+        return write_and_read(df, path)
+
+    splits = []
+    monkeypatch.setattr(feed, "write_and_read", noting_splits)
+    assert {row.epoch for row in job(spark, shaded_dir, epochs=epochs).collect()} == set(range(1, epochs + 1))
+    assert [split * epochs for split in splits] == [24 << 20]
+    assert spark.conf.get(SPLIT_BYTES, None) is None
+
+
 def test_a_default_outlasts_overlapping_blocks_and_yields_to_the_session(spark, settings):
     first, second = (with_defaults(spark, {BATCH_BYTES: "1m"}) for _ in range(2))
     first.__enter__()
